@@ -29,14 +29,15 @@ def classification_metrics(scored: DataFrame) -> DataFrame:
     return _labelled(scored).agg(*_confusion_counts()).selectExpr("*", *_measures())
 
 
-def model_quality(scored: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+def model_quality(scored: DataFrame, group_by: Sequence[str] = (), weight: str = "1") -> DataFrame:
     """Per group: the counts by label, the figures of `classification_metrics`, and the exact ``auc``.
 
     The area under the ROC curve is the share of late and on-time pairs that are ranked correctly, a tie
     counting half. It comes from a running count over the distinct risks, so no pair is ever formed.
+    ``weight`` names the column, if there is one, that says how many orders a row stands for.
     """
     below = {"on_time_below": (F.sum, "on_time_count")}
-    levels = with_preceding(_risk_levels(scored, group_by), ["risk"], below, group_by)
+    levels = with_preceding(_risk_levels(scored, group_by, weight), ["risk"], below, group_by)
     counts = levels.groupBy(*group_by).agg(
         *(total(name).alias(name) for name in ("late_count", "on_time_count", *_CONFUSION)),
         F.expr("sum(late_count * (coalesce(on_time_below, 0) + on_time_count / 2))").alias("ranked_right"),
@@ -130,13 +131,13 @@ def _labelled(scored: DataFrame) -> DataFrame:
     return scored.where(is_labelled("label"))
 
 
-def _confusion_counts() -> list[Column]:
-    return [F.expr(f"count_if({condition}) AS {name}") for name, condition in _CONFUSION.items()]
+def _confusion_counts(weight: str = "1") -> list[Column]:
+    return [F.expr(f"coalesce(sum(IF({case}, {weight}, 0)), 0) AS {name}") for name, case in _CONFUSION.items()]
 
 
-def _risk_levels(scored: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+def _risk_levels(scored: DataFrame, group_by: Sequence[str] = (), weight: str = "1") -> DataFrame:
     levels = _labelled(scored).groupBy(*group_by, F.round("risk", RISK_DECIMALS).alias("risk"))
-    return levels.agg(*_confusion_counts()).selectExpr(
+    return levels.agg(*_confusion_counts(weight)).selectExpr(
         "*",
         "true_positives + false_negatives AS late_count",
         "true_negatives + false_positives AS on_time_count",

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.functions.shipping import LABEL, is_labelled
-from latecast.model.features import FEATURES, ModeNumbering, feature_table, with_vector
+from latecast.model.features import FEATURES, ModeNumbering, feature_table
 from latecast.model.forest import Forest
 from latecast.model.risk_model import with_prediction, write_model
+from latecast.model.training_set import FeatureBins, TrainingSet
 from latecast.session import materialize, work_folder
 from latecast.sources.folders import Folder
 from latecast.sources.tables import constant_table
@@ -19,9 +20,6 @@ from latecast.sources.tables import constant_table
 SEED = 42
 TEST_SHARE = 0.2
 
-# Declaring both classes spares Spark ML a pass, and lets it fit data in which one of them is absent.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -31,6 +29,7 @@ class ForestSettings:
     max_depth: int = 5
     max_bins: int = 32
     features_per_split: int = 3
+    bootstrap_bundles: int = 100_000
     seed: int = SEED
 
 
@@ -50,24 +49,45 @@ def split_side(test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
 def labelled_examples(orders: DataFrame, numbering: ModeNumbering, *extra_columns: str) -> DataFrame:
     """The features, ``label`` and ``split`` of the labelled orders, computed once for any number of fits."""
     labelled = feature_table(orders.where(is_labelled()), numbering, *extra_columns)
-    examples = materialize(labelled.withColumnRenamed(LABEL, "label").withColumn("split", split_side()))
-    cores = orders.sparkSession.sparkContext.defaultParallelism
-    # Fitting costs far more per row than scanning, so even a small input is worth spreading over all cores.
-    return materialize(examples.repartition(cores)) if examples.rdd.getNumPartitions() < cores else examples
+    return materialize(labelled.withColumnRenamed(LABEL, "label").withColumn("split", split_side()))
 
 
 class FittedForest:
     """A random forest fitted by Spark ML, which can be saved in the form that the scoring jobs load."""
 
-    def __init__(self, spark: SparkSession, fitted: RandomForestClassificationModel, settings: ForestSettings):
+    def __init__(
+        self,
+        spark: SparkSession,
+        fitted: RandomForestClassificationModel,
+        bins: FeatureBins,
+        settings: ForestSettings,
+    ):
         self.settings = settings
         self._spark = spark
         self._fitted = fitted
+        self._bins = bins
+
+    @classmethod
+    def fit(cls, examples: TrainingSet, settings: ForestSettings) -> "FittedForest":
+        classifier = RandomForestClassifier(
+            numTrees=settings.num_trees,
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            featureSubsetStrategy=str(settings.features_per_split),
+            impurity="gini",
+            bootstrap=True,
+            seed=settings.seed,
+            weightCol="weight",
+            cacheNodeIds=True,
+        )
+        fitted = classifier.fit(examples.bundles(settings.bootstrap_bundles))
+        return cls(examples.cells.sparkSession, fitted, examples.bins, settings)
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``risk`` and ``prediction`` to rows that have their features."""
-        scored = self._fitted.transform(with_vector(examples))
-        return with_prediction(scored.select(*examples.columns, vector_to_array("probability")[1].alias("risk")))
+        scored = self._fitted.transform(self._bins.with_vector(examples))
+        risk = vector_to_array("probability")[1]
+        return with_prediction(scored.select(*examples.columns, risk.alias("risk")))
 
     def feature_importance(self) -> DataFrame:
         """The features, ranked by their share of the impurity that the forest's splits remove."""
@@ -83,14 +103,16 @@ class FittedForest:
         path = work_folder(self._spark, "fitted-forest")
         self._fitted.save(path)
         nodes = self._spark.read.parquet(f"{path}/data").selectExpr("bigint(treeID) AS tree_id", "nodeData.*")
-        node = F.expr(
-            """struct(id AS node_no,
-                      split.featureIndex AS feature_index,
-                      coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold,
-                      leftChild AS left_no,
-                      rightChild AS right_no,
-                      bigint(impurityStats[0]) AS on_time_count,
-                      bigint(impurityStats[1]) AS late_count)"""
+        feature_index = F.col("split.featureIndex")
+        last_left_bin = F.expr("int(get(split.leftCategoriesOrThreshold, 0))")
+        node = F.struct(
+            F.col("id").alias("node_no"),
+            feature_index.alias("feature_index"),
+            F.coalesce(self._bins.edge(feature_index, last_left_bin), F.lit(0.0)).alias("threshold"),
+            F.col("leftChild").alias("left_no"),
+            F.col("rightChild").alias("right_no"),
+            F.expr("bigint(impurityStats[0])").alias("on_time_count"),
+            F.expr("bigint(impurityStats[1])").alias("late_count"),
         )
         # On tiny inputs a bootstrap sample can be empty; such a tree has no vote.
         return nodes.where("rawCount > 0").groupBy("tree_id").agg(F.collect_list(node).alias("nodes"))
@@ -114,16 +136,4 @@ class FittedForest:
 
 def fit_forest(examples: DataFrame, settings: ForestSettings = ForestSettings()) -> FittedForest:
     """Fit a random forest to the ``label`` of rows that have their features."""
-    if examples.isEmpty():
-        raise ValueError("There are no labelled orders to train on")
-    classifier = RandomForestClassifier(
-        numTrees=settings.num_trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        featureSubsetStrategy=str(settings.features_per_split),
-        impurity="gini",
-        bootstrap=True,
-        seed=settings.seed,
-    )
-    fitted = classifier.fit(with_vector(examples).withMetadata("label", _TWO_CLASSES))
-    return FittedForest(examples.sparkSession, fitted, settings)
+    return FittedForest.fit(TrainingSet.of(examples, settings.max_bins), settings)

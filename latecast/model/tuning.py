@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from latecast.model.evaluation import model_quality
 from latecast.model.features import FEATURES
 from latecast.model.risk_model import with_prediction
-from latecast.model.training import FittedForest, ForestSettings, fit_forest, item_draw
+from latecast.model.training import FittedForest, ForestSettings, item_draw
+from latecast.model.training_set import TrainingSet
 from latecast.session import materialize, run_together
 from latecast.sources.tables import constant_table
 
@@ -30,17 +31,24 @@ class SearchGrid:
         return list(product(self.num_trees, self.max_depths))
 
 
-def cross_validate(examples: DataFrame, grid: SearchGrid = SearchGrid()) -> DataFrame:
-    """Each forest size's ``auc`` on each fold, its ``mean_auc``, and whether it ``is_best``.
+def tune_forest(examples: DataFrame, grid: SearchGrid = SearchGrid()) -> tuple[FittedForest, DataFrame]:
+    """The best forest size refitted on all the examples, and the scores that it was chosen by.
 
-    Trees are grown independently and from the root down, so the first trees of a large forest, cut at a
-    smaller depth, are a random forest of that smaller size. One fit per fold therefore serves the whole
-    grid. Copies of an item share a fold, and ties go to fewer trees, then to less depth.
+    The scores give each size's ``auc`` on each fold, its ``mean_auc``, and whether it ``is_best``. Copies
+    of an item share a fold, and ties go to fewer trees, then to less depth. The examples are read twice,
+    however large the grid.
     """
-    spark = examples.sparkSession
-    dealt = examples.withColumn("fold", F.floor(item_draw("fold", grid.base.seed) * grid.folds).cast("int"))
+    fold = F.floor(item_draw("fold", grid.base.seed) * grid.folds).cast("int")
+    dealt = TrainingSet.of(examples.withColumn("fold", fold), grid.base.max_bins, "fold")
+    scores = _cross_validate(dealt, grid)
+    best = scores.where("is_best").select(_SIZE).first()
+    return FittedForest.fit(dealt, replace(grid.base, **best.asDict())), scores
+
+
+def _cross_validate(dealt: TrainingSet, grid: SearchGrid) -> DataFrame:
+    spark = dealt.cells.sparkSession
     held_out = run_together(spark, (partial(_score_fold, dealt, fold, grid) for fold in range(grid.folds)))
-    quality = model_quality(reduce(DataFrame.union, held_out), [*_SIZE, "fold"])
+    quality = model_quality(reduce(DataFrame.union, held_out), [*_SIZE, "fold"], weight="copies")
     trials = constant_table(
         spark,
         [(*size, fold) for size in grid.sizes() for fold in range(grid.folds)],
@@ -57,16 +65,15 @@ def cross_validate(examples: DataFrame, grid: SearchGrid = SearchGrid()) -> Data
     return materialize(scores.withColumn("is_best", place == 1))
 
 
-def tune_forest(examples: DataFrame, grid: SearchGrid = SearchGrid()) -> tuple[FittedForest, DataFrame]:
-    """The best forest size refitted on all the examples, and the scores of `cross_validate`."""
-    scores = cross_validate(examples, grid)
-    best = scores.where("is_best").select(_SIZE).first()
-    return fit_forest(examples, replace(grid.base, **best.asDict())), scores
-
+def _score_fold(dealt: TrainingSet, fold: int, grid: SearchGrid) -> DataFrame:
+    """Score one fold with every size of forest, fitted on the other folds.
 
-def _score_fold(dealt: DataFrame, fold: int, grid: SearchGrid) -> DataFrame:
+    Trees are grown independently and from the root down, so the first trees of a large forest, cut at a
+    smaller depth, are a random forest of that smaller size. One fit therefore serves the whole grid.
+    """
+    in_fold = F.col("fold") == fold
     largest = replace(grid.base, num_trees=max(grid.num_trees), max_depth=max(grid.max_depths))
-    forest = fit_forest(dealt.where(F.col("fold") != fold), largest).forest()
+    forest = FittedForest.fit(dealt.where(~in_fold), largest).forest()
     risks = [
         F.struct(
             F.lit(num_trees).alias("num_trees"),
@@ -75,4 +82,4 @@ def _score_fold(dealt: DataFrame, fold: int, grid: SearchGrid) -> DataFrame:
         )
         for num_trees, max_depth in grid.sizes()
     ]
-    return with_prediction(dealt.where(F.col("fold") == fold).select("fold", "label", F.inline(F.array(risks))))
+    return with_prediction(dealt.cells.where(in_fold).select("fold", "label", "copies", F.inline(F.array(risks))))

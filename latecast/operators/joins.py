@@ -37,6 +37,11 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.key, "left")
         return self._salted_join(rows)
 
+    def remove_from(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the table. Their keys must be unique too, so nothing is salted."""
+        keys = self.table.select(self.key)
+        return rows.join(keys.hint("broadcast" if self._fits_broadcast else "merge"), self.key, "left_anti")
+
     def _salted_join(self, rows: DataFrame) -> DataFrame:
         key = F.col(self.key)
         # A stream can't be scanned in advance; adaptive execution splits its skewed partitions instead.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from latecast.operators.joins import Lookup
 from latecast.operators.ordering import first_per_key
 from latecast.schemas import BIGINT, ORDER_ITEMS, TEXT, TIME, schema_of
 from latecast.session import materialize
@@ -12,27 +13,29 @@ from latecast.session import materialize
 ORIGIN = schema_of(file_name=TEXT, delivered_at=TIME, line_id=BIGINT)
 HISTORY = StructType([*ORDER_ITEMS, *ORIGIN, *schema_of(change_kind=TEXT)])
 
-_KEY = ["order_item_id"]
+_KEY = "order_item_id"
 
 
 def initial_history(orders: DataFrame) -> DataFrame:
     """The history before any delivery: one row per item, each of ``change_kind`` ``kept``."""
     no_origin = {field.name: F.lit(None).cast(field.dataType) for field in ORIGIN}
-    return first_per_key(orders, _KEY, _KEY).withColumns({**no_origin, "change_kind": F.lit("kept")})
+    return first_per_key(orders, [_KEY], [_KEY]).withColumns({**no_origin, "change_kind": F.lit("kept")})
 
 
 def merge_records(history: DataFrame, records: DataFrame) -> DataFrame:
     """The history with each item replaced by, or inserted as, its most recently delivered record.
 
     ``change_kind`` becomes ``updated`` for items of the initial history and ``inserted`` for all others.
-    Merging deliveries twice, or in another order, gives the same result. The history is joined only with
-    the delivered ids, so it isn't shuffled when those are few.
+    Merging deliveries twice, or in another order, gives the same result. The winners are chosen from the
+    history's ids and origins alone, and its whole rows aren't shuffled as long as the winners are few.
     """
-    newest_first = [F.desc("delivered_at"), F.desc("line_id")]
-    delivered = materialize(first_per_key(records, _KEY, newest_first))
-    ids = delivered.select(_KEY)
-    contested = materialize(history.join(ids, _KEY, "left_semi"))
-    winners = first_per_key(contested.drop("change_kind").unionByName(delivered), _KEY, newest_first)
-    original = contested.where("change_kind != 'inserted'").select(*_KEY, F.lit("updated").alias("change_kind"))
-    changed = winners.join(original, _KEY, "left").fillna("inserted", "change_kind")
-    return history.join(ids, _KEY, "left_anti").unionByName(changed)
+    age = F.struct("delivered_at", "line_id")
+    delivered = first_per_key(records, [_KEY], [age.desc()])
+    stored = history.select(_KEY, age.alias("stored_age"), "change_kind")
+    winners = materialize(
+        delivered.join(stored, _KEY, "left")
+        .where(F.col("stored_age.delivered_at").isNull() | (age > F.col("stored_age")))
+        .withColumn("change_kind", F.expr("IF(change_kind != 'inserted', 'updated', 'inserted')"))
+        .select(HISTORY.names)
+    )
+    return Lookup(winners.select(_KEY), _KEY).remove_from(history).unionByName(winners)

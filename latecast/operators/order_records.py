@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from latecast.functions.numbers import is_finite
 from latecast.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, csv_fields
 from latecast.operators.rows import with_column_once
-from latecast.schemas import DOUBLE, ORDER_FIELDS, ORDER_ITEMS, TEXT
+from latecast.schemas import ORDER_FIELDS, ORDER_ITEMS
 from latecast.sources.tables import constant_table
 
 # The fields of an export in file order, as entries of ``ORDER_FIELDS``.
@@ -37,27 +38,23 @@ def parse_order_lines(lines: DataFrame, layout: Layout = ORDER_FIELDS) -> DataFr
     A line that can't be loaded gets a ``reason``: ``bad_shape`` for an open quote or the wrong number of
     fields, ``missing_id``, or ``bad_value`` along with the ``column_name`` of its leftmost unfit field.
     """
-    position = {name: index for index, (name, _, _) in enumerate(layout)}
-    fields = {name: f"get(_fields, {index})" for name, index in position.items()}
-    unfit = " ".join(
-        f"WHEN NOT {_fits(fields[name], data_type)} THEN '{name}'"
-        for name, data_type, _ in layout
-        if data_type != TEXT
+    names = [name for name, _, _ in layout]
+    types = F.lit([data_type.simpleString() for _, data_type, _ in layout])
+    first_unfit = F.array_position(F.zip_with("_fields", types, _fits), False).cast("int")
+    fault = (
+        F.when(~F.array_size("_fields").eqNullSafe(len(layout)), "bad_shape")
+        .when(F.get("_fields", names.index("order_item_id")) == "", "missing_id")
     )
-    checked = _split_records(lines, layout).selectExpr(
-        "*",
-        f"""CASE WHEN NOT array_size(_fields) <=> {len(layout)} THEN 'bad_shape'
-                 WHEN {fields["order_item_id"]} = '' THEN 'missing_id' END AS _fault""",
+    unfit_column = F.when(fault.isNull(), F.get(F.lit(names), first_unfit - 1))
+    values = (
+        F.expr(f"try_cast(nullif(get(_fields, {names.index(name)}), '') AS {data_type.simpleString()}) AS {name}")
+        for name, data_type, _ in ORDER_FIELDS
     )
-    checked = with_column_once(checked, "column_name", F.expr(f"IF(_fault IS NULL, CASE {unfit} END, NULL)"))
-    return checked.selectExpr(
+    return with_column_once(_split_records(lines, layout), "column_name", unfit_column).select(
         *lines.columns,
-        "coalesce(_fault, IF(column_name IS NULL, NULL, 'bad_value')) AS reason",
+        fault.when(F.col("column_name").isNotNull(), "bad_value").alias("reason"),
         "column_name",
-        *(
-            f"try_cast(nullif({fields[field.name]}, '') AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in ORDER_ITEMS
-        ),
+        *values,
     )
 
 
@@ -114,10 +111,11 @@ def _is_record(text: Column, layout: Layout) -> Column:
     return (text != "") & ~text.startswith(f"{first_title},")
 
 
-def _fits(field: str, data_type: DataType) -> str:
-    """SQL that is true if a field is empty, or is a number of the type in both form and range."""
-    if data_type == DOUBLE:
-        pattern, in_range = DECIMAL_PATTERN, f"abs(try_cast({field} AS double)) < double('Infinity')"
-    else:
-        pattern, in_range = INTEGER_PATTERN, f"try_cast({field} AS {data_type.simpleString()}) IS NOT NULL"
-    return f"({field} = '' OR {field} RLIKE r'{pattern}' AND {in_range})"
+def _fits(field: Column, type_name: Column) -> Column:
+    """True if a field is empty, is meant as text, or is a number of the named type in both form and range."""
+    in_range = F.when(type_name == "int", field.try_cast("int")).otherwise(field.try_cast("bigint")).isNotNull()
+    return (
+        F.when((type_name == "string") | (field == ""), True)
+        .when(type_name == "double", field.rlike(DECIMAL_PATTERN) & is_finite(field.try_cast("double")))
+        .otherwise(field.rlike(INTEGER_PATTERN) & in_range)
+    )

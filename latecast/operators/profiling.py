@@ -1,13 +1,17 @@
-"""Column-by-column profiles of a table. Each takes one pass, however many columns there are."""
+"""Column-by-column profiles of a table. The number of scans doesn't grow with the number of columns.
 
-from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement, product
+Wherever it is possible, the columns are stacked and grouped by their position. Spark compiles that into a
+tight loop, whereas it has to interpret a single row of several hundred aggregates.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import combinations, product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from latecast.functions.numbers import clamp, finite_or_null
+from latecast.functions.numbers import clamp, finite_or_null, is_finite
 from latecast.functions.text import quoted
 from latecast.sources.tables import constant_table
 
@@ -21,66 +25,45 @@ def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column: nulls, other values, and the mean, spread and extremes of those.
 
     NaN and empty text count as values, but only finite numbers enter the numeric figures. Columns that
-    aren't numeric get their least and greatest value as text.
+    aren't numeric get their least and greatest value as text. Every column is read once.
     """
-    figures = []
-    for index, field in enumerate(table.schema):
-        if isinstance(field.dataType, NumericType):
-            number = f"IF(abs(double(c{index})) < double('Infinity'), double(c{index}), NULL)"
-            extremes = f"avg({number}), stddev({number}), min({number}), max({number}), NULL, NULL"
-        else:
-            extremes = f"NULL, NULL, NULL, NULL, min(string(c{index})), max(string(c{index}))"
-        figures.append(f"count(*), count(c{index}), {extremes}")
-    profile = _row_per_column(
-        table,
-        figures,
-        "row_count bigint, value_count bigint, mean double, stddev double, "
+    numbers, texts = {}, {}
+    for number, field in enumerate(table.schema, start=1):
+        kind = numbers if isinstance(field.dataType, NumericType) else texts
+        kind[number] = F.col(quoted(field.name))
+    profiles = constant_table(
+        table.sparkSession,
+        [],
+        "column_no int, null_count bigint, value_count bigint, mean double, stddev double, "
         "min_number double, max_number double, min_text string, max_text string",
     )
-    return profile.selectExpr(
-        "column_name",
-        "column_no",
-        "row_count - value_count AS null_count",
-        "value_count",
-        "mean",
-        # Merging the moments of several tasks can leave a trace of spread in a constant column.
-        "IF(min_number = max_number, stddev * 0, stddev) AS stddev",
-        "min_number",
-        "max_number",
-        "min_text",
-        "max_text",
-    )
+    for columns, profile in ((numbers, _profile_numbers), (texts, _profile_texts)):
+        if columns:
+            profiles = profiles.unionByName(profile(table, columns), allowMissingColumns=True)
+    return profiles.select(F.element_at(F.lit(table.columns), F.col("column_no")).alias("column_name"), "*")
 
 
 def column_cardinality(table: DataFrame) -> DataFrame:
     """Estimate each column's number of distinct values, and say exactly whether it has more than one."""
-    # Hashing first lets one kind of sketch take every type, and keeps it from ignoring empty text.
-    sketches = [
-        f"""named_struct(
-            'value_count', count(c{index}),
-            'varies', min(c{index}) < max(c{index}),
-            'least', {_canonical_text(f"min(c{index})", field)},
-            'sketch', hll_sketch_agg(IF(c{index} IS NULL, NULL, xxhash64(c{index})), {_SKETCH_BITS}))"""
-        for index, field in enumerate(table.schema)
-    ]
-    # The tasks' sketches are merged in two steps, so that no one task has to read them all.
-    partial = _by_position(table).groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
-    partial = partial.agg(F.expr(f"array({', '.join(sketches)})").alias("columns"))
-    merged = (
-        partial.selectExpr("posexplode(columns)")
-        .groupBy(F.expr("pos + 1").alias("column_no"))
-        .agg(
-            F.sum("col.value_count").alias("value_count"),
-            F.expr("bool_or(col.varies) OR min(col.least) < max(col.least)").alias("varies"),
-            F.hll_sketch_estimate(F.hll_union_agg("col.sketch")).alias("estimate"),
-        )
-    )
-    columns = column_list(table).join(merged, "column_no", "left").fillna({"value_count": 0, "varies": False})
-    return columns.selectExpr(
-        "column_name",
-        "value_count",
-        "least(value_count, IF(varies, greatest(estimate, 2), 1)) AS distinct_estimate",
-        "NOT varies AS is_constant",
+    columns = [F.col(quoted(name)) for name in table.columns]
+    sketched = {row.position: row for row in _sketch_columns(table, columns).collect()}
+    # Different hashes prove different values. Equal hashes prove nothing, so those columns are compared.
+    alike = [position for position, row in sketched.items() if not row.hashes_differ]
+    differing = [F.min(columns[position]) < F.max(columns[position]) for position in alike]
+    varies = dict(zip(alike, table.select(differing).first())) if alike else {}
+
+    def figures(position: int) -> tuple[int, int, bool]:
+        if position not in sketched:
+            return 0, 0, True
+        value_count, estimate = sketched[position].value_count, sketched[position].estimate
+        if not varies.get(position, True):
+            return value_count, 1, True
+        return value_count, min(max(estimate, 2), value_count), False
+
+    return constant_table(
+        table.sparkSession,
+        [(name, *figures(position)) for position, name in enumerate(table.columns)],
+        "column_name string, value_count bigint, distinct_estimate bigint, is_constant boolean",
     )
 
 
@@ -90,21 +73,21 @@ def identical_column_pairs(table: DataFrame) -> DataFrame:
     One differing row rules a pair out, so a glance at a few rows discards nearly all pairs. Those left are
     then checked on the whole table, in a single scan that reads only their columns.
     """
-    columns = _by_position(table)
-    glance = columns.selectExpr(*(f"string({name})" for name in columns.columns)).take(_SCREENING_ROWS)
+    names = table.columns
+    glance = table.selectExpr(*(f"string({quoted(name)})" for name in names)).take(_SCREENING_ROWS)
     candidates = [
-        (a, b)
-        for a, b in combinations(range(len(table.columns)), 2)
+        (names[a], names[b])
+        for a, b in combinations(range(len(names)), 2)
         if all(row[a] == row[b] for row in glance)
     ]
     pairs = constant_table(
         table.sparkSession,
-        [(number, table.columns[a], table.columns[b]) for number, (a, b) in enumerate(candidates)],
+        [(number, *pair) for number, pair in enumerate(candidates)],
         "pair_no int, column_a string, column_b string",
     )
     if candidates:
-        counts = (f"count_if(NOT ({_same_text(table, a, b)}))" for a, b in candidates)
-        differences = columns.selectExpr(f"posexplode(array({', '.join(counts)})) AS (pair_no, differing)")
+        counts = (F.count_if(~_same_text(table, a, b)) for a, b in candidates)
+        differences = table.select(_stacked(counts).alias("pair_no", "differing"))
         pairs = pairs.join(differences.where("differing = 0"), "pair_no", "left_semi")
     return pairs.drop("pair_no")
 
@@ -114,64 +97,89 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``r`` is null where either column is constant on those rows.
     """
-    finite = [finite_or_null(F.col(quoted(name)).cast("double")) for name in columns]
-    numbers = _by_position(table.select(finite))
-    halves = list(combinations_with_replacement(range(len(columns)), 2))
-    moments = (
-        f"""named_struct('pair_count', regr_count(c{a}, c{b}), 'r',
-            IF({_varies(a, b)} AND {_varies(b, a)}, corr(c{a}, c{b}), NULL))"""
-        for a, b in halves
+    values = table.select(F.array([F.col(quoted(name)).cast("double") for name in columns]).alias("values"))
+    upper_half = (
+        values.select("values", F.posexplode("values").alias("a", "x"))
+        .where(is_finite("x"))
+        .select("a", "x", F.posexplode("values").alias("b", "y"))
+        .where(F.expr("a <= b") & is_finite("y"))
+        .groupBy("a", "b")
+        .agg(
+            F.count("*").alias("pair_count"),
+            F.expr("IF(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL)").alias("r"),
+        )
     )
-    measured = numbers.selectExpr(f"posexplode(array({', '.join(moments)})) AS (half_no, pair)")
     cells = constant_table(
         table.sparkSession,
-        [
-            (halves.index((min(a, b), max(a, b))), columns[a], columns[b])
-            for a, b in product(range(len(columns)), repeat=2)
-        ],
-        "half_no int, column_a string, column_b string",
+        [(*sorted((a, b)), columns[a], columns[b]) for a, b in product(range(len(columns)), repeat=2)],
+        "a int, b int, column_a string, column_b string",
     )
-    r = F.col("pair.r")
-    bounded = F.when(F.expr("column_a = column_b"), 1.0).otherwise(clamp(r, -1.0, 1.0))
-    return cells.join(measured, "half_no").select(
-        "column_a", "column_b", "pair.pair_count", F.when(r.isNotNull(), bounded).alias("r")
+    r = F.col("r")
+    bounded = F.when(F.expr("a = b"), 1.0).otherwise(clamp(r, -1.0, 1.0))
+    return (
+        cells.join(upper_half, ["a", "b"], "left")
+        .fillna(0, "pair_count")
+        .select("column_a", "column_b", "pair_count", F.when(is_finite(r), bounded).alias("r"))
     )
 
 
-def column_list(table: DataFrame) -> DataFrame:
-    """A table's ``column_name`` and ``column_no`` values, the latter counted from 1."""
-    numbered = [(name, number) for number, name in enumerate(table.columns, start=1)]
-    return constant_table(table.sparkSession, numbered, "column_name string, column_no int")
-
-
-def _by_position(table: DataFrame) -> DataFrame:
-    """Rename the columns ``c0``, ``c1`` and so on, which are safe to write in SQL."""
-    return table.toDF(*(f"c{index}" for index in range(len(table.columns))))
+def _stacked(values: Iterable[Column]) -> Column:
+    """Generator: one row with the position and the value of each of several columns of one type."""
+    return F.posexplode(F.array(*values))
 
 
-def _row_per_column(table: DataFrame, figures: Sequence[str], fields: str) -> DataFrame:
-    structs = (f"CAST(struct({aggregates}) AS struct<{fields}>)" for aggregates in figures)
-    rows = _by_position(table).selectExpr(f"posexplode(array({', '.join(structs)}))")
-    return column_list(table).join(rows.selectExpr("pos + 1 AS column_no", "col.*"), "column_no")
+def _profile_numbers(table: DataFrame, columns: Mapping[int, Column]) -> DataFrame:
+    stacked = table.select(_stacked(c.cast("double") for c in columns.values()).alias("position", "value"))
+    number = finite_or_null(F.col("value"))
+    least, greatest, spread = F.min(number), F.max(number), F.stddev(number)
+    profiles = stacked.groupBy("position").agg(
+        (F.count("*") - F.count("value")).alias("null_count"),
+        F.count("value").alias("value_count"),
+        F.avg(number).alias("mean"),
+        # Merging the moments of several tasks can leave a trace of spread in a constant column.
+        F.when(least == greatest, spread * 0).otherwise(spread).alias("stddev"),
+        least.alias("min_number"),
+        greatest.alias("max_number"),
+    )
+    return profiles.withColumn("column_no", F.get(F.lit(list(columns)), "position")).drop("position")
 
 
-def _is_float(field: StructField) -> bool:
-    return field.dataType.typeName() in ("float", "double")
+def _profile_texts(table: DataFrame, columns: Mapping[int, Column]) -> DataFrame:
+    """Text isn't stacked, because Spark would sort all of it to take a minimum per group."""
+    texts = table.select([column.cast("string").alias(f"c{number}") for number, column in columns.items()])
+    profiles = (
+        f"""struct({number} AS column_no, count(*) - count(c{number}) AS null_count,
+                   count(c{number}) AS value_count, min(c{number}) AS min_text, max(c{number}) AS max_text)"""
+        for number in columns
+    )
+    return texts.selectExpr(f"inline(array({', '.join(profiles)}))")
 
 
-def _canonical_text(value: str, field: StructField) -> str:
-    """Text that is the same exactly for equal values. Adding zero turns -0.0 into 0.0."""
-    return f"string({value} + 0)" if _is_float(field) else f"string({value})"
+def _sketch_columns(table: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """One row per column that has values. Hashing lets one kind of sketch take every type, and empty text."""
+    hashes = table.select(_stacked(F.when(c.isNotNull(), F.xxhash64(c)) for c in columns).alias("position", "hash"))
+    # The tasks' sketches are merged in two steps, so that no one task has to read them all.
+    partial = hashes.dropna().groupBy("position", F.spark_partition_id() % _SKETCH_MERGERS)
+    partial = partial.agg(
+        F.count("*").alias("value_count"),
+        F.min("hash").alias("least"),
+        F.max("hash").alias("greatest"),
+        F.hll_sketch_agg("hash", _SKETCH_BITS).alias("sketch"),
+    )
+    return partial.groupBy("position").agg(
+        F.sum("value_count").alias("value_count"),
+        (F.min("least") < F.max("greatest")).alias("hashes_differ"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"),
+    )
 
 
-def _same_text(table: DataFrame, a: int, b: int) -> str:
-    as_text = f"string(c{a}) <=> string(c{b})"
-    if table.schema[a].dataType != table.schema[b].dataType:
+def _same_text(table: DataFrame, name_a: str, name_b: str) -> Column:
+    a, b = F.col(quoted(name_a)), F.col(quoted(name_b))
+    data_type = table.schema[name_a].dataType
+    as_text = a.cast("string").eqNullSafe(b.cast("string"))
+    if data_type != table.schema[name_b].dataType:
         return as_text
     # Equal values of one type print alike, so the costly printing is needed only to tell 0.0 from -0.0.
-    return f"IF(c{a} = 0, {as_text}, c{a} <=> c{b})" if _is_float(table.schema[a]) else f"c{a} <=> c{b}"
-
-
-def _varies(column: int, partner: int) -> str:
-    paired = f"IF(c{partner} IS NULL, NULL, c{column})"
-    return f"min({paired}) < max({paired})"
+    if isinstance(data_type, FloatType | DoubleType):
+        return F.when(a == 0, as_text).otherwise(a.eqNullSafe(b))
+    return a.eqNullSafe(b)
