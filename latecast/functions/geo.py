@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from latecast.functions.numbers import clamp
+from latecast.functions.numbers import clamp, is_finite
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -19,9 +19,9 @@ def haversine_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon
     """The great-circle distance between two points in degrees; null if a coordinate is null or not finite."""
     from_lat, from_lon, to_lat, to_lon = (F.radians(degrees) for degrees in (lat1, lon1, lat2, lon2))
     spread = _haversine(to_lat - from_lat) + F.cos(from_lat) * F.cos(to_lat) * _haversine(to_lon - from_lon)
-    # The sine of an infinity is NaN, and floating-point error can take the sum just outside 0 to 1.
-    spread = F.when(spread != float("nan"), clamp(spread, 0.0, 1.0))
-    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(spread), F.sqrt(1 - spread))
+    # Floating-point error can take the sum just outside 0 to 1.
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(clamp(spread, 0.0, 1.0)))
+    return F.when(is_finite(from_lat + from_lon + to_lat + to_lon), distance)
 
 
 def _haversine(angle: Column) -> Column:

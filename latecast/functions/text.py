@@ -7,7 +7,7 @@ INTEGER_PATTERN = r"\A[+-]?\d++\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 # One CSV field: quoted with inner quotes doubled, or bare, or empty. Possessive, so matching stays linear.
-_CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
+CSV_FIELD_PATTERN = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_text"
@@ -36,9 +36,9 @@ def whole_object(objects: Column) -> Column:
 def csv_fields(line: Column) -> Column:
     """Split one CSV record into its unquoted fields; null if a quoted field doesn't close at a comma."""
     terminated = F.concat(line, F.lit(","))
-    raw_fields = F.regexp_extract_all(terminated, F.lit(rf"\G({_CSV_FIELD}),"), 1)
+    raw_fields = F.regexp_extract_all(terminated, F.lit(rf"\G({CSV_FIELD_PATTERN}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"\A(?:(?:{_CSV_FIELD}),)*+\z"), F.transform(raw_fields, _unquote)
+        terminated.rlike(rf"\A(?:(?:{CSV_FIELD_PATTERN}),)*+\z"), F.transform(raw_fields, _unquote)
     )
 
 

@@ -47,14 +47,13 @@ def look_up_backlog(
     calls_at_once: int = CALLS_AT_ONCE,
     calls_per_write: int = 10_000,
 ) -> None:
-    """Ask once about every destination that neither ``replies`` nor ``new_replies`` resolves.
+    """Ask once about every destination that ``replies`` don't resolve, the busiest first.
 
     Every reply or failure is appended to ``new_replies``, ``calls_per_write`` at a time, so a lost executor
     or an interrupted job repeats no more calls than that.
     """
-    known = replies.unionByName(new_replies.read())
-    last_id = known.agg(F.max("response_id")).first()[0] or 0
-    wanted = number_rows(backlog(orders, known), [F.desc("item_count"), "location_str"])
+    last_id = replies.agg(F.max("response_id")).first()[0] or 0
+    wanted = number_rows(backlog(orders, replies), [F.desc("item_count"), "location_str"])
     requests = materialize(wanted.select("row_no", "location_str", (F.col("row_no") + last_id).alias("response_id")))
     for done in range(0, requests.count(), calls_per_write):
         wave = requests.where(F.col("row_no").between(done + 1, done + calls_per_write))

@@ -1,29 +1,46 @@
 """Loading CSV order exports, merging them into the order history, and narrowing the order table."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import logging
+
+from pyspark.sql import DataFrame
 
 from latecast.functions.text import quoted
 from latecast.operators.cleaning import first_identical_columns
 from latecast.operators.order_history import HISTORY, ORIGIN, initial_history, merge_records
-from latecast.operators.order_records import (
-    Layout,
-    accepted_records,
-    layout_of,
-    parse_order_lines,
-    rejected_lines,
-)
+from latecast.operators.order_records import Layout, accepted_records, layout_of, parse_order_lines, rejected_lines
+from latecast.operators.rows import constant_table
 from latecast.schemas import ORDER_FIELDS, ORDER_ITEMS, TEXT, schema_of
-from latecast.session import run_together
+from latecast.session import run_together, work_folder
 from latecast.sources.folders import Folder
 from latecast.sources.lines import read_lines
-from latecast.sources.tables import constant_table, read_parquet
+from latecast.sources.tables import read_parquet
+
+logger = logging.getLogger(__name__)
 
 _QUARANTINED = schema_of(file_name=TEXT, line_text=TEXT, reason=TEXT, column_name=TEXT)
 
 
+def load_orders(source: Folder, encoding: str | None = None) -> DataFrame:
+    """The orders in a Parquet table, in the output of an ingest or a merge, or in ``.csv`` files with a header.
+
+    CSV is parsed once, into the shared folder, since the jobs read their orders more than once.
+    """
+    if any(name.lower().endswith((".csv", ".csv.gz")) for name in (source.path, *source.names())):
+        parsed = Folder(source.spark, work_folder(source.spark, "orders"))
+        orders = ingest_files(source, parsed, encoding)
+        if left_out := quarantined_lines(parsed).count():
+            logger.warning("%d lines of %s can't be loaded; see %s", left_out, source.path, parsed.path)
+        return orders
+    return ingested_orders(source) if source.versions() else read_parquet(source, ORDER_ITEMS)
+
+
+def ingest_files(exports: Folder, output: Folder, encoding: str | None = None) -> DataFrame:
+    """`ingest_exports` for a CSV file or a folder of them, in the field order of their header."""
+    return ingest_exports(read_lines(exports.spark, exports.path, encoding=encoding), output, export_layout(exports))
+
+
 def ingest_exports(lines: DataFrame, output: Folder, layout: Layout = ORDER_FIELDS) -> DataFrame:
-    """Publish the typed orders in the lines of CSV exports, and beside them the lines that can't be loaded.
+    """Publish the typed ``orders`` in the lines of CSV exports, and a ``quarantine`` of those that can't be loaded.
 
     The lines are parsed once, for both tables. Every run publishes a whole new version, so a rerun over
     the same files adds no rows. Returns the orders as stored.
@@ -31,26 +48,30 @@ def ingest_exports(lines: DataFrame, output: Folder, layout: Layout = ORDER_FIEL
     sorted_out = parse_order_lines(lines, layout).selectExpr(
         *ORDER_ITEMS.names,
         *(f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in _QUARANTINED.names),
-        "IF(reason IS NULL, 'accepted', 'quarantined') AS lines",
+        "IF(reason IS NULL, 'orders', 'quarantine') AS target",
     )
     with output.new_version() as draft:
-        sorted_out.write.partitionBy("lines").parquet(draft.path)
-        for outcome in ("accepted", "quarantined"):
-            (draft / f"lines={outcome}").create()
+        sorted_out.write.partitionBy("target").parquet(draft.path)
+        for table in ("orders", "quarantine"):
+            written = draft / f"target={table}"
+            written.create()
+            written.move_to(draft / table)
     return ingested_orders(output)
 
 
 def ingested_orders(output: Folder) -> DataFrame:
-    return read_parquet(output.current() / "lines=accepted", ORDER_ITEMS)
+    """The order table of the newest ingest or merge under ``output``."""
+    return read_parquet(output.current() / "orders", ORDER_ITEMS)
 
 
 def quarantined_lines(output: Folder) -> DataFrame:
-    return read_parquet(output.current() / "lines=quarantined", _QUARANTINED)
+    """The lines that the newest ingest or merge under ``output`` could not load."""
+    return read_parquet(output.current() / "quarantine", _QUARANTINED)
 
 
-def export_layout(spark: SparkSession, path: str) -> Layout:
-    """The field order of a folder of CSV exports, according to the header of its first file."""
-    first_line = read_lines(spark, path).first()
+def export_layout(exports: Folder) -> Layout:
+    """The field order that the files in a folder share, according to one's header; the table's if there are none."""
+    first_line = read_lines(exports.spark, exports.path).first()
     return layout_of(first_line.line_text) if first_line else ORDER_FIELDS
 
 

@@ -1,5 +1,7 @@
 """Running the whole system once on the order history: replay, scoring, dashboard and health check."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,30 +11,22 @@ from latecast.operators.events import encode_events
 from latecast.operators.geocoding import attach_distance, build_gazetteer
 from latecast.operators.statistics import combine_stats
 from latecast.sources.folders import Folder
-from latecast.sources.lines import line_stream, read_lines
+from latecast.sources.lines import line_stream, write_lines
 from latecast.sources.tables import write_reports
-from latecast.streaming.replay import MIN_BATCHES, batch_count
+from latecast.streaming.replay import batch_count
 from latecast.streaming.scoring import ScoringSinks, scoring_job
 
 
-def write_event_lines(events: DataFrame, folder: Folder) -> None:
-    """Write ``line_text`` as UTF-8 files for the live job, enough of them to make several batches."""
-    lines = events.select("line_text")
-    if lines.rdd.getNumPartitions() < MIN_BATCHES:
-        lines = lines.repartition(MIN_BATCHES)
-    lines.write.text(folder.path)
-
-
 def replay_orders(orders: DataFrame, replies: DataFrame, model: RiskModel, folder: Folder) -> DataFrame:
     """Send every order through the live job as an event, with all files and logs in a new ``folder``.
 
     Returns what the two logs then say about each shipping mode; their order counts must agree.
     """
     spark, events = folder.spark, folder / "events"
-    write_event_lines(encode_events(attach_distance(orders, build_gazetteer(replies))), events)
+    write_lines(encode_events(attach_distance(orders, build_gazetteer(replies))), events.path)
 
-    files = len(read_lines(spark, events.path).inputFiles())
-    lines = line_stream(spark, events.path, max(1, files // batch_count(events)))
+    files, _ = events.contents()
+    lines = line_stream(spark, events.path, files_per_batch=math.ceil(files / batch_count(events)))
     sinks = ScoringSinks.in_folder(folder, lines.schema)
     scoring_job(lines, model, sinks, folder / "checkpoint").catch_up()
 

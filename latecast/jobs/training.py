@@ -1,17 +1,17 @@
 """From raw orders and geocoder replies to a stored feature table, or to a tuned and saved model."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latecast.jobs.profiling import quality_reports
 from latecast.model.evaluation import model_quality
 from latecast.model.features import ModeNumbering, feature_table, with_vector
-from latecast.model.risk_model import load_model, with_prediction
+from latecast.model.risk_model import load_model
 from latecast.model.training import FittedForest, fit_forest, labelled_examples
 from latecast.model.tuning import SearchGrid, tune_forest
-from latecast.operators.distributions import outlier_counts
 from latecast.operators.geocoding import attach_distance, build_gazetteer, coverage
-from latecast.operators.profiling import correlation_matrix, identical_column_pairs, profile_columns
-from latecast.schemas import CORRELATED_COLUMNS, DISTRIBUTION_COLUMNS
 from latecast.session import run_together
 from latecast.sources.folders import Folder
 from latecast.sources.tables import read_parquet, write_reports
@@ -62,14 +62,7 @@ def train_model(
     training_side = examples.where("split = 'train'")
 
     def describe_orders(draft: Folder) -> None:
-        reports = {
-            "identical_columns": identical_column_pairs(orders),
-            "column_profile": profile_columns(orders),
-            "correlations": correlation_matrix(orders, CORRELATED_COLUMNS),
-            "geocoding_coverage": coverage(located),
-            "outliers": outlier_counts(orders, DISTRIBUTION_COLUMNS),
-        }
-        write_reports(draft, reports)
+        write_reports(draft, {**quality_reports(orders), "geocoding_coverage": coverage(located)})
 
     def try_default(draft: Folder) -> None:
         write_reports(draft, {"default_forest": held_out_quality(fit_forest(training_side, grid.base), examples)})
@@ -80,15 +73,13 @@ def train_model(
         write_reports(draft, {"cross_validation": scores, "tuned_forest": held_out_quality(tuned, examples)})
 
     with output.new_version() as draft:
-        steps = (tune, describe_orders, try_default)
-        run_together(output.spark, [lambda step=step: step(draft) for step in steps])
-    saved = load_model(output.spark, output.path)
-    return item_scores(with_prediction(examples.withColumn("risk", saved.risk())))
+        run_together(output.spark, [partial(step, draft) for step in (tune, describe_orders, try_default)])
+    return item_scores(load_model(output.spark, output.path).predict(examples))
 
 
 def held_out_quality(fitted: FittedForest, examples: DataFrame) -> DataFrame:
     """AUC, accuracy and weighted precision, recall and F1 on the test side of the examples."""
-    return model_quality(fitted.score(examples.where("split = 'test'")))
+    return model_quality(fitted.predict(examples.where("split = 'test'")))
 
 
 def item_scores(scored_examples: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from latecast.functions.numbers import total
 from latecast.functions.shipping import LABEL, is_labelled
 from latecast.model.features import FEATURES
+from latecast.operators.rows import constant_table
 from latecast.session import materialize
-from latecast.sources.tables import constant_table
 
 # Gains closer together than this are equal, and a gain no larger than this is none.
 _GAIN_TOLERANCE = 1e-12

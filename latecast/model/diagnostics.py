@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from latecast.functions.numbers import clamp
 from latecast.model.features import FEATURES, ModeNumbering, with_features
 from latecast.model.risk_model import LATE_THRESHOLD, RiskModel
+from latecast.operators.rows import constant_table
 from latecast.session import materialize
-from latecast.sources.tables import constant_table
 
 # The features that are filled with 0 where they are missing. A missing mode has a number of its own.
 _FILLED_FEATURES = tuple(name for name in FEATURES if name != "mode_index")
@@ -20,7 +20,7 @@ def encoding_skew(orders: DataFrame, model: RiskModel, numbering: ModeNumbering)
     """Per shipping mode, how risks and predictions change if the model is given another mode numbering."""
     served = model.score(orders).drop("mode_index")
     served = served.withColumnsRenamed({"risk": "serving_risk", "prediction": "serving_prediction"})
-    both = RiskModel(model.forest, numbering, model.features).score(served)
+    both = RiskModel(model.forest, numbering).score(served)
     return both.groupBy("shipping_mode").agg(
         F.count("*").alias("row_count"),
         F.avg("serving_risk").alias("serving_risk"),
@@ -34,11 +34,9 @@ def missing_feature_impact(orders: DataFrame, model: RiskModel) -> DataFrame:
     """Per feature, how often it is missing, and what setting it to 0 does to the orders that have it."""
     cases = ", ".join(f"'{name}', {name} IS NOT NULL" for name in _FILLED_FEATURES)
     scored = model.score(orders.withColumn("_known", F.expr(f"map({cases})")))
-    zeroed = (
-        scored.select(*FEATURES, "risk", F.explode("_known").alias("feature", "known"))
-        .withColumns({name: F.expr(f"IF(feature = '{name}', 0, {name})") for name in _FILLED_FEATURES})
-        .withColumn("risk_zeroed", model.risk())
-    )
+    trials = scored.select(*FEATURES, "risk", F.explode("_known").alias("feature", "known"))
+    trials = trials.withColumns({name: F.expr(f"IF(feature = '{name}', 0, {name})") for name in _FILLED_FEATURES})
+    zeroed = model.forest.with_risk(trials, "risk_zeroed")
     flipped = f"(risk > {LATE_THRESHOLD}) != (risk_zeroed > {LATE_THRESHOLD})"
     impact = zeroed.groupBy("feature").agg(
         F.expr("count_if(NOT known)").alias("missing_rows"),

@@ -91,15 +91,15 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
     """For each whole percentage, how many rows have a higher risk and how many late rows are among them."""
     # Multiplying by 100 can land on the wrong side of a whole number, so the nearest one is tested directly.
     highest_exceeded = F.expr("int(rint(risk * 100) - IF(risk > rint(risk * 100) / 100, 0, 1))")
-    counts = _labelled(scored).groupBy(highest_exceeded.alias("threshold_pct"))
-    counts = counts.agg(F.count("*").alias("rows"), F.sum("label").alias("late"))
-    thresholds = scored.sparkSession.range(-1, 101, numPartitions=1).selectExpr("int(id) AS threshold_pct")
+    rows = _labelled(scored).select(highest_exceeded.alias("threshold_pct"), "label")
+    every_threshold = scored.sparkSession.range(101, numPartitions=1).selectExpr("int(id) AS threshold_pct")
     from_top = Window.orderBy(F.desc("threshold_pct"))
     flagged, caught = F.sum("rows").over(from_top), F.sum("late").over(from_top)
     all_late = F.sum("late").over(Window.partitionBy())
     return (
-        thresholds.join(counts, "threshold_pct", "left")
-        .fillna(0)
+        rows.unionByName(every_threshold, allowMissingColumns=True)
+        .groupBy("threshold_pct")
+        .agg(F.count("label").alias("rows"), total("label").alias("late"))
         .select(
             "threshold_pct",
             flagged.alias("flagged_count"),

@@ -1,5 +1,7 @@
 """The model's five inputs, and the two ways of turning a shipping mode into a number."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,9 +57,9 @@ def feature_table(orders: DataFrame, numbering: ModeNumbering, *extra_columns: s
     return features.select("order_item_id", *FEATURES, LABEL, *extra_columns)
 
 
-def with_vector(rows: DataFrame) -> DataFrame:
-    """Add the features as one ordered vector, ``features``, as Spark ML takes them."""
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+def with_vector(rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
+    """Add the columns as one ordered vector, ``features``, as Spark ML takes them."""
+    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
 
 
 def compare_numberings(orders: DataFrame) -> DataFrame:

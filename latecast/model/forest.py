@@ -1,6 +1,7 @@
-"""A forest of threshold trees, turned into a Spark column that gives each row's risk."""
+"""A forest of threshold trees, and the risk that it gives each row of a table."""
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import NamedTuple
@@ -10,13 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latecast.model.bins import BIN_COLUMNS, FeatureBins
+from latecast.model.features import FEATURES
+
 LEAF = -1
 
 # Every executor holds the whole forest. This is about 200 MB, and more than 50 full trees of depth 15.
 MAX_NODES = 5_000_000
 
 _MAX_GRID_CELLS = 2**21
-_MAX_GRID_THRESHOLDS = 160
 
 
 class Tree(NamedTuple):
@@ -63,7 +66,12 @@ class Forest:
     @classmethod
     def from_table(cls, table: DataFrame) -> "Forest":
         """Load a table in the layout of ``FOREST_TREES``."""
-        flat = table.selectExpr("tree_id", "inline(nodes)").limit(MAX_NODES + 1).toArrow()
+        return cls.from_nodes(table.selectExpr("tree_id", "inline(nodes)"))
+
+    @classmethod
+    def from_nodes(cls, table: DataFrame) -> "Forest":
+        """Load rows of ``tree_id`` and the fields of ``TREE_NODE``."""
+        flat = table.limit(MAX_NODES + 1).toArrow()
         if len(flat) > MAX_NODES:
             raise ValueError(f"The model has more than {MAX_NODES} nodes")
         trees = []
@@ -83,39 +91,37 @@ class Forest:
         """The smaller forest that is contained in this one."""
         return Forest(self.spark, [tree.cut_back(max_depth) for tree in self.trees[:num_trees]])
 
-    def risk(self, inputs: Sequence[str]) -> Column:
-        """The risk of a row whose features, in order, are in the non-null columns named by ``inputs``."""
-        sizes = [len(cuts) for cuts in self._thresholds]
-        if sum(sizes) <= _MAX_GRID_THRESHOLDS and math.prod(n + 1 for n in sizes) <= _MAX_GRID_CELLS:
-            return self.risk_from_grid(inputs)
-        return self.risk_by_walking(inputs)
-
-    def risk_from_grid(self, inputs: Sequence[str]) -> Column:
+    def with_risk(self, rows: DataFrame, name: str = "risk") -> DataFrame:
+        """Add the risk to stored or streaming rows whose features are neither null nor NaN."""
+        if math.prod(self._bins.shape) > _MAX_GRID_CELLS:
+            return rows.withColumn(name, self.risk_by_walking())
         cell = "0"
-        for name, cuts in zip(inputs, self._thresholds):
-            cell = f"({cell}) * {len(cuts) + 1} + {_interval_no(name, cuts.tolist())}"
-        return F.get(self._grid, F.expr(cell))
+        for bin_no, bins in zip(BIN_COLUMNS, self._bins.shape):
+            cell = f"({cell}) * {bins} + {bin_no}"
+        return self._bins.with_numbers(rows).withColumn(name, F.get(self._grid, F.expr(cell))).drop(*BIN_COLUMNS)
 
-    def risk_by_walking(self, inputs: Sequence[str]) -> Column:
-        return self._walk(*(F.col(name).cast("double") for name in inputs))
+    def risk_by_walking(self) -> Column:
+        """The risk as a column that needs no grid, for a deep forest or one that is used only once."""
+        return self._walk(*(F.col(name).cast("double") for name in FEATURES))
 
     @cached_property
-    def _thresholds(self) -> list[np.ndarray]:
-        """Each feature's distinct thresholds, ascending."""
+    def _bins(self) -> FeatureBins:
+        """The bins that the distinct thresholds cut each feature into. No value lies above an infinite one."""
         feature = np.concatenate([tree.feature for tree in self.trees])
         threshold = np.concatenate([tree.threshold for tree in self.trees])
-        return [np.unique(threshold[feature == index]) for index in range(feature.max() + 1)]
+        edges = (np.unique(threshold[(feature == index) & (threshold < math.inf)]) for index in range(len(FEATURES)))
+        return FeatureBins(tuple(tuple(values.tolist()) for values in edges))
 
     @cached_property
     def _grid(self) -> Column:
-        grid = np.zeros([len(cuts) + 1 for cuts in self._thresholds])
+        grid = np.zeros(self._bins.shape)
 
         def add_leaves(tree: Tree, node: int, box: tuple[slice, ...]) -> None:
             axis = tree.feature[node]
             if axis == LEAF:
                 grid[box] += tree.late_share[node]
                 return
-            border = self._thresholds[axis].searchsorted(tree.threshold[node]) + 1
+            border = bisect_left(self._bins.edges[axis], tree.threshold[node]) + 1
             start, stop = box[axis].start, box[axis].stop
             for child, side in (
                 (tree.left[node], slice(start, min(stop, border))),
@@ -150,13 +156,3 @@ class Forest:
             return pa.array(total / len(shared_trees.value))
 
         return walk_forest
-
-
-def _interval_no(column: str, cuts: list[float], first: int = 0) -> str:
-    """SQL for a binary search: ``first`` plus the number of ``cuts`` that lie below the column's value."""
-    if not cuts:
-        return str(first)
-    middle = len(cuts) // 2
-    at_most = _interval_no(column, cuts[:middle], first)
-    above = _interval_no(column, cuts[middle + 1 :], first + middle + 1)
-    return f"IF({column} <= double('{cuts[middle]!r}'), {at_most}, {above})"

@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.functions.shipping import LABEL
 from latecast.model.features import FEATURES, ModeNumbering, with_features
 from latecast.model.forest import Forest
+from latecast.model.spark_ml import find_forest, saved_nodes
 from latecast.schemas import FOREST_TREES
 from latecast.session import run_together
 from latecast.sources.folders import Folder
@@ -19,22 +20,18 @@ LATE_THRESHOLD = 0.5
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A forest with the mode numbering and the feature order that it was trained on.
-
-    Without a numbering, modes take the fixed serving index.
-    """
+    """A forest with the mode numbering that it was trained on. Without one, modes take the fixed serving index."""
 
     forest: Forest
     numbering: ModeNumbering | None = None
-    features: tuple[str, ...] = FEATURES
 
-    def risk(self) -> Column:
-        """The probability of a late delivery, for rows that already have their features."""
-        return self.forest.risk(self.features)
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Add ``risk``, the probability of a late delivery, and the 0/1 ``prediction`` to rows with features."""
+        return with_prediction(self.forest.with_risk(examples))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Complete the features of stored or streaming rows, and add ``risk`` and the 0/1 ``prediction``."""
-        return with_prediction(with_features(rows, self.numbering).withColumn("risk", self.risk()))
+        """Complete the features of stored or streaming rows, and `predict` them."""
+        return self.predict(with_features(rows, self.numbering))
 
     def score_orders(self, orders: DataFrame) -> DataFrame:
         """Score order items that have their ``distance``, and give their true outcome as ``label``."""
@@ -58,11 +55,18 @@ def write_model(folder: Folder, trees: DataFrame, numbering: ModeNumbering, sett
 
 
 def load_model(spark: SparkSession, path: str) -> RiskModel:
-    """Load the newest model saved under ``path``, one version of it, or a bare Parquet table of trees."""
+    """Load the newest model saved under ``path``, or one version of it.
+
+    A bare Parquet table of trees can be loaded too, and so can a forest, pipeline or cross-validator saved by
+    Spark ML. These must take the features in the order of `FEATURES`, with modes under the serving index.
+    """
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"There is no saved model at {path}")
     folder = Folder(spark, path).current()
-    if "trees" not in folder.names():
+    parts = folder.names()
+    if "metadata" in parts:
+        return RiskModel(Forest.from_nodes(saved_nodes(find_forest(folder))))
+    if "trees" not in parts:
         return RiskModel(Forest.from_table(read_parquet(folder, FOREST_TREES)))
     forest, numbering, settings = run_together(
         spark,
@@ -72,4 +76,6 @@ def load_model(spark: SparkSession, path: str) -> RiskModel:
             lambda: spark.read.json((folder / "settings").path, "features array<string>").first(),
         ],
     )
-    return RiskModel(forest, numbering, tuple(settings.features))
+    if tuple(settings.features) != FEATURES:
+        raise ValueError(f"The model at {path} was trained on other features: {settings.features}")
+    return RiskModel(forest, numbering)

@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.functions.shipping import LABEL, is_labelled
-from latecast.model.features import FEATURES, ModeNumbering, feature_table
+from latecast.model.bins import BIN_COLUMNS, FeatureBins
+from latecast.model.features import FEATURES, ModeNumbering, feature_table, with_vector
 from latecast.model.forest import Forest
-from latecast.model.risk_model import with_prediction, write_model
-from latecast.model.training_set import FeatureBins, TrainingSet
+from latecast.model.risk_model import RiskModel, write_model
+from latecast.model.spark_ml import saved_nodes
+from latecast.model.training_set import TrainingSet
+from latecast.operators.rows import constant_table
+from latecast.schemas import TREE_NODE
 from latecast.session import materialize, work_folder
 from latecast.sources.folders import Folder
-from latecast.sources.tables import constant_table
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -83,11 +86,18 @@ class FittedForest:
         fitted = classifier.fit(examples.bundles(settings.bootstrap_bundles))
         return cls(examples.cells.sparkSession, fitted, examples.bins, settings)
 
-    def score(self, examples: DataFrame) -> DataFrame:
+    @cached_property
+    def forest(self) -> Forest:
+        return Forest.from_nodes(self._nodes)
+
+    def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``risk`` and ``prediction`` to rows that have their features."""
-        scored = self._fitted.transform(self._bins.with_vector(examples))
-        risk = vector_to_array("probability")[1]
-        return with_prediction(scored.select(*examples.columns, risk.alias("risk")))
+        return RiskModel(self.forest).predict(examples)
+
+    def with_fitted_risk(self, examples: DataFrame, name: str) -> DataFrame:
+        """Add the risk as Spark ML's own model gives it: much slower than `predict`, but independent of it."""
+        scored = self._fitted.transform(with_vector(self._bins.with_numbers(examples), BIN_COLUMNS))
+        return scored.select(*examples.columns, vector_to_array("probability")[1].alias(name))
 
     def feature_importance(self) -> DataFrame:
         """The features, ranked by their share of the impurity that the forest's splits remove."""
@@ -97,42 +107,28 @@ class FittedForest:
         schema = "rank_no int, feature string, feature_index int, importance double"
         return constant_table(self._spark, rows, schema)
 
-    @cached_property
-    def trees(self) -> DataFrame:
-        """The forest in the layout of ``FOREST_TREES``. Spark ML shows its nodes only in saved form."""
-        path = work_folder(self._spark, "fitted-forest")
-        self._fitted.save(path)
-        nodes = self._spark.read.parquet(f"{path}/data").selectExpr("bigint(treeID) AS tree_id", "nodeData.*")
-        feature_index = F.col("split.featureIndex")
-        last_left_bin = F.expr("int(get(split.leftCategoriesOrThreshold, 0))")
-        node = F.struct(
-            F.col("id").alias("node_no"),
-            feature_index.alias("feature_index"),
-            F.coalesce(self._bins.edge(feature_index, last_left_bin), F.lit(0.0)).alias("threshold"),
-            F.col("leftChild").alias("left_no"),
-            F.col("rightChild").alias("right_no"),
-            F.expr("bigint(impurityStats[0])").alias("on_time_count"),
-            F.expr("bigint(impurityStats[1])").alias("late_count"),
-        )
-        # On tiny inputs a bootstrap sample can be empty; such a tree has no vote.
-        return nodes.where("rawCount > 0").groupBy("tree_id").agg(F.collect_list(node).alias("nodes"))
-
-    def forest(self) -> Forest:
-        return Forest.from_table(self.trees)
-
     def write(self, folder: Folder, numbering: ModeNumbering) -> None:
         """Write the trees, the settings, the feature order and the mode numbering into a new folder."""
         values = {**asdict(self.settings), "features": list(FEATURES)}
         settings = self._spark.range(1, numPartitions=1).select(
             [F.lit(value).alias(name) for name, value in values.items()]
         )
-        write_model(folder, self.trees, numbering, settings)
+        trees = self._nodes.groupBy("tree_id").agg(F.collect_list(F.struct(*TREE_NODE.names)).alias("nodes"))
+        write_model(folder, trees, numbering, settings)
 
     def save(self, path: str, numbering: ModeNumbering) -> None:
         """Publish the model as the newest version under ``path``, from where `load_model` takes it."""
         with Folder(self._spark, path).new_version() as draft:
             self.write(draft, numbering)
 
+    @cached_property
+    def _nodes(self) -> DataFrame:
+        """The nodes, with thresholds turned from bin numbers into values. Spark ML shows them only in saved form."""
+        saved = Folder(self._spark, work_folder(self._spark, "fitted-forest"))
+        self._fitted.save(saved.path)
+        threshold = self._bins.edge(F.col("feature_index"), F.col("threshold").cast("int"))
+        return saved_nodes(saved).withColumn("threshold", F.coalesce(threshold, F.lit(0.0)))
+
 
 def fit_forest(examples: DataFrame, settings: ForestSettings = ForestSettings()) -> FittedForest:
     """Fit a random forest to the ``label`` of rows that have their features."""

@@ -6,20 +6,16 @@ those counts, whose number doesn't grow with the data. Every order counts; none
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
-from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.functions.numbers import total
-from latecast.model.features import FEATURES
+from latecast.model.bins import BIN_COLUMNS, FeatureBins
+from latecast.model.features import FEATURES, with_vector
 from latecast.session import materialize
 
-_BIN_COLUMNS = [f"{name}_bin" for name in FEATURES]
-
 # Every task reports statistics for every open node, so thin partitions make deep forests slower.
 _BUNDLES_PER_TASK = 16_000
 
@@ -27,40 +23,6 @@ _BUNDLES_PER_TASK = 16_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-@dataclass(frozen=True)
-class FeatureBins:
-    """The ascending edges of each feature's bins. A value on an edge falls in the bin below it."""
-
-    edges: tuple[tuple[float, ...], ...]
-
-    @classmethod
-    def fit(cls, examples: DataFrame, max_bins: int) -> "FeatureBins":
-        """Give each value a bin of its own if there are few, and else make bins of about equal size."""
-        # Whole numbers with eleven significant bits: some thousand values per feature, however many rows.
-        unit = F.expr("pow(2, greatest(floor(log2(abs(value))) - 10, 0))")
-        values = examples.select(F.posexplode(F.array(*FEATURES)).alias("position", "value"))
-        counts = values.groupBy("position", (F.ceil(F.col("value") / unit) * unit).alias("value")).count()
-        histograms = [[] for _ in FEATURES]
-        for position, value, count in sorted(counts.collect()):
-            histograms[position].append((value, count))
-        return cls(tuple(_edges(histogram, max_bins) for histogram in histograms))
-
-    def with_numbers(self, rows: DataFrame) -> DataFrame:
-        """Add the number of each feature's bin."""
-        # A Bucketizer puts a value on a split into the bucket above it, and wants at least two buckets.
-        splits = [[-math.inf, *np.nextafter(edges or [0.0], math.inf).tolist(), math.inf] for edges in self.edges]
-        return Bucketizer(splitsArray=splits, inputCols=list(FEATURES), outputCols=_BIN_COLUMNS).transform(rows)
-
-    def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add the bin numbers as the vector ``features``."""
-        return _assembled(self.with_numbers(rows))
-
-    def edge(self, feature_index: Column, bin_no: Column) -> Column:
-        """The upper edge of a feature's bin."""
-        edges = F.array([F.lit(list(edges or [0.0])) for edges in self.edges])
-        return F.get(F.get(edges, feature_index), bin_no)
-
-
 @dataclass(frozen=True)
 class TrainingSet:
     """``cells`` has one example for each label and combination of bins, with the ``copies`` it stands for."""
@@ -72,7 +34,7 @@ class TrainingSet:
     def of(cls, examples: DataFrame, max_bins: int, *keep_apart: str) -> "TrainingSet":
         """Count rows that have their features and a ``label``, separately by the ``keep_apart`` columns."""
         bins = FeatureBins.fit(examples, max_bins)
-        cells = bins.with_numbers(examples).groupBy(*_BIN_COLUMNS, "label", *keep_apart)
+        cells = bins.with_numbers(examples).groupBy(*BIN_COLUMNS, "label", *keep_apart)
         cells = cells.agg(F.count("*").alias("copies"), *(F.max(name).alias(name) for name in FEATURES))
         return cls(bins, materialize(cells))
 
@@ -90,29 +52,13 @@ class TrainingSet:
         if not examples:
             raise ValueError("There are no labelled orders to train on")
         size = math.ceil(examples / count)
-        identity = [*_BIN_COLUMNS, "label", "start"]
+        identity = [*BIN_COLUMNS, "label", "start"]
         bundles = (
-            self.cells.groupBy(*_BIN_COLUMNS, "label")
+            self.cells.groupBy(*BIN_COLUMNS, "label")
             .agg(F.sum("copies").alias("copies"))
             .withColumn("start", F.explode(F.expr(f"sequence(0, copies - 1, {size})")))
             .repartition(1 + math.ceil(max(cells, examples / size) / _BUNDLES_PER_TASK), *identity)
             .sortWithinPartitions(identity)
             .withColumn("weight", F.expr(f"least(copies - start, {size})"))
         )
-        return _assembled(materialize(bundles)).withMetadata("label", _TWO_CLASSES)
-
-
-def _assembled(binned: DataFrame) -> DataFrame:
-    # The bins are ordered, so the metadata that would make Spark ML treat them as categories is removed.
-    numbers = binned.withColumns({name: F.col(name).cast("int") for name in _BIN_COLUMNS})
-    return VectorAssembler(inputCols=_BIN_COLUMNS, outputCol="features").transform(numbers)
-
-
-def _edges(histogram: Sequence[tuple[float, int]], max_bins: int) -> tuple[float, ...]:
-    """Edges halfway between neighbouring values of a sorted list of values and their counts."""
-    values, counts = np.array(histogram, dtype=float).reshape(-1, 2).T
-    gaps = np.arange(len(values) - 1)
-    if len(values) > max_bins:
-        quantiles = counts.sum() * np.arange(1, max_bins) / max_bins
-        gaps = np.unique(np.minimum(counts.cumsum().searchsorted(quantiles), len(values) - 2))
-    return tuple(((values[gaps] + values[gaps + 1]) / 2).tolist())
+        return with_vector(materialize(bundles), BIN_COLUMNS).withMetadata("label", _TWO_CLASSES)

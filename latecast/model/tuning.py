@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latecast.model.evaluation import model_quality
-from latecast.model.features import FEATURES
 from latecast.model.risk_model import with_prediction
 from latecast.model.training import FittedForest, ForestSettings, item_draw
 from latecast.model.training_set import TrainingSet
+from latecast.operators.rows import constant_table
 from latecast.session import materialize, run_together
-from latecast.sources.tables import constant_table
 
 _SIZE = ["num_trees", "max_depth"]
 
@@ -73,12 +72,12 @@ def _score_fold(dealt: TrainingSet, fold: int, grid: SearchGrid) -> DataFrame:
     """
     in_fold = F.col("fold") == fold
     largest = replace(grid.base, num_trees=max(grid.num_trees), max_depth=max(grid.max_depths))
-    forest = FittedForest.fit(dealt.where(~in_fold), largest).forest()
+    forest = FittedForest.fit(dealt.where(~in_fold), largest).forest
     risks = [
         F.struct(
             F.lit(num_trees).alias("num_trees"),
             F.lit(max_depth).alias("max_depth"),
-            forest.cut_back(num_trees, max_depth).risk_by_walking(FEATURES).alias("risk"),
+            forest.cut_back(num_trees, max_depth).risk_by_walking().alias("risk"),
         )
         for num_trees, max_depth in grid.sizes()
     ]

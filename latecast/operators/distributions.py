@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from latecast.functions.numbers import is_finite, total
 from latecast.functions.text import quoted
 from latecast.operators.ordering import with_preceding
+from latecast.operators.rows import constant_table
 from latecast.session import materialize
-from latecast.sources.tables import constant_table
 
 # Outliers lie more than this many interquartile ranges beyond the quartiles.
 FENCE_RANGES = 1.5

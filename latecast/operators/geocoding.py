@@ -72,7 +72,7 @@ def summarize_replies(replies: DataFrame) -> DataFrame:
 
 def build_gazetteer(replies: DataFrame) -> Lookup:
     """The coordinates of every location that has a usable reply."""
-    located = summarize_replies(replies).where("dest_lat IS NOT NULL")
+    located = summarize_replies(replies.where(F.col("http_status") == HTTP_OK)).where("dest_lat IS NOT NULL")
     return Lookup(located.select("location_str", "dest_lat", "dest_lon"), "location_str")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from latecast.functions.numbers import total
 from latecast.operators.ordering import Order, number_rows
 from latecast.schemas import TEXT
-from latecast.session import materialize
+from latecast.session import materialize, run_together
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 HOT_KEY_SHARE = 0.001
@@ -68,4 +68,7 @@ def positional_join(left: DataFrame, right: DataFrame, left_order: Order, right_
 
     Rows without a partner are dropped.
     """
-    return number_rows(left, left_order).join(number_rows(right, right_order), "row_no")
+    numbered_left, numbered_right = run_together(
+        left.sparkSession, [lambda: number_rows(left, left_order), lambda: number_rows(right, right_order)]
+    )
+    return numbered_left.join(numbered_right, "row_no")

@@ -4,58 +4,65 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from latecast.functions.numbers import is_finite
-from latecast.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, csv_fields
-from latecast.operators.rows import with_column_once
-from latecast.schemas import ORDER_FIELDS, ORDER_ITEMS
-from latecast.sources.tables import constant_table
+from latecast.functions.text import CSV_FIELD_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN, csv_fields
+from latecast.operators.rows import constant_table, with_column_once
+from latecast.schemas import BIGINT, DOUBLE, INT, ORDER_FIELDS, ORDER_ITEMS, TEXT, OrderField
 
-# The fields of an export in file order, as entries of ``ORDER_FIELDS``.
-Layout = Sequence[tuple[str, DataType, str]]
+# The fields of an export, in file order.
+Layout = Sequence[OrderField]
+
+# For each type, fields that certainly fit it: empty ones, and numbers too short to leave its range.
+_PLAIN_FIELD_PATTERNS = {
+    INT: r"(?:-?\d{1,9}+)?+",
+    BIGINT: r"(?:-?\d{1,18}+)?+",
+    DOUBLE: r"(?:-?\d{1,99}+(?:\.\d*+)?+)?+",
+    TEXT: f"(?>{CSV_FIELD_PATTERN})",
+}
+
+# ``from_csv`` takes U+FFFF for a line end, so a token stands in for that character while a line is parsed.
+_CSV_LINE_END = "\uffff"
+_LINE_END_TOKEN = "{U+FFFF/7c1d9e52a4b84f60}"
 
 # From narrowest to widest.
 _INFERABLE_TYPES = ("int", "bigint", "double", "string")
 
 
 def layout_of(header: str) -> Layout:
-    """The layout that a header line describes. It may use either set of names, in any order."""
-    columns = {name.lower(): field for field in ORDER_FIELDS for name in (field[0], field[2])}
-    layout = [
-        (*columns[key][:2], title)
-        for title in header.split(",")
-        if (key := title.strip('" ').lower()) in columns
-    ]
-    if len(layout) != header.count(",") + 1 or sorted(name for name, _, _ in layout) != sorted(ORDER_ITEMS.names):
-        raise ValueError(f"This line is not a header that names each order field once: {header!r}")
-    return layout
+    """The layout that a header line describes. It may use titles or column names, in any order."""
+    known = {label.lower(): field for field in ORDER_FIELDS for label in (field.name, field.title)}
+    titles = header.split(",")
+    fields = [known.get(title.strip('" ').lower()) for title in titles]
+    if len(fields) != len(ORDER_FIELDS) or set(fields) != set(ORDER_FIELDS):
+        raise ValueError(f"The header must name each of the {len(ORDER_FIELDS)} order fields once")
+    return [field._replace(title=title) for field, title in zip(fields, titles)]
 
 
 def parse_order_lines(lines: DataFrame, layout: Layout = ORDER_FIELDS) -> DataFrame:
     """Add the typed order columns to each ``line_text`` that is neither empty nor a header.
 
-    A line that can't be loaded gets a ``reason``: ``bad_shape`` for an open quote or the wrong number of
-    fields, ``missing_id``, or ``bad_value`` along with the ``column_name`` of its leftmost unfit field.
+    A line that can't be loaded gets nulls and a ``reason``: ``bad_shape`` for an open quote or the wrong number
+    of fields, ``missing_id``, or ``bad_value`` along with the ``column_name`` of its leftmost unfit field.
+
+    Spark's CSV parser forgives too much to decide that. One pattern passes nearly all lines, only the
+    rest are examined field by field, and the parser gets what is known to be sound.
     """
-    names = [name for name, _, _ in layout]
-    types = F.lit([data_type.simpleString() for _, data_type, _ in layout])
-    first_unfit = F.array_position(F.zip_with("_fields", types, _fits), False).cast("int")
-    fault = (
-        F.when(~F.array_size("_fields").eqNullSafe(len(layout)), "bad_shape")
-        .when(F.get("_fields", names.index("order_item_id")) == "", "missing_id")
-    )
-    unfit_column = F.when(fault.isNull(), F.get(F.lit(names), first_unfit - 1))
+    text = F.col("line_text")
+    is_plain = text.rlike(_plain_record_pattern(layout))
+    examined = F.transform(F.array(csv_fields(text)), lambda fields: _fault(fields, layout))[0]
+    checked = with_column_once(_records(lines, layout), "_fault", F.when(~is_plain, examined))
+
+    sound = F.when(F.col("_fault.reason").isNull(), F.replace(text, F.lit(_CSV_LINE_END), F.lit(_LINE_END_TOKEN)))
+    types = ", ".join(f"{field.name} {field.data_type.simpleString()}" for field in layout)
     values = (
-        F.expr(f"try_cast(nullif(get(_fields, {names.index(name)}), '') AS {data_type.simpleString()}) AS {name}")
+        f"replace(_record.{name}, '{_LINE_END_TOKEN}', '{_CSV_LINE_END}') AS {name}"
+        if data_type == TEXT
+        else f"_record.{name}"
         for name, data_type, _ in ORDER_FIELDS
     )
-    return with_column_once(_split_records(lines, layout), "column_name", unfit_column).select(
-        *lines.columns,
-        fault.when(F.col("column_name").isNotNull(), "bad_value").alias("reason"),
-        "column_name",
-        *values,
-    )
+    parsed = checked.withColumn("_record", F.from_csv(sound, types, {"escape": '"'}))
+    return parsed.selectExpr(*lines.columns, "_fault.*", *values)
 
 
 def accepted_records(parsed: DataFrame, *extra_columns: str) -> DataFrame:
@@ -73,8 +80,9 @@ def infer_column_types(lines: DataFrame, layout: Layout = ORDER_FIELDS) -> DataF
 
     Every line with the right number of fields counts. A field without values is text.
     """
-    records = _split_records(lines, layout).where(F.array_size("_fields") == len(layout))
-    values = records.select(F.posexplode("_fields").alias("position", "value")).where("value != ''")
+    split = with_column_once(_records(lines, layout), "fields", csv_fields(F.col("line_text")))
+    records = split.where(F.array_size("fields") == len(layout))
+    values = records.select(F.posexplode("fields").alias("position", "value")).where("value != ''")
     type_no = F.expr(
         f"""CASE WHEN NOT value RLIKE r'{DECIMAL_PATTERN}' THEN 3
                  WHEN NOT value RLIKE r'{INTEGER_PATTERN}' THEN 2
@@ -91,7 +99,7 @@ def infer_column_types(lines: DataFrame, layout: Layout = ORDER_FIELDS) -> DataF
             F.expr("count_if(type_no = 3)").alias("non_numeric_count"),
         )
     )
-    names = [(number, name) for number, (name, _, _) in enumerate(layout, start=1)]
+    names = [(number, field.name) for number, field in enumerate(layout, start=1)]
     columns = constant_table(lines.sparkSession, names, "column_no int, column_name string")
     inferred = F.get(F.lit(list(_INFERABLE_TYPES)), F.col("type_no"))
     return (
@@ -101,14 +109,32 @@ def infer_column_types(lines: DataFrame, layout: Layout = ORDER_FIELDS) -> DataF
     )
 
 
-def _split_records(lines: DataFrame, layout: Layout) -> DataFrame:
+def _records(lines: DataFrame, layout: Layout) -> DataFrame:
     text = F.col("line_text")
-    return with_column_once(lines.where(_is_record(text, layout)), "_fields", csv_fields(text))
+    return lines.where((text != "") & ~text.startswith(f"{layout[0].title},"))
+
+
+def _plain_record_pattern(layout: Layout) -> str:
+    fields = (r"\d{1,18}+" if f.name == "order_item_id" else _PLAIN_FIELD_PATTERNS[f.data_type] for f in layout)
+    return rf"\A{','.join(fields)}\z"
+
+
+def _fault(fields: Column, layout: Layout) -> Column:
+    """The ``reason`` and ``column_name`` for the split fields of a line; both are null if it is sound."""
+    names = [field.name for field in layout]
+    types = [field.data_type.simpleString() for field in layout]
+    first_unfit = F.array_position(F.zip_with(fields, _texts(types), _fits), False).cast("int")
+    malformed = F.when(~F.array_size(fields).eqNullSafe(len(layout)), "bad_shape").when(
+        F.get(fields, names.index("order_item_id")) == "", "missing_id"
+    )
+    return F.struct(
+        malformed.when(first_unfit > 0, "bad_value").alias("reason"),
+        F.when(malformed.isNull(), F.get(_texts(names), first_unfit - 1)).alias("column_name"),
+    )
 
 
-def _is_record(text: Column, layout: Layout) -> Column:
-    _, _, first_title = layout[0]
-    return (text != "") & ~text.startswith(f"{first_title},")
+def _texts(words: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(map(repr, words))})")
 
 
 def _fits(field: Column, type_name: Column) -> Column:

@@ -17,6 +17,15 @@ def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
+def preview(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """`top_rows` of a wide table by one column.
+
+    That column is scanned first, so that the others are read only from the row groups that hold a wanted key.
+    """
+    last_key = rows.select(key).orderBy(key).limit(count).agg(F.max(key)).first()[0]
+    return top_rows(rows.where(F.col(key).isNull() | (F.col(key) <= F.lit(last_key))), [key], count)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Each key's first row. Spark thins every task's rows before the shuffle, so hot keys do no harm."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

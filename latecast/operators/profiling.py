@@ -13,13 +13,18 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from latecast.functions.numbers import clamp, finite_or_null, is_finite
 from latecast.functions.text import quoted
-from latecast.sources.tables import constant_table
+from latecast.operators.rows import constant_table
 
 # 2^14 registers estimate a distinct count with a standard error of about 0.8%.
 _SKETCH_BITS = 14
 _SKETCH_MERGERS = 256
 _SCREENING_ROWS = 500
 
+_PROFILE = """
+column_no int, null_count bigint, value_count bigint, mean double, stddev double,
+min_number double, max_number double, min_text string, max_text string
+"""
+
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column: nulls, other values, and the mean, spread and extremes of those.
@@ -31,40 +36,29 @@ def profile_columns(table: DataFrame) -> DataFrame:
     for number, field in enumerate(table.schema, start=1):
         kind = numbers if isinstance(field.dataType, NumericType) else texts
         kind[number] = F.col(quoted(field.name))
-    profiles = constant_table(
-        table.sparkSession,
-        [],
-        "column_no int, null_count bigint, value_count bigint, mean double, stddev double, "
-        "min_number double, max_number double, min_text string, max_text string",
-    )
+    profiles = constant_table(table.sparkSession, [], _PROFILE)
     for columns, profile in ((numbers, _profile_numbers), (texts, _profile_texts)):
         if columns:
             profiles = profiles.unionByName(profile(table, columns), allowMissingColumns=True)
-    return profiles.select(F.element_at(F.lit(table.columns), F.col("column_no")).alias("column_name"), "*")
+    names = constant_table(table.sparkSession, enumerate(table.columns, start=1), "column_no int, column_name string")
+    named = names.join(profiles, "column_no", "left").fillna(0, ["null_count", "value_count"])
+    return named.select("column_name", *profiles.columns)
 
 
 def column_cardinality(table: DataFrame) -> DataFrame:
     """Estimate each column's number of distinct values, and say exactly whether it has more than one."""
-    columns = [F.col(quoted(name)) for name in table.columns]
-    sketched = {row.position: row for row in _sketch_columns(table, columns).collect()}
-    # Different hashes prove different values. Equal hashes prove nothing, so those columns are compared.
-    alike = [position for position, row in sketched.items() if not row.hashes_differ]
-    differing = [F.min(columns[position]) < F.max(columns[position]) for position in alike]
-    varies = dict(zip(alike, table.select(differing).first())) if alike else {}
-
-    def figures(position: int) -> tuple[int, int, bool]:
-        if position not in sketched:
-            return 0, 0, True
-        value_count, estimate = sketched[position].value_count, sketched[position].estimate
-        if not varies.get(position, True):
-            return value_count, 1, True
-        return value_count, min(max(estimate, 2), value_count), False
-
-    return constant_table(
-        table.sparkSession,
-        [(name, *figures(position)) for position, name in enumerate(table.columns)],
-        "column_name string, value_count bigint, distinct_estimate bigint, is_constant boolean",
-    )
+    sketched = {table.columns[row.position]: row for row in _sketch_columns(table).collect()}
+    # Two hashes prove two values. A single hash proves nothing, so those columns' extremes are compared.
+    doubtful = [name for name, row in sketched.items() if row.estimate == 1]
+    extremes_differ = [F.min(quoted(name)) < F.max(quoted(name)) for name in doubtful]
+    varies = dict(zip(doubtful, table.select(extremes_differ).first())) if doubtful else {}
+    figures = []
+    for name in table.columns:
+        _, value_count, estimate = sketched.get(name, (None, 0, 0))
+        estimate = 2 if varies.get(name) else min(estimate, value_count)
+        figures.append((name, value_count, estimate, estimate <= 1))
+    schema = "column_name string, value_count bigint, distinct_estimate bigint, is_constant boolean"
+    return constant_table(table.sparkSession, figures, schema)
 
 
 def identical_column_pairs(table: DataFrame) -> DataFrame:
@@ -98,6 +92,8 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``r`` is null where either column is constant on those rows.
     """
     values = table.select(F.array([F.col(quoted(name)).cast("double") for name in columns]).alias("values"))
+    # Spark's ``corr`` raises an error on a constant column.
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     upper_half = (
         values.select("values", F.posexplode("values").alias("a", "x"))
         .where(is_finite("x"))
@@ -106,7 +102,7 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("a", "b")
         .agg(
             F.count("*").alias("pair_count"),
-            F.expr("IF(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL)").alias("r"),
+            F.when(F.expr("min(x) < max(x) AND min(y) < max(y)"), pearson).alias("r"),
         )
     )
     cells = constant_table(
@@ -155,21 +151,21 @@ def _profile_texts(table: DataFrame, columns: Mapping[int, Column]) -> DataFrame
     return texts.selectExpr(f"inline(array({', '.join(profiles)}))")
 
 
-def _sketch_columns(table: DataFrame, columns: Sequence[Column]) -> DataFrame:
-    """One row per column that has values. Hashing lets one kind of sketch take every type, and empty text."""
-    hashes = table.select(_stacked(F.when(c.isNotNull(), F.xxhash64(c)) for c in columns).alias("position", "hash"))
+def _sketch_columns(table: DataFrame) -> DataFrame:
+    """Each column's ``value_count`` and ``estimate``. Hashing lets one sketch take every type, and empty text."""
+    names = [quoted(name) for name in table.columns]
+    hashes = table.selectExpr([f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names])
+    sketches = (f"struct(count({name}) AS filled, hll_sketch_agg({name}, {_SKETCH_BITS}) AS hll)" for name in names)
     # The tasks' sketches are merged in two steps, so that no one task has to read them all.
-    partial = hashes.dropna().groupBy("position", F.spark_partition_id() % _SKETCH_MERGERS)
-    partial = partial.agg(
-        F.count("*").alias("value_count"),
-        F.min("hash").alias("least"),
-        F.max("hash").alias("greatest"),
-        F.hll_sketch_agg("hash", _SKETCH_BITS).alias("sketch"),
-    )
-    return partial.groupBy("position").agg(
-        F.sum("value_count").alias("value_count"),
-        (F.min("least") < F.max("greatest")).alias("hashes_differ"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"),
+    return (
+        hashes.groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(F.expr(f"array({', '.join(sketches)})").alias("sketches"))
+        .select(F.posexplode("sketches").alias("position", "sketch"))
+        .groupBy("position")
+        .agg(
+            F.sum("sketch.filled").alias("value_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch.hll")).alias("estimate"),
+        )
     )
 
 

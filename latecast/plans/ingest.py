@@ -3,36 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from latecast.jobs.ingest import ingest_exports, merge_deliveries
-from latecast.jobs.rehearsal import write_event_lines
 from latecast.operators.events import EVENT_COLUMNS, encode_events, parse_events
 from latecast.operators.order_records import infer_column_types, parse_order_lines, rejected_lines
-from latecast.plans.inputs import located_orders, orders, run_folder
-from latecast.sources.lines import read_lines
-from latecast.sources.tables import read_table
+from latecast.plans.inputs import event_lines, export_lines, located_orders, orders, run_folder
+from latecast.sources.lines import read_lines, write_lines
 
 
 def order_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived export lines as files, and load those into a typed order table."""
     folder = run_folder(spark, "ingest")
     exports = (folder / "exports").path
-    _export_lines(spark, data_dir).select("line_text").write.text(exports, lineSep="\n")
+    write_lines(export_lines(spark, data_dir), exports)
     return ingest_exports(read_lines(spark, exports, line_end="\n"), folder / "orders")
 
 
 def order_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export lines that can't be loaded, each with its fault."""
-    rejected = rejected_lines(parse_order_lines(_export_lines(spark, data_dir)))
+    rejected = rejected_lines(parse_order_lines(export_lines(spark, data_dir)))
     return rejected.select("line_id", "file_name", "reason", "column_name")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each field of the exports would get if it were inferred from all its values."""
-    return infer_column_types(_export_lines(spark, data_dir))
+    return infer_column_types(export_lines(spark, data_dir))
 
 
 def order_items_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exports into the order history, and show what became of each item."""
-    history = merge_deliveries(orders(spark, data_dir), _export_lines(spark, data_dir), run_folder(spark, "history"))
+    history = merge_deliveries(orders(spark, data_dir), export_lines(spark, data_dir), run_folder(spark, "history"))
     return history.select(
         "order_item_id",
         "order_status",
@@ -47,15 +45,11 @@ def order_items_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fields of every stored event line, null where a line doesn't give them."""
-    return parse_events(read_table(spark, data_dir, "order_event_lines")).select("line_id", *EVENT_COLUMNS)
+    return parse_events(event_lines(spark, data_dir)).select("line_id", *EVENT_COLUMNS)
 
 
 def order_events_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order history as event lines, and show each line with what the live job reads from it."""
-    lines = encode_events(located_orders(spark, data_dir)).select("order_item_id", "line_text")
-    write_event_lines(lines, run_folder(spark, "events"))
+    lines = encode_events(located_orders(spark, data_dir, spread=True)).select("order_item_id", "line_text")
+    write_lines(lines, run_folder(spark, "events").path)
     return parse_events(lines).drop("reason")
-
-
-def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_csv_lines")

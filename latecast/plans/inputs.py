@@ -7,7 +7,7 @@ from latecast.operators.geocoding import attach_distance, build_gazetteer
 from latecast.schemas import TABLES
 from latecast.session import work_folder
 from latecast.sources.folders import Folder
-from latecast.sources.tables import read_table, table_path
+from latecast.sources.tables import read_parquet, read_spread
 from latecast.streaming.replay import Replay, replay, replay_in_order
 
 
@@ -16,26 +16,44 @@ def run_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, work_folder(spark, purpose))
 
 
-def orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_items")
+def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    return Folder(spark, data_dir) / f"{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """An input table. Ask for it to be ``spread`` ahead of costly work on every row; see `read_spread`."""
+    read = read_spread if spread else read_parquet
+    return read(table_folder(spark, data_dir, name), TABLES[name])
+
+
+def orders(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "order_items", spread)
 
 
 def replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "geocode_responses")
+    return read_table(spark, data_dir, "geocode_responses", spread=True)
+
+
+def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "order_csv_lines", spread=True)
+
+
+def event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "order_event_lines", spread=True)
 
 
-def located_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def located_orders(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The order history with each item's destination coordinates and distance."""
-    return attach_distance(orders(spark, data_dir), build_gazetteer(replies(spark, data_dir)))
+    return attach_distance(orders(spark, data_dir, spread), build_gazetteer(replies(spark, data_dir)))
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> RiskModel:
-    return load_model(spark, table_path(data_dir, "forest_trees"))
+    return load_model(spark, table_folder(spark, data_dir, "forest_trees").path)
 
 
 def replay_table(data_dir: str, name: str, folder: Folder, in_order_of: str | None = None) -> Replay:
     """An input table as a stream of several batches."""
-    table, scratch = Folder(folder.spark, table_path(data_dir, name)), folder / "replay"
+    table, scratch = table_folder(folder.spark, data_dir, name), folder / "replay"
     if in_order_of is None:
         return replay(table, TABLES[name], scratch)
     return replay_in_order(table, TABLES[name], scratch, in_order_of)

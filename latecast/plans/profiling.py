@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latecast.jobs import ingest
 from latecast.operators import cleaning, distributions, profiling
-from latecast.operators.ordering import top_rows
+from latecast.operators.ordering import preview
 from latecast.plans.inputs import orders, run_folder
 from latecast.schemas import CORRELATED_COLUMNS, DISTRIBUTION_COLUMNS
 
 
 def order_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 order rows with the lowest item ids."""
-    return top_rows(orders(spark, data_dir), ["order_item_id"], 100)
+    return preview(orders(spark, data_dir), "order_item_id", 100)
 
 
 def order_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def prune_order_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations between the numeric order columns."""
-    return profiling.correlation_matrix(orders(spark, data_dir), CORRELATED_COLUMNS)
+    return profiling.correlation_matrix(orders(spark, data_dir, spread=True), CORRELATED_COLUMNS)
 
 
 def iqr_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,17 @@ from latecast.jobs.scoring import answer_requests, score_history
 from latecast.model import diagnostics, evaluation, what_if
 from latecast.model.features import ModeNumbering
 from latecast.operators.events import valid_events
-from latecast.plans.inputs import located_orders, orders, replies, run_folder, saved_model
+from latecast.plans.inputs import (
+    event_lines,
+    located_orders,
+    orders,
+    read_table,
+    replies,
+    run_folder,
+    saved_model,
+    table_folder,
+)
 from latecast.session import run_together
-from latecast.sources.tables import read_table, table_path
 
 
 def score_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +27,8 @@ def score_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict with its confidence for each what-if request, or the reason why it is invalid."""
-    return answer_requests(spark, table_path(data_dir, "scoring_requests"), table_path(data_dir, "forest_trees"))
+    requests, model = (table_folder(spark, data_dir, name) for name in ("scoring_requests", "forest_trees"))
+    return answer_requests(spark, requests.path, model.path)
 
 
 def request_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +92,7 @@ def missing_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the live feed's features have moved from those of the order history."""
-    events = valid_events(read_table(spark, data_dir, "order_event_lines"))
+    events = valid_events(event_lines(spark, data_dir))
     return diagnostics.feature_drift(located_orders(spark, data_dir), events)
 
 

@@ -4,22 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.functions.times import parse_order_date, utc_month
-from latecast.jobs.training import (
-    held_out_quality,
-    item_scores,
-    prepare_orders,
-    train_model,
-    write_feature_table,
-)
+from latecast.jobs.training import held_out_quality, item_scores, prepare_orders, train_model, write_feature_table
 from latecast.model.baseline_tree import grow_tree
 from latecast.model.features import ModeNumbering, compare_numberings, feature_table
 from latecast.model.risk_model import RiskModel, load_model
 from latecast.model.training import ForestSettings, fit_forest, labelled_examples, split_side
 from latecast.model.tuning import tune_forest
 from latecast.operators.events import valid_events
-from latecast.plans.inputs import orders, replay_table, replies, run_folder
+from latecast.plans.inputs import event_lines, orders, replay_table, replies, run_folder
 from latecast.schemas import BIGINT, DOUBLE, INT, schema_of
-from latecast.sources.tables import read_table, write_reports
+from latecast.sources.tables import write_reports
 from latecast.streaming.scoring import ScoringSinks, scoring_job
 
 # The forest size that is put into service when there is no time for a search.
@@ -48,7 +42,7 @@ def train_forest_default(spark: SparkSession, data_dir: str) -> DataFrame:
     examples, _ = _examples(spark, data_dir)
     fitted = fit_forest(examples.where("split = 'train'"))
     write_reports(run_folder(spark, "default-forest"), {"default_forest": held_out_quality(fitted, examples)})
-    return item_scores(fitted.score(examples))
+    return item_scores(fitted.predict(examples))
 
 
 def tune_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +65,11 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     examples, numbering = _examples(spark, data_dir)
     fitted, path = fit_forest(examples, SERVING_SETTINGS), run_folder(spark, "model").path
     fitted.save(path, numbering)
-    risks = fitted.score(examples).select(
-        "order_item_id",
-        "label",
-        F.col("risk").alias("risk_before"),
-        load_model(spark, path).risk().alias("risk_after"),
+    before = fitted.with_fitted_risk(examples.distinct(), "risk_before")
+    both = load_model(spark, path).forest.with_risk(before, "risk_after")
+    return both.selectExpr(
+        "order_item_id", "label", "risk_before", "risk_after", "abs(risk_before - risk_after) <= 1e-12 AS same"
     )
-    return risks.distinct().withColumn("same", F.expr("abs(risk_before - risk_after) <= 1e-12"))
 
 
 def train_and_serve_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,18 +85,18 @@ def train_and_serve_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     served = load_model(spark, (folder / "model").path)
     arrivals.feed(scoring_job(arrivals.stream, served, sinks, folder / "checkpoint"))
 
-    events = valid_events(read_table(spark, data_dir, "order_event_lines"))
-    unsaved = RiskModel(fitted.forest(), numbering).score(events).selectExpr("line_id", "risk AS batch_risk")
+    events = valid_events(event_lines(spark, data_dir))
+    unsaved = RiskModel(fitted.forest, numbering).score(events).selectExpr("line_id", "risk AS batch_risk")
     return sinks.predictions.read().withColumnRenamed("late_risk_prediction", "prediction").join(unsaved, "line_id")
 
 
 def time_split_backtest(spark: SparkSession, data_dir: str, first_test_month: str = "2017-01-01") -> DataFrame:
     """Score the later orders with a forest that has seen only the earlier ones."""
-    located, numbering = prepare_orders(orders(spark, data_dir), replies(spark, data_dir))
+    located, numbering = _prepared_orders(spark, data_dir)
     dated = located.withColumn("order_month", utc_month(parse_order_date(F.col("order_date"))))
     examples = labelled_examples(dated, numbering, "order_month")
     is_later = F.col("order_month") >= F.to_date(F.lit(first_test_month))
-    scored = fit_forest(examples.where(~is_later), SERVING_SETTINGS).score(examples.where(is_later))
+    scored = fit_forest(examples.where(~is_later), SERVING_SETTINGS).predict(examples.where(is_later))
     return scored.select("order_item_id", "order_month", "label", "risk", "prediction").distinct()
 
 
@@ -119,6 +111,10 @@ def grow_risk_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return grow_tree(feature_table(*prepare_orders(orders(spark, data_dir), replies(spark, data_dir))))
 
 
+def _prepared_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ModeNumbering]:
+    return prepare_orders(orders(spark, data_dir, spread=True), replies(spark, data_dir))
+
+
 def _examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ModeNumbering]:
-    located, numbering = prepare_orders(orders(spark, data_dir), replies(spark, data_dir))
+    located, numbering = _prepared_orders(spark, data_dir)
     return labelled_examples(located, numbering), numbering

@@ -1,5 +1,7 @@
 """The layouts of the input tables."""
 
+from typing import NamedTuple
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -27,61 +29,69 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
-# The order table in column order: name, type, and what the header of a CSV export calls the field.
+class OrderField(NamedTuple):
+    """A column of the order table, and the ``title`` that the header of a CSV export gives it."""
+
+    name: str
+    data_type: DataType
+    title: str
+
+
+# The order table, in column order.
 ORDER_FIELDS = (
-    ("order_item_id", BIGINT, "Order Item Id"),
-    ("payment_type", TEXT, "Type"),
-    ("days_real", INT, "Days for shipping (real)"),
-    ("days_scheduled", INT, "Days for shipment (scheduled)"),
-    ("benefit_per_order", DOUBLE, "Benefit per order"),
-    ("sales_per_customer", DOUBLE, "Sales per customer"),
-    ("delivery_status", TEXT, "Delivery Status"),
-    ("late_delivery_risk", INT, "Late_delivery_risk"),
-    ("category_id", INT, "Category Id"),
-    ("category_name", TEXT, "Category Name"),
-    ("customer_city", TEXT, "Customer City"),
-    ("customer_country", TEXT, "Customer Country"),
-    ("customer_email", TEXT, "Customer Email"),
-    ("customer_fname", TEXT, "Customer Fname"),
-    ("customer_id", BIGINT, "Customer Id"),
-    ("customer_lname", TEXT, "Customer Lname"),
-    ("customer_password", TEXT, "Customer Password"),
-    ("customer_segment", TEXT, "Customer Segment"),
-    ("customer_state", TEXT, "Customer State"),
-    ("customer_street", TEXT, "Customer Street"),
-    ("customer_zipcode", INT, "Customer Zipcode"),
-    ("department_id", INT, "Department Id"),
-    ("department_name", TEXT, "Department Name"),
-    ("latitude", DOUBLE, "Latitude"),
-    ("longitude", DOUBLE, "Longitude"),
-    ("market", TEXT, "Market"),
-    ("order_city", TEXT, "Order City"),
-    ("order_country", TEXT, "Order Country"),
-    ("order_customer_id", BIGINT, "Order Customer Id"),
-    ("order_date", TEXT, "order date (DateOrders)"),
-    ("order_id", BIGINT, "Order Id"),
-    ("cardprod_id", BIGINT, "Order Item Cardprod Id"),
-    ("discount", DOUBLE, "Order Item Discount"),
-    ("discount_rate", DOUBLE, "Order Item Discount Rate"),
-    ("item_product_price", DOUBLE, "Order Item Product Price"),
-    ("profit_ratio", DOUBLE, "Order Item Profit Ratio"),
-    ("quantity", INT, "Order Item Quantity"),
-    ("sales", DOUBLE, "Sales"),
-    ("item_total", DOUBLE, "Order Item Total"),
-    ("profit_per_order", DOUBLE, "Order Profit Per Order"),
-    ("order_region", TEXT, "Order Region"),
-    ("order_state", TEXT, "Order State"),
-    ("order_status", TEXT, "Order Status"),
-    ("order_zipcode", INT, "Order Zipcode"),
-    ("product_card_id", BIGINT, "Product Card Id"),
-    ("product_category_id", INT, "Product Category Id"),
-    ("product_description", TEXT, "Product Description"),
-    ("product_image", TEXT, "Product Image"),
-    ("product_name", TEXT, "Product Name"),
-    ("product_price", DOUBLE, "Product Price"),
-    ("product_status", INT, "Product Status"),
-    ("shipping_date", TEXT, "shipping date (DateOrders)"),
-    ("shipping_mode", TEXT, "Shipping Mode"),
+    OrderField("order_item_id", BIGINT, "Order Item Id"),
+    OrderField("payment_type", TEXT, "Type"),
+    OrderField("days_real", INT, "Days for shipping (real)"),
+    OrderField("days_scheduled", INT, "Days for shipment (scheduled)"),
+    OrderField("benefit_per_order", DOUBLE, "Benefit per order"),
+    OrderField("sales_per_customer", DOUBLE, "Sales per customer"),
+    OrderField("delivery_status", TEXT, "Delivery Status"),
+    OrderField("late_delivery_risk", INT, "Late_delivery_risk"),
+    OrderField("category_id", INT, "Category Id"),
+    OrderField("category_name", TEXT, "Category Name"),
+    OrderField("customer_city", TEXT, "Customer City"),
+    OrderField("customer_country", TEXT, "Customer Country"),
+    OrderField("customer_email", TEXT, "Customer Email"),
+    OrderField("customer_fname", TEXT, "Customer Fname"),
+    OrderField("customer_id", BIGINT, "Customer Id"),
+    OrderField("customer_lname", TEXT, "Customer Lname"),
+    OrderField("customer_password", TEXT, "Customer Password"),
+    OrderField("customer_segment", TEXT, "Customer Segment"),
+    OrderField("customer_state", TEXT, "Customer State"),
+    OrderField("customer_street", TEXT, "Customer Street"),
+    OrderField("customer_zipcode", INT, "Customer Zipcode"),
+    OrderField("department_id", INT, "Department Id"),
+    OrderField("department_name", TEXT, "Department Name"),
+    OrderField("latitude", DOUBLE, "Latitude"),
+    OrderField("longitude", DOUBLE, "Longitude"),
+    OrderField("market", TEXT, "Market"),
+    OrderField("order_city", TEXT, "Order City"),
+    OrderField("order_country", TEXT, "Order Country"),
+    OrderField("order_customer_id", BIGINT, "Order Customer Id"),
+    OrderField("order_date", TEXT, "order date (DateOrders)"),
+    OrderField("order_id", BIGINT, "Order Id"),
+    OrderField("cardprod_id", BIGINT, "Order Item Cardprod Id"),
+    OrderField("discount", DOUBLE, "Order Item Discount"),
+    OrderField("discount_rate", DOUBLE, "Order Item Discount Rate"),
+    OrderField("item_product_price", DOUBLE, "Order Item Product Price"),
+    OrderField("profit_ratio", DOUBLE, "Order Item Profit Ratio"),
+    OrderField("quantity", INT, "Order Item Quantity"),
+    OrderField("sales", DOUBLE, "Sales"),
+    OrderField("item_total", DOUBLE, "Order Item Total"),
+    OrderField("profit_per_order", DOUBLE, "Order Profit Per Order"),
+    OrderField("order_region", TEXT, "Order Region"),
+    OrderField("order_state", TEXT, "Order State"),
+    OrderField("order_status", TEXT, "Order Status"),
+    OrderField("order_zipcode", INT, "Order Zipcode"),
+    OrderField("product_card_id", BIGINT, "Product Card Id"),
+    OrderField("product_category_id", INT, "Product Category Id"),
+    OrderField("product_description", TEXT, "Product Description"),
+    OrderField("product_image", TEXT, "Product Image"),
+    OrderField("product_name", TEXT, "Product Name"),
+    OrderField("product_price", DOUBLE, "Product Price"),
+    OrderField("product_status", INT, "Product Status"),
+    OrderField("shipping_date", TEXT, "shipping date (DateOrders)"),
+    OrderField("shipping_mode", TEXT, "Shipping Mode"),
 )
 
 # The numeric order columns that are compared with each other, to find redundant ones.

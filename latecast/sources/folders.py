@@ -32,10 +32,11 @@ class Folder:
         files, path = self._hadoop()
         files.mkdirs(path)
 
-    def size(self) -> int:
-        """The bytes stored in and below this path."""
+    def contents(self) -> tuple[int, int]:
+        """How many files, and how many bytes, are stored in and below this path."""
         files, path = self._hadoop()
-        return files.getContentSummary(path).getLength()
+        summary = files.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
 
     def names(self) -> list[str]:
         """The sorted names of the children; none if the folder doesn't exist."""

@@ -2,23 +2,36 @@
 
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# ``monotonically_increasing_id`` counts a task's rows in its lowest 33 bits.
+_ROWS_PER_TASK = 2**33
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """The lines of text files, each with its ``file_name`` and the file's time as ``delivered_at``.
 
-    By default a line ends at a line feed, a carriage return or both.
+def write_lines(rows: DataFrame, path: str) -> None:
+    """Write ``line_text`` as a folder of UTF-8 text files."""
+    rows.select("line_text").write.text(path, lineSep="\n")
+
+
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None, encoding: str | None = None) -> DataFrame:
+    """The lines of text files, with a ``line_id`` that rises within a file, its ``file_name`` and ``delivered_at``.
+
+    By default a line ends at a line feed, a carriage return or both, and the text is UTF-8.
     """
-    return _with_file_details(spark.read.text(path, lineSep=line_end, recursiveFileLookup=True))
+    files = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+    # A block of a file has no more lines than bytes, so counting on from its offset never reaches the next one.
+    line_id = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK
+    return files.select(line_id.alias("line_id"), *_line_columns(encoding))
 
 
-def line_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def line_stream(
+    spark: SparkSession, source: str, files_per_batch: int | None = None, encoding: str | None = None
+) -> DataFrame:
     """An unbounded stream of lines from ``tcp://host:port`` or from the files that land in a folder.
 
     A socket is read by one machine and can't send its lines again after a failure. Use a folder wherever
-    volume matters or no line may be lost. Its lines come with the file details of `read_lines`.
+    volume matters or no line may be lost. Its lines come with ``file_name`` and ``delivered_at``.
     """
     address = urlsplit(source)
     if address.scheme == "tcp":
@@ -27,12 +40,13 @@ def line_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_details(reader.text(source, recursiveFileLookup=True))
+    return reader.text(source, recursiveFileLookup=True).select(_line_columns(encoding))
 
 
-def _with_file_details(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        "_metadata.file_name",
+def _line_columns(encoding: str | None) -> list[Column]:
+    text = F.decode(F.col("value").cast("binary"), encoding) if encoding else F.col("value")
+    return [
+        F.col("_metadata.file_name"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
-        F.col("value").alias("line_text"),
-    )
+        text.alias("line_text"),
+    ]

@@ -10,10 +10,11 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from latecast.functions.times import utc_date
 from latecast.operators.ordering import first_per_key
+from latecast.operators.rows import constant_table
 from latecast.schemas import BIGINT
 from latecast.session import materialize
 from latecast.sources.folders import Folder
-from latecast.sources.tables import JSON_OPTIONS, constant_table
+from latecast.sources.tables import JSON_OPTIONS
 
 
 class Log(Protocol):

@@ -1,40 +1,37 @@
-"""Parquet tables, small constant tables, and JSON reports."""
+"""Parquet tables and JSON reports."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from latecast.schemas import TABLES
 from latecast.session import run_together
 from latecast.sources.folders import Folder
 
 # Spark's default format for JSON would cut times to milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table by its declared schema, which takes stored zoneless times as UTC."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+# Stored sizes: the least that is worth a task of its own, and that of a usual Parquet row group.
+MIN_TASK_BYTES = 2**18
+_ROW_GROUP_BYTES = 2**25
 
 
 def read_parquet(folder: Folder, schema: StructType | str) -> DataFrame:
-    """Read Parquet files whose schema is known, which spares Spark the job that would infer it."""
+    """Read Parquet files by a declared schema, which spares a job and takes stored zoneless times as UTC."""
     return folder.spark.read.schema(schema).parquet(folder.path)
 
 
-def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A table of a few values held by the program, such as column names or model settings."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+def read_spread(folder: Folder, schema: StructType | str) -> DataFrame:
+    """Like `read_parquet`, ahead of work that costs much more per row than a shuffle does.
+
+    One task reads a whole row group, so a table of a few modest files is first dealt out to all cores. A table
+    with enough files or bytes to occupy the cluster is not shuffled.
+    """
+    rows, cores = read_parquet(folder, schema), folder.spark.sparkContext.defaultParallelism
+    files, size = folder.contents()
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    return rows.repartition(tasks) if max(files, size // _ROW_GROUP_BYTES) < tasks else rows
 
 
 def write_reports(folder: Folder, reports: Mapping[str, DataFrame]) -> None:

@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 from latecast.model.risk_model import RiskModel
 from latecast.operators.geocoding import attach_distance
 from latecast.operators.joins import Lookup
-from latecast.operators.order_records import parse_order_lines
-from latecast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, schema_of
+from latecast.operators.order_records import Layout, parse_order_lines
+from latecast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, ORDER_FIELDS, TEXT, schema_of
 from latecast.sources.folders import Folder
 from latecast.sources.logs import FileLog
 from latecast.streaming.fanout import Route, fanout_job
@@ -19,7 +19,7 @@ _FAULTS = schema_of(reason=TEXT, column_name=TEXT)
 
 
 def delivery_scoring_job(
-    lines: DataFrame, gazetteer: Lookup, model: RiskModel, folder: Folder
+    lines: DataFrame, gazetteer: Lookup, model: RiskModel, folder: Folder, layout: Layout = ORDER_FIELDS
 ) -> tuple[StreamJob, FileLog]:
     """A job that scores each loadable record of a stream of export lines, and the log that it appends to.
 
@@ -28,7 +28,7 @@ def delivery_scoring_job(
     """
     scores = FileLog(folder / "scores", StructType([*lines.drop("line_text").schema, *_SCORES]))
     quarantine = FileLog(folder / "quarantine", StructType([*lines.schema, *_FAULTS]))
-    records = attach_distance(parse_order_lines(lines), gazetteer)
+    records = attach_distance(parse_order_lines(lines, layout), gazetteer)
     scored = model.score(records.withColumn("distance_known", F.col("distance").isNotNull()))
     routes = [Route("scores", scores, "reason IS NULL"), Route("quarantine", quarantine, "reason IS NOT NULL")]
     rows = scored.select(*lines.columns, *_SCORES.names, *_FAULTS.names)

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latecast.sources.folders import Folder
-from latecast.sources.tables import read_parquet
+from latecast.sources.tables import MIN_TASK_BYTES, read_parquet, read_spread
 from latecast.streaming.runner import StreamJob
 
-MIN_BATCHES = 3
-
+_MIN_BATCHES = 3
 _BATCH_BYTES_PER_CORE = 128 * 2**20
-_MIN_FILE_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -47,7 +45,8 @@ def replay(table: Folder, schema: StructType, scratch: Folder) -> Replay:
     rows = read_parquet(table, schema)
     inbox, files = table, len(rows.inputFiles())
     if files < batches:
-        per_batch = min(table.size() // batches // _MIN_FILE_BYTES + 1, spark.sparkContext.defaultParallelism)
+        _, size = table.contents()
+        per_batch = min(size // batches // MIN_TASK_BYTES + 1, spark.sparkContext.defaultParallelism)
         inbox, files = scratch / "inbox", batches * per_batch
         rows.repartition(files).write.parquet(inbox.path)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files // batches)
@@ -57,12 +56,13 @@ def replay(table: Folder, schema: StructType, scratch: Folder) -> Replay:
 def replay_in_order(table: Folder, schema: StructType, scratch: Folder, time_column: str) -> Replay:
     """Replay a Parquet table in slices of about equal size, none with a time before those of the last.
 
-    Rows with equal times stay in one slice. Cutting the slices takes no shuffle.
+    Rows with equal times stay in one slice. Cutting the slices takes no sort by time.
     """
-    batches = batch_count(table)
-    timed = read_parquet(table, schema).withColumn("_time", F.unix_micros(time_column).cast("double"))
-    borders = timed.approxQuantile("_time", [step / batches for step in range(1, batches)], 0.1 / batches)
+    batches, time = batch_count(table), F.unix_micros(time_column).cast("double").alias("_time")
+    shares = [step / batches for step in range(1, batches)]
+    borders = read_parquet(table, schema).select(time).approxQuantile("_time", shares, 0.1 / batches)
     splits = [-math.inf, *sorted(set(borders) or {0.0}), math.inf]
+    timed = read_spread(table, schema).select("*", time)
     sliced = Bucketizer(splits=splits, inputCol="_time", outputCol="slice").transform(timed)
     waiting, inbox = scratch / "waiting", scratch / "inbox"
     sliced.selectExpr(*schema.names, "int(slice) AS slice").write.partitionBy("slice").parquet(waiting.path)
@@ -74,4 +74,5 @@ def replay_in_order(table: Folder, schema: StructType, scratch: Folder, time_col
 def batch_count(table: Folder) -> int:
     """How many batches to replay a table in, so that no batch outgrows the cluster."""
     cores = table.spark.sparkContext.defaultParallelism
-    return max(MIN_BATCHES, math.ceil(table.size() / (cores * _BATCH_BYTES_PER_CORE)))
+    _, size = table.contents()
+    return max(_MIN_BATCHES, math.ceil(size / (cores * _BATCH_BYTES_PER_CORE)))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from latecast.operators.rows import constant_table
 from latecast.operators.statistics import BATCH_SECONDS
 from latecast.sources.folders import Folder
-from latecast.sources.tables import constant_table, read_parquet
+from latecast.sources.tables import read_parquet
 
 DEFAULT_INTERVAL = f"{BATCH_SECONDS} seconds"
 
