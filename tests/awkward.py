@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -57,6 +58,14 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_file(path: Path, lines: list[str], modified_at: int | None = None) -> Path:
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("\n".join(lines), encoding="utf-8")
+    if modified_at is not None:
+        os.utime(path, (modified_at, modified_at))
+    return path
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     orders = order_items(rng)

@@ -1,10 +1,13 @@
 """Comparing Spark results with DuckDB's and with expected rows, in any row order."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -32,6 +35,16 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def to_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
+    return (to_table(result) if isinstance(result, DataFrame) else result).to_pandas()
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = to_table(result), run_sql(sql, data_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
