@@ -22,7 +22,7 @@ from latecast.sources.database import Database, DatabaseLog
 from latecast.sources.documents import StatsCollection
 from latecast.sources.folders import Folder
 from latecast.sources.geocoder import http_geocoder
-from latecast.sources.lines import line_stream, read_lines
+from latecast.sources.lines import is_socket, line_stream, read_lines
 from latecast.sources.logs import FileLog, Log
 from latecast.sources.tables import read_parquet, read_report
 from latecast.streaming.deliveries import delivery_scoring_job
@@ -114,7 +114,7 @@ def serve(
         StatsCollection(spark, statistics, collection),
         quarantine_log(folder, lines.schema),
     )
-    _run(scoring_job(lines, risk_model, sinks, folder / "checkpoint"), interval, once)
+    _run(scoring_job(lines, risk_model, sinks, folder / "checkpoint", resumable=not is_socket(source)), interval, once)
 
 
 def serve_exports(

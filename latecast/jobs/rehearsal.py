@@ -25,8 +25,7 @@ def replay_orders(orders: DataFrame, replies: DataFrame, model: RiskModel, folde
     spark, events = folder.spark, folder / "events"
     write_lines(encode_events(attach_distance(orders, build_gazetteer(replies))), events.path)
 
-    files, _ = events.contents()
-    lines = line_stream(spark, events.path, files_per_batch=math.ceil(files / batch_count(events)))
+    lines = line_stream(spark, events.path, files_per_batch=math.ceil(events.contents().files / batch_count(events)))
     sinks = ScoringSinks.in_folder(folder, lines.schema)
     scoring_job(lines, model, sinks, folder / "checkpoint").catch_up()
 

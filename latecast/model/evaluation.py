@@ -3,7 +3,8 @@
 Every function takes rows with ``label``, ``risk`` and ``prediction``, and ignores those without a 0/1 label.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ _CONFUSION = {
 
 def classification_metrics(scored: DataFrame) -> DataFrame:
     """The confusion matrix, accuracy, and precision, recall and F1 weighted by the size of each class."""
-    return _labelled(scored).agg(*_confusion_counts()).selectExpr("*", *_measures())
+    return _labelled(scored).agg(*_confusion_counts()).select("*", *_measures())
 
 
 def model_quality(scored: DataFrame, group_by: Sequence[str] = (), weight: str = "1") -> DataFrame:
@@ -42,12 +43,19 @@ def model_quality(scored: DataFrame, group_by: Sequence[str] = (), weight: str =
         *(total(name).alias(name) for name in ("late_count", "on_time_count", *_CONFUSION)),
         F.expr("sum(late_count * (coalesce(on_time_below, 0) + on_time_count / 2))").alias("ranked_right"),
     )
-    return counts.selectExpr(
+    ranked = counts.selectExpr(
         "* EXCEPT (ranked_right)",
         "late_count + on_time_count AS row_count",
         "try_divide(ranked_right, double(late_count) * on_time_count) AS auc",
-        *_measures(),
     )
+    return ranked.select("*", *_measures())
+
+
+def compare_models(scores: Mapping[str, DataFrame]) -> DataFrame:
+    """The `model_quality` of each named ``model``'s scores for the same orders, and whether its AUC ``is_best``."""
+    named = (rows.select(F.lit(name).alias("model"), "label", "risk", "prediction") for name, rows in scores.items())
+    quality = model_quality(reduce(DataFrame.union, named), ["model"])
+    return quality.withColumn("is_best", F.col("auc") == F.max("auc").over(Window.partitionBy()))
 
 
 def roc_curve(scored: DataFrame, steps: int = 1000) -> DataFrame:
@@ -144,21 +152,19 @@ def _risk_levels(scored: DataFrame, group_by: Sequence[str] = (), weight: str =
     )
 
 
-def _measures() -> list[str]:
-    """SQL for the measures that follow from the four confusion counts."""
-    rows = " + ".join(_CONFUSION)
-    classes = (
-        {"right": "true_positives", "intruding": "false_positives", "missed": "false_negatives"},
-        {"right": "true_negatives", "intruding": "false_negatives", "missed": "false_positives"},
+def _measures() -> list[Column]:
+    """The measures that follow from the four confusion counts."""
+    caught, false_alarms, cleared, missed = map(F.col, _CONFUSION)
+    late, on_time = caught + missed, cleared + false_alarms
+    of_late, of_on_time = _class_measures(caught, false_alarms, missed), _class_measures(cleared, missed, false_alarms)
+    weighted = (
+        F.try_divide(late * of_late[name] + on_time * of_on_time[name], late + on_time).alias(f"weighted_{name}")
+        for name in of_late
     )
+    return [F.try_divide(caught + cleared, late + on_time).alias("accuracy"), *weighted]
 
-    def weighted(numerator: str, divisor: str) -> str:
-        term = f"({{right}} + {{missed}}) * coalesce(try_divide({numerator}, {divisor}), 0)"
-        return f"try_divide({' + '.join(term.format(**counts) for counts in classes)}, {rows})"
 
-    return [
-        f"try_divide(true_positives + true_negatives, {rows}) AS accuracy",
-        weighted("{right}", "{right} + {intruding}") + " AS weighted_precision",
-        weighted("{right}", "{right} + {missed}") + " AS weighted_recall",
-        weighted("2 * {right}", "2 * {right} + {intruding} + {missed}") + " AS weighted_f1",
-    ]
+def _class_measures(right: Column, intruding: Column, missed: Column) -> dict[str, Column]:
+    """One class's measures, each 0 where it has no divisor."""
+    divisors = {"precision": right + intruding, "recall": right + missed, "f1": right + (intruding + missed) / 2}
+    return {name: F.zeroifnull(F.try_divide(right, divisor)) for name, divisor in divisors.items()}

@@ -10,6 +10,7 @@ from latecast.functions.shipping import LABEL, serving_mode_index
 from latecast.operators.joins import Lookup
 from latecast.operators.ordering import number_rows
 from latecast.schemas import INT, TEXT, schema_of
+from latecast.session import materialize
 
 # In vector order. Choosing them by name keeps personal and post-shipment columns out of the model.
 FEATURES = ("days_scheduled", "category_id", "quantity", "mode_index", "distance")
@@ -29,8 +30,12 @@ class ModeNumbering:
     @classmethod
     def fit(cls, orders: DataFrame) -> "ModeNumbering":
         """Number the modes of an order table; equally frequent ones go in code point order."""
-        counts = orders.select("shipping_mode").dropna().groupBy("shipping_mode").count()
-        numbered = number_rows(counts, [F.desc("count"), "shipping_mode"])
+        return cls.from_counts(_mode_counts(orders))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> "ModeNumbering":
+        """The same, from each mode's ``row_count``."""
+        numbered = number_rows(counts.dropna(), [F.desc("row_count"), "shipping_mode"])
         return cls(numbered.selectExpr("shipping_mode", "int(row_no - 1) AS mode_index"))
 
     @property
@@ -64,12 +69,16 @@ def with_vector(rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame
 
 def compare_numberings(orders: DataFrame) -> DataFrame:
     """Each shipping mode's number by frequency beside its fixed serving index."""
-    counts = orders.groupBy("shipping_mode").agg(F.count("*").alias("row_count"))
-    serving = serving_mode_index(F.col("shipping_mode"))
-    return ModeNumbering.fit(orders).index(counts).select(
+    counts = materialize(_mode_counts(orders))
+    fitted, serving = ModeNumbering.from_counts(counts).index(counts), serving_mode_index(F.col("shipping_mode"))
+    return fitted.select(
         "shipping_mode",
         "row_count",
         F.col("mode_index").alias("fitted_index"),
         serving.alias("serving_index"),
         (F.col("mode_index") == serving).alias("agrees"),
     )
+
+
+def _mode_counts(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("shipping_mode").agg(F.count("*").alias("row_count"))

@@ -27,6 +27,7 @@ _LINE_END_TOKEN = "{U+FFFF/7c1d9e52a4b84f60}"
 
 # From narrowest to widest.
 _INFERABLE_TYPES = ("int", "bigint", "double", "string")
+_AS_INT, _AS_BIGINT, _AS_DOUBLE, _AS_TEXT = range(len(_INFERABLE_TYPES))
 
 
 def layout_of(header: str) -> Layout:
@@ -84,11 +85,11 @@ def infer_column_types(lines: DataFrame, layout: Layout = ORDER_FIELDS) -> DataF
     records = split.where(F.array_size("fields") == len(layout))
     values = records.select(F.posexplode("fields").alias("position", "value")).where("value != ''")
     type_no = F.expr(
-        f"""CASE WHEN NOT value RLIKE r'{DECIMAL_PATTERN}' THEN 3
-                 WHEN NOT value RLIKE r'{INTEGER_PATTERN}' THEN 2
-                 WHEN try_cast(value AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN 0
-                 WHEN try_cast(value AS bigint) IS NOT NULL THEN 1
-                 ELSE 2 END"""
+        f"""CASE WHEN NOT value RLIKE r'{DECIMAL_PATTERN}' THEN {_AS_TEXT}
+                 WHEN NOT value RLIKE r'{INTEGER_PATTERN}' THEN {_AS_DOUBLE}
+                 WHEN try_cast(value AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {_AS_INT}
+                 WHEN try_cast(value AS bigint) IS NOT NULL THEN {_AS_BIGINT}
+                 ELSE {_AS_DOUBLE} END"""
     )
     seen = (
         values.select(F.expr("position + 1").alias("column_no"), type_no.alias("type_no"))
@@ -96,15 +97,15 @@ def infer_column_types(lines: DataFrame, layout: Layout = ORDER_FIELDS) -> DataF
         .agg(
             F.max("type_no").alias("type_no"),
             F.count("*").alias("filled_count"),
-            F.expr("count_if(type_no = 3)").alias("non_numeric_count"),
+            F.count_if(F.col("type_no") == _AS_TEXT).alias("non_numeric_count"),
         )
     )
     names = [(number, field.name) for number, field in enumerate(layout, start=1)]
     columns = constant_table(lines.sparkSession, names, "column_no int, column_name string")
-    inferred = F.get(F.lit(list(_INFERABLE_TYPES)), F.col("type_no"))
+    inferred = F.get(_texts(_INFERABLE_TYPES), F.col("type_no"))
     return (
         columns.join(seen, "column_no", "left")
-        .fillna({"type_no": 3, "filled_count": 0, "non_numeric_count": 0})
+        .fillna({"type_no": _AS_TEXT, "filled_count": 0, "non_numeric_count": 0})
         .select("column_no", "column_name", inferred.alias("inferred_type"), "filled_count", "non_numeric_count")
     )
 

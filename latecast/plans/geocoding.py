@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from latecast.jobs.geocoding import export_coordinates
-from latecast.operators import geocoding
+from latecast.operators import geocoding, position_checks
 from latecast.plans.inputs import located_orders, orders, replay_table, replies, run_folder
 from latecast.streaming.running import upsert_job
 
@@ -34,6 +34,16 @@ def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.backlog(orders(spark, data_dir), replies(spark, data_dir))
 
 
+def geocode_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The destinations on whose position the geocoder's replies disagree, and how many items go to each."""
+    return position_checks.geocode_conflicts(orders(spark, data_dir), replies(spark, data_dir))
+
+
+def store_position_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores whose orders give a missing, zero, swapped or stray position, which spoils their distances."""
+    return position_checks.store_position_faults(orders(spark, data_dir))
+
+
 def geocode_orders_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every item's destination coordinates as CSV, and read them back."""
     exported = export_coordinates(orders(spark, data_dir), replies(spark, data_dir), run_folder(spark, "export"))

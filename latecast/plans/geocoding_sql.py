@@ -1,6 +1,6 @@
 """The results of `latecast.plans.geocoding`, stated in DuckDB SQL."""
 
-from latecast.plans.inputs_sql import GAZETTEER, LOCATED_ORDERS, LOCATION_KEY, PARSED_REPLIES
+from latecast.plans.inputs_sql import GAZETTEER, LOCATED_ORDERS, LOCATION_KEY, PARSED_REPLIES, distance_km
 
 DESTINATIONS = f"""
 SELECT {LOCATION_KEY} AS location_str, count(*) AS item_count
@@ -29,6 +29,34 @@ FROM ({DESTINATIONS}) LEFT JOIN ({PARSED_REPLIES}) USING (location_str)
 GROUP BY location_str, item_count HAVING count(dest_lat) = 0
 """
 
+CONFLICTING_DESTINATIONS = f"""
+SELECT location_str, item_count, count(*) AS usable_replies, count(*) FILTER (km > 10) AS conflicting_replies,
+       max(km) AS max_shift_km
+FROM (SELECT location_str, {distance_km("r.dest_lat", "r.dest_lon", "g.dest_lat", "g.dest_lon")} AS km
+      FROM ({PARSED_REPLIES}) r JOIN ({GAZETTEER}) g USING (location_str) WHERE outcome = 'ok')
+JOIN ({DESTINATIONS}) USING (location_str)
+GROUP BY location_str, item_count HAVING max_shift_km > 10
+"""
+
+FAULTY_STORE_POSITIONS = f"""
+WITH positions AS (
+    SELECT customer_street || ', ' || customer_city || ', ' || customer_state AS store, latitude, longitude,
+           CASE WHEN (isfinite(latitude) AND isfinite(longitude)) IS NOT TRUE THEN 'missing'
+                WHEN latitude = 0 AND longitude = 0 THEN 'zero' END AS unusable
+    FROM order_items WHERE store IS NOT NULL
+), usual AS (
+    SELECT store, latitude AS lat, longitude AS lon FROM positions WHERE unusable IS NULL
+    GROUP BY store, latitude, longitude
+    QUALIFY row_number() OVER (PARTITION BY store ORDER BY count(*) DESC, latitude, longitude) = 1
+), compared AS (
+    SELECT store, {distance_km("latitude", "longitude", "lat", "lon")} AS km,
+           coalesce(unusable, CASE WHEN km > 10 THEN if(latitude = lon AND longitude = lat, 'swapped', 'elsewhere') END)
+               AS fault
+    FROM positions LEFT JOIN usual USING (store)
+)
+SELECT store, fault, count(*) AS row_count, max(km) AS max_error_km FROM compared WHERE fault IS NOT NULL GROUP BY ALL
+"""
+
 ITEM_COORDINATES = f"SELECT order_item_id, location_str, dest_lat, dest_lon FROM ({LOCATED_ORDERS})"
 
 ITEM_DISTANCES = f"SELECT order_item_id, distance AS distance_km FROM ({LOCATED_ORDERS})"

@@ -18,6 +18,15 @@ DECIMAL = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'"
 _ISO_TIME = r"'\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?'"
 
 
+def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return f"""
+    CASE WHEN isfinite({lat1}) AND isfinite({lon1}) AND isfinite({lat2}) AND isfinite({lon2})
+         THEN 2 * 6371 * asin(sqrt(least(1, greatest(0,
+              pow(sin(radians({lat2} - {lat1}) / 2), 2)
+              + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))) END
+    """
+
+
 def _json_object(text: str) -> str:
     return f"CASE WHEN json_valid({text}) THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text} END END"
 
@@ -51,12 +60,7 @@ QUALIFY row_number() OVER (PARTITION BY location_str ORDER BY requested_at DESC,
 """
 
 LOCATED_ORDERS = f"""
-SELECT *,
-       CASE WHEN isfinite(latitude) AND isfinite(longitude) AND isfinite(dest_lat) AND isfinite(dest_lon)
-            THEN 2 * 6371 * asin(sqrt(least(1, greatest(0,
-                 pow(sin(radians(dest_lat - latitude) / 2), 2)
-                 + cos(radians(latitude)) * cos(radians(dest_lat))
-                   * pow(sin(radians(dest_lon - longitude) / 2), 2))))) END AS distance
+SELECT *, {distance_km("latitude", "longitude", "dest_lat", "dest_lon")} AS distance
 FROM (SELECT *, {LOCATION_KEY} AS location_str FROM order_items) LEFT JOIN ({GAZETTEER}) USING (location_str)
 """
 

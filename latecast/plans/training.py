@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from latecast.functions.times import parse_order_date, utc_month
 from latecast.jobs.training import held_out_quality, item_scores, prepare_orders, train_model, write_feature_table
 from latecast.model.baseline_tree import grow_tree
+from latecast.model.evaluation import compare_models
 from latecast.model.features import ModeNumbering, compare_numberings, feature_table
 from latecast.model.risk_model import RiskModel, load_model
 from latecast.model.training import ForestSettings, fit_forest, labelled_examples, split_side
 from latecast.model.tuning import tune_forest
 from latecast.operators.events import valid_events
-from latecast.plans.inputs import event_lines, orders, replay_table, replies, run_folder
+from latecast.plans.inputs import event_lines, orders, replay_table, replies, run_folder, saved_model
 from latecast.schemas import BIGINT, DOUBLE, INT, schema_of
 from latecast.sources.tables import write_reports
 from latecast.streaming.scoring import ScoringSinks, scoring_job
@@ -100,6 +101,16 @@ def time_split_backtest(spark: SparkSession, data_dir: str, first_test_month: st
     return scored.select("order_item_id", "order_month", "label", "risk", "prediction").distinct()
 
 
+def retrained_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a newly fitted forest should replace the saved model: both are measured on the same held-out items."""
+    located, numbering = _prepared_orders(spark, data_dir)
+    examples = labelled_examples(located, numbering, "shipping_mode")
+    retrained = fit_forest(examples.where("split = 'train'"), SERVING_SETTINGS)
+    held_out = examples.where("split = 'test'")
+    in_service = saved_model(spark, data_dir).score(held_out.drop("mode_index"))
+    return compare_models({"saved": in_service, "retrained": retrained.predict(held_out)})
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features ranked by how much a forest fitted on all labelled orders relies on them."""
     examples, _ = _examples(spark, data_dir)

@@ -8,12 +8,20 @@ checkpoints, this needs a file system with atomic rename.
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 _VERSION = "version"
 
 
+class Contents(NamedTuple):
+    """A number of files, and their size in bytes."""
+
+    files: int
+    size: int
+
+
 class Folder:
     """A path on the cluster's file system. ``folder / "name"`` is a child, ``folder.path`` its text."""
 
@@ -32,11 +40,11 @@ class Folder:
         files, path = self._hadoop()
         files.mkdirs(path)
 
-    def contents(self) -> tuple[int, int]:
-        """How many files, and how many bytes, are stored in and below this path."""
+    def contents(self) -> Contents:
+        """What is stored in and below this path."""
         files, path = self._hadoop()
         summary = files.getContentSummary(path)
-        return summary.getFileCount(), summary.getLength()
+        return Contents(summary.getFileCount(), summary.getLength())
 
     def names(self) -> list[str]:
         """The sorted names of the children; none if the folder doesn't exist."""

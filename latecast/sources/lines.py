@@ -25,6 +25,10 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None, enco
     return files.select(line_id.alias("line_id"), *_line_columns(encoding))
 
 
+def is_socket(source: str) -> bool:
+    return urlsplit(source).scheme == "tcp"
+
+
 def line_stream(
     spark: SparkSession, source: str, files_per_batch: int | None = None, encoding: str | None = None
 ) -> DataFrame:
@@ -33,8 +37,8 @@ def line_stream(
     A socket is read by one machine and can't send its lines again after a failure. Use a folder wherever
     volume matters or no line may be lost. Its lines come with ``file_name`` and ``delivered_at``.
     """
-    address = urlsplit(source)
-    if address.scheme == "tcp":
+    if is_socket(source):
+        address = urlsplit(source)
         lines = spark.readStream.format("socket").options(host=address.hostname, port=address.port).load()
         return lines.withColumnRenamed("value", "line_text")
     reader = spark.readStream

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -15,20 +15,23 @@ from latecast.streaming.runner import StreamJob
 
 _MIN_BATCHES = 3
 _BATCH_BYTES_PER_CORE = 128 * 2**20
+_BYTES_PER_PARTITION = 2 * 2**20
 
 
 @dataclass(frozen=True)
 class Replay:
-    """A stream over ``inbox``, and the slices of data that are still to be moved into it, in order."""
+    """A stream over ``inbox``, the bytes that it will bring, and the slices still to be moved there, in order."""
 
     stream: DataFrame
     inbox: Folder
+    size: int
     slices: tuple[Folder, ...] = ()
 
     def feed(self, job: StreamJob) -> None:
         """Run a job that was built on `stream` until it has processed every row."""
+        sized = replace(job, max_partitions=1 + math.ceil(self.size / _BYTES_PER_PARTITION))
         for _ in self.deliveries():
-            job.catch_up()
+            sized.catch_up()
 
     def deliveries(self) -> Iterator[None]:
         """Deliver the slices one by one, pausing after each so that it can be processed."""
@@ -42,15 +45,14 @@ class Replay:
 def replay(table: Folder, schema: StructType, scratch: Folder) -> Replay:
     """Replay a Parquet table in any order: from its own files if there are enough, else from a copy."""
     spark, batches = table.spark, batch_count(table)
-    rows = read_parquet(table, schema)
+    rows, size = read_parquet(table, schema), table.contents().size
     inbox, files = table, len(rows.inputFiles())
     if files < batches:
-        _, size = table.contents()
         per_batch = min(size // batches // MIN_TASK_BYTES + 1, spark.sparkContext.defaultParallelism)
         inbox, files = scratch / "inbox", batches * per_batch
         rows.repartition(files).write.parquet(inbox.path)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files // batches)
-    return Replay(reader.parquet(inbox.path), inbox)
+    return Replay(reader.parquet(inbox.path), inbox, size)
 
 
 def replay_in_order(table: Folder, schema: StructType, scratch: Folder, time_column: str) -> Replay:
@@ -68,11 +70,11 @@ def replay_in_order(table: Folder, schema: StructType, scratch: Folder, time_col
     sliced.selectExpr(*schema.names, "int(slice) AS slice").write.partitionBy("slice").parquet(waiting.path)
     inbox.create()
     stream = table.spark.readStream.schema(schema).parquet(inbox.path, recursiveFileLookup=True)
-    return Replay(stream, inbox, tuple(waiting / f"slice={number}" for number in waiting.numbers("slice")))
+    slices = tuple(waiting / f"slice={number}" for number in waiting.numbers("slice"))
+    return Replay(stream, inbox, table.contents().size, slices)
 
 
 def batch_count(table: Folder) -> int:
     """How many batches to replay a table in, so that no batch outgrows the cluster."""
     cores = table.spark.sparkContext.defaultParallelism
-    _, size = table.contents()
-    return max(_MIN_BATCHES, math.ceil(size / (cores * _BATCH_BYTES_PER_CORE)))
+    return max(_MIN_BATCHES, math.ceil(table.contents().size / (cores * _BATCH_BYTES_PER_CORE)))

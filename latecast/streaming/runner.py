@@ -18,13 +18,24 @@ DEFAULT_INTERVAL = f"{BATCH_SECONDS} seconds"
 
 _UPKEEP_SECONDS = 60
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_DEFAULT_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job here waits for a watermark to emit rows, so a batch without input has nothing to write.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what to do with each of its batches, and where its progress is kept.
 
     After a failure Spark offers the unfinished batch again under the same id, so ``on_batch`` must
-    tolerate that. ``upkeep`` is for work that must go on while no batches come.
+    tolerate that. ``upkeep`` is for work that must go on while no batches come. ``max_partitions`` is for
+    a stream that is known to be small, since every partition of state writes its own files in every batch.
     """
 
     rows: DataFrame
@@ -32,6 +43,7 @@ class StreamJob:
     checkpoint: Folder
     output_mode: str = "append"
     upkeep: Callable[[], None] = lambda: None
+    max_partitions: int | None = None
 
     def start(self, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
         """Process a batch every ``interval`` by the clock, in the background."""
@@ -59,7 +71,7 @@ class StreamJob:
 
     def _start(self, **trigger) -> StreamingQuery:
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.on_batch)
-        with _stream_defaults(self.rows.sparkSession):
+        with _stream_settings(self.rows.sparkSession, self.max_partitions):
             return writer.trigger(**trigger).start(checkpointLocation=(self.checkpoint / "progress").path)
 
 
@@ -119,23 +131,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A stream copies them when it starts."""
-    defaults = {
-        # State is not repartitioned adaptively, so it gets one partition per core instead of a fixed 200.
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-        # No job here waits for a watermark to emit rows, so a batch without input has nothing to write.
-        "spark.sql.streaming.noDataMicroBatches.enabled": False,
-    }
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
+def _stream_settings(spark: SparkSession, max_partitions: int | None) -> Iterator[None]:
+    """Fill in what the session leaves open while a stream starts and copies the settings, then put them back."""
+    chosen = {name: spark.conf.get(name, None) for name in (*_DEFAULT_SETTINGS, _PARTITIONS)}
+    for name, value in _DEFAULT_SETTINGS.items():
+        spark.conf.set(name, chosen[name] or value)
+    # State is not repartitioned adaptively, so by default it gets one partition per core instead of a fixed 200.
+    partitions = int(chosen[_PARTITIONS] or spark.sparkContext.defaultParallelism)
+    spark.conf.set(_PARTITIONS, min(partitions, max_partitions or partitions))
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in chosen.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -43,6 +43,8 @@ STATED_IN_SQL = {
     geocoding.geocode_response_parse: geocoding_sql.REPLY_OUTCOMES,
     geocoding.geocode_coverage: geocoding_sql.COVERAGE,
     geocoding.geocode_backlog: geocoding_sql.UNRESOLVED_DESTINATIONS,
+    geocoding.geocode_conflicts: geocoding_sql.CONFLICTING_DESTINATIONS,
+    geocoding.store_position_faults: geocoding_sql.FAULTY_STORE_POSITIONS,
     geocoding.geocode_orders_export: geocoding_sql.ITEM_COORDINATES,
     geocoding.shipping_distance: geocoding_sql.ITEM_DISTANCES,
     geocoding.gazetteer_upsert: geocoding_sql.STORED_GAZETTEER,

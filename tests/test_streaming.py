@@ -17,6 +17,7 @@ from latecast.streaming.drills import RefusingLog, crash_after_batch
 from latecast.streaming.fanout import sink_failures
 from latecast.streaming.resends import ResendFilter
 from latecast.streaming.scoring import ScoringSinks, scoring_job
+from tests.awkward import event_line, write_file
 from tests.compare import assert_matches_sql, assert_rows
 
 FEED = "order_event_lines"
@@ -65,16 +66,27 @@ def test_a_sink_that_is_down_for_a_whole_run_gets_its_batches_in_the_next(awkwar
     down = replace(sinks, predictions=RefusingLog(sinks.predictions, *range(100)))
     scoring_job(lines, model, down, checkpoint).catch_up()
     assert sinks.predictions.read().isEmpty() and not sinks.statistics.read().isEmpty()
-    assert_rows(sink_failures(checkpoint).read().drop("error"), [("predictions", batch_id) for batch_id in range(3)])
+    failures = sink_failures(checkpoint).read().selectExpr("sink", "int(substring_index(batch_key, '-', -1))")
+    assert_rows(failures, [("predictions", batch_id) for batch_id in range(3)])
 
     scoring_job(lines, model, sinks, checkpoint).catch_up()
     assert_complete(sinks, awkward_dir)
 
 
+def test_a_feed_that_starts_afresh_loses_neither_new_nor_parked_batches(spark, model, folder, tmp_path):
+    """Two unrelated folders stand in for two connections to a socket."""
+    for connection, refused_writes in (("first", range(100)), ("second", ())):
+        write_file(tmp_path / connection / "events.txt", [event_line()])
+        lines = line_stream(spark, (folder / connection).path)
+        sinks = ScoringSinks.in_folder(folder, lines.schema)
+        faulty = replace(sinks, predictions=RefusingLog(sinks.predictions, *refused_writes))
+        scoring_job(lines, model, faulty, folder / "checkpoint", resumable=False).catch_up()
+    assert sinks.predictions.read().count() == sinks.statistics.read().count() == 2
+
+
 def test_a_batch_without_valid_events_writes_to_neither_log(spark, model, folder, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "empty.txt").touch()
-    (tmp_path / "inbox" / "junk.txt").write_text("no event\n")
+    write_file(tmp_path / "inbox" / "empty.txt", [])
+    write_file(tmp_path / "inbox" / "junk.txt", ["no event"])
     lines = line_stream(spark, (folder / "inbox").path, files_per_batch=1)
     scoring_job(lines, model, ScoringSinks.in_folder(folder, lines.schema), folder / "checkpoint").catch_up()
     assert folder.names() == ["checkpoint", "inbox", "quarantine"]

@@ -10,6 +10,7 @@ from latecast.model.training_set import TrainingSet
 from latecast.plans import training
 from latecast.plans.inputs import orders, replies
 from latecast.plans.inputs_sql import LABELLED, MODE_NUMBERS, ORDER_TIME, VALID_EVENTS
+from latecast.plans.scoring_sql import ORDER_SCORES
 from latecast.plans.training_sql import FEATURE_TABLE
 from latecast.sources.tables import read_report
 from tests import brute_force
@@ -97,6 +98,16 @@ def test_the_stream_is_served_under_the_numbering_of_the_training(spark, awkward
     assert_matches_sql(served.where("risk = batch_risk").select("line_id", "mode_index"), sql, awkward_dir)
 
 
+def test_the_saved_and_a_retrained_model_meet_on_the_same_held_out_items(spark, sample_dir, items):
+    models = to_pandas(training.retrained_model_comparison(spark, sample_dir)).set_index("model")
+    sides = to_pandas(training.train_test_split(spark, sample_dir))
+    scores = to_pandas(run_sql(ORDER_SCORES, sample_dir)).merge(items).merge(sides)
+    train, test = scores[scores.split == "train"], scores[scores.split == "test"]
+    assert list(models.row_count) == [len(test)] * 2 and list(models.index[models.is_best]) == [models.auc.idxmax()]
+    assert models.auc["saved"] == pytest.approx(brute_force.auc(test.label, test.risk))
+    assert models.auc["retrained"] >= auc_by_mode_alone(train, test) - 0.01
+
+
 def test_the_shipping_promise_matters_most(spark, sample_dir):
     ranked = to_pandas(training.forest_feature_importance(spark, sample_dir)).sort_values("rank_no")
     assert sorted(ranked.feature) == sorted(FEATURES) and ranked.importance.sum() == pytest.approx(1)
