@@ -10,8 +10,8 @@ from latecast.operators.order_history import HISTORY, ORIGIN, initial_history, m
 from latecast.operators.order_records import Layout, accepted_records, layout_of, parse_order_lines, rejected_lines
 from latecast.operators.rows import constant_table
 from latecast.schemas import ORDER_FIELDS, ORDER_ITEMS, TEXT, schema_of
-from latecast.session import run_together, work_folder
-from latecast.sources.folders import Folder
+from latecast.session import run_together
+from latecast.sources.folders import Folder, run_folder
 from latecast.sources.lines import read_lines
 from latecast.sources.tables import read_parquet
 
@@ -26,7 +26,7 @@ def load_orders(source: Folder, encoding: str | None = None) -> DataFrame:
     CSV is parsed once, into the shared folder, since the jobs read their orders more than once.
     """
     if any(name.lower().endswith((".csv", ".csv.gz")) for name in (source.path, *source.names())):
-        parsed = Folder(source.spark, work_folder(source.spark, "orders"))
+        parsed = run_folder(source.spark, "orders")
         orders = ingest_files(source, parsed, encoding)
         if left_out := quarantined_lines(parsed).count():
             logger.warning("%d lines of %s can't be loaded; see %s", left_out, source.path, parsed.path)

@@ -17,6 +17,9 @@ from latecast.session import materialize
 # Risks are ranked at this precision, so that floating-point noise can't break a tie.
 RISK_DECIMALS = 9
 
+# A band holds at most 100,000 distinct risks.
+_RISK_BANDS = 10_000
+
 _CONFUSION = {
     "true_positives": "prediction = 1 AND label = 1",
     "false_positives": "prediction = 1 AND label = 0",
@@ -34,16 +37,15 @@ def model_quality(scored: DataFrame, group_by: Sequence[str] = (), weight: str =
     """Per group: the counts by label, the figures of `classification_metrics`, and the exact ``auc``.
 
     The area under the ROC curve is the share of late and on-time pairs that are ranked correctly, a tie
-    counting half. It comes from a running count over the distinct risks, so no pair is ever formed.
-    ``weight`` names the column, if there is one, that says how many orders a row stands for.
+    counting half. It comes from running counts, first over the distinct risks within each narrow band and then
+    over the bands, so no pair is ever formed and no window grows with the data. ``weight`` names the column, if
+    there is one, that says how many orders a row stands for.
     """
-    below = {"on_time_below": (F.sum, "on_time_count")}
-    levels = with_preceding(_risk_levels(scored, group_by, weight), ["risk"], below, group_by)
-    counts = levels.groupBy(*group_by).agg(
-        *(total(name).alias(name) for name in ("late_count", "on_time_count", *_CONFUSION)),
-        F.expr("sum(late_count * (coalesce(on_time_below, 0) + on_time_count / 2))").alias("ranked_right"),
+    levels = _risk_levels(scored, group_by, weight).withColumns(
+        {"band": F.floor(F.col("risk") * _RISK_BANDS), "ranked_right": F.expr("late_count * (on_time_count / 2)")}
     )
-    ranked = counts.selectExpr(
+    bands = _merge_ranks(levels, [*group_by, "band"], "risk")
+    ranked = _merge_ranks(bands, group_by, "band").selectExpr(
         "* EXCEPT (ranked_right)",
         "late_count + on_time_count AS row_count",
         "try_divide(ranked_right, double(late_count) * on_time_count) AS auc",
@@ -152,6 +154,19 @@ def _risk_levels(scored: DataFrame, group_by: Sequence[str] = (), weight: str =
     )
 
 
+def _merge_ranks(parts: DataFrame, group_by: Sequence[str], order: str) -> DataFrame:
+    """Sum up each group's parts. A part's late rows also outrank the on-time rows of all lower parts."""
+    lower = Window.partitionBy(*group_by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        parts.withColumn("on_time_below", F.sum("on_time_count").over(lower))
+        .groupBy(*group_by)
+        .agg(
+            *(total(name).alias(name) for name in ("late_count", "on_time_count", *_CONFUSION)),
+            F.expr("sum(ranked_right + double(late_count) * zeroifnull(on_time_below))").alias("ranked_right"),
+        )
+    )
+
+
 def _measures() -> list[Column]:
     """The measures that follow from the four confusion counts."""
     caught, false_alarms, cleared, missed = map(F.col, _CONFUSION)

@@ -17,8 +17,8 @@ from latecast.model.spark_ml import saved_nodes
 from latecast.model.training_set import TrainingSet
 from latecast.operators.rows import constant_table
 from latecast.schemas import TREE_NODE
-from latecast.session import materialize, work_folder
-from latecast.sources.folders import Folder
+from latecast.sources.folders import Folder, run_folder
+from latecast.sources.tables import scratch_table
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -52,7 +52,7 @@ def split_side(test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
 def labelled_examples(orders: DataFrame, numbering: ModeNumbering, *extra_columns: str) -> DataFrame:
     """The features, ``label`` and ``split`` of the labelled orders, computed once for any number of fits."""
     labelled = feature_table(orders.where(is_labelled()), numbering, *extra_columns)
-    return materialize(labelled.withColumnRenamed(LABEL, "label").withColumn("split", split_side()))
+    return scratch_table(labelled.withColumnRenamed(LABEL, "label").withColumn("split", split_side()), "examples")
 
 
 class FittedForest:
@@ -124,7 +124,7 @@ class FittedForest:
     @cached_property
     def _nodes(self) -> DataFrame:
         """The nodes, with thresholds turned from bin numbers into values. Spark ML shows them only in saved form."""
-        saved = Folder(self._spark, work_folder(self._spark, "fitted-forest"))
+        saved = run_folder(self._spark, "fitted-forest")
         self._fitted.save(saved.path)
         threshold = self._bins.edge(F.col("feature_index"), F.col("threshold").cast("int"))
         return saved_nodes(saved).withColumn("threshold", F.coalesce(threshold, F.lit(0.0)))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latecast.jobs.geocoding import export_coordinates
 from latecast.operators import geocoding, position_checks
-from latecast.plans.inputs import located_orders, orders, replay_table, replies, run_folder
+from latecast.plans.inputs import located_orders, orders, replay_table, replies
+from latecast.sources.folders import run_folder
 from latecast.streaming.running import upsert_job
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from latecast.jobs.ingest import ingest_exports, merge_deliveries
 from latecast.operators.events import EVENT_COLUMNS, encode_events, parse_events
 from latecast.operators.order_records import infer_column_types, parse_order_lines, rejected_lines
-from latecast.plans.inputs import event_lines, export_lines, located_orders, orders, run_folder
+from latecast.plans.inputs import event_lines, export_lines, located_orders, orders
+from latecast.sources.folders import run_folder
 from latecast.sources.lines import read_lines, write_lines
 
 

@@ -5,17 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from latecast.model.risk_model import RiskModel, load_model
 from latecast.operators.geocoding import attach_distance, build_gazetteer
 from latecast.schemas import TABLES
-from latecast.session import work_folder
 from latecast.sources.folders import Folder
 from latecast.sources.tables import read_parquet, read_spread
 from latecast.streaming.replay import Replay, replay, replay_in_order
 
 
-def run_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder in shared storage for what one run of a query writes."""
-    return Folder(spark, work_folder(spark, purpose))
-
-
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
     return Folder(spark, data_dir) / f"{name}.parquet"
 

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from latecast.jobs import ingest
 from latecast.operators import cleaning, distributions, profiling
 from latecast.operators.ordering import preview
-from latecast.plans.inputs import orders, run_folder
+from latecast.plans.inputs import orders
 from latecast.schemas import CORRELATED_COLUMNS, DISTRIBUTION_COLUMNS
+from latecast.sources.folders import run_folder
 
 
 def order_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from latecast.model.risk_model import RiskModel, load_model
 from latecast.model.training import ForestSettings, fit_forest, labelled_examples, split_side
 from latecast.model.tuning import tune_forest
 from latecast.operators.events import valid_events
-from latecast.plans.inputs import event_lines, orders, replay_table, replies, run_folder, saved_model
+from latecast.plans.inputs import event_lines, orders, replay_table, replies, saved_model
 from latecast.schemas import BIGINT, DOUBLE, INT, schema_of
+from latecast.sources.folders import run_folder
 from latecast.sources.tables import write_reports
 from latecast.streaming.scoring import ScoringSinks, scoring_job
 

@@ -1,7 +1,6 @@
 """The Spark session, its shared scratch space, and running independent actions side by side."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -48,11 +47,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for the files of one run."""
-    return f"{shared_folder(spark).rstrip('/')}/latecast/{purpose}-{uuid.uuid4().hex}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, so that they can be read again after any executor loss."""
     shared_folder(rows.sparkSession)

@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from latecast.session import shared_folder
+
 _VERSION = "version"
 
 
@@ -98,3 +100,8 @@ class Folder:
     def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def run_folder(spark: SparkSession, purpose: str) -> Folder:
+    """An unused folder in the cluster's shared scratch space, for the files of one run."""
+    return Folder(spark, shared_folder(spark)) / "latecast" / f"{purpose}-{uuid.uuid4().hex}"

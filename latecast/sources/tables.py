@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from latecast.session import run_together
-from latecast.sources.folders import Folder
+from latecast.sources.folders import Folder, run_folder
 
 # Spark's default format for JSON would cut times to milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -34,6 +34,13 @@ def read_spread(folder: Folder, schema: StructType | str) -> DataFrame:
     return rows.repartition(tasks) if max(files, size // _ROW_GROUP_BYTES) < tasks else rows
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once into the shared folder. As Parquet, many rows are smaller and faster than a checkpoint."""
+    folder = run_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder.path)
+    return read_parquet(folder, rows.schema)
+
+
 def write_reports(folder: Folder, reports: Mapping[str, DataFrame]) -> None:
     """Write each report as JSON lines to ``reports/<name>`` in the folder."""
     writers = {name: report.write.options(**JSON_OPTIONS) for name, report in reports.items()}

@@ -15,6 +15,7 @@ from latecast.schemas import BIGINT, STATS_LOG, TEXT, TIME, schema_of
 from latecast.sources.csv_files import read_csv, write_csv
 from latecast.sources.database import Database, DatabaseLog, embedded_database
 from latecast.sources.documents import StatsCollection
+from latecast.sources.folders import run_folder
 from latecast.sources.geocoder import ask_geocoder, http_geocoder
 from latecast.sources.lines import line_stream, read_lines
 from latecast.sources.logs import DailyTable, FileLog, KeyedTable
@@ -153,7 +154,7 @@ def test_no_more_than_five_tasks_call_the_geocoder(spark):
 
 
 def test_scratch_space_is_the_one_that_the_cluster_names(spark):
-    assert session.work_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert run_folder(spark, "trial").path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_cluster_must_name_its_scratch_space():
