@@ -6,17 +6,9 @@ from latecast.jobs.scoring import answer_requests, score_history
 from latecast.model import diagnostics, evaluation, what_if
 from latecast.model.features import ModeNumbering
 from latecast.operators.events import valid_events
-from latecast.plans.inputs import (
-    event_lines,
-    located_orders,
-    orders,
-    read_table,
-    replies,
-    run_folder,
-    saved_model,
-    table_folder,
-)
+from latecast.plans.inputs import event_lines, located_orders, orders, read_table, replies, saved_model, table_folder
 from latecast.session import run_together
+from latecast.sources.folders import run_folder
 
 
 def score_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
