@@ -17,6 +17,7 @@ _OPTION_HELP = {
     "requests": "Parquet table of what-if requests",
     "lines": "Parquet table of stored event lines",
     "source": "event feed: tcp://host:port, or a folder in which text files land",
+    "events": "folder in which text files of events land",
     "predictions": "log of predictions: a folder, or a jdbc: address",
     "table": "table of predictions, if they are in a database",
     "statistics": "store of statistics: a folder, or a mongodb:// address",

@@ -16,17 +16,20 @@ from latecast.jobs.rehearsal import replay_orders
 from latecast.jobs.scoring import answer_requests, backfill_statistics, score_history
 from latecast.jobs.training import train_model, write_feature_table
 from latecast.model.risk_model import load_model
+from latecast.operators.events import valid_events
 from latecast.operators.geocoding import build_gazetteer
 from latecast.schemas import GEOCODE_RESPONSES, ORDER_EVENT_LINES, PREDICTION_LOG
 from latecast.sources.database import Database, DatabaseLog
-from latecast.sources.documents import StatsCollection
+from latecast.sources.documents import StatsCollection, stats_stream
 from latecast.sources.folders import Folder
 from latecast.sources.geocoder import http_geocoder
 from latecast.sources.lines import is_socket, line_stream, read_lines
 from latecast.sources.logs import FileLog, Log
-from latecast.sources.tables import read_parquet, read_report
+from latecast.sources.tables import publish_table, read_parquet, read_report
+from latecast.streaming.alerts import RiskAlerts
 from latecast.streaming.deliveries import delivery_scoring_job
 from latecast.streaming.runner import DEFAULT_INTERVAL, StreamJob
+from latecast.streaming.running import market_totals, upsert_job
 from latecast.streaming.scoring import ScoringSinks, quarantine_log, scoring_job
 
 _TABLE = "predictions"
@@ -87,9 +90,7 @@ def score(spark: SparkSession, orders: str, replies: str, model: str, output: st
 
 def what_if(spark: SparkSession, requests: str, model: str, output: str) -> None:
     """Give each what-if request a verdict with its confidence, or the reason why it is invalid."""
-    answers = answer_requests(spark, requests, model)
-    with Folder(spark, output).new_version() as draft:
-        answers.write.parquet(draft.path)
+    publish_table(answer_requests(spark, requests, model), Folder(spark, output))
 
 
 def serve(
@@ -134,6 +135,29 @@ def serve_exports(
     _run(job, interval, once)
 
 
+def totals(
+    spark: SparkSession, events: str, model: str, output: str, interval: str = DEFAULT_INTERVAL, once: bool = False
+) -> None:
+    """Keep running totals of orders and of sales at risk per market and shipping mode."""
+    scored = load_model(spark, model).score(valid_events(line_stream(spark, events)))
+    job, table = upsert_job(market_totals(scored), ["market", "shipping_mode"], Folder(spark, output))
+    _run(job, interval, once)
+    table.read().show()
+
+
+def alerts(
+    spark: SparkSession,
+    statistics: str,
+    output: str,
+    collection: str = _COLLECTION,
+    interval: str = DEFAULT_INTERVAL,
+    once: bool = False,
+) -> None:
+    """Follow the statistics in a folder, and log an alert when a mode's risk is high in three batches running."""
+    documents = stats_stream(Folder(spark, statistics) / collection)
+    _run(RiskAlerts(Folder(spark, output)).job(documents), interval, once)
+
+
 def dashboard(spark: SparkSession, statistics: str, output: str, collection: str = _COLLECTION) -> None:
     """Publish the dashboard's key figures and chart data from the newest statistics."""
     refresh_dashboard(StatsCollection(spark, statistics, collection).read(), Folder(spark, output)).show(truncate=False)
@@ -178,9 +202,8 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     result = resolve_name(f"latecast.plans.{name}")(spark, data_dir)
     if output is None:
         result.show(truncate=False)
-        return
-    with Folder(spark, output).new_version() as draft:
-        result.write.parquet(draft.path)
+    else:
+        publish_table(result, Folder(spark, output))
 
 
 COMMANDS = (
@@ -195,6 +218,8 @@ COMMANDS = (
     what_if,
     serve,
     serve_exports,
+    totals,
+    alerts,
     dashboard,
     health,
     archive,

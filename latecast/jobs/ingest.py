@@ -1,14 +1,11 @@
-"""Loading CSV order exports, merging them into the order history, and narrowing the order table."""
+"""Loading CSV order exports, and merging them into the order history."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
-from latecast.functions.text import quoted
-from latecast.operators.cleaning import first_identical_columns
 from latecast.operators.order_history import HISTORY, ORIGIN, initial_history, merge_records
 from latecast.operators.order_records import Layout, accepted_records, layout_of, parse_order_lines, rejected_lines
-from latecast.operators.rows import constant_table
 from latecast.schemas import ORDER_FIELDS, ORDER_ITEMS, TEXT, schema_of
 from latecast.session import run_together
 from latecast.sources.folders import Folder, run_folder
@@ -98,24 +95,5 @@ def merge_deliveries(
 
 
 def stored_history(output: Folder) -> DataFrame:
+    """The orders of the newest merge under ``output``, each with where it came from."""
     return read_parquet(output.current() / "orders", HISTORY)
-
-
-def drop_identical_columns(table: DataFrame, output: Folder) -> DataFrame:
-    """Publish the table with only the first of each group of identical columns; say what became of each."""
-    kept_as = first_identical_columns(table)
-    narrowed = table.select([quoted(name) for name, first in kept_as.items() if name == first])
-    with output.new_version() as draft:
-        narrowed.write.parquet(draft.path)
-    counts = ", ".join(f"count({quoted(name)})" for name in narrowed.columns)
-    stored = read_parquet(output.current(), narrowed.schema)
-    stored_counts = stored.selectExpr(f"posexplode(array({counts})) AS (position, value_count)")
-    fates = constant_table(
-        table.sparkSession,
-        [
-            (name, number, name == first, first, narrowed.columns.index(first))
-            for number, (name, first) in enumerate(kept_as.items(), start=1)
-        ],
-        "column_name string, column_no int, kept boolean, kept_as string, position int",
-    )
-    return fates.join(stored_counts, "position").drop("position")

@@ -1,11 +1,14 @@
-"""The reports that are read before anyone trusts a model trained on an order table."""
+"""Reports on what an order table holds, and a copy of it without duplicate columns."""
 
 from pyspark.sql import DataFrame
 
+from latecast.functions.text import quoted
 from latecast.operators import distributions, profiling
+from latecast.operators.cleaning import first_identical_columns
+from latecast.operators.rows import constant_table
 from latecast.schemas import CORRELATED_COLUMNS, DISTRIBUTION_COLUMNS
 from latecast.sources.folders import Folder
-from latecast.sources.tables import write_reports
+from latecast.sources.tables import publish_table, write_reports
 
 
 def quality_reports(orders: DataFrame) -> dict[str, DataFrame]:
@@ -29,3 +32,20 @@ def profile_orders(orders: DataFrame, output: Folder) -> None:
     }
     with output.new_version() as draft:
         write_reports(draft, reports)
+
+
+def narrow_table(table: DataFrame, output: Folder) -> DataFrame:
+    """Publish the table with only the first of each group of identical columns; say what became of each."""
+    kept_as = first_identical_columns(table)
+    narrowed = publish_table(table.select([quoted(name) for name, first in kept_as.items() if name == first]), output)
+    counts = ", ".join(f"count({quoted(name)})" for name in narrowed.columns)
+    stored_counts = narrowed.selectExpr(f"posexplode(array({counts})) AS (position, value_count)")
+    fates = constant_table(
+        table.sparkSession,
+        [
+            (name, number, name == first, first, narrowed.columns.index(first))
+            for number, (name, first) in enumerate(kept_as.items(), start=1)
+        ],
+        "column_name string, column_no int, kept boolean, kept_as string, position int",
+    )
+    return fates.join(stored_counts, "position").drop("position")

@@ -12,16 +12,13 @@ from latecast.schemas import SCORING_REQUESTS
 from latecast.sources.documents import STATS_DOCUMENT, from_documents, to_documents
 from latecast.sources.folders import Folder
 from latecast.sources.logs import DailyTable
-from latecast.sources.tables import read_parquet
+from latecast.sources.tables import publish_table, read_parquet
 
 
 def score_history(orders: DataFrame, replies: DataFrame, model: RiskModel, output: Folder) -> DataFrame:
     """Publish the risk and the prediction of every order item beside its label, and return them as stored."""
     scored = model.score_orders(attach_distance(orders, build_gazetteer(replies)))
-    scores = scored.select("order_item_id", "label", "risk", "prediction")
-    with output.new_version() as draft:
-        scores.write.parquet(draft.path)
-    return read_parquet(output.current(), scores.schema)
+    return publish_table(scored.select("order_item_id", "label", "risk", "prediction"), output)
 
 
 def answer_requests(spark: SparkSession, requests_path: str, model_path: str) -> DataFrame:

@@ -39,6 +39,7 @@ class RiskModel:
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:
+    """Add the ``prediction`` that follows from each ``risk``: 1 for late, 0 for on time."""
     return scored.withColumn("prediction", (F.col("risk") > LATE_THRESHOLD).cast("int"))
 
 

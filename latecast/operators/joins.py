@@ -44,7 +44,7 @@ class Lookup:
 
     def _salted_join(self, rows: DataFrame) -> DataFrame:
         key = F.col(self.key)
-        # A stream can't be scanned in advance; adaptive execution splits its skewed partitions instead.
+        # A stream can't be scanned in advance. Where its keys may be hot, join each of its batches instead.
         hot_keys = [] if rows.isStreaming else frequent_values(rows, self.key, HOT_KEY_SHARE)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = F.when(key.isNull() | key.isin(hot_keys), partitions).otherwise(1)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latecast.jobs import ingest
+from latecast.jobs.profiling import narrow_table
 from latecast.operators import cleaning, distributions, profiling
 from latecast.operators.ordering import preview
 from latecast.plans.inputs import orders
@@ -32,7 +32,7 @@ def identical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_identical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order table without its duplicate columns, and say which column stands for each."""
-    return ingest.drop_identical_columns(orders(spark, data_dir), run_folder(spark, "narrowed-orders"))
+    return narrow_table(orders(spark, data_dir), run_folder(spark, "narrowed-orders"))
 
 
 def prune_order_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,19 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# Recommended for any session that runs these jobs. No result depends on them.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Folds, batches and restarted streams repeat the same plans; these two let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(app_name: str = "latecast") -> SparkSession:
     """The session of the command line. The master and all sizing are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -26,6 +26,7 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None, enco
 
 
 def is_socket(source: str) -> bool:
+    """True for a source of the form ``tcp://host:port``."""
     return urlsplit(source).scheme == "tcp"
 
 

@@ -34,6 +34,13 @@ def read_spread(folder: Folder, schema: StructType | str) -> DataFrame:
     return rows.repartition(tasks) if max(files, size // _ROW_GROUP_BYTES) < tasks else rows
 
 
+def publish_table(rows: DataFrame, output: Folder) -> DataFrame:
+    """Store rows as the next version under ``output``, and return them as stored."""
+    with output.new_version() as draft:
+        rows.write.parquet(draft.path)
+    return read_parquet(output.current(), rows.schema)
+
+
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into the shared folder. As Parquet, many rows are smaller and faster than a checkpoint."""
     folder = run_folder(rows.sparkSession, purpose)

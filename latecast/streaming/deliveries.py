@@ -16,6 +16,18 @@ from latecast.streaming.runner import StreamJob
 
 _SCORES = schema_of(order_item_id=BIGINT, distance=DOUBLE, distance_known=BOOLEAN, risk=DOUBLE, prediction=INT)
 _FAULTS = schema_of(reason=TEXT, column_name=TEXT)
+_NEEDED_FOR_SCORING = (
+    "order_item_id",
+    "days_scheduled",
+    "category_id",
+    "quantity",
+    "shipping_mode",
+    "latitude",
+    "longitude",
+    "order_city",
+    "order_state",
+    "order_country",
+)
 
 
 def delivery_scoring_job(
@@ -28,8 +40,12 @@ def delivery_scoring_job(
     """
     scores = FileLog(folder / "scores", StructType([*lines.drop("line_text").schema, *_SCORES]))
     quarantine = FileLog(folder / "quarantine", StructType([*lines.schema, *_FAULTS]))
-    records = attach_distance(parse_order_lines(lines, layout), gazetteer)
-    scored = model.score(records.withColumn("distance_known", F.col("distance").isNotNull()))
     routes = [Route("scores", scores, "reason IS NULL"), Route("quarantine", quarantine, "reason IS NOT NULL")]
-    rows = scored.select(*lines.columns, *_SCORES.names, *_FAULTS.names)
-    return fanout_job(rows, routes, folder / "checkpoint"), scores
+
+    def score(records: DataFrame) -> DataFrame:
+        # Joining batch by batch lets a gazetteer that is too large to broadcast salt each batch's hot destinations.
+        located = attach_distance(records, gazetteer).withColumn("distance_known", F.col("distance").isNotNull())
+        return model.score(located).select(*lines.columns, *_SCORES.names, *_FAULTS.names)
+
+    records = parse_order_lines(lines, layout).select(*lines.columns, *_FAULTS.names, *_NEEDED_FOR_SCORING)
+    return fanout_job(records, routes, folder / "checkpoint").preparing(score), scores

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +45,10 @@ class StreamJob:
     upkeep: Callable[[], None] = lambda: None
     max_partitions: int | None = None
 
+    def preparing(self, prepare: Callable[[DataFrame], DataFrame]) -> "StreamJob":
+        """The same job with a first step for each batch, for work that a stream as a whole doesn't allow."""
+        return replace(self, on_batch=lambda batch, batch_id: self.on_batch(prepare(batch), batch_id))
+
     def start(self, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
         """Process a batch every ``interval`` by the clock, in the background."""
         return self._start(processingTime=interval)
@@ -87,6 +91,7 @@ def stream_identity(checkpoint: Folder) -> str:
 
 
 def batch_key(identity: str, batch_id: int) -> str:
+    """The name under which a log knows a batch. One stream's keys sort in the order of its batches."""
     return f"{identity}-{batch_id:010d}"
 
 

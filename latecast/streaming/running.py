@@ -1,4 +1,7 @@
-"""Figures that a stream keeps up to date, and that don't depend on where its batches were cut."""
+"""Figures that a stream keeps up to date, and that don't depend on where its batches were cut.
+
+Spark's watermark starts at 1970, so the windows that use one never count earlier times.
+"""
 
 from collections.abc import Sequence
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from latecast.session import SESSION_SETTINGS
 from latecast.sources.folders import Folder
 from tests.awkward import awkward_tables, write_tables
 
@@ -13,6 +14,7 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the session's zone shows."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
@@ -20,7 +22,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", tmp_path_factory.mktemp("warehouse"))
         .config("spark.checkpoint.dir", tmp_path_factory.mktemp("shared"))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -12,6 +12,7 @@ from latecast.schemas import ORDER_FIELDS
 from latecast.sources.csv_files import read_csv
 from latecast.sources.database import embedded_database
 from latecast.sources.tables import read_report
+from latecast.streaming.alerts import RiskAlerts
 from tests.awkward import HEADER, csv_line, event_line, order, reply_body, write_file
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -97,6 +98,20 @@ def test_serving_into_a_database_makes_the_logs_healthy(spark, run, tables, fold
     assert_rows(spark.read.parquet((folder / "hourly").current().path).selectExpr("sum(order_count)"), [(4,)])
 
 
+def test_totals_and_alerts_follow_the_live_job(spark, run, tables, folder, tmp_path):
+    inbox, model, documents = tmp_path / "inbox", tables["forest_trees"], tmp_path / "documents"
+    logs = {"predictions": tmp_path / "predictions", "statistics": documents, "state": tmp_path / "state"}
+    for number in range(3):
+        write_file(inbox / f"{number}.txt", [event_line()])
+        run("serve", "--once", source=inbox, model=model, **logs)
+    run("totals", "--once", events=inbox, model=model, output=tmp_path / "totals")
+    run("alerts", "--once", statistics=documents, output=tmp_path / "watch")
+
+    totals = spark.read.parquet((folder / "totals" / "table").path)
+    assert_rows(totals.select("market", "order_count", "flagged_count"), [("Europe", 3, 3)])
+    assert_rows(RiskAlerts(folder / "watch").alerts.read().select("shipping_mode"), [("First Class",)])
+
+
 def test_serving_needs_a_model(run, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("serve", **{name: tmp_path / name for name in ("source", "model", "predictions", "statistics", "state")})
