@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from latecast.operators.geocoding import attach_coordinates, backlog, build_gazetteer, coverage
 from latecast.operators.ordering import number_rows
-from latecast.session import materialize
+from latecast.session import materialize, run_together
 from latecast.sources.csv_files import read_csv, write_csv
 from latecast.sources.folders import Folder
 from latecast.sources.geocoder import CALLS_AT_ONCE, Geocoder, ask_geocoder
@@ -29,14 +29,15 @@ def export_coordinates(orders: DataFrame, replies: DataFrame, output: Folder) ->
     Returns the rows as read back from the files.
     """
     located = attach_coordinates(orders, build_gazetteer(replies)).select(*_EXPORT_COLUMNS)
-
-    def read_back(version: Folder) -> DataFrame:
-        return read_csv(output.spark, (version / "locations").path, located.schema)
-
     with output.new_version() as draft:
-        write_csv(located, (draft / "locations").path)
-        write_reports(draft, {"coverage": coverage(read_back(draft))})
-    return read_back(output.current())
+        run_together(
+            output.spark,
+            [
+                lambda: write_csv(located, (draft / "locations").path),
+                lambda: write_reports(draft, {"coverage": coverage(orders, replies)}),
+            ],
+        )
+    return read_csv(output.spark, (output.current() / "locations").path, located.schema)
 
 
 def look_up_backlog(

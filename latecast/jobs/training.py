@@ -62,7 +62,7 @@ def train_model(
     training_side = examples.where("split = 'train'")
 
     def describe_orders(draft: Folder) -> None:
-        write_reports(draft, {**quality_reports(orders), "geocoding_coverage": coverage(located)})
+        write_reports(draft, {**quality_reports(orders), "geocoding_coverage": coverage(orders, replies)})
 
     def try_default(draft: Folder) -> None:
         write_reports(draft, {"default_forest": held_out_quality(fit_forest(training_side, grid.base), examples)})

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latecast.functions.geo import haversine_km, location_key
+from latecast.functions.numbers import total
 from latecast.functions.text import json_objects, whole_object
 from latecast.operators.joins import Lookup, frequent_values
 from latecast.operators.rows import with_column_once
@@ -72,8 +73,7 @@ def summarize_replies(replies: DataFrame) -> DataFrame:
 
 def build_gazetteer(replies: DataFrame) -> Lookup:
     """The coordinates of every location that has a usable reply."""
-    located = summarize_replies(replies.where(F.col("http_status") == HTTP_OK)).where("dest_lat IS NOT NULL")
-    return Lookup(located.select("location_str", "dest_lat", "dest_lon"), "location_str")
+    return Lookup(_resolved_locations(replies), "location_str")
 
 
 def attach_coordinates(orders: DataFrame, gazetteer: Lookup) -> DataFrame:
@@ -87,14 +87,20 @@ def attach_distance(orders: DataFrame, gazetteer: Lookup) -> DataFrame:
     return attach_coordinates(orders, gazetteer).withColumn("distance", distance)
 
 
-def coverage(located: DataFrame) -> DataFrame:
-    """How many rows of `attach_coordinates` got coordinates, and how many could not even be looked up."""
-    return located.selectExpr(
-        "count(*) AS row_count",
-        "count(dest_lat) AS located_rows",
-        "count_if(dest_lat IS NULL) AS failed_rows",
-        "count_if(location_str IS NULL) AS keyless_rows",
-    ).selectExpr(
+def coverage(orders: DataFrame, replies: DataFrame) -> DataFrame:
+    """How many order rows get coordinates, and how many can't even be looked up.
+
+    The rows are counted per destination first, so only destinations are joined.
+    """
+    located = _items_per_location(orders).join(_resolved_locations(replies), "location_str", "left")
+    kinds = {
+        "row_count": "true",
+        "located_rows": "dest_lat IS NOT NULL",
+        "failed_rows": "dest_lat IS NULL",
+        "keyless_rows": "location_str IS NULL",
+    }
+    counts = located.select([total(F.expr(f"IF({kind}, item_count, 0)")).alias(name) for name, kind in kinds.items()])
+    return counts.selectExpr(
         "*",
         "try_divide(100D * located_rows, row_count) AS located_pct",
         "try_divide(100D * failed_rows, row_count) AS failed_pct",
@@ -103,8 +109,7 @@ def coverage(located: DataFrame) -> DataFrame:
 
 def distinct_locations(orders: DataFrame) -> DataFrame:
     """The destinations to geocode, each with its number of order items."""
-    keys = orders.select(location_key().alias("location_str")).dropna()
-    return keys.groupBy("location_str").agg(F.count("*").alias("item_count"))
+    return _items_per_location(orders).where("location_str IS NOT NULL")
 
 
 def backlog(orders: DataFrame, replies: DataFrame) -> DataFrame:
@@ -129,6 +134,15 @@ def hot_destinations(orders: DataFrame, share: float = 0.005) -> DataFrame:
     return counts.where(key.isNotNull() & (F.expr("estimated_rows / total_rows") >= share))
 
 
+def _items_per_location(orders: DataFrame) -> DataFrame:
+    return orders.groupBy(location_key().alias("location_str")).agg(F.count("*").alias("item_count"))
+
+
+def _resolved_locations(replies: DataFrame) -> DataFrame:
+    answered = summarize_replies(replies.where(F.col("http_status") == HTTP_OK))
+    return answered.where("dest_lat IS NOT NULL").select("location_str", "dest_lat", "dest_lon")
+
+
 def _coordinate(features: Column, position: int) -> Column:
     value = F.try_variant_get(features, f"$[0].geometry.coordinates[{position}]", "variant")
     # A plain cast would also accept booleans and quoted numbers.

@@ -27,7 +27,7 @@ def geocode_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many order rows get destination coordinates."""
-    return geocoding.coverage(located_orders(spark, data_dir))
+    return geocoding.coverage(orders(spark, data_dir), replies(spark, data_dir))
 
 
 def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

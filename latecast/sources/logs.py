@@ -56,7 +56,8 @@ class KeyedTable:
 
     A batch writes only the rows that it changed, so its cost doesn't grow with the table. Reading takes
     each key's newest row. Every ``snapshot_every`` batches the changes are folded into a full snapshot,
-    which bounds the number of folders that a reader has to merge.
+    which bounds the number of folders that a reader has to merge. What a run wrote and a snapshot replaced is
+    kept for readers until the next snapshot, and then removed.
     """
 
     def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str], snapshot_every: int = 100):
@@ -64,6 +65,8 @@ class KeyedTable:
         self.schema = schema
         self._keys = keys
         self._snapshot_every = snapshot_every
+        self._in_use: list[Folder] = []
+        self._replaced: list[Folder] = []
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows by key. A batch that is already stored changes nothing."""
@@ -71,9 +74,12 @@ class KeyedTable:
             # A stateful stream commits its state only when the batch is computed to the end.
             rows.write.format("noop").mode("append").save()
             return
-        self._write(rows, "changes", batch_id)
+        self._in_use.append(self._write(rows, "changes", batch_id))
         if (batch_id + 1) % self._snapshot_every == 0:
-            self._write(self.read(), "snapshot", batch_id)
+            snapshot = self._write(self.read(), "snapshot", batch_id)
+            for part in self._replaced:
+                part.discard()
+            self._replaced, self._in_use = self._in_use, [snapshot]
 
     def read(self) -> DataFrame:
         spark = self.folder.spark
@@ -86,9 +92,10 @@ class KeyedTable:
         stored = reader.parquet(*((self.folder / part).path for part in parts))
         return first_per_key(stored, self._keys, [F.desc("batch_id")]).drop("batch_id")
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> Folder:
         with self.folder.publishing(f"{kind}={batch_id}") as draft:
             rows.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)).write.parquet(draft.path)
+        return self.folder / f"{kind}={batch_id}"
 
 
 class DailyTable:

@@ -45,12 +45,12 @@ class Replay:
 def replay(table: Folder, schema: StructType, scratch: Folder) -> Replay:
     """Replay a Parquet table in any order: from its own files if there are enough, else from a copy."""
     spark, batches = table.spark, batch_count(table)
-    rows, size = read_parquet(table, schema), table.contents().size
-    inbox, files = table, len(rows.inputFiles())
-    if files < batches:
+    inbox, (files, size) = table, table.contents()
+    # The count includes markers such as _SUCCESS, hence the margin.
+    if files < 2 * batches:
         per_batch = min(size // batches // MIN_TASK_BYTES + 1, spark.sparkContext.defaultParallelism)
         inbox, files = scratch / "inbox", batches * per_batch
-        rows.repartition(files).write.parquet(inbox.path)
+        read_parquet(table, schema).repartition(files).write.parquet(inbox.path)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files // batches)
     return Replay(reader.parquet(inbox.path), inbox, size)
 

@@ -79,6 +79,14 @@ def test_a_keyed_table_gives_the_newest_rows_across_snapshots(spark, folder):
     assert not any("changes=0" in path for path in table.read().inputFiles())
 
 
+def test_a_keyed_table_removes_only_what_its_own_run_wrote(spark, folder):
+    for run in (range(1), range(1, 4)):
+        table = KeyedTable(folder, ENTRY, ["name"], snapshot_every=2)
+        for batch_id in run:
+            table.upsert(constant_table(spark, [(str(batch_id), 1)], ENTRY), batch_id)
+    assert folder.numbers("changes") == [0, 2, 3] and table.read().count() == 4
+
+
 def test_a_daily_table_replaces_only_what_a_write_covers(spark, folder):
     schema = schema_of(time=TIME, name=TEXT)
     morning, evening, next_day = datetime(2025, 3, 1, 0), datetime(2025, 3, 1, 23), datetime(2025, 3, 2, 0)
