@@ -68,7 +68,7 @@ def quarantined_lines(output: Folder) -> DataFrame:
 
 def export_layout(exports: Folder) -> Layout:
     """The field order that the files in a folder share, according to one's header; the table's if there are none."""
-    first_line = read_lines(exports.spark, exports.path).first()
+    first_line = read_lines(exports.spark, exports.path).where("line_text != ''").first()
     return layout_of(first_line.line_text) if first_line else ORDER_FIELDS
 
 

@@ -1,7 +1,7 @@
 """Column-by-column profiles of a table. The number of scans doesn't grow with the number of columns.
 
-Wherever it is possible, the columns are stacked and grouped by their position. Spark compiles that into a
-tight loop, whereas it has to interpret a single row of several hundred aggregates.
+Numeric columns are stacked and grouped by their position. Spark compiles that into a tight loop, whereas it has
+to interpret a single row of several hundred aggregates.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -79,7 +79,7 @@ def identical_column_pairs(table: DataFrame) -> DataFrame:
         [(number, *pair) for number, pair in enumerate(candidates)],
         "pair_no int, column_a string, column_b string",
     )
-    if candidates:
+    if glance and candidates:
         counts = (F.count_if(~_same_text(table, a, b)) for a, b in candidates)
         differences = table.select(_stacked(counts).alias("pair_no", "differing"))
         pairs = pairs.join(differences.where("differing = 0"), "pair_no", "left_semi")
