@@ -32,7 +32,7 @@ def backfill_statistics(lines: DataFrame, model: RiskModel, output: Folder) -> D
 
     They replace earlier documents with the same batch times. Returns all documents now stored.
     """
-    stats = mode_stats(model.score(valid_events(lines)), batch_end(F.col("received_at")), writer="backfill")
+    stats = mode_stats(model.score(valid_events(lines)), batch_end(F.col("received_at")))
     documents = DailyTable(output, STATS_DOCUMENT, "batch_time", "json")
     documents.replace_times(to_documents(stats))
     return from_documents(documents.read())

@@ -13,19 +13,19 @@ DASHBOARD_DOCUMENTS = 100
 TABLE_DOCUMENTS = 10
 
 
-def mode_stats(scored: DataFrame, batch_time: Column, writer: str) -> DataFrame:
+def mode_stats(scored: DataFrame, batch_time: Column, batch_key: str | None = None) -> DataFrame:
     """One statistics document per batch time and shipping mode of scored events.
 
-    ``avg_risk`` is the share of orders predicted late, not their mean probability. The id depends only on
-    the ``writer``, the time and the mode, so a document that is written again has the same id.
+    ``avg_risk`` is the share of orders predicted late, not their mean probability. The id depends only on the
+    mode and on the ``batch_key``, or without one on the time, so a document that is written again has the same id.
     """
     stats = scored.groupBy(batch_time.alias("batch_time"), "shipping_mode").agg(
         F.avg("prediction").alias("avg_risk"),
         F.avg("distance").alias("avg_distance"),
         F.count("*").alias("order_count"),
     )
-    identity = F.concat_ws("/", F.lit(writer), F.unix_micros("batch_time"), "shipping_mode")
-    return stats.withColumn("doc_id", F.md5(identity)).select(STATS_LOG.names)
+    batch = F.lit(batch_key) if batch_key else F.unix_micros("batch_time")
+    return stats.withColumn("doc_id", F.md5(F.concat_ws("/", batch, "shipping_mode"))).select(STATS_LOG.names)
 
 
 def batch_end(received_at: Column) -> Column:

@@ -20,8 +20,10 @@ from latecast.sources.tables import JSON_OPTIONS
 class Log(Protocol):
     """An append-only store that takes each batch once, however often it is offered."""
 
+    schema: StructType
+
     def append(self, rows: DataFrame, batch_key: str | None = None) -> None:
-        """Add rows. Writes that share a ``batch_key`` count as one; without a key, every write is new."""
+        """Add the rows' `schema` columns. Writes that share a ``batch_key`` count as one, others are new."""
 
     def read(self) -> DataFrame:
         """Everything appended so far."""

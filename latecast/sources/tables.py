@@ -1,9 +1,10 @@
 """Parquet tables and JSON reports."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from latecast.session import run_together
@@ -12,9 +13,10 @@ from latecast.sources.folders import Folder, run_folder
 # Spark's default format for JSON would cut times to milliseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-# Stored sizes: the least that is worth a task of its own, and that of a usual Parquet row group.
+# The least stored size that is worth a task of its own.
 MIN_TASK_BYTES = 2**18
-_ROW_GROUP_BYTES = 2**25
+
+_MAX_FOOTERS = 32
 
 
 def read_parquet(folder: Folder, schema: StructType | str) -> DataFrame:
@@ -25,13 +27,15 @@ def read_parquet(folder: Folder, schema: StructType | str) -> DataFrame:
 def read_spread(folder: Folder, schema: StructType | str) -> DataFrame:
     """Like `read_parquet`, ahead of work that costs much more per row than a shuffle does.
 
-    One task reads a whole row group, so a table of a few modest files is first dealt out to all cores. A table
-    with enough files or bytes to occupy the cluster is not shuffled.
+    One task reads a whole row group, so a table whose row groups would leave half of the cores idle is first
+    dealt out to all of them. Any other table, and thus every large one, is not shuffled.
     """
-    rows, cores = read_parquet(folder, schema), folder.spark.sparkContext.defaultParallelism
+    spark, rows = folder.spark, read_parquet(folder, schema)
     files, size = folder.contents()
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks) if max(files, size // _ROW_GROUP_BYTES) < tasks else rows
+    tasks = min(spark.sparkContext.defaultParallelism, max(1, size // MIN_TASK_BYTES))
+    if files <= min(tasks, _MAX_FOOTERS) and 2 * sum(_row_groups(spark, uri) for uri in rows.inputFiles()) <= tasks:
+        return rows.repartition(tasks)
+    return rows
 
 
 def publish_table(rows: DataFrame, output: Folder) -> DataFrame:
@@ -60,3 +64,11 @@ def write_reports(folder: Folder, reports: Mapping[str, DataFrame]) -> None:
 def read_report(folder: Folder, name: str, schema: StructType | None = None) -> DataFrame:
     """Read back one of the reports that `write_reports` left in the folder."""
     return folder.spark.read.options(**JSON_OPTIONS).json((folder / "reports" / name).path, schema)
+
+
+def _row_groups(spark: SparkSession, uri: str) -> int:
+    apache = spark._jvm.org.apache
+    path = apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    file = apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    with closing(apache.parquet.hadoop.ParquetFileReader.open(file)) as footer:
+        return footer.getRowGroups().size()

@@ -37,6 +37,7 @@ class RefusingLog:
     """A `Log` that refuses some of the writes offered to it, counted from 1, and passes on the others."""
 
     def __init__(self, log: Log, *refused_writes: int):
+        self.schema = log.schema
         self._log = log
         self._refused_writes = refused_writes
         self._writes = 0

@@ -130,12 +130,12 @@ def test_a_socket_feed_has_the_column_that_the_jobs_read(spark):
     assert lines.isStreaming and lines.columns == ["line_text"]
 
 
-@pytest.mark.parametrize("files, shuffled", [(1, True), (64, False)])
-def test_only_a_table_of_few_files_is_dealt_out(spark, folder, files, shuffled):
+@pytest.mark.parametrize("files, row_group_bytes, shuffled", [(1, 2**27, True), (1, 2**16, False), (64, 2**27, False)])
+def test_only_a_table_of_few_row_groups_is_dealt_out(spark, folder, files, row_group_bytes, shuffled):
     rows = spark.range(200_000, numPartitions=files).selectExpr("xxhash64(id) AS noise")
-    rows.write.parquet((folder / "table").path)
+    rows.write.option("parquet.block.size", row_group_bytes).parquet((folder / "a table").path)
     several_cores = spark.sparkContext.defaultParallelism > 1
-    assert ("Exchange" in plan_of(read_spread(folder / "table", rows.schema))) == (shuffled and several_cores)
+    assert ("Exchange" in plan_of(read_spread(folder / "a table", rows.schema))) == (shuffled and several_cores)
 
 
 @pytest.mark.parametrize(
