@@ -1,4 +1,4 @@
-"""Strict readers for JSON objects and CSV records held in text columns."""
+"""Column names, and strict patterns for numbers and CSV records held in text columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,30 +9,12 @@ DECIMAL_PATTERN = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 # One CSV field: quoted with inner quotes doubled, or bare, or empty. Possessive, so matching stays linear.
 CSV_FIELD_PATTERN = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_text"
-
 
 def quoted(name: str) -> str:
     """A column name in backticks, so that spaces, dots and brackets in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def json_objects(text: Column | str, fields: str) -> Column:
-    """Parse text that should be one JSON object with ``fields`` (DDL); pass the result to `whole_object`.
-
-    ``from_json`` stops at the first closing brace and ignores the rest. To notice trailing text, the
-    object is parsed as the first of two array elements, the second being a mark that must come next.
-    """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    return F.from_json(wrapped, f"array<struct<{fields}, {_END_MARK} boolean>>", _STRICT_JSON)
-
-
-def whole_object(objects: Column) -> Column:
-    """The struct parsed by `json_objects`, or null if the text was not exactly one complete object."""
-    return F.when((F.size(objects) == 2) & F.get(objects, 1)[_END_MARK], F.get(objects, 0))
-
-
 def csv_fields(line: Column) -> Column:
     """Split one CSV record into its unquoted fields; null if a quoted field doesn't close at a comma."""
     terminated = F.concat(line, F.lit(","))

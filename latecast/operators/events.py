@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latecast.functions.numbers import finite_or_null
-from latecast.functions.text import json_objects, quoted, whole_object
+from latecast.functions.text import quoted
 from latecast.functions.times import parse_event_time, parse_order_date
-from latecast.operators.rows import with_column_once
+from latecast.operators.rows import with_column_once, with_json_object
 
 # The fields of an event: column name, JSON key, and the type that the JSON value must have.
 EVENT_FIELDS = (
@@ -32,8 +32,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
     one complete JSON object, and otherwise names the first of `REQUIRED_FOR_SCORING` that is null.
     """
     fields = ", ".join(f"{quoted(key)} {json_type}" for _, key, json_type in EVENT_FIELDS)
-    parsed = with_column_once(lines, "_json", json_objects("line_text", fields))
-    raw = whole_object(F.col("_json"))
+    parsed, raw = with_json_object(lines, "_json", "line_text", fields), F.col("_json")
     values = {name: raw[key] for name, key, _ in EVENT_FIELDS}
     values["event_time"] = parse_event_time(values["event_time"])
     values |= {name: finite_or_null(values[name]) for name in ("distance", "sales")}

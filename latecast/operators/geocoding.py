@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from latecast.functions.geo import haversine_km, location_key
 from latecast.functions.numbers import total
-from latecast.functions.text import json_objects, whole_object
 from latecast.operators.joins import Lookup, frequent_values
-from latecast.operators.rows import with_column_once
+from latecast.operators.rows import with_column_once, with_json_object
 
 HTTP_OK = 200
 
@@ -20,15 +19,11 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """
     answered = F.col("http_status").eqNullSafe(HTTP_OK)
     body = F.when(answered, F.col("response_body"))
-    parsed = with_column_once(replies, "_body", json_objects(body, "features variant"))
-    features = whole_object(F.col("_body"))["features"]
-    found = F.struct(
-        _coordinate(features, 0).alias("lon"),
-        _coordinate(features, 1).alias("lat"),
-        (F.size(F.try_variant_get(features, "$", "array<variant>")) == 0).alias("nothing"),
-    )
+    parsed, features = with_json_object(replies, "_body", body, "features variant"), F.col("_body.features")
+    found = F.struct(_coordinate(features, 0).alias("lon"), _coordinate(features, 1).alias("lat"))
+    no_match = F.size(F.try_variant_get(features, "$", "array<variant>")) == 0
     usable = F.expr("_found.lon IS NOT NULL AND _found.lat IS NOT NULL")
-    outcome = F.when(~answered, "http_error").when(usable, "ok").when(F.col("_found.nothing"), "no_match")
+    outcome = F.when(~answered, "http_error").when(usable, "ok").when(no_match, "no_match")
     return (
         with_column_once(parsed, "_found", found)
         .withColumns(

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "_end_of_text"
+
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of a few values held by the program, such as column names or model settings."""
@@ -23,3 +26,15 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     that with the output of a generator, so the value is passed through a one-element ``explode``.
     """
     return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
+def with_json_object(rows: DataFrame, name: str, text: Column | str, fields: str) -> DataFrame:
+    """Add a struct of the ``fields`` (DDL) in a text, or null unless the text is exactly one complete JSON object.
+
+    ``from_json`` stops at the first closing brace and ignores the rest. To notice trailing text, the
+    object is parsed as the first of two array elements, the second being a mark that must come next.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    parsed = F.from_json(wrapped, f"array<struct<{fields}, {_END_MARK} boolean>>", _STRICT_JSON)
+    is_whole = (F.size(name) == 2) & F.get(name, 1)[_END_MARK]
+    return rows.withColumn(name, parsed).withColumn(name, F.when(is_whole, F.get(name, 0)))

@@ -16,6 +16,10 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 # The least stored size that is worth a task of its own.
 MIN_TASK_BYTES = 2**18
 
+# By default Spark doesn't cut a file into smaller splits than this.
+_MIN_SPLIT_BYTES = 4 * 2**20
+
+# Footers are read one after the other, so a table with more files than this is taken as it is.
 _MAX_FOOTERS = 32
 
 
@@ -27,15 +31,16 @@ def read_parquet(folder: Folder, schema: StructType | str) -> DataFrame:
 def read_spread(folder: Folder, schema: StructType | str) -> DataFrame:
     """Like `read_parquet`, ahead of work that costs much more per row than a shuffle does.
 
-    One task reads a whole row group, so a table whose row groups would leave half of the cores idle is first
+    One task reads a whole row group, so a table whose scan would leave half of the cores idle is first
     dealt out to all of them. Any other table, and thus every large one, is not shuffled.
     """
     spark, rows = folder.spark, read_parquet(folder, schema)
     files, size = folder.contents()
-    tasks = min(spark.sparkContext.defaultParallelism, max(1, size // MIN_TASK_BYTES))
-    if files <= min(tasks, _MAX_FOOTERS) and 2 * sum(_row_groups(spark, uri) for uri in rows.inputFiles()) <= tasks:
-        return rows.repartition(tasks)
-    return rows
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    if tasks < 2 or files > min(tasks, _MAX_FOOTERS):
+        return rows
+    readers = min(sum(_row_groups(spark, uri) for uri in rows.inputFiles()), files + size // _MIN_SPLIT_BYTES)
+    return rows.repartition(tasks) if 2 * readers <= tasks else rows
 
 
 def publish_table(rows: DataFrame, output: Folder) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from latecast.functions.geo import EARTH_RADIUS_KM, haversine_km, location_key
 from latecast.functions.shipping import serving_mode_index
-from latecast.functions.text import csv_fields, json_objects, whole_object
+from latecast.functions.text import csv_fields
 from latecast.functions.times import HOUR, parse_event_time, parse_order_date, period_start, utc_clock, utc_date
-from latecast.operators.rows import constant_table
+from latecast.operators.rows import constant_table, with_json_object
 from tests.awkward import INF, NAN
 from tests.compare import rows_of
 
@@ -97,5 +97,5 @@ def test_csv_fields_of_open_quotes_and_of_very_long_fields(spark):
 
 def test_only_one_complete_json_object_is_accepted(spark):
     texts = [' {"n": 1} ', '{"n": 1', '{"n": 1} x', '{"n": 1},{"n": 2}', '[{"n": 1}]', "{'n': 1}", "1", ""]
-    values = evaluate(spark, lambda text: whole_object(json_objects(text, "n int"))["n"], "text string", zip(texts))
-    assert values == [1, *[None] * 7]
+    parsed = with_json_object(constant_table(spark, zip(texts), "text string"), "object", "text", "n int")
+    assert rows_of(parsed.select("object.n")) == [(1,), *[(None,)] * 7]

@@ -19,7 +19,7 @@ from latecast.sources.folders import run_folder
 from latecast.sources.geocoder import ask_geocoder, http_geocoder
 from latecast.sources.lines import line_stream, read_lines
 from latecast.sources.logs import DailyTable, FileLog, KeyedTable
-from latecast.sources.tables import read_spread
+from latecast.sources.tables import read_parquet, read_spread
 from tests.awkward import TEXTS
 from tests.compare import assert_rows, plan_of, rows_of
 
@@ -130,12 +130,20 @@ def test_a_socket_feed_has_the_column_that_the_jobs_read(spark):
     assert lines.isStreaming and lines.columns == ["line_text"]
 
 
-@pytest.mark.parametrize("files, row_group_bytes, shuffled", [(1, 2**27, True), (1, 2**16, False), (64, 2**27, False)])
-def test_only_a_table_of_few_row_groups_is_dealt_out(spark, folder, files, row_group_bytes, shuffled):
-    rows = spark.range(200_000, numPartitions=files).selectExpr("xxhash64(id) AS noise")
-    rows.write.option("parquet.block.size", row_group_bytes).parquet((folder / "a table").path)
-    several_cores = spark.sparkContext.defaultParallelism > 1
-    assert ("Exchange" in plan_of(read_spread(folder / "a table", rows.schema))) == (shuffled and several_cores)
+@pytest.mark.parametrize(
+    "row_count, files, row_group_bytes, read_by_one_task",
+    [(200_000, 1, 2**27, True), (200_000, 1, 2**16, True), (5_000_000, 1, 2**16, False), (200_000, 64, 2**27, False)],
+)
+def test_only_a_table_that_leaves_cores_idle_is_dealt_out(
+    spark, folder, row_count, files, row_group_bytes, read_by_one_task
+):
+    if spark.sparkContext.defaultParallelism not in range(2, 17):
+        pytest.skip("The sizes are chosen for 2 to 16 cores")
+    rows, table = spark.range(row_count, numPartitions=files).selectExpr("xxhash64(id) AS noise"), folder / "a table"
+    rows.write.option("parquet.block.size", row_group_bytes).parquet(table.path)
+    busy_tasks = read_parquet(table, rows.schema).select(F.spark_partition_id()).distinct().count()
+    assert (busy_tasks == 1) == read_by_one_task
+    assert ("Exchange" in plan_of(read_spread(table, rows.schema))) == read_by_one_task
 
 
 @pytest.mark.parametrize(
