@@ -7,7 +7,7 @@ checkpoints, this needs a file system with atomic rename.
 
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -42,6 +42,17 @@ class Folder:
         files, path = self._hadoop()
         files.mkdirs(path)
 
+    def uri(self) -> str:
+        """The path with its file system spelt out."""
+        files, path = self._hadoop()
+        return files.makeQualified(path).toString()
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a new, small file."""
+        files, path = self._hadoop()
+        with closing(files.create(path, False)) as file:
+            file.write(content)
+
     def contents(self) -> Contents:
         """What is stored in and below this path."""
         files, path = self._hadoop()
