@@ -52,9 +52,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def covered(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Which of ``size`` positions lie in at least one of the ranges."""
-    depth = np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1)
-    return np.cumsum(depth[:size]) > 0
+    """Which of ``size`` positions lie in the ranges, which must ascend and not overlap."""
+    lengths = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=size)
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
+
+
+def least_per_group(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """The smallest of the integer values in each of ``count`` numbered groups."""
+    least = np.full(count, np.iinfo(np.int64).max)
+    np.minimum.at(least, groups, values)
+    return least
 
 
 def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

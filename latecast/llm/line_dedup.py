@@ -1,5 +1,7 @@
 """Removal of lines that many documents share, such as menus and licence notices, with built-in functions only."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,11 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def drop_common_lines(
-    docs: DataFrame, min_length: int = MIN_KEY_LENGTH, min_documents: int = MIN_DOCUMENTS, batches: int = 4
+    docs: DataFrame,
+    min_length: int = MIN_KEY_LENGTH,
+    min_documents: int = MIN_DOCUMENTS,
+    batches: int = 4,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Drop each line whose key is in at least ``min_documents`` documents, except from the one with the largest id.
 
@@ -25,16 +31,17 @@ def drop_common_lines(
     The corpus is fed to a fresh `LineRuns` in ``batches`` ranges of falling ids; the result doesn't depend on their
     number. For a corpus that arrives over time, keep the index and use `hash_lines` and `without_lines` directly.
 
-    Returns a row per document: ``doc_id``, ``text`` (what is kept), ``n_lines`` (before) and ``n_dropped``.
+    Returns a row per document: ``doc_id``, ``text`` (what is kept), ``n_lines`` (before), ``n_dropped``, and the
+    columns named in ``carry``.
     """
-    spark, docs = docs.sparkSession, id_and_text(docs)
+    spark, docs = docs.sparkSession, id_and_text(docs, *carry)
     with workspace(spark, "line-dedup") as folder, session_settings(spark, MERGE_SETTINGS):
         lines = store(hash_lines(docs, min_length), folder / "lines")
         index = LineRuns(folder / "runs", min_documents, int(spark.conf.get("spark.sql.shuffle.partitions")))
         for number, in_batch in enumerate(_falling_id_ranges(lines, batches)):
             index.add_batch(number, lines.where(in_batch).select("line_hash", "doc_id").distinct())
         dropped = store_result(surplus_lines(lines, index), "dropped-lines")
-    return without_lines(docs, dropped)
+    return without_lines(docs, dropped, carry)
 
 
 def hash_lines(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
@@ -53,7 +60,7 @@ def surplus_lines(lines: DataFrame, index: LineRuns) -> DataFrame:
     return common.where("doc_id != keeper").groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped"))
 
 
-def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def without_lines(docs: DataFrame, dropped: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Apply `surplus_lines` to the documents."""
     marked = docs.join(dropped.hint("shuffle_hash"), "doc_id", "left").withColumn("lines", _lines())
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
@@ -63,6 +70,7 @@ def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
         F.coalesce(kept, "text", F.lit("")).alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        *carry,
     )
 
 

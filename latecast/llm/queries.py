@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latecast.llm.decontamination import contamination_report, find_benchmark_items
+from latecast.llm.embedding_dedup import similar_embedding_classes
 from latecast.llm.language_id import identify_languages, learn_languages
 from latecast.llm.line_dedup import drop_common_lines
+from latecast.llm.minhash_dedup import near_duplicate_classes
 from latecast.llm.packing import pack_documents
+from latecast.llm.substring_dedup import remove_repeated_passages
+from latecast.llm.suffix_dedup import remove_repeated_bytes
 from latecast.llm.token_files import read_token_files, write_token_files
 from latecast.sources.folders import run_folder
 
@@ -40,3 +45,32 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because three or more documents share them, and a digest of the rest."""
     cleaned = drop_common_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding, how many others have a cosine of 0.95 or more with it, and the component that they form."""
+    return similar_embedding_classes(read_table(spark, data_dir, "embeddings"))
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of each document, among documents that have 80% or more of their word pairs in common."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 13 words that earlier ones have, and a digest of the rest."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to strings of 50 bytes that earlier ones have, and a digest of the rest."""
+    cleaned = remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item with at most a fifth of its words edited, and which."""
+    docs = read_table(spark, data_dir, "documents")
+    return contamination_report(docs, find_benchmark_items(docs, read_table(spark, data_dir, "benchmark")))

@@ -46,9 +46,10 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return rows.groupBy(key).agg(F.max_by(whole, rank).alias("chosen")).select("chosen.*")
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """One ``doc_id`` and ``text`` per document, with a null text taken as empty."""
-    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
+def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
+    """One row per document with its ``doc_id``, its ``text`` (empty if null) and any ``more`` columns."""
+    text = F.coalesce("text", F.lit("")).alias("text")
+    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text, *more))
 
 
 def text_slices(
