@@ -12,7 +12,7 @@ _OPTION_HELP = {
     "orders": "order history: a Parquet table, the output of ingest or merge, or .csv files with a header",
     "exports": "CSV exports of orders: a file or a folder",
     "encoding": "character set of CSV files that are not UTF-8, such as ISO-8859-1",
-    "replies": "stored geocoder replies: a Parquet table, or the folder that geocode appends to",
+    "replies": "stored geocoder replies, as geocode appends them; for distances, the output of gazetteer will do",
     "model": "folder of the saved model",
     "requests": "Parquet table of what-if requests",
     "lines": "Parquet table of stored event lines",

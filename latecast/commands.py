@@ -9,7 +9,7 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from latecast.jobs.geocoding import export_coordinates, look_up_backlog
-from latecast.jobs.ingest import export_layout, ingest_files, load_orders, merge_deliveries
+from latecast.jobs.ingest import ingest_files, load_orders, merge_deliveries
 from latecast.jobs.monitoring import archive_predictions, check_health, refresh_dashboard, roll_up_statistics
 from latecast.jobs.profiling import profile_orders
 from latecast.jobs.rehearsal import replay_orders
@@ -18,16 +18,19 @@ from latecast.jobs.training import train_model, write_feature_table
 from latecast.model.risk_model import load_model
 from latecast.operators.events import valid_events
 from latecast.operators.geocoding import build_gazetteer
+from latecast.operators.joins import Lookup
+from latecast.operators.order_records import parse_exports
 from latecast.schemas import GEOCODE_RESPONSES, ORDER_EVENT_LINES, PREDICTION_LOG
 from latecast.sources.database import Database, DatabaseLog
 from latecast.sources.documents import StatsCollection, stats_stream
 from latecast.sources.folders import Folder
 from latecast.sources.geocoder import http_geocoder
-from latecast.sources.lines import is_socket, line_stream, read_lines
+from latecast.sources.lines import file_stream, is_socket, line_stream, numbered_lines, read_lines
 from latecast.sources.logs import FileLog, Log
 from latecast.sources.tables import publish_table, read_parquet, read_report
 from latecast.streaming.alerts import RiskAlerts
 from latecast.streaming.deliveries import delivery_scoring_job
+from latecast.streaming.gazetteer import gazetteer_job, stored_gazetteer
 from latecast.streaming.runner import DEFAULT_INTERVAL, StreamJob
 from latecast.streaming.running import market_totals, upsert_job
 from latecast.streaming.scoring import ScoringSinks, quarantine_log, scoring_job
@@ -46,8 +49,8 @@ def merge(spark: SparkSession, orders: str, exports: str, output: str, encoding:
 
     The first merge starts from --orders, and each later one from the history under --output.
     """
-    lines, layout = read_lines(spark, exports, encoding=encoding), export_layout(Folder(spark, exports))
-    merge_deliveries(load_orders(Folder(spark, orders), encoding), lines, Folder(spark, output), layout)
+    parsed = parse_exports(read_lines(spark, exports, encoding=encoding))
+    merge_deliveries(load_orders(Folder(spark, orders), encoding), parsed, Folder(spark, output))
 
 
 def profile(spark: SparkSession, orders: str, output: str, encoding: str | None = None) -> None:
@@ -65,6 +68,15 @@ def geocode(spark: SparkSession, orders: str, replies: str, encoding: str | None
     look_up_backlog(load_orders(Folder(spark, orders), encoding), stored.read(), geocoder, stored)
 
 
+def gazetteer(
+    spark: SparkSession, replies: str, output: str, interval: str = DEFAULT_INTERVAL, once: bool = False
+) -> None:
+    """Keep a table of each destination's newest coordinates, which other jobs can take in place of the replies."""
+    arrivals = spark.readStream.schema(GEOCODE_RESPONSES).parquet(replies, recursiveFileLookup=True)
+    job, _ = gazetteer_job(arrivals, Folder(spark, output))
+    _run(job, interval, once)
+
+
 def coordinates(spark: SparkSession, orders: str, replies: str, output: str, encoding: str | None = None) -> None:
     """Export the destination coordinates of every order item as CSV."""
     export_coordinates(*_history(spark, orders, replies, encoding), Folder(spark, output))
@@ -129,9 +141,14 @@ def serve_exports(
     once: bool = False,
 ) -> None:
     """Score the order items of CSV exports as the files land in a folder, each file once."""
-    risk_model, gazetteer = load_model(spark, model), build_gazetteer(_replies(spark, replies))
-    lines, layout = line_stream(spark, exports, encoding=encoding), export_layout(Folder(spark, exports))
-    job, _ = delivery_scoring_job(lines, gazetteer, risk_model, Folder(spark, output), layout)
+    risk_model, lines = load_model(spark, model), file_stream(spark, exports, encoding)
+    job, _ = delivery_scoring_job(
+        lines,
+        _gazetteer(spark, replies),
+        risk_model,
+        Folder(spark, output),
+        parse=lambda batch: parse_exports(numbered_lines(batch)),
+    )
     _run(job, interval, once)
 
 
@@ -211,6 +228,7 @@ COMMANDS = (
     merge,
     profile,
     geocode,
+    gazetteer,
     coordinates,
     features,
     train,
@@ -230,12 +248,13 @@ COMMANDS = (
 )
 
 
-def _history(spark: SparkSession, orders: str, replies: str, encoding: str | None) -> tuple[DataFrame, DataFrame]:
-    return load_orders(Folder(spark, orders), encoding), _replies(spark, replies)
+def _history(spark: SparkSession, orders: str, replies: str, encoding: str | None) -> tuple[DataFrame, Lookup]:
+    return load_orders(Folder(spark, orders), encoding), _gazetteer(spark, replies)
 
 
-def _replies(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(GEOCODE_RESPONSES).parquet(path, recursiveFileLookup=True)
+def _gazetteer(spark: SparkSession, path: str) -> Lookup:
+    stored = stored_gazetteer(Folder(spark, path))
+    return stored or build_gazetteer(spark.read.schema(GEOCODE_RESPONSES).parquet(path, recursiveFileLookup=True))
 
 
 def _prediction_log(spark: SparkSession, address: str, table: str) -> Log:

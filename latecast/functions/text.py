@@ -15,12 +15,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def csv_fields(line: Column) -> Column:
-    """Split one CSV record into its unquoted fields; null if a quoted field doesn't close at a comma."""
+def csv_fields(line: Column, unquote: bool = True) -> Column:
+    """Split one CSV record into its fields; null if a quoted field doesn't close at a comma."""
     terminated = F.concat(line, F.lit(","))
-    raw_fields = F.regexp_extract_all(terminated, F.lit(rf"\G({CSV_FIELD_PATTERN}),"), 1)
+    fields = F.regexp_extract_all(terminated, F.lit(rf"\G({CSV_FIELD_PATTERN}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"\A(?:(?:{CSV_FIELD_PATTERN}),)*+\z"), F.transform(raw_fields, _unquote)
+        terminated.rlike(rf"\A(?:(?:{CSV_FIELD_PATTERN}),)*+\z"), F.transform(fields, _unquote) if unquote else fields
     )
 
 

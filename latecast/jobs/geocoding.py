@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latecast.operators.geocoding import attach_coordinates, backlog, build_gazetteer, coverage
+from latecast.operators.geocoding import attach_coordinates, backlog, coverage
+from latecast.operators.joins import Lookup
 from latecast.operators.ordering import number_rows
 from latecast.session import materialize, run_together
 from latecast.sources.csv_files import read_csv, write_csv
@@ -23,18 +24,18 @@ _EXPORT_COLUMNS = (
 )
 
 
-def export_coordinates(orders: DataFrame, replies: DataFrame, output: Folder) -> DataFrame:
+def export_coordinates(orders: DataFrame, gazetteer: Lookup, output: Folder) -> DataFrame:
     """Publish each item's destination and coordinates as CSV, with a report of how many were found.
 
     Returns the rows as read back from the files.
     """
-    located = attach_coordinates(orders, build_gazetteer(replies)).select(*_EXPORT_COLUMNS)
+    located = attach_coordinates(orders, gazetteer).select(*_EXPORT_COLUMNS)
     with output.new_version() as draft:
         run_together(
             output.spark,
             [
                 lambda: write_csv(located, (draft / "locations").path),
-                lambda: write_reports(draft, {"coverage": coverage(orders, replies)}),
+                lambda: write_reports(draft, {"coverage": coverage(orders, gazetteer)}),
             ],
         )
     return read_csv(output.spark, (output.current() / "locations").path, located.schema)

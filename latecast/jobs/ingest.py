@@ -3,18 +3,21 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from latecast.operators.order_history import HISTORY, ORIGIN, initial_history, merge_records
-from latecast.operators.order_records import Layout, accepted_records, layout_of, parse_order_lines, rejected_lines
-from latecast.schemas import ORDER_FIELDS, ORDER_ITEMS, TEXT, schema_of
-from latecast.session import run_together
+from latecast.operators.order_history import HISTORY, ORIGIN, initial_history, replace_items, winning_records
+from latecast.operators.order_records import accepted_records, parse_exports, rejected_lines
+from latecast.schemas import BIGINT, ORDER_ITEMS, TEXT, schema_of
 from latecast.sources.folders import Folder, run_folder
 from latecast.sources.lines import read_lines
-from latecast.sources.tables import read_parquet
+from latecast.sources.tables import read_parquet, scratch_table
 
 logger = logging.getLogger(__name__)
 
-_QUARANTINED = schema_of(file_name=TEXT, line_text=TEXT, reason=TEXT, column_name=TEXT)
+_QUARANTINED = schema_of(file_name=TEXT, line_id=BIGINT, line_text=TEXT, reason=TEXT, column_name=TEXT)
+
+# Once a history's changes are more than this share of its base, the next merge folds them in.
+_MAX_CHANGED_SHARE = 0.1
 
 
 def load_orders(source: Folder, encoding: str | None = None) -> DataFrame:
@@ -32,17 +35,17 @@ def load_orders(source: Folder, encoding: str | None = None) -> DataFrame:
 
 
 def ingest_files(exports: Folder, output: Folder, encoding: str | None = None) -> DataFrame:
-    """`ingest_exports` for a CSV file or a folder of them, in the field order of their header."""
-    return ingest_exports(read_lines(exports.spark, exports.path, encoding=encoding), output, export_layout(exports))
+    """`ingest_exports` for a CSV file or a folder of them, each in the field order of its header."""
+    return ingest_exports(parse_exports(read_lines(exports.spark, exports.path, encoding=encoding)), output)
 
 
-def ingest_exports(lines: DataFrame, output: Folder, layout: Layout = ORDER_FIELDS) -> DataFrame:
-    """Publish the typed ``orders`` in the lines of CSV exports, and a ``quarantine`` of those that can't be loaded.
+def ingest_exports(parsed: DataFrame, output: Folder) -> DataFrame:
+    """Publish the typed ``orders`` in the parsed lines of exports, and a ``quarantine`` of those that can't be loaded.
 
     The lines are parsed once, for both tables. Every run publishes a whole new version, so a rerun over
     the same files adds no rows. Returns the orders as stored.
     """
-    sorted_out = parse_order_lines(lines, layout).selectExpr(
+    sorted_out = parsed.selectExpr(
         *ORDER_ITEMS.names,
         *(f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in _QUARANTINED.names),
         "IF(reason IS NULL, 'orders', 'quarantine') AS target",
@@ -58,6 +61,8 @@ def ingest_exports(lines: DataFrame, output: Folder, layout: Layout = ORDER_FIEL
 
 def ingested_orders(output: Folder) -> DataFrame:
     """The order table of the newest ingest or merge under ``output``."""
+    if (output.current() / "changes").exists():
+        return stored_history(output).select(ORDER_ITEMS.names)
     return read_parquet(output.current() / "orders", ORDER_ITEMS)
 
 
@@ -66,34 +71,35 @@ def quarantined_lines(output: Folder) -> DataFrame:
     return read_parquet(output.current() / "quarantine", _QUARANTINED)
 
 
-def export_layout(exports: Folder) -> Layout:
-    """The field order that the files in a folder share, according to one's header; the table's if there are none."""
-    first_line = read_lines(exports.spark, exports.path).where("line_text != ''").first()
-    return layout_of(first_line.line_text) if first_line else ORDER_FIELDS
-
-
-def merge_deliveries(
-    orders: DataFrame, lines: DataFrame, output: Folder, layout: Layout = ORDER_FIELDS
-) -> DataFrame:
-    """Merge delivered export lines into the history under ``output``, which starts out as ``orders``.
+def merge_deliveries(orders: DataFrame, parsed: DataFrame, output: Folder) -> DataFrame:
+    """Merge the parsed lines of exports into the history under ``output``, which starts out as ``orders``.
 
-    The merged table and its quarantine appear together as a new version. An interrupted merge leaves the
-    earlier version in place and can simply be run again. Returns the history as stored.
+    The history is a base, ``orders``, and the ``changes`` since. Each merge publishes all changes and its quarantine
+    as a new version, and a new base only when the changes have grown large. An interrupted merge leaves the earlier
+    version in place and can simply be run again. Returns the history as stored.
     """
-    history = stored_history(output) if output.versions() else initial_history(orders)
-    parsed = parse_order_lines(lines, layout)
-    records = accepted_records(parsed, *ORIGIN.names)
+    parsed = scratch_table(parsed.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)")), "deliveries")
     with output.new_version() as draft:
-        run_together(
-            output.spark,
-            [
-                lambda: merge_records(history, records).write.parquet((draft / "orders").path),
-                lambda: rejected_lines(parsed).write.parquet((draft / "quarantine").path),
-            ],
-        )
+        base, changes = _stored_parts(output) if output.versions() else (None, None)
+        if base is None or changes.count() > _MAX_CHANGED_SHARE * base.count():
+            whole = initial_history(orders) if base is None else replace_items(base, changes)
+            whole.write.parquet((draft / "orders").path)
+            base = read_parquet(draft / "orders", HISTORY)
+            changes = winning_records(base, accepted_records(parsed, *ORIGIN.names))
+        else:
+            winners = winning_records(replace_items(base, changes), accepted_records(parsed, *ORIGIN.names))
+            changes = replace_items(changes, scratch_table(winners, "winners"))
+        changes.write.parquet((draft / "changes").path)
+        rejected_lines(parsed).write.parquet((draft / "quarantine").path)
     return stored_history(output)
 
 
 def stored_history(output: Folder) -> DataFrame:
     """The orders of the newest merge under ``output``, each with where it came from."""
-    return read_parquet(output.current() / "orders", HISTORY)
+    return replace_items(*_stored_parts(output))
+
+
+def _stored_parts(output: Folder) -> tuple[DataFrame, DataFrame]:
+    newest_first = output.versions()[::-1]
+    base = next(version / "orders" for version in newest_first if (version / "orders").exists())
+    return read_parquet(base, HISTORY), read_parquet(newest_first[0] / "changes", HISTORY)

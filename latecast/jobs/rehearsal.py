@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from latecast.jobs.monitoring import check_health, refresh_dashboard
 from latecast.model.risk_model import RiskModel
 from latecast.operators.events import encode_events
-from latecast.operators.geocoding import attach_distance, build_gazetteer
+from latecast.operators.geocoding import attach_distance
+from latecast.operators.joins import Lookup
 from latecast.operators.statistics import combine_stats
 from latecast.sources.folders import Folder
 from latecast.sources.lines import line_stream, write_lines
@@ -17,15 +18,16 @@ from latecast.streaming.replay import batch_count
 from latecast.streaming.scoring import ScoringSinks, scoring_job
 
 
-def replay_orders(orders: DataFrame, replies: DataFrame, model: RiskModel, folder: Folder) -> DataFrame:
+def replay_orders(orders: DataFrame, gazetteer: Lookup, model: RiskModel, folder: Folder) -> DataFrame:
     """Send every order through the live job as an event, with all files and logs in a new ``folder``.
 
     Returns what the two logs then say about each shipping mode; their order counts must agree.
     """
     spark, events = folder.spark, folder / "events"
-    write_lines(encode_events(attach_distance(orders, build_gazetteer(replies))), events.path)
+    write_lines(encode_events(attach_distance(orders, gazetteer)), events.path)
 
-    lines = line_stream(spark, events.path, files_per_batch=math.ceil(events.contents().files / batch_count(events)))
+    files = len(spark.read.text(events.path).inputFiles())
+    lines = line_stream(spark, events.path, files_per_batch=math.ceil(files / batch_count(events)))
     sinks = ScoringSinks.in_folder(folder, lines.schema)
     scoring_job(lines, model, sinks, folder / "checkpoint").catch_up()
 

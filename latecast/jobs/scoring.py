@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from latecast.model.risk_model import RiskModel, load_model
 from latecast.model.what_if import score_requests
 from latecast.operators.events import valid_events
-from latecast.operators.geocoding import attach_distance, build_gazetteer
+from latecast.operators.geocoding import attach_distance
+from latecast.operators.joins import Lookup
 from latecast.operators.statistics import batch_end, mode_stats
 from latecast.schemas import SCORING_REQUESTS
 from latecast.sources.documents import STATS_DOCUMENT, from_documents, to_documents
@@ -15,9 +16,9 @@ from latecast.sources.logs import DailyTable
 from latecast.sources.tables import publish_table, read_parquet
 
 
-def score_history(orders: DataFrame, replies: DataFrame, model: RiskModel, output: Folder) -> DataFrame:
+def score_history(orders: DataFrame, gazetteer: Lookup, model: RiskModel, output: Folder) -> DataFrame:
     """Publish the risk and the prediction of every order item beside its label, and return them as stored."""
-    scored = model.score_orders(attach_distance(orders, build_gazetteer(replies)))
+    scored = model.score_orders(attach_distance(orders, gazetteer))
     return publish_table(scored.select("order_item_id", "label", "risk", "prediction"), output)
 
 

@@ -1,4 +1,4 @@
-"""From raw orders and geocoder replies to a stored feature table, or to a tuned and saved model."""
+"""From raw orders and a gazetteer to a stored feature table, or to a tuned and saved model."""
 
 from functools import partial
 
@@ -11,27 +11,24 @@ from latecast.model.features import ModeNumbering, feature_table, with_vector
 from latecast.model.risk_model import load_model
 from latecast.model.training import FittedForest, fit_forest, labelled_examples
 from latecast.model.tuning import SearchGrid, tune_forest
-from latecast.operators.geocoding import attach_distance, build_gazetteer, coverage
+from latecast.operators.geocoding import attach_distance, coverage
+from latecast.operators.joins import Lookup
 from latecast.session import run_together
 from latecast.sources.folders import Folder
 from latecast.sources.tables import read_parquet, write_reports
 
 
-def prepare_orders(orders: DataFrame, replies: DataFrame) -> tuple[DataFrame, ModeNumbering]:
+def prepare_orders(orders: DataFrame, gazetteer: Lookup) -> tuple[DataFrame, ModeNumbering]:
     """What features are made from: the orders with their distances, and the numbering of their modes."""
-    located, numbering = run_together(
-        orders.sparkSession,
-        [lambda: attach_distance(orders, build_gazetteer(replies)), lambda: ModeNumbering.fit(orders)],
-    )
-    return located, numbering
+    return attach_distance(orders, gazetteer), ModeNumbering.fit(orders)
 
 
-def write_feature_table(orders: DataFrame, replies: DataFrame, output: Folder) -> DataFrame:
+def write_feature_table(orders: DataFrame, gazetteer: Lookup, output: Folder) -> DataFrame:
     """Publish the features, also as a vector, with the mode numbering and a count of filled distances.
 
     Returns the feature table as stored.
     """
-    located, numbering = prepare_orders(orders, replies)
+    located, numbering = prepare_orders(orders, gazetteer)
     located = located.withColumn("distance_filled", F.col("distance").isNull())
     features = with_vector(feature_table(located, numbering, "distance_filled"))
     with output.new_version() as draft:
@@ -49,20 +46,18 @@ def write_feature_table(orders: DataFrame, replies: DataFrame, output: Folder) -
     return read_parquet(output.current() / "features", features.schema)
 
 
-def train_model(
-    orders: DataFrame, replies: DataFrame, output: Folder, grid: SearchGrid = SearchGrid()
-) -> DataFrame:
+def train_model(orders: DataFrame, gazetteer: Lookup, output: Folder, grid: SearchGrid = SearchGrid()) -> DataFrame:
     """Profile the orders, fit a default and a tuned forest, and publish the tuned one with all reports.
 
     Outliers are counted but stay in, and no forest sees the test side. Returns the saved model's score
     for each labelled item.
     """
-    located, numbering = prepare_orders(orders, replies)
+    located, numbering = prepare_orders(orders, gazetteer)
     examples = labelled_examples(located, numbering)
     training_side = examples.where("split = 'train'")
 
     def describe_orders(draft: Folder) -> None:
-        write_reports(draft, {**quality_reports(orders), "geocoding_coverage": coverage(orders, replies)})
+        write_reports(draft, {**quality_reports(orders), "geocoding_coverage": coverage(orders, gazetteer)})
 
     def try_default(draft: Folder) -> None:
         write_reports(draft, {"default_forest": held_out_quality(fit_forest(training_side, grid.base), examples)})

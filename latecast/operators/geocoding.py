@@ -68,7 +68,12 @@ def summarize_replies(replies: DataFrame) -> DataFrame:
 
 def build_gazetteer(replies: DataFrame) -> Lookup:
     """The coordinates of every location that has a usable reply."""
-    return Lookup(_resolved_locations(replies), "location_str")
+    return gazetteer_of(summarize_replies(replies.where(F.col("http_status") == HTTP_OK)))
+
+
+def gazetteer_of(locations: DataFrame) -> Lookup:
+    """The same, from a stored result of `summarize_replies`."""
+    return Lookup(locations.where("dest_lat IS NOT NULL").select("location_str", "dest_lat", "dest_lon"), "location_str")
 
 
 def attach_coordinates(orders: DataFrame, gazetteer: Lookup) -> DataFrame:
@@ -82,12 +87,12 @@ def attach_distance(orders: DataFrame, gazetteer: Lookup) -> DataFrame:
     return attach_coordinates(orders, gazetteer).withColumn("distance", distance)
 
 
-def coverage(orders: DataFrame, replies: DataFrame) -> DataFrame:
+def coverage(orders: DataFrame, gazetteer: Lookup) -> DataFrame:
     """How many order rows get coordinates, and how many can't even be looked up.
 
     The rows are counted per destination first, so only destinations are joined.
     """
-    located = _items_per_location(orders).join(_resolved_locations(replies), "location_str", "left")
+    located = _items_per_location(orders).join(gazetteer.table, "location_str", "left")
     kinds = {
         "row_count": "true",
         "located_rows": "dest_lat IS NOT NULL",
@@ -133,11 +138,6 @@ def _items_per_location(orders: DataFrame) -> DataFrame:
     return orders.groupBy(location_key().alias("location_str")).agg(F.count("*").alias("item_count"))
 
 
-def _resolved_locations(replies: DataFrame) -> DataFrame:
-    answered = summarize_replies(replies.where(F.col("http_status") == HTTP_OK))
-    return answered.where("dest_lat IS NOT NULL").select("location_str", "dest_lat", "dest_lon")
-
-
 def _coordinate(features: Column, position: int) -> Column:
     value = F.try_variant_get(features, f"$[0].geometry.coordinates[{position}]", "variant")
     # A plain cast would also accept booleans and quoted numbers.

@@ -12,15 +12,17 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 HOT_KEY_SHARE = 0.001
 
 _BYTES_PER_FIELD = 16
-_SKETCHES_PER_CORE = 4
+
+# One task merges all sketches, so there are no more than this, which is still enough to keep a large cluster busy.
+_MAX_SKETCHES = 16_384
 
 
 class Lookup:
     """A table with one row per key, prepared for adding its columns to rows of any number.
 
     The table is computed once and measured. Up to ``broadcast_limit`` bytes it is broadcast, and the rows
-    are not shuffled at all. Beyond that both sides are shuffled, and the rows of frequent keys are salted
-    over many tasks.
+    are not shuffled at all. Beyond that both sides are shuffled but not sorted, and the rows of frequent keys
+    are salted over many tasks.
     """
 
     def __init__(self, table: DataFrame, key: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES):
@@ -40,7 +42,7 @@ class Lookup:
     def remove_from(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the table. Their keys must be unique too, so nothing is salted."""
         keys = self.table.select(self.key)
-        return rows.join(keys.hint("broadcast" if self._fits_broadcast else "merge"), self.key, "left_anti")
+        return rows.join(keys.hint("broadcast" if self._fits_broadcast else "shuffle_hash"), self.key, "left_anti")
 
     def _salted_join(self, rows: DataFrame) -> DataFrame:
         key = F.col(self.key)
@@ -51,7 +53,7 @@ class Lookup:
         # Salting by source partition also separates exact copies, which a hash of the row would not.
         salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
         salted_table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted_rows.join(salted_table.hint("merge"), [self.key, "_salt"], "left").drop("_salt")
+        return salted_rows.join(salted_table.hint("shuffle_hash"), [self.key, "_salt"], "left").drop("_salt")
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> list:
@@ -59,8 +61,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> list:
 
     Nulls are left out. This takes one pass with a Misra-Gries sketch and no shuffle of the rows.
     """
-    sketches = _SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    return rows.select(column).dropna().coalesce(sketches).freqItems([column], share).first()[0]
+    return rows.select(column).dropna().coalesce(_MAX_SKETCHES).freqItems([column], share).first()[0]
 
 
 def positional_join(left: DataFrame, right: DataFrame, left_order: Order, right_order: Order) -> DataFrame:

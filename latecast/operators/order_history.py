@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 from latecast.operators.joins import Lookup
 from latecast.operators.ordering import first_per_key
 from latecast.schemas import BIGINT, ORDER_ITEMS, TEXT, TIME, schema_of
-from latecast.session import materialize
 
 # Where a stored row came from. It is what lets a late or repeated delivery lose against a newer one.
 ORIGIN = schema_of(file_name=TEXT, delivered_at=TIME, line_id=BIGINT)
@@ -22,20 +21,23 @@ def initial_history(orders: DataFrame) -> DataFrame:
     return first_per_key(orders, [_KEY], [_KEY]).withColumns({**no_origin, "change_kind": F.lit("kept")})
 
 
-def merge_records(history: DataFrame, records: DataFrame) -> DataFrame:
-    """The history with each item replaced by, or inserted as, its most recently delivered record.
+def winning_records(history: DataFrame, records: DataFrame) -> DataFrame:
+    """Each item's most recently delivered record, unless the history has a later one, as a row of the history.
 
     ``change_kind`` becomes ``updated`` for items of the initial history and ``inserted`` for all others.
-    Merging deliveries twice, or in another order, gives the same result. The winners are chosen from the
-    history's ids and origins alone, and its whole rows aren't shuffled as long as the winners are few.
+    Merging deliveries twice, or in another order, gives the same result. Of the history, only ids and origins are read.
     """
     age = F.struct("delivered_at", "line_id")
     delivered = first_per_key(records, [_KEY], [age.desc()])
     stored = history.select(_KEY, age.alias("stored_age"), "change_kind")
-    winners = materialize(
+    return (
         delivered.join(stored, _KEY, "left")
         .where(F.col("stored_age.delivered_at").isNull() | (age > F.col("stored_age")))
         .withColumn("change_kind", F.expr("IF(change_kind != 'inserted', 'updated', 'inserted')"))
         .select(HISTORY.names)
     )
-    return Lookup(winners.select(_KEY), _KEY).remove_from(history).unionByName(winners)
+
+
+def replace_items(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The history with the changed items replaced or added. It isn't shuffled as long as they are few."""
+    return Lookup(changes.select(_KEY), _KEY).remove_from(history).unionByName(changes)

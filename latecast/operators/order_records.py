@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from latecast.functions.numbers import is_finite
 from latecast.functions.text import CSV_FIELD_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN, csv_fields
+from latecast.operators.joins import Lookup
+from latecast.operators.ordering import first_per_key
 from latecast.operators.rows import constant_table, with_column_once
-from latecast.schemas import BIGINT, DOUBLE, INT, ORDER_FIELDS, ORDER_ITEMS, TEXT, OrderField
-
-# The fields of an export, in file order.
-Layout = Sequence[OrderField]
+from latecast.schemas import BIGINT, DOUBLE, INT, ORDER_FIELDS, ORDER_ITEMS, TEXT
 
 # For each type, fields that certainly fit it: empty ones, and numbers too short to leave its range.
 _PLAIN_FIELD_PATTERNS = {
@@ -30,18 +29,27 @@ _INFERABLE_TYPES = ("int", "bigint", "double", "string")
 _AS_INT, _AS_BIGINT, _AS_DOUBLE, _AS_TEXT = range(len(_INFERABLE_TYPES))
 
 
-def layout_of(header: str) -> Layout:
-    """The layout that a header line describes. It may use titles or column names, in any order."""
-    known = {label.lower(): field for field in ORDER_FIELDS for label in (field.name, field.title)}
-    titles = header.split(",")
-    fields = [known.get(title.strip('" ').lower()) for title in titles]
-    if len(fields) != len(ORDER_FIELDS) or set(fields) != set(ORDER_FIELDS):
-        raise ValueError(f"The header must name each of the {len(ORDER_FIELDS)} order fields once")
-    return [field._replace(title=title) for field, title in zip(fields, titles)]
+def parse_exports(lines: DataFrame) -> DataFrame:
+    """`parse_order_lines` for whole files, each in the field order of its own header.
 
+    A header is the first line of a ``file_path``, by ``line_id``, that isn't empty. It may use titles or column names
+    in any order, but must name every field once. If it doesn't, all the file's lines get the ``reason`` ``bad_header``.
+    """
+    headed = Lookup(_file_headers(lines), "file_path").attach_to(lines)
+    records = headed.where("line_text != '' AND NOT line_text <=> _header").withColumn("_delivered", F.col("line_text"))
+    in_table_order = F.transform(F.array(csv_fields(F.col("line_text"), unquote=False)), _rearranged)[0]
+    text = (
+        F.when(F.isnull("_header"), "unreadable")
+        .when(F.col("_places") == ",".join(map(str, range(len(ORDER_FIELDS)))), F.col("line_text"))
+        .otherwise(F.coalesce(in_table_order, "line_text"))
+    )
+    parsed = parse_order_lines(with_column_once(records, "line_text", text))
+    restored = {"line_text": F.col("_delivered"), "reason": F.expr("IF(_header IS NULL, 'bad_header', reason)")}
+    return parsed.withColumns(restored).drop("_header", "_places", "_delivered")
 
-def parse_order_lines(lines: DataFrame, layout: Layout = ORDER_FIELDS) -> DataFrame:
-    """Add the typed order columns to each ``line_text`` that is neither empty nor a header.
+
+def parse_order_lines(lines: DataFrame) -> DataFrame:
+    """Add the typed order columns to each ``line_text`` that is neither empty nor a header, in the table's field order.
 
     A line that can't be loaded gets nulls and a ``reason``: ``bad_shape`` for an open quote or the wrong number
     of fields, ``missing_id``, or ``bad_value`` along with the ``column_name`` of its leftmost unfit field.
@@ -50,12 +58,12 @@ def parse_order_lines(lines: DataFrame, layout: Layout = ORDER_FIELDS) -> DataFr
     rest are examined field by field, and the parser gets what is known to be sound.
     """
     text = F.col("line_text")
-    is_plain = text.rlike(_plain_record_pattern(layout))
-    examined = F.transform(F.array(csv_fields(text)), lambda fields: _fault(fields, layout))[0]
-    checked = with_column_once(_records(lines, layout), "_fault", F.when(~is_plain, examined))
+    is_plain = text.rlike(_plain_record_pattern())
+    examined = F.transform(F.array(csv_fields(text)), _fault)[0]
+    checked = with_column_once(_records(lines), "_fault", F.when(~is_plain, examined))
 
     sound = F.when(F.col("_fault.reason").isNull(), F.replace(text, F.lit(_CSV_LINE_END), F.lit(_LINE_END_TOKEN)))
-    types = ", ".join(f"{field.name} {field.data_type.simpleString()}" for field in layout)
+    types = ", ".join(f"{field.name} {field.data_type.simpleString()}" for field in ORDER_FIELDS)
     values = (
         f"replace(_record.{name}, '{_LINE_END_TOKEN}', '{_CSV_LINE_END}') AS {name}"
         if data_type == TEXT
@@ -76,13 +84,13 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").drop(*ORDER_ITEMS.names)
 
 
-def infer_column_types(lines: DataFrame, layout: Layout = ORDER_FIELDS) -> DataFrame:
+def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each field, the narrowest type that fits all its values, and how many of them are no numbers.
 
     Every line with the right number of fields counts. A field without values is text.
     """
-    split = with_column_once(_records(lines, layout), "fields", csv_fields(F.col("line_text")))
-    records = split.where(F.array_size("fields") == len(layout))
+    split = with_column_once(_records(lines), "fields", csv_fields(F.col("line_text")))
+    records = split.where(F.array_size("fields") == len(ORDER_FIELDS))
     values = records.select(F.posexplode("fields").alias("position", "value")).where("value != ''")
     type_no = F.expr(
         f"""CASE WHEN NOT value RLIKE r'{DECIMAL_PATTERN}' THEN {_AS_TEXT}
@@ -100,7 +108,7 @@ def infer_column_types(lines: DataFrame, layout: Layout = ORDER_FIELDS) -> DataF
             F.count_if(F.col("type_no") == _AS_TEXT).alias("non_numeric_count"),
         )
     )
-    names = [(number, field.name) for number, field in enumerate(layout, start=1)]
+    names = [(number, field.name) for number, field in enumerate(ORDER_FIELDS, start=1)]
     columns = constant_table(lines.sparkSession, names, "column_no int, column_name string")
     inferred = F.get(_texts(_INFERABLE_TYPES), F.col("type_no"))
     return (
@@ -110,22 +118,43 @@ def infer_column_types(lines: DataFrame, layout: Layout = ORDER_FIELDS) -> DataF
     )
 
 
-def _records(lines: DataFrame, layout: Layout) -> DataFrame:
+def _file_headers(lines: DataFrame) -> DataFrame:
+    """Each file with a sound ``_header``, and the ``_places`` in it of the table's fields."""
+    # No header has a digit, which spares sorting the text of the records.
+    header = F.when(~F.col("line_text").rlike(r"\d"), F.col("line_text")).alias("_header")
+    first = first_per_key(lines.where("line_text != ''").select("file_path", "line_id", header), ["file_path"], ["line_id"])
+    labels = F.transform(F.split(F.lower("_header"), ","), lambda label: F.btrim(label, F.lit('" ')))
+    places = F.zip_with(
+        _texts(ORDER_ITEMS.names),
+        _texts([field.title.lower() for field in ORDER_FIELDS]),
+        lambda name, title: F.greatest(F.array_position("labels", name), F.array_position("labels", title)) - 1,
+    )
+    placed = first.withColumn("labels", labels).withColumn("places", places)
+    sound = placed.where((F.array_size("labels") == len(ORDER_FIELDS)) & (F.array_min("places") >= 0))
+    return sound.select("file_path", "_header", F.array_join(F.col("places").cast("array<string>"), ",").alias("_places"))
+
+
+def _rearranged(fields: Column) -> Column:
+    picked = F.transform(F.split("_places", ","), lambda place: F.get(fields, place.cast("int")))
+    return F.when(F.array_size(fields) == len(ORDER_FIELDS), F.array_join(picked, ","))
+
+
+def _records(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
-    return lines.where((text != "") & ~text.startswith(f"{layout[0].title},"))
+    return lines.where((text != "") & ~text.startswith(f"{ORDER_FIELDS[0].title},"))
 
 
-def _plain_record_pattern(layout: Layout) -> str:
-    fields = (r"\d{1,18}+" if f.name == "order_item_id" else _PLAIN_FIELD_PATTERNS[f.data_type] for f in layout)
+def _plain_record_pattern() -> str:
+    fields = (r"\d{1,18}+" if f.name == "order_item_id" else _PLAIN_FIELD_PATTERNS[f.data_type] for f in ORDER_FIELDS)
     return rf"\A{','.join(fields)}\z"
 
 
-def _fault(fields: Column, layout: Layout) -> Column:
+def _fault(fields: Column) -> Column:
     """The ``reason`` and ``column_name`` for the split fields of a line; both are null if it is sound."""
-    names = [field.name for field in layout]
-    types = [field.data_type.simpleString() for field in layout]
+    names = [field.name for field in ORDER_FIELDS]
+    types = [field.data_type.simpleString() for field in ORDER_FIELDS]
     first_unfit = F.array_position(F.zip_with(fields, _texts(types), _fits), False).cast("int")
-    malformed = F.when(~F.array_size(fields).eqNullSafe(len(layout)), "bad_shape").when(
+    malformed = F.when(~F.array_size(fields).eqNullSafe(len(ORDER_FIELDS)), "bad_shape").when(
         F.get(fields, names.index("order_item_id")) == "", "missing_id"
     )
     return F.struct(

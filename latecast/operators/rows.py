@@ -1,5 +1,6 @@
 """Small building blocks that the other operators share."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -9,7 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_text"
+
+# Drawn anew in every run, so that no text can forge it.
+_END_MARK = f"_end_{secrets.token_hex(8)}"
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

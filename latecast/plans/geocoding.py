@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latecast.jobs.geocoding import export_coordinates
 from latecast.operators import geocoding, position_checks
-from latecast.plans.inputs import located_orders, orders, replay_table, replies
+from latecast.plans.inputs import gazetteer, located_orders, orders, replay_table, replies
 from latecast.sources.folders import run_folder
-from latecast.streaming.running import upsert_job
+from latecast.streaming.gazetteer import gazetteer_job
 
 
 def distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def geocode_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many order rows get destination coordinates."""
-    return geocoding.coverage(orders(spark, data_dir), replies(spark, data_dir))
+    return geocoding.coverage(orders(spark, data_dir), gazetteer(spark, data_dir))
 
 
 def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def store_position_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_orders_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every item's destination coordinates as CSV, and read them back."""
-    exported = export_coordinates(orders(spark, data_dir), replies(spark, data_dir), run_folder(spark, "export"))
+    exported = export_coordinates(orders(spark, data_dir), gazetteer(spark, data_dir), run_folder(spark, "export"))
     return exported.select("order_item_id", "location_str", "dest_lat", "dest_lon")
 
 
@@ -60,7 +60,6 @@ def gazetteer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the geocoder's replies into a stored table with each destination's newest coordinates."""
     folder = run_folder(spark, "gazetteer")
     arrivals = replay_table(data_dir, "geocode_responses", folder)
-    locations = geocoding.summarize_replies(arrivals.stream).drop("last_requested_at", "last_outcome")
-    job, gazetteer = upsert_job(locations, ["location_str"], folder)
+    job, locations = gazetteer_job(arrivals.stream, folder)
     arrivals.feed(job)
-    return gazetteer.read()
+    return locations.read()

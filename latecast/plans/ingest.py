@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from latecast.jobs.ingest import ingest_exports, merge_deliveries
 from latecast.operators.events import EVENT_COLUMNS, encode_events, parse_events
 from latecast.operators.order_records import infer_column_types, parse_order_lines, rejected_lines
-from latecast.plans.inputs import event_lines, export_lines, located_orders, orders
+from latecast.plans.inputs import event_lines, export_lines, located_orders, orders, read_table
 from latecast.sources.folders import run_folder
-from latecast.sources.lines import read_lines, write_lines
+from latecast.sources.lines import restore_files, write_lines
+from latecast.sources.tables import scratch_table
 
 
 def order_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived export lines as files, and load those into a typed order table."""
     folder = run_folder(spark, "ingest")
-    exports = (folder / "exports").path
-    write_lines(export_lines(spark, data_dir), exports)
-    return ingest_exports(read_lines(spark, exports, line_end="\n"), folder / "orders")
+    lines = restore_files(read_table(spark, data_dir, "order_csv_lines"), (folder / "exports").path)
+    return ingest_exports(parse_order_lines(lines), folder / "orders")
 
 
 def order_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_items_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exports into the order history, and show what became of each item."""
-    history = merge_deliveries(orders(spark, data_dir), export_lines(spark, data_dir), run_folder(spark, "history"))
+    parsed = parse_order_lines(export_lines(spark, data_dir))
+    history = merge_deliveries(orders(spark, data_dir), parsed, run_folder(spark, "history"))
     return history.select(
         "order_item_id",
         "order_status",
@@ -51,6 +52,7 @@ def order_events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_events_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order history as event lines, and show each line with what the live job reads from it."""
-    lines = encode_events(located_orders(spark, data_dir, spread=True)).select("order_item_id", "line_text")
+    encoded = encode_events(located_orders(spark, data_dir, spread=True))
+    lines = scratch_table(encoded.select("order_item_id", "line_text"), "encoded-orders")
     write_lines(lines, run_folder(spark, "events").path)
     return parse_events(lines).drop("reason")

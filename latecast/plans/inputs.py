@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latecast.model.risk_model import RiskModel, load_model
 from latecast.operators.geocoding import attach_distance, build_gazetteer
+from latecast.operators.joins import Lookup
 from latecast.schemas import TABLES
 from latecast.sources.folders import Folder
 from latecast.sources.tables import read_parquet, read_spread
@@ -28,6 +29,10 @@ def replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "geocode_responses", spread=True)
 
 
+def gazetteer(spark: SparkSession, data_dir: str) -> Lookup:
+    return build_gazetteer(replies(spark, data_dir))
+
+
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_csv_lines", spread=True)
 
@@ -38,7 +43,7 @@ def event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def located_orders(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The order history with each item's destination coordinates and distance."""
-    return attach_distance(orders(spark, data_dir, spread), build_gazetteer(replies(spark, data_dir)))
+    return attach_distance(orders(spark, data_dir, spread), gazetteer(spark, data_dir))
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> RiskModel:

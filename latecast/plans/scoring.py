@@ -6,7 +6,7 @@ from latecast.jobs.scoring import answer_requests, score_history
 from latecast.model import diagnostics, evaluation, what_if
 from latecast.model.features import ModeNumbering
 from latecast.operators.events import valid_events
-from latecast.plans.inputs import event_lines, located_orders, orders, read_table, replies, saved_model, table_folder
+from latecast.plans.inputs import event_lines, gazetteer, located_orders, orders, read_table, saved_model, table_folder
 from latecast.session import run_together
 from latecast.sources.folders import run_folder
 
@@ -14,7 +14,7 @@ from latecast.sources.folders import run_folder
 def score_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the saved model's risk and prediction for every order item."""
     model = saved_model(spark, data_dir)
-    return score_history(orders(spark, data_dir), replies(spark, data_dir), model, run_folder(spark, "scores"))
+    return score_history(orders(spark, data_dir), gazetteer(spark, data_dir), model, run_folder(spark, "scores"))
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from latecast.functions.times import parse_order_date, utc_month
 from latecast.jobs.training import held_out_quality, item_scores, prepare_orders, train_model, write_feature_table
 from latecast.model.baseline_tree import grow_tree
 from latecast.model.evaluation import compare_models
-from latecast.model.features import ModeNumbering, compare_numberings, feature_table
-from latecast.model.risk_model import RiskModel, load_model
+from latecast.model.features import ModeNumbering, compare_numberings, feature_table, with_features
+from latecast.model.risk_model import load_model
 from latecast.model.training import ForestSettings, fit_forest, labelled_examples, split_side
 from latecast.model.tuning import tune_forest
 from latecast.operators.events import valid_events
-from latecast.plans.inputs import event_lines, orders, replay_table, replies, saved_model
+from latecast.plans.inputs import event_lines, gazetteer, orders, replay_table, saved_model
 from latecast.schemas import BIGINT, DOUBLE, INT, schema_of
 from latecast.sources.folders import run_folder
 from latecast.sources.tables import write_reports
@@ -24,7 +24,7 @@ SERVING_SETTINGS = ForestSettings(num_trees=50, max_depth=5)
 
 def order_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five model features and the label of every order item."""
-    stored = write_feature_table(orders(spark, data_dir), replies(spark, data_dir), run_folder(spark, "features"))
+    stored = write_feature_table(orders(spark, data_dir), gazetteer(spark, data_dir), run_folder(spark, "features"))
     return stored.drop("distance_filled", "features")
 
 
@@ -59,7 +59,7 @@ def tune_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_delivery_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole training job, and score every labelled item with the model that it saved."""
-    return train_model(orders(spark, data_dir), replies(spark, data_dir), run_folder(spark, "model"))
+    return train_model(orders(spark, data_dir), gazetteer(spark, data_dir), run_folder(spark, "model"))
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +87,8 @@ def train_and_serve_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     served = load_model(spark, (folder / "model").path)
     arrivals.feed(scoring_job(arrivals.stream, served, sinks, folder / "checkpoint"))
 
-    events = valid_events(event_lines(spark, data_dir))
-    unsaved = RiskModel(fitted.forest, numbering).score(events).selectExpr("line_id", "risk AS batch_risk")
+    events = with_features(valid_events(event_lines(spark, data_dir)), numbering)
+    unsaved = fitted.with_fitted_risk(events, "batch_risk").select("line_id", "batch_risk")
     return sinks.predictions.read().withColumnRenamed("late_risk_prediction", "prediction").join(unsaved, "line_id")
 
 
@@ -120,11 +120,11 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grow_risk_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of one exact decision tree on all labelled orders."""
-    return grow_tree(feature_table(*prepare_orders(orders(spark, data_dir), replies(spark, data_dir))))
+    return grow_tree(feature_table(*prepare_orders(orders(spark, data_dir), gazetteer(spark, data_dir))))
 
 
 def _prepared_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ModeNumbering]:
-    return prepare_orders(orders(spark, data_dir, spread=True), replies(spark, data_dir))
+    return prepare_orders(orders(spark, data_dir, spread=True), gazetteer(spark, data_dir))
 
 
 def _examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ModeNumbering]:

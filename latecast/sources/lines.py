@@ -14,15 +14,37 @@ def write_lines(rows: DataFrame, path: str) -> None:
     rows.select("line_text").write.text(path, lineSep="\n")
 
 
+def restore_files(lines: DataFrame, path: str) -> DataFrame:
+    """Write archived lines as one folder of text files per ``file_name``, in ``line_id`` order, and read them back.
+
+    Signs that not every file system allows in a name become underscores. A large file is written in several parts.
+    """
+    name = F.regexp_replace(F.substring("file_name", 1, 200), r"[^\w.-]|\A\z", "_").alias("export")
+    ordered = lines.select(name, "line_id", "line_text").repartitionByRange("export", "line_id")
+    writer = ordered.sortWithinPartitions("export", "line_id").drop("line_id").write
+    writer.partitionBy("export").text(path, lineSep="\n")
+    restored = read_lines(lines.sparkSession, path, line_end="\n")
+    return restored.withColumn("file_name", F.regexp_extract("file_path", r"/export=([^/]+)/[^/]+\z", 1))
+
+
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None, encoding: str | None = None) -> DataFrame:
-    """The lines of text files, with a ``line_id`` that rises within a file, its ``file_name`` and ``delivered_at``.
+    """The lines of text files, with their ``file_path``, ``file_name``, ``delivered_at`` and `numbered_lines`.
 
     By default a line ends at a line feed, a carriage return or both, and the text is UTF-8.
     """
     files = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+    return numbered_lines(files.select(*_place_columns(), *_line_columns(encoding)))
+
+
+def file_stream(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
+    """Like `read_lines`, for the files that land in a folder. Apply `numbered_lines` to each batch of whole files."""
+    return spark.readStream.text(path, recursiveFileLookup=True).select(*_place_columns(), *_line_columns(encoding))
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Make ``line_id`` rise within each file. In a file that one task reads, it is the line's number from 0."""
     # A block of a file has no more lines than bytes, so counting on from its offset never reaches the next one.
-    line_id = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK
-    return files.select(line_id.alias("line_id"), *_line_columns(encoding))
+    return lines.withColumn("line_id", F.col("line_id") + F.monotonically_increasing_id() % _ROWS_PER_TASK)
 
 
 def is_socket(source: str) -> bool:
@@ -48,6 +70,10 @@ def line_stream(
     return reader.text(source, recursiveFileLookup=True).select(_line_columns(encoding))
 
 
+def _place_columns() -> list[Column]:
+    return [F.col("_metadata.file_path"), F.col("_metadata.file_block_start").alias("line_id")]
+
+
 def _line_columns(encoding: str | None) -> list[Column]:
     text = F.decode(F.col("value").cast("binary"), encoding) if encoding else F.col("value")
     return [

@@ -1,5 +1,7 @@
 """Scoring order items as their CSV exports land."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,8 +9,8 @@ from pyspark.sql.types import StructType
 from latecast.model.risk_model import RiskModel
 from latecast.operators.geocoding import attach_distance
 from latecast.operators.joins import Lookup
-from latecast.operators.order_records import Layout, parse_order_lines
-from latecast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, ORDER_FIELDS, TEXT, schema_of
+from latecast.operators.order_records import parse_order_lines
+from latecast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, schema_of
 from latecast.sources.folders import Folder
 from latecast.sources.logs import FileLog
 from latecast.streaming.fanout import Route, fanout_job
@@ -31,7 +33,11 @@ _NEEDED_FOR_SCORING = (
 
 
 def delivery_scoring_job(
-    lines: DataFrame, gazetteer: Lookup, model: RiskModel, folder: Folder, layout: Layout = ORDER_FIELDS
+    lines: DataFrame,
+    gazetteer: Lookup,
+    model: RiskModel,
+    folder: Folder,
+    parse: Callable[[DataFrame], DataFrame] = parse_order_lines,
 ) -> tuple[StreamJob, FileLog]:
     """A job that scores each loadable record of a stream of export lines, and the log that it appends to.
 
@@ -42,10 +48,10 @@ def delivery_scoring_job(
     quarantine = FileLog(folder / "quarantine", StructType([*lines.schema, *_FAULTS]))
     routes = [Route("scores", scores, "reason IS NULL"), Route("quarantine", quarantine, "reason IS NOT NULL")]
 
-    def score(records: DataFrame) -> DataFrame:
+    def score(batch: DataFrame) -> DataFrame:
+        records = parse(batch).select(*lines.columns, *_FAULTS.names, *_NEEDED_FOR_SCORING)
         # Joining batch by batch lets a gazetteer that is too large to broadcast salt each batch's hot destinations.
         located = attach_distance(records, gazetteer).withColumn("distance_known", F.col("distance").isNotNull())
         return model.score(located).select(*lines.columns, *_SCORES.names, *_FAULTS.names)
 
-    records = parse_order_lines(lines, layout).select(*lines.columns, *_FAULTS.names, *_NEEDED_FOR_SCORING)
-    return fanout_job(records, routes, folder / "checkpoint").preparing(score), scores
+    return fanout_job(lines, routes, folder / "checkpoint").preparing(score), scores

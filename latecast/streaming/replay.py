@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latecast.sources.folders import Folder
-from latecast.sources.tables import MIN_TASK_BYTES, read_parquet, read_spread
+from latecast.sources.tables import MIN_TASK_BYTES, read_parquet
 from latecast.streaming.runner import StreamJob
 
 _MIN_BATCHES = 3
@@ -20,18 +21,22 @@ _BYTES_PER_PARTITION = 2 * 2**20
 
 @dataclass(frozen=True)
 class Replay:
-    """A stream over ``inbox``, the bytes that it will bring, and the slices still to be moved there, in order."""
+    """A stream over ``inbox``, the bytes and batches that it will bring, and any slices still to be moved there."""
 
     stream: DataFrame
     inbox: Folder
     size: int
+    batches: int
     slices: tuple[Folder, ...] = ()
 
     def feed(self, job: StreamJob) -> None:
         """Run a job that was built on `stream` until it has processed every row."""
         sized = replace(job, max_partitions=1 + math.ceil(self.size / _BYTES_PER_PARTITION))
-        for _ in self.deliveries():
+        if not self.slices:
             sized.catch_up()
+            return
+        # A wait can end on a look for input that began before the last slice came, hence one more.
+        sized.run_until_idle("0 seconds", chain(self.deliveries(), [None]))
 
     def deliveries(self) -> Iterator[None]:
         """Deliver the slices one by one, pausing after each so that it can be processed."""
@@ -44,15 +49,15 @@ class Replay:
 
 def replay(table: Folder, schema: StructType, scratch: Folder) -> Replay:
     """Replay a Parquet table in any order: from its own files if there are enough, else from a copy."""
-    spark, batches = table.spark, batch_count(table)
-    inbox, (files, size) = table, table.contents()
-    # The count includes markers such as _SUCCESS, hence the margin.
-    if files < 2 * batches:
-        per_batch = min(size // batches // MIN_TASK_BYTES + 1, spark.sparkContext.defaultParallelism)
-        inbox, files = scratch / "inbox", batches * per_batch
-        read_parquet(table, schema).repartition(files).write.parquet(inbox.path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files // batches)
-    return Replay(reader.parquet(inbox.path), inbox, size)
+    inbox, batches = table, batch_count(table)
+    files = len(read_parquet(table, schema).inputFiles())
+    if files < batches:
+        inbox = scratch / "inbox"
+        read_parquet(table, schema).repartition(batches * _files_per_batch(table)).write.parquet(inbox.path)
+        files = len(read_parquet(inbox, schema).inputFiles())
+    per_batch = max(files // batches, 1)
+    reader = table.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
+    return Replay(reader.parquet(inbox.path), inbox, table.contents().size, math.ceil(files / per_batch))
 
 
 def replay_in_order(table: Folder, schema: StructType, scratch: Folder, time_column: str) -> Replay:
@@ -64,17 +69,25 @@ def replay_in_order(table: Folder, schema: StructType, scratch: Folder, time_col
     shares = [step / batches for step in range(1, batches)]
     borders = read_parquet(table, schema).select(time).approxQuantile("_time", shares, 0.1 / batches)
     splits = [-math.inf, *sorted(set(borders) or {0.0}), math.inf]
-    timed = read_spread(table, schema).select("*", time)
+    timed = read_parquet(table, schema).select("*", time)
     sliced = Bucketizer(splits=splits, inputCol="_time", outputCol="slice").transform(timed)
     waiting, inbox = scratch / "waiting", scratch / "inbox"
-    sliced.selectExpr(*schema.names, "int(slice) AS slice").write.partitionBy("slice").parquet(waiting.path)
+    per_slice = _files_per_batch(table)
+    file_no = F.pmod(F.xxhash64(*schema.names), F.lit(per_slice))
+    dealt = sliced.selectExpr(*schema.names, "int(slice) AS slice").repartition(batches * per_slice, "slice", file_no)
+    dealt.write.partitionBy("slice").parquet(waiting.path)
     inbox.create()
     stream = table.spark.readStream.schema(schema).parquet(inbox.path, recursiveFileLookup=True)
     slices = tuple(waiting / f"slice={number}" for number in waiting.numbers("slice"))
-    return Replay(stream, inbox, table.contents().size, slices)
+    return Replay(stream, inbox, table.contents().size, len(slices), slices)
 
 
 def batch_count(table: Folder) -> int:
     """How many batches to replay a table in, so that no batch outgrows the cluster."""
     cores = table.spark.sparkContext.defaultParallelism
     return max(_MIN_BATCHES, math.ceil(table.contents().size / (cores * _BATCH_BYTES_PER_CORE)))
+
+
+def _files_per_batch(table: Folder) -> int:
+    worthwhile = table.contents().size // batch_count(table) // MIN_TASK_BYTES + 1
+    return min(worthwhile, table.spark.sparkContext.defaultParallelism)

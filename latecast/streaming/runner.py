@@ -1,7 +1,7 @@
 """Starting and resuming a stream, and the state that it carries from batch to batch."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from latecast.operators.rows import constant_table
 from latecast.operators.statistics import BATCH_SECONDS
+from latecast.session import is_local
 from latecast.sources.folders import Folder
 from latecast.sources.tables import read_parquet
 
@@ -34,8 +35,9 @@ class StreamJob:
     """A stream, what to do with each of its batches, and where its progress is kept.
 
     After a failure Spark offers the unfinished batch again under the same id, so ``on_batch`` must
-    tolerate that. ``upkeep`` is for work that must go on while no batches come. ``max_partitions`` is for
-    a stream that is known to be small, since every partition of state writes its own files in every batch.
+    tolerate that. ``upkeep`` is for work that must go on while no batches come, and ``finish`` may fail a finite
+    run that has left work undone. ``max_partitions`` is for a stream that is known to be small, since every
+    partition of state writes its own files in every batch.
     """
 
     rows: DataFrame
@@ -43,6 +45,7 @@ class StreamJob:
     checkpoint: Folder
     output_mode: str = "append"
     upkeep: Callable[[], None] = lambda: None
+    finish: Callable[[], None] = lambda: None
     max_partitions: int | None = None
 
     def preparing(self, prepare: Callable[[DataFrame], DataFrame]) -> "StreamJob":
@@ -59,19 +62,22 @@ class StreamJob:
         while not query.awaitTermination(_UPKEEP_SECONDS):
             self.upkeep()
 
-    def run_until_idle(self, interval: str = DEFAULT_INTERVAL) -> None:
-        """Like `start`, but stop at the first tick of the clock that finds no new input."""
+    def run_until_idle(self, interval: str = DEFAULT_INTERVAL, deliveries: Iterable[None] = (None,)) -> None:
+        """Like `start`, but stop once there is no new input. Each step of ``deliveries`` may first bring more."""
         query = self.start(interval)
         try:
-            query.processAllAvailable()
+            for _ in deliveries:
+                query.processAllAvailable()
         finally:
             query.stop()
         self.upkeep()
+        self.finish()
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
         self._start(availableNow=True).awaitTermination()
         self.upkeep()
+        self.finish()
 
     def _start(self, **trigger) -> StreamingQuery:
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.on_batch)
@@ -141,8 +147,10 @@ def _stream_settings(spark: SparkSession, max_partitions: int | None) -> Iterato
     chosen = {name: spark.conf.get(name, None) for name in (*_DEFAULT_SETTINGS, _PARTITIONS)}
     for name, value in _DEFAULT_SETTINGS.items():
         spark.conf.set(name, chosen[name] or value)
-    # State is not repartitioned adaptively, so by default it gets one partition per core instead of a fixed 200.
-    partitions = int(chosen[_PARTITIONS] or spark.sparkContext.defaultParallelism)
+    # State keeps its partitions for good. One machine's cores are known, but a cluster may grow after the start.
+    partitions = int(spark.conf.get(_PARTITIONS))
+    if chosen[_PARTITIONS] is None and is_local(spark):
+        partitions = spark.sparkContext.defaultParallelism
     spark.conf.set(_PARTITIONS, min(partitions, max_partitions or partitions))
     try:
         yield

@@ -1,22 +1,23 @@
-"""Figures that a stream keeps up to date, and that don't depend on where its batches were cut.
-
-Spark's watermark starts at 1970, so the windows that use one never count earlier times.
-"""
+"""Figures that a stream keeps up to date, and that don't depend on where its batches were cut."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.functions.numbers import total
 from latecast.functions.shipping import is_known_mode
-from latecast.functions.times import MINUTE, SECOND, micros_between
+from latecast.functions.times import DAY, MINUTE, SECOND, micros_between
 from latecast.model.evaluation import RISK_DECIMALS
 from latecast.operators.statistics import BATCH_SECONDS
 from latecast.sources.folders import Folder
 from latecast.sources.logs import KeyedTable
 from latecast.streaming.runner import StreamJob
 
+# Spark's watermark starts at 1970 and drops earlier times, so windows are cut this much later and then moved back.
+# It is more than 1970 years, and a multiple of every number of days up to 16.
+_WINDOW_SHIFT = 720_720 * DAY
+
 
 def upsert_job(figures: DataFrame, keys: Sequence[str], folder: Folder) -> tuple[StreamJob, KeyedTable]:
     """A job that stores the changed rows of a streaming aggregate after each batch, and its table.
@@ -49,7 +50,7 @@ def minute_windows(scored: DataFrame, tolerance_minutes: int = 10) -> DataFrame:
     timing = F.when(delay > tolerance, "late").when(delay < -tolerance, "early").otherwise("timely")
     windows = (
         scored.withColumn("timing", timing)
-        .withColumn("counted_at", F.expr("IF(timing = 'timely', event_time, received_at)"))
+        .withColumn("counted_at", _shifted(F.expr("IF(timing = 'timely', event_time, received_at)")))
         .withWatermark("counted_at", f"{2 * tolerance_minutes} minutes")
         .groupBy(F.window("counted_at", "1 minute"), "shipping_mode")
         .agg(
@@ -70,6 +71,7 @@ def sliding_market_risk(scored: DataFrame, length: str = "5 minutes", slide: str
     """
     windows = (
         scored.withColumn("rank_key", F.struct(-F.round("risk", RISK_DECIMALS), "line_id"))
+        .withColumn("received_at", _shifted("received_at"))
         .withWatermark("received_at", length)
         .groupBy(F.window("received_at", length, slide), "market")
         .agg(
@@ -90,7 +92,7 @@ def feed_quality(parsed: DataFrame) -> DataFrame:
     """
     valid = F.col("reason").isNull()
     delay = F.when(valid, micros_between("event_time", "received_at"))
-    hours = parsed.groupBy(F.window("received_at", "1 hour")).agg(
+    hours = parsed.groupBy(F.window(_shifted("received_at"), "1 hour")).agg(
         F.count("*").alias("line_count"),
         F.count("reason").alias("rejected_count"),
         F.count_if(valid & ~is_known_mode(F.col("shipping_mode"))).alias("unknown_mode_count"),
@@ -101,5 +103,9 @@ def feed_quality(parsed: DataFrame) -> DataFrame:
     return _by_start(hours, "hour_start")
 
 
+def _shifted(time: Column | str, micros: int = _WINDOW_SHIFT) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + micros)
+
+
 def _by_start(windows: DataFrame, name: str) -> DataFrame:
-    return windows.select(F.col("window.start").alias(name), "*").drop("window")
+    return windows.select(_shifted("window.start", -_WINDOW_SHIFT).alias(name), "*").drop("window")

@@ -45,7 +45,7 @@ def test_ingest_follows_the_header_and_a_rerun_adds_no_rows(run, folder, tmp_pat
     for _ in range(2):
         run("ingest", exports=tmp_path / "export.csv", output=tmp_path / "table", encoding="ISO-8859-1")
     assert_rows(ingested_orders(folder / "table"), [tuple(record.values())])
-    assert_rows(quarantined_lines(folder / "table"), [("export.csv", "too,short", "bad_shape", None)])
+    assert_rows(quarantined_lines(folder / "table"), [("export.csv", 2, "too,short", "bad_shape", None)])
 
 
 def test_merges_end_alike_in_any_order_and_however_often(run, folder, tmp_path):
@@ -63,6 +63,24 @@ def test_merges_end_alike_in_any_order_and_however_often(run, folder, tmp_path):
     assert_rows(merged, expected)
 
 
+def test_a_small_merge_leaves_the_stored_history_in_place(run, folder, tmp_path):
+    start = write_file(tmp_path / "start.csv", [HEADER, *(csv_line(order(item_id)) for item_id in range(50))])
+    for item_id in (1, 99):
+        delivery = write_file(tmp_path / f"{item_id}.csv", [HEADER, csv_line(order(item_id, quantity=2))])
+        run("merge", orders=start, exports=delivery, output=tmp_path / "history")
+    assert (folder / "history").current().names() == ["changes", "quarantine"]
+    merged = ingested_orders(folder / "history").select("order_item_id", "quantity")
+    assert_rows(merged, [(item_id, 2 if item_id in (1, 99) else None) for item_id in [*range(50), 99]])
+
+
+def test_a_stored_gazetteer_stands_in_for_the_replies(spark, run, history, tables, awkward_dir, folder, tmp_path):
+    spark.read.parquet(str(history["replies"])).write.parquet(str(tmp_path / "replies"))
+    run("gazetteer", "--once", replies=tmp_path / "replies", output=tmp_path / "gazetteer")
+    inputs = {"orders": history["orders"], "replies": tmp_path / "gazetteer", "model": tables["forest_trees"]}
+    run("score", **inputs, output=tmp_path / "scores")
+    assert_matches_sql(spark.read.parquet((folder / "scores").current().path), scoring_sql.ORDER_SCORES, awkward_dir)
+
+
 def test_a_model_trained_on_csv_answers_requests(spark, run, tables, folder, tmp_path):
     modes = [("First Class", 1), ("First Class", 1), ("Standard Class", 0)] * 30
     records = [order(n, shipping_mode=mode, late_delivery_risk=late) for n, (mode, late) in enumerate(modes)]
@@ -117,10 +135,11 @@ def test_serving_needs_a_model(run, tmp_path):
         run("serve", **{name: tmp_path / name for name in ("source", "model", "predictions", "statistics", "state")})
 
 
-def test_each_delivered_export_is_scored_once(spark, run, tables, folder, tmp_path):
+def test_each_delivered_export_is_scored_once_by_its_own_header(spark, run, tables, folder, tmp_path):
     inputs = {"exports": tmp_path / "inbox", "replies": tables["geocode_responses"], "model": tables["forest_trees"]}
-    for item_id in (1, 2):
-        write_file(tmp_path / "inbox" / f"{item_id}.csv", [HEADER, csv_line(order(item_id)), "too,short"])
+    for item_id, arrange in ((1, list), (2, reversed)):
+        header, record = ",".join(arrange(HEADER.split(","))), dict(arrange(order(item_id).items()))
+        write_file(tmp_path / "inbox" / f"{item_id}.csv", [header, csv_line(record), "too,short"])
         run("serve-exports", "--once", **inputs, output=tmp_path / "out")
     scores = spark.read.parquet((folder / "out" / "scores").path).select("file_name", "order_item_id", "distance_known")
     assert_rows(scores, [("1.csv", 1, False), ("2.csv", 2, False)])

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from latecast.operators.cleaning import prune_columns
 from latecast.operators.joins import Lookup, frequent_values, positional_join
-from latecast.operators.order_records import accepted_records, layout_of, parse_order_lines
+from latecast.operators.order_records import accepted_records, parse_exports, parse_order_lines
 from latecast.operators.ordering import number_rows, preview, with_preceding
 from latecast.operators.profiling import identical_column_pairs, profile_columns
-from latecast.operators.rows import constant_table
+from latecast.operators.rows import constant_table, with_json_object
 from latecast.operators.statistics import kpi_history
 from latecast.plans.inputs import read_table
 from latecast.plans.monitoring_sql import KPI_HISTORY
 from latecast.schemas import ORDER_FIELDS
 from tests.awkward import csv_line, order
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -42,6 +42,7 @@ def test_a_table_too_large_to_broadcast_joins_alike_and_splits_hot_keys(spark, s
     assert_rows(salted, rows_of(Lookup(table, "key").attach_to(skewed_rows)))
     per_task = salted.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
     assert per_task.agg(F.max("count")).first()[0] <= 4000 / 2
+    assert "Sort" not in plan_of(salted)
 
 
 def test_frequent_values_name_the_hot_key_among_few_others(skewed_rows):
@@ -108,9 +109,24 @@ def test_csv_text_survives_whatever_characters_it_holds(spark):
     assert_rows(accepted_records(parse_order_lines(lines)), [tuple(record.values()) for record in records])
 
 
-def test_a_header_may_order_the_fields_freely_but_must_name_each_once():
-    titles = [field.title for field in ORDER_FIELDS]
-    assert layout_of(",".join(reversed(titles))) == list(reversed(ORDER_FIELDS))
-    for faulty in (titles[1:], [*titles, "Extra"], [titles[1], *titles[1:]]):
-        with pytest.raises(ValueError, match="header"):
-            layout_of(",".join(faulty))
+def test_a_header_may_order_the_fields_freely_but_must_name_each_once(spark):
+    record = order(7, days_real=6, days_scheduled=2, order_city='A, "B"')
+    titles, line, backwards = [f.title for f in ORDER_FIELDS], csv_line(record), csv_line(dict(reversed(record.items())))
+    sound = {"titles": (titles, line), "names": (list(record), line), "backwards": (titles[::-1], backwards)}
+    faulty = {"short": titles[1:], "long": [*titles, "Extra"], "twice": [titles[1], *titles[1:]], "none": []}
+    files = sound | {path: (header, line) for path, header in faulty.items()}
+    rows = [
+        (path, line_id, text)
+        for path, (header, own_line) in files.items()
+        for line_id, text in enumerate(["", ",".join(header), own_line])
+    ]
+    parsed = parse_exports(constant_table(spark, rows, "file_path string, line_id long, line_text string"))
+    assert_rows(accepted_records(parsed, "file_path"), [(*record.values(), path) for path in sound])
+    rejected = parsed.where("reason IS NOT NULL").select("file_path", "line_id", "line_text", "reason")
+    assert_rows(rejected, [(*row, "bad_header") for row in rows if row[0] in faulty and row[2]])
+
+
+def test_text_after_a_json_object_cannot_pose_as_its_end(spark):
+    # The second text is made up to imitate an end mark.
+    texts = constant_table(spark, [('{"a":1}',), ('{"a":2},{"_end_of_text":true}] junk',)], "text string")
+    assert_rows(with_json_object(texts, "parsed", "text", "a int").select("parsed.a"), [(1,), (None,)])

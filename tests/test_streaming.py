@@ -1,23 +1,27 @@
 """The streaming jobs under restarts, failing sinks and empty batches."""
 
+from contextlib import nullcontext
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from latecast.operators.events import valid_events
 from latecast.plans import live, live_sql
-from latecast.plans.inputs import replay_table, saved_model
+from latecast.plans.inputs import read_table, replay_table, saved_model
 from latecast.plans.inputs_sql import SCORED_EVENTS, VALID_EVENTS
 from latecast.schemas import ORDER_EVENT_LINES
 from latecast.sources.lines import line_stream
 from latecast.streaming import running
 from latecast.streaming.alerts import RiskAlerts
 from latecast.streaming.drills import RefusingLog, crash_after_batch
-from latecast.streaming.fanout import sink_failures
+from latecast.streaming.fanout import UndeliveredBatchesError, sink_failures
+from latecast.streaming.replay import replay, replay_in_order
 from latecast.streaming.resends import ResendFilter
+from latecast.streaming.runner import StreamJob
 from latecast.streaming.scoring import ScoringSinks, scoring_job
-from tests.awkward import event_line, write_file
+from tests.awkward import event_line, write_file, write_tables
 from tests.compare import assert_matches_sql, assert_rows
 
 FEED = "order_event_lines"
@@ -64,7 +68,8 @@ def test_a_restart_repeats_only_the_unfinished_batch(awkward_dir, model, sinks,
 def test_a_sink_that_is_down_for_a_whole_run_gets_its_batches_in_the_next(awkward_dir, model, sinks, folder):
     lines, checkpoint = replay_table(awkward_dir, FEED, folder).stream, folder / "checkpoint"
     down = replace(sinks, predictions=RefusingLog(sinks.predictions, *range(100)))
-    scoring_job(lines, model, down, checkpoint).catch_up()
+    with pytest.raises(UndeliveredBatchesError, match=r"predictions lacks batch \w+-0000000002"):
+        scoring_job(lines, model, down, checkpoint).catch_up()
     assert sinks.predictions.read().isEmpty() and not sinks.statistics.read().isEmpty()
     failures = sink_failures(checkpoint).read().selectExpr("sink", "int(substring_index(batch_key, '-', -1))")
     assert_rows(failures, [("predictions", batch_id) for batch_id in range(3)])
@@ -73,6 +78,37 @@ def test_a_sink_that_is_down_for_a_whole_run_gets_its_batches_in_the_next(awkwar
     assert_complete(sinks, awkward_dir)
 
 
+def test_a_run_releases_what_it_parked_once_it_is_delivered(awkward_dir, model, sinks, folder):
+    faulty = replace(sinks, predictions=RefusingLog(sinks.predictions, 1))
+    scoring_job(replay_table(awkward_dir, FEED, folder).stream, model, faulty, folder / "checkpoint").catch_up()
+    outbox = folder / "checkpoint" / "outbox" / "predictions"
+    assert len(outbox.values("delivered")) == 1 and not outbox.values("parked")
+
+
+def test_marker_files_do_not_count_as_batches(spark, awkward_dir, folder, tmp_path):
+    read_table(spark, awkward_dir, FEED).coalesce(1).write.parquet((folder / "table").path)
+    for number in range(9):
+        (tmp_path / "table" / f"_marker{number}").touch()
+    arrivals, sizes = replay(folder / "table", ORDER_EVENT_LINES, folder / "scratch"), []
+    arrivals.feed(StreamJob(arrivals.stream, lambda rows, _: sizes.append(rows.count()), folder / "checkpoint"))
+    assert len(sizes) == arrivals.batches == 3 and all(sizes)
+
+
+def test_the_files_of_an_ordered_replay_do_not_multiply(spark, awkward_dir, folder):
+    read_table(spark, awkward_dir, FEED).repartition(20).write.parquet((folder / "table").path)
+    arrivals = replay_in_order(folder / "table", ORDER_EVENT_LINES, folder / "scratch", "received_at")
+    assert [part.contents().files for part in arrivals.slices] == [1, 1, 1]
+
+
+def test_windows_count_events_from_before_1970(spark, tmp_path):
+    times = [datetime(1950, 1, 1), datetime(1969, 12, 31, 23, 58, 30), datetime(2025, 3, 1)]
+    lines = [{"line_id": n, "received_at": time, "line_text": event_line(time)} for n, time in enumerate(times)]
+    data_dir = write_tables(tmp_path, order_event_lines=lines)
+    minutes = live.stream_minute_windows(spark, data_dir).select("window_start", "order_count")
+    assert_rows(minutes, [(time.replace(second=0), 1) for time in times])
+    assert_rows(live.stream_sliding_market_risk(spark, data_dir).select("order_count"), [(1,)] * 15)
+
+
 def test_a_feed_that_starts_afresh_loses_neither_new_nor_parked_batches(spark, model, folder, tmp_path):
     """Two unrelated folders stand in for two connections to a socket."""
     for connection, refused_writes in (("first", range(100)), ("second", ())):
@@ -80,7 +116,8 @@ def test_a_feed_that_starts_afresh_loses_neither_new_nor_parked_batches(spark, m
         lines = line_stream(spark, (folder / connection).path)
         sinks = ScoringSinks.in_folder(folder, lines.schema)
         faulty = replace(sinks, predictions=RefusingLog(sinks.predictions, *refused_writes))
-        scoring_job(lines, model, faulty, folder / "checkpoint", resumable=False).catch_up()
+        with pytest.raises(UndeliveredBatchesError) if refused_writes else nullcontext():
+            scoring_job(lines, model, faulty, folder / "checkpoint", resumable=False).catch_up()
     assert sinks.predictions.read().count() == sinks.statistics.read().count() == 2
 
 

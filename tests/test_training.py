@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from latecast.functions.shipping import SHIPPING_MODES
 from latecast.jobs.training import prepare_orders, train_model, write_feature_table
 from latecast.model.features import FEATURES
 from latecast.model.training import ForestSettings, fit_forest, labelled_examples
 from latecast.model.training_set import TrainingSet
 from latecast.plans import training
-from latecast.plans.inputs import orders, replies
+from latecast.plans.inputs import gazetteer, orders
 from latecast.plans.inputs_sql import LABELLED, MODE_NUMBERS, ORDER_TIME, VALID_EVENTS
 from latecast.plans.scoring_sql import ORDER_SCORES
 from latecast.plans.training_sql import FEATURE_TABLE
@@ -25,7 +26,7 @@ def items(sample_dir):
 
 @pytest.fixture(scope="module")
 def examples(spark, sample_dir):
-    return labelled_examples(*prepare_orders(orders(spark, sample_dir), replies(spark, sample_dir)))
+    return labelled_examples(*prepare_orders(orders(spark, sample_dir), gazetteer(spark, sample_dir)))
 
 
 def auc_by_mode_alone(seen, unseen):
@@ -46,7 +47,7 @@ def test_the_default_forest_ranks_held_out_items_well(spark, sample_dir, items):
 
 
 def test_the_training_job_publishes_a_good_model_with_its_reports(spark, sample_dir, items, folder):
-    scores = train_model(orders(spark, sample_dir), replies(spark, sample_dir), folder)
+    scores = train_model(orders(spark, sample_dir), gazetteer(spark, sample_dir), folder)
     assert_good_on_test_side(scores, items)
     assert (folder.current() / "reports").names() == [
         "column_profile",
@@ -95,7 +96,17 @@ def test_the_stream_is_served_under_the_numbering_of_the_training(spark, awkward
         SELECT line_id, coalesce(fitted_index, {next_free})::INT AS mode_index
         FROM ({VALID_EVENTS}) LEFT JOIN ({MODE_NUMBERS}) USING (shipping_mode)
     """
-    assert_matches_sql(served.where("risk = batch_risk").select("line_id", "mode_index"), sql, awkward_dir)
+    agreeing = served.where("abs(risk - batch_risk) < 1e-12")
+    assert_matches_sql(agreeing.select("line_id", "mode_index"), sql, awkward_dir)
+
+
+def test_modes_that_were_late_far_more_often_are_served_as_riskier(spark, sample_dir, items):
+    events = to_pandas(run_sql(f"SELECT line_id, shipping_mode FROM ({VALID_EVENTS})", sample_dir))
+    served = to_pandas(training.train_and_serve_stream(spark, sample_dir)).merge(events)
+    risks = served.groupby("shipping_mode").risk.mean()
+    rates = items[items.shipping_mode.isin(SHIPPING_MODES)].groupby("shipping_mode").label.mean()
+    apart = [(one, other) for one in rates.index for other in rates.index if rates[one] - rates[other] > 0.3]
+    assert apart and all(risks[one] > risks[other] for one, other in apart)
 
 
 def test_the_saved_and_a_retrained_model_meet_on_the_same_held_out_items(spark, sample_dir, items):
@@ -121,7 +132,7 @@ def test_the_baseline_tree_equals_an_exhaustive_search(spark, data_dir):
 
 
 def test_the_feature_table_is_stored_with_vectors_numbering_and_report(spark, awkward_dir, folder):
-    rows = write_feature_table(orders(spark, awkward_dir), replies(spark, awkward_dir), folder).collect()
+    rows = write_feature_table(orders(spark, awkward_dir), gazetteer(spark, awkward_dir), folder).collect()
     assert all(list(row.features.toArray()) == [row[name] for name in FEATURES] for row in rows)
     report = read_report(folder.current(), "filled_distances").first()
     assert (report.row_count, report.filled_distances) == (len(rows), sum(row.distance_filled for row in rows))
