@@ -10,7 +10,7 @@ from latecast.model.risk_model import RiskModel
 from latecast.operators.events import encode_events
 from latecast.operators.geocoding import attach_distance
 from latecast.operators.joins import Lookup
-from latecast.operators.statistics import combine_stats
+from latecast.operators.statistics import DASHBOARD_DOCUMENTS, combine_stats
 from latecast.sources.folders import Folder
 from latecast.sources.lines import line_stream, write_lines
 from latecast.sources.tables import write_reports
@@ -31,8 +31,8 @@ def replay_orders(orders: DataFrame, gazetteer: Lookup, model: RiskModel, folder
     sinks = ScoringSinks.in_folder(folder, lines.schema)
     scoring_job(lines, model, sinks, folder / "checkpoint").catch_up()
 
-    refresh_dashboard(sinks.statistics.read(), folder / "dashboard")
-    write_reports(folder, {"health": check_health(spark, sinks.predictions.read, sinks.statistics.read)})
+    refresh_dashboard(sinks.statistics.newest(DASHBOARD_DOCUMENTS), folder / "dashboard")
+    write_reports(folder, {"health": check_health(spark, sinks.predictions, sinks.statistics)})
     return _compare_logs(sinks.predictions.read(), sinks.statistics.read())
 
 

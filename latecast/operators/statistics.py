@@ -44,9 +44,14 @@ def combine_stats(stats: DataFrame) -> DataFrame:
     )
 
 
+def numbered_newest(stats: DataFrame, count: int = DASHBOARD_DOCUMENTS) -> DataFrame:
+    """The newest ``count`` documents, numbered by ``row_no``."""
+    return top_rows(stats, _newest_first(), count)
+
+
 def recent_stats(stats: DataFrame, count: int = DASHBOARD_DOCUMENTS) -> DataFrame:
-    """The newest ``count`` documents, numbered by ``row_no`` and without their ids."""
-    return top_rows(stats, _newest_first(), count).drop("doc_id")
+    """The same without their ids, as the dashboard shows them."""
+    return numbered_newest(stats, count).drop("doc_id")
 
 
 def headline(recent: DataFrame) -> DataFrame:

@@ -96,3 +96,9 @@ SELECT * REPLACE (CASE WHEN isfinite(distance_km) THEN distance_km END AS distan
 """
 
 STORED_DOCUMENTS = "SELECT * EXCLUDE (doc_id) FROM stats_log"
+
+DOCUMENTS_WITH_RECENT_NUMBER = """
+SELECT * REPLACE (CASE WHEN recent_no <= 100 THEN recent_no::INT END AS recent_no)
+FROM (SELECT *, row_number() OVER (ORDER BY batch_time DESC, shipping_mode NULLS LAST, doc_id) AS recent_no
+      FROM stats_log)
+"""

@@ -148,6 +148,15 @@ FOREST_TREES = schema_of(tree_id=BIGINT, nodes=ArrayType(TREE_NODE))
 PREDICTION_LOG = schema_of(
     event_time=TIME, quantity=INT, distance_km=DOUBLE, shipping_mode=TEXT, late_risk_prediction=INT
 )
+
+# What the columns of a prediction table are called where other programs made it.
+PREDICTION_TITLES = {
+    "event_time": "timestamp",
+    "quantity": "Order Item Quantity",
+    "distance_km": "distance",
+    "shipping_mode": "Shipping Mode",
+}
+
 STATS_LOG = schema_of(
     doc_id=TEXT, shipping_mode=TEXT, avg_risk=DOUBLE, avg_distance=DOUBLE, order_count=BIGINT, batch_time=TIME
 )

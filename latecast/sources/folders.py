@@ -34,6 +34,14 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def is_file(self) -> bool:
+        files, path = self._hadoop()
+        return files.isFile(path)
+
     def exists(self) -> bool:
         files, path = self._hadoop()
         return files.exists(path)
@@ -53,6 +61,12 @@ class Folder:
         with closing(files.create(path, False)) as file:
             file.write(content)
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        files, path = self._hadoop()
+        with closing(files.open(path)) as file:
+            return bytes(file.readAllBytes())
+
     def contents(self) -> Contents:
         """What is stored in and below this path."""
         files, path = self._hadoop()
@@ -62,8 +76,12 @@ class Folder:
     def names(self) -> list[str]:
         """The sorted names of the children; none if the folder doesn't exist."""
         files, path = self._hadoop()
-        children = files.listStatus(path) if files.isDirectory(path) else []
-        return sorted(child.getPath().getName() for child in children)
+        if not files.isDirectory(path):
+            return []
+        # Joined inside the JVM, since fetching the names one by one takes far longer than listing them.
+        children = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(children).mkString("\0")
+        return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
 
     def values(self, key: str) -> list[str]:
         """The sorted values of the children that are named ``key=value``."""
@@ -86,16 +104,22 @@ class Folder:
         files.delete(path, True)
 
     @contextmanager
-    def publishing(self, name: str) -> Iterator["Folder"]:
-        """Yield a draft folder that becomes the child ``name`` if the block succeeds."""
+    def drafting(self) -> Iterator["Folder"]:
+        """Yield a new hidden child for the block to fill and move into place. It is removed if the block fails."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
         try:
             yield draft
-            draft.move_to(self / name)
         except Exception:
             draft.discard()
             raise
 
+    @contextmanager
+    def publishing(self, name: str) -> Iterator["Folder"]:
+        """Yield a draft folder that becomes the child ``name`` if the block succeeds."""
+        with self.drafting() as draft:
+            yield draft
+            draft.move_to(self / name)
+
     def new_version(self) -> AbstractContextManager["Folder"]:
         """Yield a draft folder that becomes the next ``version=N`` if the block succeeds."""
         return self.publishing(f"{_VERSION}={max(self.numbers(_VERSION), default=0) + 1}")

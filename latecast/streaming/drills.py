@@ -33,6 +33,16 @@ def crash_after_batch(job: StreamJob, batch_id: int) -> bool:
     return False
 
 
+def repeat_batch(job: StreamJob, batch_id: int) -> StreamJob:
+    """The same job, except that it is offered one batch twice, as it would be after a crash."""
+
+    def write_twice(batch: DataFrame, current_id: int) -> None:
+        for _ in range(2 if current_id == batch_id else 1):
+            job.on_batch(batch, current_id)
+
+    return replace(job, on_batch=write_twice)
+
+
 class RefusingLog:
     """A `Log` that refuses some of the writes offered to it, counted from 1, and passes on the others."""
 

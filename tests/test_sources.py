@@ -55,6 +55,20 @@ def test_rows_that_a_retried_task_stored_twice_are_written_anew(spark, database)
     assert_rows(log.read(), [("a", 1)] * 2)
 
 
+def test_an_ordinary_table_is_read_measured_and_appended_to_as_it_is(spark, database):
+    schema = schema_of(time=TIME, name=TEXT)
+    old, new = [(datetime(2025, 3, 1), "old"), (None, "old")], [(datetime(2025, 3, 2), None)] * 2
+    writer = constant_table(spark, old, schema).toDF("TIME", "Full Name").write
+    writer.option("createTableColumnTypes", "`Full Name` VARCHAR(20)").jdbc(database.url, "entries")
+    log = DatabaseLog(spark, database, "entries", schema, {"name": "Full Name"})
+    for _ in range(2):
+        log.append(constant_table(spark, new, schema), "batch")
+    assert_rows(log.read(), old + new)
+    assert spark.read.jdbc(database.url, "entries").columns == ["TIME", "Full Name"]
+    assert_rows(log.size_and_latest("time"), [(4, datetime(2025, 3, 2))])
+    assert "Aggregate" not in plan_of(log.size_and_latest("time"))
+
+
 def test_a_database_does_not_show_its_password():
     # The login is made up.
     database = Database("jdbc:example", "planner", "not-a-secret")
