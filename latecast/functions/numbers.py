@@ -1,8 +1,13 @@
 """Arithmetic that is safe for nulls, NaN, infinities and zero divisors."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Squares overflow beyond about 2^512. Dividing by this power of two is exact, and brings any double below that.
+_SHRINK = 2.0**600
+
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
@@ -19,6 +24,11 @@ def weighted_mean(value: Column, weight: Column) -> Column:
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
 
 
+def without_overflow(aggregate: Callable[[Column], Column], value: Column) -> Column:
+    """Aggregate: the mean or spread of finite values, even of those whose sums or squares exceed a double."""
+    return F.when(F.max(F.abs(value)) < 1e140, aggregate(value)).otherwise(aggregate(value / _SHRINK) * _SHRINK)
+
+
 def total(value: Column | str) -> Column:
     """Aggregate: the sum, which is zero instead of null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from latecast.functions.text import quoted
-from latecast.operators import distributions, profiling
+from latecast.operators import correlation, distributions, profiling
 from latecast.operators.cleaning import first_identical_columns
 from latecast.operators.rows import constant_table
 from latecast.schemas import CORRELATED_COLUMNS, DISTRIBUTION_COLUMNS
@@ -16,7 +16,7 @@ def quality_reports(orders: DataFrame) -> dict[str, DataFrame]:
     return {
         "identical_columns": profiling.identical_column_pairs(orders),
         "column_profile": profiling.profile_columns(orders),
-        "correlations": profiling.correlation_matrix(orders, CORRELATED_COLUMNS),
+        "correlations": correlation.correlation_matrix(orders, CORRELATED_COLUMNS),
         "outliers": distributions.outlier_counts(orders, DISTRIBUTION_COLUMNS),
     }
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latecast.functions.numbers import is_finite, total
+from latecast.functions.numbers import is_finite, total, without_overflow
 from latecast.functions.text import quoted
 from latecast.operators.ordering import with_preceding
 from latecast.operators.rows import constant_table
@@ -151,7 +151,7 @@ def density_curve(table: DataFrame, columns: Sequence[str], points: int = 200) -
             F.count("*").alias("value_count"),
             F.min("value").alias("minimum"),
             F.expr("max(value) - min(value)").alias("span"),
-            F.expr("stddev(value) * pow(count(*), -0.2D)").alias("bandwidth"),
+            (without_overflow(F.stddev, F.col("value")) * F.expr("pow(count(*), -0.2D)")).alias("bandwidth"),
         )
     )
     negligible = _DENSITY_FLOOR * math.ulp(1.0)

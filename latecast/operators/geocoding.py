@@ -73,7 +73,8 @@ def build_gazetteer(replies: DataFrame) -> Lookup:
 
 def gazetteer_of(locations: DataFrame) -> Lookup:
     """The same, from a stored result of `summarize_replies`."""
-    return Lookup(locations.where("dest_lat IS NOT NULL").select("location_str", "dest_lat", "dest_lon"), "location_str")
+    resolved = locations.where("dest_lat IS NOT NULL")
+    return Lookup(resolved.select("location_str", "dest_lat", "dest_lon"), "location_str")
 
 
 def attach_coordinates(orders: DataFrame, gazetteer: Lookup) -> DataFrame:

@@ -122,7 +122,8 @@ def _file_headers(lines: DataFrame) -> DataFrame:
     """Each file with a sound ``_header``, and the ``_places`` in it of the table's fields."""
     # No header has a digit, which spares sorting the text of the records.
     header = F.when(~F.col("line_text").rlike(r"\d"), F.col("line_text")).alias("_header")
-    first = first_per_key(lines.where("line_text != ''").select("file_path", "line_id", header), ["file_path"], ["line_id"])
+    filled = lines.where("line_text != ''").select("file_path", "line_id", header)
+    first = first_per_key(filled, ["file_path"], ["line_id"])
     labels = F.transform(F.split(F.lower("_header"), ","), lambda label: F.btrim(label, F.lit('" ')))
     places = F.zip_with(
         _texts(ORDER_ITEMS.names),
@@ -131,7 +132,7 @@ def _file_headers(lines: DataFrame) -> DataFrame:
     )
     placed = first.withColumn("labels", labels).withColumn("places", places)
     sound = placed.where((F.array_size("labels") == len(ORDER_FIELDS)) & (F.array_min("places") >= 0))
-    return sound.select("file_path", "_header", F.array_join(F.col("places").cast("array<string>"), ",").alias("_places"))
+    return sound.selectExpr("file_path", "_header", "array_join(CAST(places AS array<string>), ',') AS _places")
 
 
 def _rearranged(fields: Column) -> Column:

@@ -4,14 +4,14 @@ Numeric columns are stacked and grouped by their position. Spark compiles that i
 to interpret a single row of several hundred aggregates.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import combinations, product
+from collections.abc import Iterable, Mapping
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from latecast.functions.numbers import clamp, finite_or_null, is_finite
+from latecast.functions.numbers import finite_or_null, without_overflow
 from latecast.functions.text import quoted
 from latecast.operators.rows import constant_table
 
@@ -86,39 +86,6 @@ def identical_column_pairs(table: DataFrame) -> DataFrame:
     return pairs.drop("pair_no")
 
 
-def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's ``r`` for every ordered pair of columns, each over the rows where both are finite.
-
-    ``r`` is null where either column is constant on those rows.
-    """
-    values = table.select(F.array([F.col(quoted(name)).cast("double") for name in columns]).alias("values"))
-    # Spark's ``corr`` raises an error on a constant column.
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    upper_half = (
-        values.select("values", F.posexplode("values").alias("a", "x"))
-        .where(is_finite("x"))
-        .select("a", "x", F.posexplode("values").alias("b", "y"))
-        .where(F.expr("a <= b") & is_finite("y"))
-        .groupBy("a", "b")
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.when(F.expr("min(x) < max(x) AND min(y) < max(y)"), pearson).alias("r"),
-        )
-    )
-    cells = constant_table(
-        table.sparkSession,
-        [(*sorted((a, b)), columns[a], columns[b]) for a, b in product(range(len(columns)), repeat=2)],
-        "a int, b int, column_a string, column_b string",
-    )
-    r = F.col("r")
-    bounded = F.when(F.expr("a = b"), 1.0).otherwise(clamp(r, -1.0, 1.0))
-    return (
-        cells.join(upper_half, ["a", "b"], "left")
-        .fillna(0, "pair_count")
-        .select("column_a", "column_b", "pair_count", F.when(is_finite(r), bounded).alias("r"))
-    )
-
-
 def _stacked(values: Iterable[Column]) -> Column:
     """Generator: one row with the position and the value of each of several columns of one type."""
     return F.posexplode(F.array(*values))
@@ -127,11 +94,11 @@ def _stacked(values: Iterable[Column]) -> Column:
 def _profile_numbers(table: DataFrame, columns: Mapping[int, Column]) -> DataFrame:
     stacked = table.select(_stacked(c.cast("double") for c in columns.values()).alias("position", "value"))
     number = finite_or_null(F.col("value"))
-    least, greatest, spread = F.min(number), F.max(number), F.stddev(number)
+    least, greatest, spread = F.min(number), F.max(number), without_overflow(F.stddev, number)
     profiles = stacked.groupBy("position").agg(
         (F.count("*") - F.count("value")).alias("null_count"),
         F.count("value").alias("value_count"),
-        F.avg(number).alias("mean"),
+        without_overflow(F.avg, number).alias("mean"),
         # Merging the moments of several tasks can leave a trace of spread in a constant column.
         F.when(least == greatest, spread * 0).otherwise(spread).alias("stddev"),
         least.alias("min_number"),

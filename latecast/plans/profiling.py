@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from latecast.jobs.profiling import narrow_table
-from latecast.operators import cleaning, distributions, profiling
+from latecast.operators import cleaning, correlation, distributions, profiling
 from latecast.operators.ordering import preview
 from latecast.plans.inputs import orders
 from latecast.schemas import CORRELATED_COLUMNS, DISTRIBUTION_COLUMNS
@@ -42,7 +42,7 @@ def prune_order_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations between the numeric order columns."""
-    return profiling.correlation_matrix(orders(spark, data_dir, spread=True), CORRELATED_COLUMNS)
+    return correlation.correlation_matrix(orders(spark, data_dir, spread=True), CORRELATED_COLUMNS)
 
 
 def iqr_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:

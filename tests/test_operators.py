@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from latecast.operators.cleaning import prune_columns
+from latecast.operators.correlation import correlation_matrix
+from latecast.operators.distributions import density_curve
 from latecast.operators.joins import Lookup, frequent_values, positional_join
 from latecast.operators.order_records import accepted_records, parse_exports, parse_order_lines
 from latecast.operators.ordering import number_rows, preview, with_preceding
@@ -98,6 +100,15 @@ def test_profiles_take_any_column_name(spark):
     assert_rows(profile_columns(table), expected)
 
 
+def test_huge_values_do_not_overflow_spreads_and_correlations(spark):
+    rows = [(0.0, 0.0, 1.0), (1.0, 0.0, 2.0), (2.0, 0.0, 3.0), (4e160, -4e300, None)]
+    table = constant_table(spark, rows, "x double, y double, z double")
+    assert_rows(profile_columns(table).select("mean", "stddev"), [(1e160, 2e160), (-1e300, 2e300), (2.0, 1.0)])
+    matrix = correlation_matrix(table, table.columns).where("column_a < column_b")
+    assert_rows(matrix, [("x", "y", 4, -1.0), ("x", "z", 3, 1.0), ("y", "z", 3, None)])
+    assert_rows(density_curve(table, ["x"]).select("density"), [(0.0,)] * 200)
+
+
 def test_pruning_ignores_unknown_names(skewed_rows):
     assert prune_columns(prune_columns(skewed_rows, ["id", "other"]), ["id"]).columns == ["key"]
 
@@ -111,7 +122,8 @@ def test_csv_text_survives_whatever_characters_it_holds(spark):
 
 def test_a_header_may_order_the_fields_freely_but_must_name_each_once(spark):
     record = order(7, days_real=6, days_scheduled=2, order_city='A, "B"')
-    titles, line, backwards = [f.title for f in ORDER_FIELDS], csv_line(record), csv_line(dict(reversed(record.items())))
+    titles = [field.title for field in ORDER_FIELDS]
+    line, backwards = csv_line(record), csv_line(dict(reversed(record.items())))
     sound = {"titles": (titles, line), "names": (list(record), line), "backwards": (titles[::-1], backwards)}
     faulty = {"short": titles[1:], "long": [*titles, "Extra"], "twice": [titles[1], *titles[1:]], "none": []}
     files = sound | {path: (header, line) for path, header in faulty.items()}
