@@ -25,6 +25,7 @@ _OPTION_HELP = {
     "state": "folder for the job's progress and quarantine; give the same one again to resume",
     "interval": "time between two batches",
     "once": "process what has arrived, then stop",
+    "compacting": "compact logs in folders every hour, and an hour later remove this run's small files",
     "output": "folder that the results are published in",
     "name": "a ready-made query from latecast.plans, such as lateness.late_rate_by_mode",
     "data_dir": "folder with one <table>.parquet for each input table",

@@ -4,23 +4,33 @@ Secrets come from the environment, so that they stay out of process lists and jo
 """
 
 import os
+from dataclasses import replace
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from latecast.jobs.geocoding import export_coordinates, look_up_backlog
 from latecast.jobs.ingest import ingest_files, load_orders, merge_deliveries
-from latecast.jobs.monitoring import archive_predictions, check_health, refresh_dashboard, roll_up_statistics
+from latecast.jobs.monitoring import (
+    Compactor,
+    archive_predictions,
+    changed_days,
+    check_health,
+    refresh_dashboard,
+    roll_up_statistics,
+)
 from latecast.jobs.profiling import profile_orders
 from latecast.jobs.rehearsal import replay_orders
-from latecast.jobs.scoring import answer_requests, backfill_statistics, score_history
+from latecast.jobs.scoring import answer_requests, backfill_statistics, publish_standard_model, score_history
 from latecast.jobs.training import train_model, write_feature_table
 from latecast.model.risk_model import load_model
+from latecast.model.what_if import explain_requests
 from latecast.operators.events import valid_events
 from latecast.operators.geocoding import build_gazetteer
 from latecast.operators.joins import Lookup
 from latecast.operators.order_records import parse_exports
-from latecast.schemas import GEOCODE_RESPONSES, ORDER_EVENT_LINES, PREDICTION_LOG
+from latecast.operators.statistics import DASHBOARD_DOCUMENTS
+from latecast.schemas import GEOCODE_RESPONSES, ORDER_EVENT_LINES, PREDICTION_LOG, PREDICTION_TITLES, SCORING_REQUESTS
 from latecast.sources.database import Database, DatabaseLog
 from latecast.sources.documents import StatsCollection, stats_stream
 from latecast.sources.folders import Folder
@@ -28,6 +38,7 @@ from latecast.sources.geocoder import http_geocoder
 from latecast.sources.lines import file_stream, is_socket, line_stream, numbered_lines, read_lines
 from latecast.sources.logs import FileLog, Log
 from latecast.sources.tables import publish_table, read_parquet, read_report
+from latecast.sources.timed_log import TimedLog
 from latecast.streaming.alerts import RiskAlerts
 from latecast.streaming.deliveries import delivery_scoring_job
 from latecast.streaming.gazetteer import gazetteer_job, stored_gazetteer
@@ -105,6 +116,17 @@ def what_if(spark: SparkSession, requests: str, model: str, output: str) -> None
     publish_table(answer_requests(spark, requests, model), Folder(spark, output))
 
 
+def explain(spark: SparkSession, requests: str, model: str, output: str) -> None:
+    """Divide the risk of each valid what-if request among the model's five features."""
+    risk_model, asked = load_model(spark, model), read_parquet(Folder(spark, requests), SCORING_REQUESTS)
+    publish_table(explain_requests(asked, risk_model), Folder(spark, output))
+
+
+def export_model(spark: SparkSession, model: str, output: str) -> None:
+    """Publish a saved model as a Spark ML pipeline, which other applications can load without this package."""
+    publish_standard_model(spark, model, output)
+
+
 def serve(
     spark: SparkSession,
     source: str,
@@ -116,6 +138,7 @@ def serve(
     collection: str = _COLLECTION,
     interval: str = DEFAULT_INTERVAL,
     once: bool = False,
+    compacting: bool = False,
 ) -> None:
     """Score the live feed of order events, and log predictions and per-mode statistics for every batch.
 
@@ -127,7 +150,14 @@ def serve(
         StatsCollection(spark, statistics, collection),
         quarantine_log(folder, lines.schema),
     )
-    _run(scoring_job(lines, risk_model, sinks, folder / "checkpoint", resumable=not is_socket(source)), interval, once)
+    job = scoring_job(lines, risk_model, sinks, folder / "checkpoint", resumable=not is_socket(source))
+    compact_logs = Compactor([sinks.predictions, sinks.statistics] if compacting else [])
+
+    def upkeep() -> None:
+        job.upkeep()
+        compact_logs()
+
+    _run(replace(job, upkeep=upkeep), interval, once)
 
 
 def serve_exports(
@@ -177,7 +207,8 @@ def alerts(
 
 def dashboard(spark: SparkSession, statistics: str, output: str, collection: str = _COLLECTION) -> None:
     """Publish the dashboard's key figures and chart data from the newest statistics."""
-    refresh_dashboard(StatsCollection(spark, statistics, collection).read(), Folder(spark, output)).show(truncate=False)
+    newest = StatsCollection(spark, statistics, collection).newest(DASHBOARD_DOCUMENTS)
+    refresh_dashboard(newest, Folder(spark, output)).show(truncate=False)
 
 
 def health(
@@ -185,19 +216,29 @@ def health(
 ) -> int:
     """Check that both logs can be read and hold data. The exit code is 0 only if they do."""
     logs = _prediction_log(spark, predictions, table), StatsCollection(spark, statistics, collection)
-    sinks = check_health(spark, *(log.read for log in logs))
+    sinks = check_health(spark, *logs)
     sinks.show(truncate=False)
     return 0 if sinks.where("NOT healthy").isEmpty() else 1
 
 
+def compact(
+    spark: SparkSession, statistics: str, predictions: str | None = None, collection: str = _COLLECTION
+) -> None:
+    """Merge the many small writes of logs in folders into a few files per hour, while the live job goes on."""
+    logs = [StatsCollection(spark, statistics, collection)]
+    Compactor([*logs, _prediction_log(spark, predictions, _TABLE)] if predictions else logs)()
+
+
 def archive(spark: SparkSession, predictions: str, output: str, table: str = _TABLE) -> None:
-    """Copy the log of predictions into an archive with a folder per day."""
-    archive_predictions(_prediction_log(spark, predictions, table).read(), Folder(spark, output))
+    """Copy the days on which the log of predictions has changed into an archive with a folder per day."""
+    with changed_days(_prediction_log(spark, predictions, table), Folder(spark, output)) as rows:
+        archive_predictions(rows, Folder(spark, output))
 
 
 def roll_up(spark: SparkSession, statistics: str, output: str, collection: str = _COLLECTION) -> None:
-    """Condense the per-batch statistics into an hourly history."""
-    roll_up_statistics(StatsCollection(spark, statistics, collection).read(), Folder(spark, output))
+    """Condense the days on which the per-batch statistics have changed into an hourly history."""
+    with changed_days(StatsCollection(spark, statistics, collection), Folder(spark, output)) as rows:
+        roll_up_statistics(rows, Folder(spark, output))
 
 
 def backfill(spark: SparkSession, lines: str, model: str, output: str) -> None:
@@ -234,12 +275,15 @@ COMMANDS = (
     train,
     score,
     what_if,
+    explain,
+    export_model,
     serve,
     serve_exports,
     totals,
     alerts,
     dashboard,
     health,
+    compact,
     archive,
     roll_up,
     backfill,
@@ -259,9 +303,9 @@ def _gazetteer(spark: SparkSession, path: str) -> Lookup:
 
 def _prediction_log(spark: SparkSession, address: str, table: str) -> Log:
     if not address.startswith("jdbc:"):
-        return FileLog(Folder(spark, address), PREDICTION_LOG)
+        return TimedLog(Folder(spark, address), PREDICTION_LOG, "event_time")
     user, password, jdbc_class = (os.environ.get(f"LATECAST_DB_{name}") for name in ("USER", "PASSWORD", "CLASS"))
-    return DatabaseLog(spark, Database(address, user, password, jdbc_class), table, PREDICTION_LOG)
+    return DatabaseLog(spark, Database(address, user, password, jdbc_class), table, PREDICTION_LOG, PREDICTION_TITLES)
 
 
 def _run(job: StreamJob, interval: str, once: bool) -> None:

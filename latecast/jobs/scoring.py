@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.model.risk_model import RiskModel, load_model
+from latecast.model.spark_ml import write_standard_model
 from latecast.model.what_if import score_requests
 from latecast.operators.events import valid_events
 from latecast.operators.geocoding import attach_distance
@@ -28,6 +29,14 @@ def answer_requests(spark: SparkSession, requests_path: str, model_path: str) ->
     return score_requests(read_parquet(Folder(spark, requests_path), SCORING_REQUESTS), model)
 
 
+def publish_standard_model(spark: SparkSession, model_path: str, output_path: str) -> str:
+    """Publish a saved model as a Spark ML pipeline, and return the path to give to ``PipelineModel.load``."""
+    model, output = load_model(spark, model_path), Folder(spark, output_path)
+    with output.new_version() as draft:
+        write_standard_model(model.forest, model.numbering, draft)
+    return output.current().path
+
+
 def backfill_statistics(lines: DataFrame, model: RiskModel, output: Folder) -> DataFrame:
     """Rebuild the documents that the live job would have written for stored lines, by their ``received_at``.
 

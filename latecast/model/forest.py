@@ -30,6 +30,7 @@ class Tree(NamedTuple):
     left: np.ndarray
     right: np.ndarray
     late_share: np.ndarray
+    weight: np.ndarray
 
     def cut_back(self, max_depth: int) -> "Tree":
         """The tree as Spark ML would have left it at ``max_depth``: sibling leaves that agree are merged."""
@@ -60,6 +61,8 @@ class Forest:
     def __init__(self, spark: SparkSession, trees: Sequence[Tree]):
         if not trees:
             raise ValueError("The model has no trees")
+        if not all(np.isfinite(tree.late_share[tree.feature == LEAF]).all() for tree in trees):
+            raise ValueError("The model has a leaf without a late share")
         self.spark = spark
         self.trees = tuple(trees)
 
@@ -76,13 +79,15 @@ class Forest:
             raise ValueError(f"The model has more than {MAX_NODES} nodes")
         trees = []
         for _, nodes in flat.to_pandas().sort_values("node_no").groupby("tree_id"):
+            weight = nodes["on_time_count"].astype(float) + nodes["late_count"]
             trees.append(
                 Tree(
                     feature=nodes["feature_index"].to_numpy(),
                     threshold=nodes["threshold"].to_numpy(),
                     left=nodes["node_no"].searchsorted(nodes["left_no"]),
                     right=nodes["node_no"].searchsorted(nodes["right_no"]),
-                    late_share=(nodes["late_count"] / (nodes["on_time_count"] + nodes["late_count"])).to_numpy(),
+                    late_share=(nodes["late_count"] / weight).to_numpy(),
+                    weight=weight.to_numpy(),
                 )
             )
         return cls(table.sparkSession, trees)
@@ -144,7 +149,7 @@ class Forest:
         def walk_forest(*columns: pa.Array) -> pa.Array:
             values = np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
             total = np.zeros(values.shape[1])
-            for feature, threshold, left, right, late_share in shared_trees.value:
+            for feature, threshold, left, right, late_share, _ in shared_trees.value:
                 node = np.zeros(len(total), dtype=np.intp)
                 moving = np.flatnonzero(feature[node] != LEAF)
                 while len(moving):

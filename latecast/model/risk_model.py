@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from latecast.functions.shipping import LABEL
 from latecast.model.features import FEATURES, ModeNumbering, with_features
 from latecast.model.forest import Forest
-from latecast.model.spark_ml import find_forest, saved_nodes
+from latecast.model.spark_ml import read_standard_model
 from latecast.schemas import FOREST_TREES
 from latecast.session import run_together
 from latecast.sources.folders import Folder
@@ -59,14 +59,14 @@ def load_model(spark: SparkSession, path: str) -> RiskModel:
     """Load the newest model saved under ``path``, or one version of it.
 
     A bare Parquet table of trees can be loaded too, and so can a forest, pipeline or cross-validator saved by
-    Spark ML. These must take the features in the order of `FEATURES`, with modes under the serving index.
+    Spark ML; see `read_standard_model`. Unless they number the modes themselves, they get the serving index.
     """
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"There is no saved model at {path}")
     folder = Folder(spark, path).current()
     parts = folder.names()
     if "metadata" in parts:
-        return RiskModel(Forest.from_nodes(saved_nodes(find_forest(folder))))
+        return RiskModel(*read_standard_model(folder))
     if "trees" not in parts:
         return RiskModel(Forest.from_table(read_parquet(folder, FOREST_TREES)))
     forest, numbering, settings = run_together(

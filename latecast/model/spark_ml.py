@@ -1,24 +1,51 @@
-"""Reading the random forests that Spark ML saves."""
+"""Reading and writing random forests in the form in which Spark ML saves them."""
 
-from pyspark.sql import DataFrame
+import json
+import re
+import time
+from collections.abc import Sequence
 
-from latecast.model.features import FEATURES
-from latecast.sources.folders import Folder
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
+
+from latecast.model.features import FEATURES, ModeNumbering
+from latecast.model.forest import LEAF, Forest, Tree
+from latecast.operators.rows import constant_table
+from latecast.schemas import ORDER_FIELDS
+from latecast.sources.folders import Folder, run_folder
 from latecast.sources.tables import read_parquet
 
-# The parts of Spark ML's saved tree format that scoring needs.
+# What other applications call the model's inputs: the titles of the CSV exports, and two derived columns.
+STANDARD_NAMES = {name: title for name, _, title in ORDER_FIELDS if name in (*FEATURES, "shipping_mode")} | {
+    "mode_index": "ShippingMode_index",
+    "distance": "distance",
+}
+
+# Spark ML keeps all labels of an indexer in one list.
+MAX_EXPORTED_MODES = 100_000
+
+_PACKAGE = "org.apache.spark.ml."
+_FOREST = "classification.RandomForestClassificationModel"
+_TREE = "classification.DecisionTreeClassificationModel"
+_ASSEMBLER = "feature.VectorAssembler"
+_INDEXER = "feature.StringIndexerModel"
+
 _SAVED_NODES = """
 treeID int,
-nodeData struct<id int, impurityStats array<double>, rawCount bigint, leftChild int, rightChild int,
+nodeData struct<id int, prediction double, impurity double, impurityStats array<double>, rawCount bigint, gain double,
+                leftChild int, rightChild int,
                 split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>
 """
 
 
 def saved_nodes(forest: Folder) -> DataFrame:
-    """The nodes of a saved ``RandomForestClassificationModel``: ``tree_id`` and the fields of ``TREE_NODE``."""
+    """The nodes of a saved forest: ``tree_id`` and the fields of ``TREE_NODE``, with weighted counts as doubles."""
     nodes = read_parquet(forest / "data", _SAVED_NODES).select("treeID", "nodeData.*")
     # On tiny inputs a bootstrap sample can be empty; such a tree has no vote.
-    return nodes.where("rawCount > 0").selectExpr(
+    return nodes.where("NOT rawCount <=> 0").selectExpr(
         "bigint(treeID) AS tree_id",
         "id AS node_no",
         "split.featureIndex AS feature_index",
@@ -26,19 +53,118 @@ def saved_nodes(forest: Folder) -> DataFrame:
               raise_error('The forest splits on categories; only thresholds can be scored')) AS threshold""",
         "leftChild AS left_no",
         "rightChild AS right_no",
-        "bigint(impurityStats[0]) AS on_time_count",
-        "bigint(impurityStats[1]) AS late_count",
+        "impurityStats[0] AS on_time_count",
+        "impurityStats[1] AS late_count",
     )
 
 
-def find_forest(model: Folder) -> Folder:
-    """The forest in a saved ``CrossValidatorModel`` or ``PipelineModel``, or the model itself if it is one."""
+def read_standard_model(model: Folder) -> tuple[Forest, ModeNumbering | None]:
+    """A saved forest, pipeline or cross-validator, scoring exactly as Spark ML would. Anything else is refused.
+
+    A pipeline may index the shipping mode, and must then assemble the five features, in any order and by their own
+    or their `STANDARD_NAMES`. A forest on its own names no columns, and is taken to have the order of `FEATURES`.
+    """
     if "bestModel" in model.names():
         model = model / "bestModel"
-    if "stages" in model.names():
-        model = model / "stages" / (model / "stages").names()[-1]
-    metadata = model.spark.read.json((model / "metadata").path, "class string, numFeatures int, numClasses int")
-    kind, features, classes = metadata.first()
-    if not kind.endswith(".RandomForestClassificationModel") or (features, classes) != (len(FEATURES), 2):
-        raise ValueError(f"{model.path} is not a two-class random forest on {', '.join(FEATURES)}")
-    return model
+    *preparations, classifier = [model / "stages" / name for name in (model / "stages").names()] or [model]
+    saved = _metadata(classifier)
+    if (saved["class"], saved.get("numFeatures"), saved.get("numClasses")) != (_PACKAGE + _FOREST, len(FEATURES), 2):
+        raise ValueError(f"{classifier.path} is not a two-class random forest on {', '.join(FEATURES)}")
+    if len(set(saved.get("thresholds", [1]))) > 1:
+        raise ValueError(f"{classifier.path} predicts by thresholds of its own")
+    forest = Forest.from_nodes(saved_nodes(classifier))
+    if not preparations:
+        return forest, None
+
+    stages = [_metadata(stage) for stage in preparations]
+    kinds = [stage["class"].removeprefix(_PACKAGE) for stage in stages]
+    if kinds not in ([_ASSEMBLER], [_INDEXER, _ASSEMBLER]) or stages[-1]["outputCol"] != saved["featuresCol"]:
+        raise ValueError(f"{model.path} prepares its features in a way that can't be honoured: {', '.join(kinds)}")
+    inputs, numbering = stages[-1]["inputCols"], None
+    if kinds[0] == _INDEXER:
+        if _own_name(stages[0].get("inputCol", "")) != "shipping_mode" or stages[0]["outputCol"] not in inputs:
+            raise ValueError(f"{model.path} has an indexer that can't be honoured")
+        inputs = ["mode_index" if name == stages[0]["outputCol"] else name for name in inputs]
+        labels = read_parquet(preparations[0] / "data", "labelsArray array<array<string>>")
+        numbering = ModeNumbering(labels.selectExpr("posexplode(labelsArray[0]) AS (mode_index, shipping_mode)"))
+    return _in_own_order(forest, inputs), numbering
+
+
+def write_standard_model(forest: Forest, numbering: ModeNumbering | None, folder: Folder) -> None:
+    """Save a ``PipelineModel`` that any Spark session can load and apply to columns with the `STANDARD_NAMES`.
+
+    With a ``numbering``, the pipeline derives the mode index from the shipping mode itself.
+    """
+    stages = [VectorAssembler(inputCols=[STANDARD_NAMES[name] for name in FEATURES], outputCol="features")]
+    if numbering is not None:
+        modes = [row.shipping_mode for row in numbering.table.orderBy("mode_index").take(MAX_EXPORTED_MODES + 1)]
+        if len(modes) > MAX_EXPORTED_MODES:
+            raise ValueError(f"The model numbers more than {MAX_EXPORTED_MODES} shipping modes")
+        columns = STANDARD_NAMES["shipping_mode"], STANDARD_NAMES["mode_index"]
+        stages.insert(0, StringIndexerModel.from_labels(modes, *columns, handleInvalid="keep"))
+    PipelineModel([*stages, _standard_forest(forest)]).save(folder.path)
+
+
+def _metadata(stage: Folder) -> dict:
+    """A stage's class and figures, together with its parameters."""
+    saved = json.loads(stage.spark.read.text((stage / "metadata").path).first().value)
+    return saved.get("defaultParamMap", {}) | saved["paramMap"] | saved
+
+
+def _own_name(column: str) -> str | None:
+    def plain(name: str) -> str:
+        return re.sub("[^a-z]", "", name.lower())
+
+    return next((name for name, title in STANDARD_NAMES.items() if plain(column) in (plain(name), plain(title))), None)
+
+
+def _in_own_order(forest: Forest, inputs: Sequence[str]) -> Forest:
+    names = [_own_name(column) for column in inputs]
+    if set(names) != set(FEATURES):
+        raise ValueError(f"The model's inputs can't be honoured: {', '.join(inputs)}")
+    positions = np.array([*map(FEATURES.index, names), LEAF])
+    return Forest(forest.spark, [tree._replace(feature=positions[tree.feature]) for tree in forest.trees])
+
+
+def _standard_forest(forest: Forest) -> RandomForestClassificationModel:
+    """Spark ML builds a forest only by fitting or by loading one, so the trees are laid out as it would save them."""
+    spark, folder = forest.spark, run_folder(forest.spark, "standard-forest")
+    nodes = [(number, node) for number, tree in enumerate(forest.trees) for node in _standard_nodes(tree)]
+    trees = [(number, _new_metadata(spark, _TREE), 1.0) for number in range(len(forest.trees))]
+    constant_table(spark, nodes, _SAVED_NODES).coalesce(1).write.parquet((folder / "data").path)
+    described = constant_table(spark, trees, "treeID int, metadata string, weights double")
+    described.coalesce(1).write.parquet((folder / "treesMetadata").path)
+    (folder / "metadata" / "part-00000").write_bytes(_new_metadata(spark, _FOREST, numTrees=len(trees)).encode())
+    loaded = RandomForestClassificationModel.load(folder.path)
+    folder.discard()
+    return loaded
+
+
+def _standard_nodes(tree: Tree) -> list[tuple]:
+    """The nodes numbered level by level, since Spark ML needs every child after its parent."""
+    nodes, order = [], [0]
+    for number, node in enumerate(order):
+        late = float(np.nan_to_num(tree.late_share[node]))
+        branches = (-1, -1, (-1, [], -1))
+        if tree.feature[node] != LEAF:
+            branches = (len(order), len(order) + 1, (int(tree.feature[node]), [float(tree.threshold[node])], -1))
+            order += [tree.left[node], tree.right[node]]
+        examples = max(round(tree.weight[node]), 1)
+        nodes.append((number, float(late > 0.5), 2 * late * (1 - late), [1 - late, late], examples, 0.0, *branches))
+    return nodes
+
+
+def _new_metadata(spark: SparkSession, kind: str, **parameters: int) -> str:
+    return json.dumps(
+        {
+            "class": _PACKAGE + kind,
+            "uid": kind.rpartition(".")[2],
+            "sparkVersion": spark.version,
+            "timestamp": int(time.time() * 1000),
+            "paramMap": {"impurity": "gini", **parameters},
+            "defaultParamMap": {},
+            "numFeatures": len(FEATURES),
+            "numClasses": 2,
+            **parameters,
+        }
+    )

@@ -113,7 +113,9 @@ class FittedForest:
         settings = self._spark.range(1, numPartitions=1).select(
             [F.lit(value).alias(name) for name, value in values.items()]
         )
-        trees = self._nodes.groupBy("tree_id").agg(F.collect_list(F.struct(*TREE_NODE.names)).alias("nodes"))
+        # Every bundle weighs a whole number of orders, so the counts lose nothing as integers.
+        node = F.struct(*TREE_NODE.names).cast(TREE_NODE)
+        trees = self._nodes.groupBy("tree_id").agg(F.collect_list(node).alias("nodes"))
         write_model(folder, trees, numbering, settings)
 
     def save(self, path: str, numbering: ModeNumbering) -> None:

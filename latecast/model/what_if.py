@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from latecast.functions.numbers import is_finite
 from latecast.functions.shipping import SHIPPING_MODES, is_known_mode
+from latecast.model.explanations import with_contributions
 from latecast.model.risk_model import RiskModel
 
 # The inclusive bounds of a request's numbers, in the order in which they are checked.
@@ -43,7 +44,7 @@ def score_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
 
 def compare_modes(requests: DataFrame, model: RiskModel) -> DataFrame:
     """Each valid request scored under every shipping mode, beside its risk under the mode that it names."""
-    as_requested = _score(requests.where(F.coalesce(*_violations().values()).isNull()), model)
+    as_requested = _score(valid_requests(requests), model)
     alternatives = (
         as_requested.withColumnsRenamed({"shipping_mode": "requested_mode", "risk": "requested_risk"})
         .drop("mode_index")
@@ -59,6 +60,17 @@ def compare_modes(requests: DataFrame, model: RiskModel) -> DataFrame:
     )
 
 
+def explain_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
+    """For each valid request and feature, how much that feature moves the risk away from the base risk."""
+    explained = with_contributions(_score(valid_requests(requests), model), model.forest)
+    return explained.select("request_id", "feature", "contribution", "base_risk", "risk")
+
+
+def valid_requests(requests: DataFrame) -> DataFrame:
+    """The requests that break no rule."""
+    return requests.where(F.coalesce(*_violations().values()).isNull())
+
+
 def _violations() -> dict[str, Column]:
     """For each field, in checking order, the way in which it breaks its rule, or null."""
     violations = {}

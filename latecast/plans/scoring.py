@@ -1,10 +1,13 @@
 """Applying the saved model to stored orders and requests, and judging what it says."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from latecast.jobs.scoring import answer_requests, score_history
+from latecast.jobs.scoring import answer_requests, publish_standard_model, score_history
 from latecast.model import diagnostics, evaluation, what_if
-from latecast.model.features import ModeNumbering
+from latecast.model.features import ModeNumbering, with_features
+from latecast.model.spark_ml import STANDARD_NAMES
 from latecast.operators.events import valid_events
 from latecast.plans.inputs import event_lines, gazetteer, located_orders, orders, read_table, saved_model, table_folder
 from latecast.session import run_together
@@ -33,6 +36,22 @@ def request_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return what_if.compare_modes(read_table(spark, data_dir, "scoring_requests"), saved_model(spark, data_dir))
 
 
+def explain_request_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each valid what-if request got its risk: the exact Shapley value of each of the five features."""
+    requests = read_table(spark, data_dir, "scoring_requests", spread=True)
+    return what_if.explain_requests(requests, saved_model(spark, data_dir))
+
+
+def export_standard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the saved model as a Spark ML pipeline, and score the valid requests with that alone."""
+    saved = table_folder(spark, data_dir, "forest_trees")
+    pipeline = PipelineModel.load(publish_standard_model(spark, saved.path, run_folder(spark, "standard-model").path))
+    requests = what_if.valid_requests(read_table(spark, data_dir, "scoring_requests"))
+    inputs = with_features(requests.withColumnRenamed("distance_km", "distance")).withColumnsRenamed(STANDARD_NAMES)
+    scored = pipeline.transform(inputs).withColumn("risk", vector_to_array("probability")[1])
+    return scored.selectExpr("request_id", "risk", "int(prediction) AS prediction")
+
+
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's confusion matrix, accuracy, precision, recall and F1 on the order history."""
     return evaluation.classification_metrics(_scored_history(spark, data_dir))

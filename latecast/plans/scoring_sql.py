@@ -41,6 +41,8 @@ SELECT request_id, arg_min(field_name, field_no), NULL, NULL, NULL, NULL
 FROM ({_CHECKED_FIELDS}) WHERE violation IS NOT NULL GROUP BY request_id
 """
 
+REQUEST_RISKS = f"SELECT request_id, risk, prediction FROM ({with_risk(_VALID_REQUESTS)})"
+
 _REQUESTS_IN_EVERY_MODE = f"""
 SELECT * REPLACE (other AS shipping_mode), other = r.shipping_mode AS is_requested
 FROM ({_VALID_REQUESTS}) r, (SELECT unnest(list_value{KNOWN_MODES}) AS other)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from latecast.functions.times import parse_order_date, utc_month
 from latecast.jobs.training import held_out_quality, item_scores, prepare_orders, train_model, write_feature_table
 from latecast.model.baseline_tree import grow_tree
+from latecast.model.destination_history import destination_features
 from latecast.model.evaluation import compare_models
 from latecast.model.features import ModeNumbering, compare_numberings, feature_table, with_features
 from latecast.model.risk_model import load_model
@@ -15,7 +16,7 @@ from latecast.operators.events import valid_events
 from latecast.plans.inputs import event_lines, gazetteer, orders, replay_table, saved_model
 from latecast.schemas import BIGINT, DOUBLE, INT, schema_of
 from latecast.sources.folders import run_folder
-from latecast.sources.tables import write_reports
+from latecast.sources.tables import publish_table, write_reports
 from latecast.streaming.scoring import ScoringSinks, scoring_job
 
 # The forest size that is put into service when there is no time for a search.
@@ -28,6 +29,11 @@ def order_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("distance_filled", "features")
 
 
+def destination_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store for each item whether its zip code is missing, and how late its city and state had been until then."""
+    return publish_table(destination_features(orders(spark, data_dir)), run_folder(spark, "destination-features"))
+
+
 def shipping_mode_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where numbering the shipping modes by frequency departs from the fixed serving index."""
     return compare_numberings(orders(spark, data_dir))

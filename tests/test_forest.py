@@ -1,24 +1,33 @@
 """Scoring with a forest, against a walk down its trees and against Spark ML."""
 
-from itertools import product
+from functools import cache
+from itertools import permutations, product
+from statistics import fmean
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import functions as F
 
+from latecast.jobs.scoring import publish_standard_model
 from latecast.model.evaluation import model_quality
-from latecast.model.features import FEATURES, with_vector
+from latecast.model.features import FEATURES, ModeNumbering, with_features, with_vector
 from latecast.model.forest import Forest
 from latecast.model.risk_model import load_model
+from latecast.model.spark_ml import STANDARD_NAMES
+from latecast.model.training import ForestSettings, fit_forest
+from latecast.model.what_if import valid_requests
 from latecast.operators.rows import constant_table
+from latecast.plans.inputs import read_table
+from latecast.plans.scoring import explain_request_risk
 from latecast.schemas import FOREST_TREES
 from tests import brute_force
 from tests.awkward import INF, forest_trees
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +71,65 @@ def test_a_cross_validated_spark_ml_pipeline_can_be_served(spark, examples, fold
     assert_scores_like_spark_ml(load_model(spark, (folder / "model").path).forest, tuned, examples)
 
 
+@pytest.mark.parametrize("weight", ["0.45 + label / 10", "1 / 1500"])
+def test_a_weighted_pipeline_with_its_own_order_of_features_is_served_exactly(spark, examples, folder, weight):
+    titled = examples.withColumns({STANDARD_NAMES[name]: F.col(name) for name in FEATURES} | {"weight": F.expr(weight)})
+    assembler = VectorAssembler(inputCols=[STANDARD_NAMES[name] for name in sorted(FEATURES)], outputCol="features")
+    fitted = Pipeline(stages=[assembler, RandomForestClassifier(numTrees=3, weightCol="weight", seed=1)]).fit(titled)
+    fitted.save((folder / "model").path)
+    assert_scores_like_spark_ml(load_model(spark, (folder / "model").path).forest, fitted, titled)
+
+
+@pytest.mark.parametrize("inputs, rescaled", [(FEATURES, True), (("label", *FEATURES[1:]), False)])
+def test_a_pipeline_that_cannot_be_honoured_is_refused(spark, examples, folder, inputs, rescaled):
+    stages = [VectorAssembler(inputCols=list(inputs), outputCol="raw" if rescaled else "features")]
+    stages += [Normalizer(inputCol="raw", outputCol="features")] * rescaled
+    Pipeline(stages=[*stages, RandomForestClassifier(numTrees=1)]).fit(examples).save((folder / "model").path)
+    with pytest.raises(ValueError, match="can't be honoured"):
+        load_model(spark, (folder / "model").path)
+
+
+def test_a_trained_model_is_exported_with_its_mode_numbering(spark, examples, folder):
+    orders = examples.withColumn("shipping_mode", F.expr("nullif(string(3 - mode_index), '0.0')")).drop("mode_index")
+    numbering = ModeNumbering.fit(orders)
+    fit_forest(with_features(orders, numbering), ForestSettings(num_trees=3)).save((folder / "own").path, numbering)
+    exported = publish_standard_model(spark, (folder / "own").path, (folder / "export").path)
+
+    expected = rows_of(load_model(spark, (folder / "own").path).score(orders).select(*orders.columns, "risk"))
+    titled = orders.withColumnsRenamed(STANDARD_NAMES)
+    scored = PipelineModel.load(exported).transform(titled)
+    assert_rows(scored.select(*titled.columns, vector_to_array("probability")[1]), expected)
+    assert_rows(load_model(spark, exported).score(orders).select(*orders.columns, "risk"), expected)
+
+
+def test_contributions_are_mean_gains_over_all_orders_of_the_features(spark, awkward_dir):
+    def worth(nodes, node_no, known):
+        _, feature, threshold, left, right, on_time, late = nodes[node_no]
+        if feature < 0:
+            return late / (on_time + late), on_time + late
+        (low, low_count), (high, high_count) = worth(nodes, left, known), worth(nodes, right, known)
+        count = low_count + high_count
+        if feature in known:
+            return (low if known[feature] <= threshold else high), count
+        return (low * low_count + high * high_count) / count, count
+
+    @cache
+    def value(known: frozenset) -> float:
+        return fmean(worth({node[0]: node for node in tree["nodes"]}, 0, dict(known))[0] for tree in forest_trees())
+
+    requests = valid_requests(read_table(spark, awkward_dir, "scoring_requests"))
+    requests = with_features(requests.withColumnRenamed("distance_km", "distance"))
+    explained = explain_request_risk(spark, awkward_dir).join(requests, "request_id").collect()
+    assert len(explained) == 5 * requests.count() > 0
+    for row in explained:
+        facts = [(index, row[name]) for index, name in enumerate(FEATURES)]
+        own = facts[FEATURES.index(row.feature)]
+        earlier = [frozenset(order[: order.index(own)]) for order in permutations(facts)]
+        gain = fmean(value(known | {own}) - value(known) for known in earlier)
+        expected = gain, value(frozenset()), value(frozenset(facts))
+        assert (row.contribution, row.base_risk, row.risk) == pytest.approx(expected, abs=1e-12)
+
+
 def test_a_deep_forest_cut_back_is_the_shallow_forest(spark, examples, folder):
     """Without random choices, Spark ML grows the same splits whatever the depth at which it stops."""
     classifier, vectors = RandomForestClassifier(bootstrap=False, featureSubsetStrategy="all"), with_vector(examples)

@@ -54,11 +54,13 @@ STATED_IN_SQL = {
     lateness.riskiest_destinations: lateness_sql.RISKIEST_DESTINATIONS,
     lateness.late_label_audit: lateness_sql.LABEL_AUDIT,
     training.order_feature_table: training_sql.FEATURE_TABLE,
+    training.destination_risk_features: training_sql.DESTINATION_FEATURES,
     training.shipping_mode_index: training_sql.MODE_NUMBERINGS,
     scoring.score_order_history: scoring_sql.ORDER_SCORES,
     scoring.score_requests: scoring_sql.REQUEST_VERDICTS,
     scoring.request_rule_violations: scoring_sql.RULE_VIOLATIONS,
     scoring.request_mode_comparison: scoring_sql.RISK_IN_EVERY_MODE,
+    scoring.export_standard_model: scoring_sql.REQUEST_RISKS,
     scoring.classification_metrics: scoring_sql.CLASSIFICATION_METRICS,
     scoring.roc_auc_exact: scoring_sql.AREA_UNDER_ROC,
     scoring.threshold_sweep: scoring_sql.FLAGGED_BY_THRESHOLD,
@@ -80,6 +82,7 @@ STATED_IN_SQL = {
     monitoring.stats_log_backfill: monitoring_sql.REBUILT_STATS,
     monitoring.prediction_log_database_roundtrip: monitoring_sql.STORED_PREDICTIONS,
     monitoring.stats_documents_roundtrip: monitoring_sql.STORED_DOCUMENTS,
+    monitoring.stats_log_compaction: monitoring_sql.DOCUMENTS_WITH_RECENT_NUMBER,
     live.stream_score_orders: live_sql.PREDICTIONS,
     live.stream_event_rejects: live_sql.QUARANTINED_LINES,
     live.stream_restart_recovery: live_sql.PREDICTIONS_BY_LINE,
