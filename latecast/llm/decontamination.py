@@ -1,7 +1,10 @@
 """Finding documents that hold an item of a benchmark, word for word or lightly edited."""
 
 import math
+from collections.abc import Callable
 from functools import partial, reduce
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,18 +13,29 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latecast.llm.arrays import SpanHasher, find_words, flat_bytes
+from latecast.llm.arrays import SpanHasher, bounds_of, find_words, flat_bytes, run_bounds
 from latecast.llm.edit_search import ItemIndex
 from latecast.llm.runtime import Columns, id_and_text, map_texts, store_result
 
 EDIT_PERCENT = 20
 MIN_ITEM_WORDS = 5
 
+# With a fifth of their words edited, passages of this length catch any 13 consecutive words of an item.
+PASSAGE_WORDS = 16
+
 # The benchmark is indexed and broadcast in blocks of about this much text, with one scan of the corpus for each.
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
+
+_MAX_BLOCK_BYTES = 8 * 2**20
+_MATCHES = "doc_id long, item_id long, is_whole boolean, start_word long, stop_word long, edits long"
+
 
-_MAX_BLOCK_BYTES = 64 * 2**20
-_MATCHES = "doc_id long, item_id long, start_word long, stop_word long, edits long"
+class _Block(NamedTuple):
+    """The index of some items' patterns, and which of the patterns belong to each item."""
+
+    index: ItemIndex
+    pattern_bounds: np.ndarray
+    item_ids: pa.Array
 
 
 def find_benchmark_items(
@@ -30,6 +44,7 @@ def find_benchmark_items(
     edit_percent: int = EDIT_PERCENT,
     recall: float = 0.99,
     min_item_words: int = MIN_ITEM_WORDS,
+    passage_words: int | None = PASSAGE_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Find each benchmark ``text`` in the documents, with up to ``edit_percent`` of its words changed, added or lost.
@@ -38,8 +53,11 @@ def find_benchmark_items(
     the target for copies with the most edits allowed. Null and empty texts match nothing, and neither does an item
     of fewer than ``min_item_words`` words, which clean documents would hold by chance. Items may share or lack an id.
 
-    Returns a row per document and item: ``doc_id``, ``item_id``, the range of the closest passage from ``start_word``
-    to ``stop_word``, and its exact number of ``edits``.
+    Quoting or cleaning can leave just a part of an item. So overlapping passages of ``passage_words`` words are looked
+    for in the same way, unless that is None.
+
+    Returns a row per document and item: ``doc_id``, ``item_id``, whether the match ``is_whole``, and the closest
+    match's range from ``start_word`` to ``stop_word`` and exact number of ``edits``.
     """
     if not 0 <= edit_percent < 100 or min_item_words < 1:
         raise ValueError("A match must keep at least one word of its item")
@@ -49,23 +67,21 @@ def find_benchmark_items(
     blocks = max(1, math.ceil((items.select(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
     items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
 
+    patterns = partial(_patterns, min_item_words, passage_words, edit_percent)
     matches = [docs.sparkSession.createDataFrame([], _MATCHES).limit(0)]
     for block, size in items.groupBy("block").agg(F.sum(F.octet_length("text"))).collect():
         if size > _MAX_BLOCK_BYTES:
             raise ValueError(f"A block of benchmark items has {size} bytes, which is too much to broadcast")
         rows = items.where(F.col("block") == block).toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
-        words, bounds = word_hashes(rows["text"])
-        searched = np.flatnonzero(np.diff(bounds) >= min_item_words)
-        index = ItemIndex([words[bounds[item] : bounds[item + 1]] for item in searched], edit_percent, recall)
-        shared = docs.sparkSession.sparkContext.broadcast((index, rows["item_id"].take(searched).combine_chunks()))
+        shared = docs.sparkSession.sparkContext.broadcast(_index(rows, patterns, edit_percent, recall))
         matches.append(store_result(map_texts(docs, partial(_search, shared), _MATCHES), "benchmark-matches"))
         shared.destroy()
     return reduce(DataFrame.union, matches)
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """A row per document: whether it is ``contaminated``, its ``n_items``, and the closest ``item_id`` and ``edits``."""
-    closest = F.min(F.struct("edits", "item_id")).alias("closest")
+    """Per document: whether it is ``contaminated``, its ``n_items``, and the ``item_id`` of its closest match."""
+    closest = F.min(F.struct(~F.col("is_whole"), "edits", "item_id", "is_whole")).alias("closest")
     found = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), closest)
     doc_ids = docs.select(F.col("doc_id").cast("long")).dropna().distinct()
     return doc_ids.join(found, "doc_id", "left").select(
@@ -73,6 +89,7 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         "closest.item_id",
+        "closest.is_whole",
         "closest.edits",
     )
 
@@ -93,8 +110,32 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return SpanHasher(data).spans(words.starts, words.stops), words.bounds
 
 
+def _patterns(min_words: int, passage_words: int | None, edit_percent: int, item: np.ndarray) -> list[np.ndarray]:
+    """The whole item, then its passages. They overlap so much that the edits can make up for any misalignment."""
+    if len(item) < min_words:
+        return []
+    if passage_words is None or len(item) <= passage_words:
+        return [item]
+    last = len(item) - passage_words
+    starts = [*range(0, last, passage_words * edit_percent // 100 + 1), last]
+    return [item, *(item[start : start + passage_words] for start in starts)]
+
+
+def _index(items: pa.Table, patterns: Callable[[np.ndarray], list], edit_percent: int, recall: float) -> _Block:
+    words, bounds = word_hashes(items["text"])
+    per_item = [patterns(item) for item in np.split(words, bounds[1:-1])]
+    index = ItemIndex(list(chain.from_iterable(per_item)), edit_percent, recall)
+    return _Block(index, bounds_of(list(map(len, per_item))), items["item_id"].combine_chunks())
+
+
 def _search(shared: Broadcast, docs: pa.RecordBatch) -> Columns:
-    index, item_ids = shared.value
-    matches = list(index.search(*word_hashes(docs["text"])))
-    texts, items, *places = np.array(matches, np.int64).reshape(-1, 5).T
-    return docs["doc_id"].take(texts), item_ids.take(items), *places
+    block: _Block = shared.value
+    matches = list(block.index.search(*word_hashes(docs["text"])))
+    texts, patterns, starts, stops, edits = np.array(matches, np.int64).reshape(-1, 5).T
+    items = np.searchsorted(block.pattern_bounds, patterns, "right") - 1
+    is_whole = patterns == block.pattern_bounds[items]
+    pairs = texts * len(block.item_ids) + items
+    ranked = np.lexsort([stops, starts, edits, ~is_whole, pairs])
+    best = ranked[run_bounds(pairs[ranked])[:-1]]
+    figures = (column[best] for column in (is_whole, starts, stops, edits))
+    return docs["doc_id"].take(texts[best]), block.item_ids.take(items[best]), *figures

@@ -67,17 +67,29 @@ def test_items_are_found_whatever_their_case_and_punctuation(spark):
     } | dict(enumerate(ODD_TEXTS, 10))
     docs = documents(spark, texts)
     matches = find_benchmark_items(docs, spark.createDataFrame(items, ITEMS), block_bytes=1000)
-    assert matches.where("doc_id = 1").collect() == [(1, 1, 100_000, 100_020, 0)]
+    assert matches.where("doc_id = 1").collect() == [(1, 1, True, 100_000, 100_020, 0)]
     report = contamination_report(docs, matches).select("doc_id", "contaminated", "n_items")
     assert sorted(report.collect()) == [(doc_id, doc_id < 3, doc_id if doc_id < 3 else 0) for doc_id in texts]
 
 
+def test_thirteen_words_of_an_item_are_found_but_not_eight(spark):
+    rng = random.Random(14)
+    item = prose(rng, 50).split()
+    pieces = {100 * size + start: item[start : start + size] for size in (8, 13) for start in range(38)}
+    texts = {doc_id: " ".join([prose(rng, 9), *piece, prose(rng, 9)]) for doc_id, piece in pieces.items()}
+    docs, benchmark = documents(spark, texts), spark.createDataFrame([(1, " ".join(item))], ITEMS)
+    found = find_benchmark_items(docs, benchmark).select("doc_id", "is_whole")
+    assert sorted(found.collect()) == [(doc_id, False) for doc_id in range(1300, 1338)]
+    assert find_benchmark_items(docs, benchmark, passage_words=None).isEmpty()
+
+
 def test_the_sample_is_flagged_where_it_holds_an_item(spark, corpus_dir, corpus):
     def plain(text):
         return " ".join(re.findall(r"\w+", text.lower()))
 
     items = [plain(row.text) for row in read_table(spark, corpus_dir, "benchmark").collect()]
-    expected = {doc_id: any(item in text for item in items) for doc_id, text in zip(corpus, map(plain, corpus.values()))}
+    texts = {doc_id: plain(text) for doc_id, text in corpus.items()}
+    expected = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
     assert {row.doc_id: row.contaminated for row in benchmark_decontamination(spark, corpus_dir).collect()} == expected
     assert any(expected.values())
 
