@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latecast.llm.anchors import AnchoredTexts, Excerpts, Windows
-from latecast.llm.arrays import binary_column, flat_bytes, least_per_group, list_column, mix, owners, run_bounds
+from latecast.llm.arrays import binary_column, flat_bytes, least_per_group, list_column, mix, run_bounds
 from latecast.llm.runtime import Columns, map_groups, map_texts, store, store_result, stream_groups, workspace
 
 SPANS = "spans array<struct<start: int, stop: int>>"
@@ -80,7 +80,8 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, matcher: Matcher, siz
     with workspace(spark, "repeats") as folder:
         shared = store(_shared_anchors(docs, windows, hot, sizing), folder)
         buckets = _bucket_count(shared.select(F.sum(F.size("tags"))), sizing.excerpts_per_bucket)
-        tagged = docs.join(shared.hint("shuffle_hash"), "doc_id")
+        # Where a hot excerpt goes depends on its slice. Sorting gives a repeated task the same slices.
+        tagged = docs.join(shared.hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id")
         excerpts = map_texts(tagged, partial(_send_excerpts, windows, hot, buckets), f"{_PARCEL}, texts array<binary>")
         match = partial(_match_bucket, matcher, windows.width, sizing, buckets)
         marks = stream_groups(excerpts, ["bucket"], match, _PARCEL)
@@ -186,7 +187,8 @@ def _match_bucket(
         if len(records) > 2 * sizing.excerpts_per_bucket:
             records["is_copy"] |= _later_copies(texts, records["doc_id"])
         copies = records.compress(records["is_copy"])
-        yield _send_spans(_records(_SPAN, copies["doc_id"], copies["start"], copies["start"] + copies["length"]), buckets)
+        stops = copies["start"] + copies["length"]
+        yield _send_spans(_records(_SPAN, copies["doc_id"], copies["start"], stops), buckets)
         records, texts = records.compress(~records["is_copy"]), texts.filter(~records["is_copy"])
 
     spans = [np.empty(0, _SPAN)]
