@@ -60,8 +60,8 @@ def similar_embedding_classes(
         codes = _fit(distinct, min_cosine, recall, sample_size)
         retrieved = map_groups(_tiles(distinct, codes, cell_size), _TILE, partial(_with_neighbours, codes), _ENTRY)
         rerank = partial(_rerank, codes, min_cosine)
-        found = map_groups(retrieved.join(distinct.drop("digest"), "node"), _TILE, rerank, "node long, root long, links long")
-        found = store(found, folder / "found")
+        with_vectors = retrieved.join(distinct.drop("digest"), "node")
+        found = store(map_groups(with_vectors, _TILE, rerank, "node long, root long, links long"), folder / "found")
 
         roots = connected_components(found.where("root < node"), folder / "components")
         totals = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -37,7 +37,7 @@ class LanguageProfiles(NamedTuple):
 
 
 def learn_languages(examples: DataFrame, dimensions: int = DIMENSIONS) -> LanguageProfiles:
-    """Bundle the whole ``text`` of every row that has a ``lang``. The sums are integers, so any order gives the same."""
+    """Bundle the whole ``text`` of every row that has a ``lang``. The sums are integers, so order is moot."""
     labelled = examples.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     parts = map_partitions(labelled, partial(_bundle_by_language, dimensions), "lang string, profile array<long>")
     sums = (

@@ -100,7 +100,7 @@ class LineRuns:
         return entries.toDF("line_hash", "n_docs", "keeper").groupBy("line_hash").agg(*totals)
 
     def _write(self, run: Run, entries: DataFrame) -> None:
-        """Spark keeps bucketing in its catalog, so a run is an external table for as long as it is written or opened."""
+        """Spark keeps bucketing in its catalog, so a run is an external table while it is being written or opened."""
         spark, table = self.folder.spark, _table_name()
         with self.folder.publishing(run.name) as draft, session_settings(spark, MERGE_SETTINGS):
             writer = entries.write.bucketBy(self.buckets, "line_hash").sortBy("line_hash")

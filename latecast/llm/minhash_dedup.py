@@ -97,7 +97,7 @@ def _sharing_a_band(signed: DataFrame) -> DataFrame:
 
 def _components(candidates: DataFrame, compare: partial, cell_size: int, folder: Folder) -> DataFrame:
     texts = candidates.select("doc_id", "text")
-    pending = candidates.drop("text").withColumn("group", F.struct(F.col("home").alias("id"), F.lit(False).alias("joined")))
+    pending = candidates.drop("text").withColumn("group", F.expr("struct(home AS id, false AS joined)"))
     forests = []
     for number in range(_SPARSE_PASSES + 1):
         step, exhaustive = folder / f"pass-{number}", number == _SPARSE_PASSES
@@ -128,7 +128,8 @@ def _tiles(meetings: DataFrame, exhaustive: bool, seed: int) -> DataFrame:
     partners = F.sequence(cell % stride, last, stride)
     if not exhaustive:
         relatives = F.array_distinct(F.array(F.shiftright(cell, 1), 2 * cell, 2 * cell + 1))
-        partners = F.when(F.col("group") == F.col("other"), F.filter(relatives, lambda c: c <= last)).otherwise(partners)
+        existing = F.filter(relatives, lambda relative: relative <= last)
+        partners = F.when(F.col("group") == F.col("other"), existing).otherwise(partners)
     own, partner = F.xxhash64("group", cell), F.xxhash64("other", "partner")
     tile = F.xxhash64(F.least(own, partner), F.greatest(own, partner))
     return meetings.withColumn("partner", F.explode(partners)).select("doc_id", tile.alias("tile"))
@@ -136,7 +137,8 @@ def _tiles(meetings: DataFrame, exhaustive: bool, seed: int) -> DataFrame:
 
 def _regroup(pending: DataFrame, roots: DataFrame, cell_size: int) -> DataFrame:
     """Make each large component a group of its own, marked ``joined``. Other documents stay with their home."""
-    rooted = pending.join(roots.toDF("doc_id", "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    rooted = pending.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
     large = rooted.groupBy("root").agg((2 * F.count("*") > cell_size).alias("joined"))
     group = F.struct(F.when(F.col("joined"), F.col("root")).otherwise(F.col("home")).alias("id"), "joined")
     return rooted.join(large, "root").select("doc_id", "keys", group.alias("group"))

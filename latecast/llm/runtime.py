@@ -1,11 +1,7 @@
 """How the corpus operators run on Spark: clean ids, Arrow tasks on bounded slices, and durable intermediate tables."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import latecast
+from latecast.executors import ship_package
 from latecast.llm.arrays import bounds_of
 from latecast.sources.folders import Folder, run_folder
 from latecast.sources.tables import read_parquet
@@ -30,8 +26,6 @@ SLICE_ROWS = 4096
 # Once a result is stored, nothing needs its shuffle files. Spark would keep them until some garbage collection.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_contexts_with_package: WeakSet = WeakSet()
-
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep that with the greatest content.
@@ -128,7 +122,7 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Folder]:
 
 
 def _arrow_task(spark: SparkSession, task: Callable, schema: str) -> Callable:
-    _ship_package(spark)
+    ship_package(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,19 +131,3 @@ def _arrow_task(spark: SparkSession, task: Callable, schema: str) -> Callable:
                 yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
 
     return run
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors once, so that it needn't be installed there."""
-    context = spark.sparkContext
-    root = Path(latecast.__file__).parent
-    if context in _contexts_with_package or not root.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in root.rglob("*.py"):
-            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    target = run_folder(spark, "package") / "latecast-tasks.zip"
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri())
-    _contexts_with_package.add(context)

@@ -74,7 +74,8 @@ class SumTree:
 
     def spliced(self, replacements: dict[int, list[int]]) -> "SumTree":
         """A new tree in which some leaves have given way to several."""
-        return SumTree.over([part for leaf in range(self._width) for part in replacements.get(leaf, [self[leaf]])] or [0])
+        leaves = [part for leaf in range(self._width) for part in replacements.get(leaf, [self[leaf]])]
+        return SumTree.over(leaves or [0])
 
 
 class CountedText:

@@ -37,7 +37,11 @@ _CONTAINER_OPTIONS = {
 
 
 def write_token_files(
-    docs: DataFrame, output: Folder, tokenizer_path: str | None = None, end_id: int = 1, block_tokens: int = BLOCK_TOKENS
+    docs: DataFrame,
+    output: Folder,
+    tokenizer_path: str | None = None,
+    end_id: int = 1,
+    block_tokens: int = BLOCK_TOKENS,
 ) -> None:
     """Publish the ids of all documents, each followed by ``end_id``, as the next version under ``output``.
 

@@ -26,7 +26,7 @@ def test_every_stage_takes_effect(spark, tmp_path, ids_of):
     texts |= {10: None, 11: "12345 !!", 12: prose(rng, 200, "γα λο πη σου θε")}
     texts |= {20: footer, 21: f"{prose(rng, 50)}\n{footer}", 22: f"{prose(rng, 50)}\n{footer}"}
     texts |= {30: original, 31: f"{original} ko", 40: f"{prose(rng, 50)} {item}"}
-    rows = [{"doc_id": key, "text": text, "lang": "aa" if key < 8 else None, "kept": "x"} for key, text in texts.items()]
+    rows = [{"doc_id": n, "text": text, "lang": "aa" if n < 8 else None, "kept": "x"} for n, text in texts.items()]
     data_dir = write_tables(tmp_path, [*rows, rows[0], {"text": original}], [item])
 
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -25,7 +25,8 @@ def brute_force(texts: dict[int, str | None]) -> list[tuple]:
 
 def test_common_lines_stay_only_in_the_last_document(spark):
     rng = random.Random(6)
-    pool = [prose(rng, 6) for _ in range(70)] + ["", "é" * 19, "é" * 20, "É" * 20, "🙂" * 19, "x" * 19, "\x01" + "x" * 19]
+    pool = [prose(rng, 6) for _ in range(70)]
+    pool += ["", "é" * 19, "é" * 20, "É" * 20, "🙂" * 19, "x" * 19, "\x01" + "x" * 19]
     disguises = [str, str, str.title, " \t{}\r\x0b\x0c".format, " {}".format]
     texts = ["\n".join(rng.choice(disguises)(rng.choice(pool)) for _ in range(rng.randint(1, 9))) for _ in range(90)]
     texts += ["\n".join(pool[-7:])] * 3 + ["\n".join([pool[0], "short"] * 30_000), "\n".join([prose(rng, 9)] * 3)]

@@ -17,7 +17,8 @@ def brute_force(texts: dict[int, str | None], width: int) -> list[tuple]:
         words = words_of((text or "").encode().lower().decode())
         sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width, 0) + 1) if words}
     common = {(one, other): len(sets[one] & sets[other]) for one, other in combinations(sets, 2)}
-    links = [(a, b) for (a, b), size in common.items() if size and 100 * size >= 80 * (len(sets[a]) + len(sets[b]) - size)]
+    unions = {(one, other): len(sets[one]) + len(sets[other]) - size for (one, other), size in common.items() if size}
+    links = [pair for pair, union in unions.items() if 100 * common[pair] >= 80 * union]
     return sorted((doc, len(sets[doc]), root, doc == root) for doc, root in components(sets, links).items())
 
 
