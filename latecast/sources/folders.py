@@ -122,7 +122,11 @@ class Folder:
 
     def new_version(self) -> AbstractContextManager["Folder"]:
         """Yield a draft folder that becomes the next ``version=N`` if the block succeeds."""
-        return self.publishing(f"{_VERSION}={max(self.numbers(_VERSION), default=0) + 1}")
+        return self.publishing(self.next_version().name)
+
+    def next_version(self) -> "Folder":
+        """Where the next version will be published."""
+        return self / f"{_VERSION}={max(self.numbers(_VERSION), default=0) + 1}"
 
     def versions(self) -> list["Folder"]:
         """The published versions, oldest first."""

@@ -117,10 +117,14 @@ class DailyTable:
     def replace_days(self, rows: DataFrame) -> None:
         """Store rows in place of all that was stored for their days, and leave the other days."""
         dated = rows.select(*self.schema.names, utc_date(self._time_column).alias("day"))
-        with self.folder.new_version() as draft:
+        with self.folder.drafting() as draft:
             # Rebalancing gathers each day into few files and still splits a busy day over several tasks.
             writer = dated.hint("rebalance", "day").write.partitionBy("day")
             writer.save(draft.path, self._format, **self._options)
+            if draft.values("day"):
+                draft.move_to(self.folder.next_version())
+            else:
+                draft.discard()
 
     def replace_times(self, rows: DataFrame) -> None:
         """Store rows in place of those with the same times, and leave the rest of their days."""
