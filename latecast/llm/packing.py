@@ -1,7 +1,6 @@
 """Best-fit packing of documents into training sequences, cutting only those that are longer than a sequence."""
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -10,15 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latecast.llm.arrays import binary_column, bounds_of, owners
-from latecast.llm.runtime import Columns, id_and_text, map_partitions, map_texts
+from latecast.llm.runtime import Columns, id_and_text, map_groups, map_texts, store
 from latecast.llm.tokenizing import Vocabulary
+from latecast.sources.folders import run_folder
 
 SEQUENCE_TOKENS = 2048
 
 # A shard leaves about one sequence part-filled, which is negligible among the thousands that it fills.
-DOCUMENTS_PER_SHARD = 32_768
+PIECES_PER_SHARD = 65_536
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PLACES = "doc_id long, piece int, sequence_id long, offset long"
 _SEQUENCE_BITS = 32
 
 
@@ -75,30 +76,29 @@ def pack_documents(
     tokenizer_path: str | None = None,
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = 0,
-    documents_per_shard: int = DOCUMENTS_PER_SHARD,
+    pieces_per_shard: int = PIECES_PER_SHARD,
 ) -> DataFrame:
     """Pack the tokens of all documents into few sequences of at most ``capacity`` tokens.
 
     A document is its ids followed by ``end_id``, so a null or empty text is one token. Only a longer document is
-    cut, into full pieces and a rest. Pieces are dealt to shards by a hash of their id, whatever their source or
-    length; Spark sorts each shard by falling length, and a task streams it through best fit. Ties go by id, so a
-    repeated task packs alike.
+    cut, into full pieces and a rest. The pieces are stored once, and only their lengths are dealt to shards, by a hash
+    that ignores their source and size. A task runs best-fit decreasing on each shard; ties go by id, so a repeated
+    task packs alike.
 
     Returns a row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``,
-    ``ids`` (little-endian 32-bit), ``sequence_id`` and ``offset`` (its place there). No documents give no rows.
+    ``ids_crc32``, ``sequence_id``, ``offset`` (its place there) and ``ids`` (little-endian 32-bit). No documents give
+    no rows.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    docs = id_and_text(docs)
-    shards = max(1, math.ceil(docs.count() / documents_per_shard))
     cut = partial(_cut_into_pieces, Vocabulary(docs.sparkSession, tokenizer_path), capacity, end_id)
-    ordered = (
-        map_texts(docs, cut, _PIECES)
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
-        .repartition(8 * shards, "shard")
-        .sortWithinPartitions("shard", F.desc("length"), "doc_id", "piece")
-    )
-    return map_partitions(ordered, partial(_best_fit, capacity), f"{_PIECES}, sequence_id long, offset long")
+    pieces = map_texts(id_and_text(docs), cut, _PIECES).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = store(pieces, run_folder(docs.sparkSession, "pieces"), {"compression": "zstd"})
+    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(max(1, math.ceil(pieces.count() / pieces_per_shard))))
+    lengths = pieces.select("doc_id", "piece", "length", shard.alias("shard"))
+    places = map_groups(lengths, ["shard"], partial(_best_fit_decreasing, capacity), _PLACES)
+    packed = pieces.join(places.hint("shuffle_hash"), ["doc_id", "piece"])
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -125,14 +125,8 @@ def _cut_into_pieces(vocabulary: Vocabulary, capacity: int, end_id: int, docs: p
     return docs["doc_id"].take(doc), piece, piece * capacity, np.diff(piece_bounds), binary_column(ids, piece_bounds)
 
 
-def _best_fit(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    current, sequences = None, None
-    for batch in batches:
-        sequence_ids, offsets = [], []
-        for shard, length in zip(batch["shard"].to_pylist(), batch["length"].to_pylist()):
-            if shard != current:
-                current, sequences = shard, OpenSequences(capacity)
-            sequence, offset = sequences.place(length)
-            sequence_ids.append(shard << _SEQUENCE_BITS | sequence)
-            offsets.append(offset)
-        yield *batch.drop_columns("shard").columns, sequence_ids, offsets
+def _best_fit_decreasing(capacity: int, shard: pa.Table) -> Columns:
+    shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+    sequences, offsets = np.array(list(map(OpenSequences(capacity).place, shard["length"].to_numpy().tolist()))).T
+    sequence_ids = shard["shard"][0].as_py() << _SEQUENCE_BITS | sequences
+    return shard["doc_id"].to_numpy(), shard["piece"].to_numpy(), sequence_ids, offsets

@@ -21,9 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = pack_documents(read_table(spark, data_dir, "documents"))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    return pack_documents(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,12 +33,12 @@ def test_the_tree_finds_the_tightest_sequence(case):
         used[sequence] += length
 
 
-@pytest.mark.parametrize("documents_per_shard", [20, 1000])
-def test_sequences_hold_every_token_once(spark, ids_of, documents_per_shard):
+@pytest.mark.parametrize("pieces_per_shard", [200, 10_000])
+def test_sequences_hold_every_token_once(spark, ids_of, pieces_per_shard):
     rng = random.Random(1)
     texts = [prose(rng, rng.randint(1, 40)) for _ in range(60)] + ["a " * 63, "a " * 64, prose(rng, 20_000)]
     texts = numbered(texts + ODD_TEXTS)
-    packed = pack_documents(documents(spark, texts), capacity=64, documents_per_shard=documents_per_shard)
+    packed = pack_documents(documents(spark, texts), capacity=64, pieces_per_shard=pieces_per_shard)
     pieces = packed.collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
     assert max(filled(pieces).values()) == 64
