@@ -46,8 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of the documents, as pieces with their places in sequences of 2,048 tokens."""
-    pieces = pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    return pack_documents(docs)
 
 
 STAGES = [
