@@ -40,7 +40,8 @@ def drop_common_lines(
         index = LineRuns(folder / "runs", min_documents, int(spark.conf.get("spark.sql.shuffle.partitions")))
         for number, in_batch in enumerate(_falling_id_ranges(lines, batches)):
             index.add_batch(number, lines.where(in_batch).select("line_hash", "doc_id").distinct())
-        dropped = store_result(surplus_lines(lines, index), "dropped-lines")
+        common = store(index.common_lines(), folder / "common")
+        dropped = store_result(surplus_lines(lines, common), "dropped-lines")
     return without_lines(docs, dropped, carry)
 
 
@@ -54,10 +55,14 @@ def hash_lines(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
     return lines.where(F.length(key) >= min_length).select("doc_id", "line_no", line_hash.alias("line_hash"))
 
 
-def surplus_lines(lines: DataFrame, index: LineRuns) -> DataFrame:
-    """For each document with common lines that another one keeps, ``doc_id`` and the line numbers ``dropped``."""
-    common = lines.join(index.common_lines().hint("merge"), "line_hash")
-    return common.where("doc_id != keeper").groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped"))
+def surplus_lines(lines: DataFrame, common: DataFrame) -> DataFrame:
+    """For each document with common lines that another one keeps, ``doc_id`` and the line numbers ``dropped``.
+
+    Give a stored copy of `LineRuns.common_lines`: Spark splits a hot line over many tasks only if neither side of the
+    join is bucketed.
+    """
+    surplus = lines.join(common.hint("merge"), "line_hash").where("doc_id != keeper")
+    return surplus.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped"))
 
 
 def without_lines(docs: DataFrame, dropped: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
