@@ -25,6 +25,10 @@ DIMENSIONS = 1024
 # Bounds the size of the prototypes, which are collected and broadcast. More labels than this are an error.
 MAX_LANGUAGES = 1024
 
+# A typical score is a mean that starts from this many imagined documents with this score, which is well above chance.
+_PRIOR_DOCUMENTS = 10
+_PRIOR_SCORE = 0.3
+
 _SLICE_ROWS = 256
 _TRIGRAMS_PER_PRODUCT = 512
 
@@ -65,13 +69,19 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return map_texts(id_and_text(docs), partial(_nearest_language, shared), schema, _SLICE_ROWS)
 
 
-def unrecognised(predictions: DataFrame, min_score: float = 0.12, min_letters: int = 200) -> DataFrame:
-    """The predictions that are ``und``, or whose text is long enough to tell and yet resembles no language.
+def unrecognised(predictions: DataFrame, min_share: float = 0.5, min_letters: int = 200) -> DataFrame:
+    """The stored predictions that are ``und``, or whose text is long enough to tell and yet unlike its language.
 
-    Unrelated profiles have a cosine of about one over the root of the dimensions; the default is four times that.
+    Scores rise with length and differ between scripts. So the bar is ``min_share`` of the typical score among all
+    documents with the same prediction and, within a factor of two, the same number of letters.
     """
-    foreign = (F.col("n_letters") >= min_letters) & (F.col("score") < min_score)
-    return predictions.where((F.col("lang_pred") == UNDETERMINED) | foreign)
+    scored = predictions.withColumn("size_class", F.floor(F.log2(F.col("n_letters") + 1)))
+    typical = (F.sum("score") + _PRIOR_DOCUMENTS * _PRIOR_SCORE) / (F.count("*") + _PRIOR_DOCUMENTS)
+    bars = scored.groupBy("lang_pred", "size_class").agg((min_share * typical).alias("bar"))
+    foreign = (F.col("n_letters") >= min_letters) & (F.col("score") < F.col("bar"))
+    # There are at most 32 bars for each of a bounded number of languages.
+    judged = scored.join(F.broadcast(bars), ["lang_pred", "size_class"])
+    return judged.where((F.col("lang_pred") == UNDETERMINED) | foreign).select(predictions.columns)
 
 
 class Trigrams:

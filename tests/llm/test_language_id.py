@@ -50,6 +50,13 @@ def test_odd_texts_are_undetermined_or_unrecognised(spark):
     assert sorted(row.doc_id for row in unrecognised(predictions).collect()) == [1, 2, 3, 6]
 
 
+def test_a_score_is_judged_against_its_own_language_and_length(spark):
+    usual = [("aa", 0.9, 3000), ("aa", 0.4, 200), ("bb", 0.1, 3000)] * 200
+    unusual = [("aa", 0.4, 3000), ("bb", 0.02, 3000)]
+    predictions = spark.createDataFrame([*usual, *unusual, ("aa", 0.0, 5)], ["lang_pred", "score", "n_letters"])
+    assert sorted(unrecognised(predictions).collect()) == unusual
+
+
 def test_ties_and_missing_examples(spark):
     twins = spark.createDataFrame([("zz", "ba ko"), ("yy", "ba ko")], "lang string, text string")
     docs = documents(spark, {1: "ba ko"})
