@@ -20,9 +20,8 @@ from latecast.llm.runtime import one_row_per_id, store_result
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those that resemble no labelled language. Without any label, only the former."""
     profiles = learn_languages(docs)
-    predictions = identify_languages(docs, profiles)
-    rejected = unrecognised(predictions) if profiles.languages else predictions.where("n_letters = 0")
-    return _without(docs, store_result(rejected, "unrecognised-documents"))
+    predictions = store_result(identify_languages(docs, profiles), "languages")
+    return _without(docs, unrecognised(predictions) if profiles.languages else predictions.where("n_letters = 0"))
 
 
 def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
