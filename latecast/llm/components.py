@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latecast.llm.runtime import Columns, map_groups, store
+from latecast.llm.runtime import Columns, map_groups, splittable, store
 from latecast.sources.folders import Folder
 
 LINKS = "node long, root long"
@@ -32,7 +32,7 @@ def connected_components(links: DataFrame, folder: Folder, links_per_task: int =
             return stars
         parents = stars.groupBy("node").agg(F.min("root")).toDF("root", "parent")
         moved = (
-            stars.join(parents, "root", "left")
+            stars.join(splittable(parents), "root", "left")
             .groupBy("node", F.coalesce("parent", "root").alias("root"))
             .agg(F.count("parent").alias("moves"))
         )

@@ -25,6 +25,7 @@ from latecast.llm.runtime import (
     id_and_text,
     map_groups,
     map_texts,
+    splittable,
     store,
     store_result,
     text_slices,
@@ -65,9 +66,9 @@ def near_duplicate_classes(
         candidates = docs.join(_sharing_a_band(distinct).hint("shuffle_hash"), "doc_id")
         compare = partial(_spanning_forest, shingle_words, min_percent)
         roots = _components(store(candidates, folder / "candidates"), compare, cell_size, folder)
-        component = F.coalesce("root", "node")
-        classes = signed.join(originals, "digest").join(roots, "node", "left").select(
-            "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+        named = originals.join(roots, "node", "left").selectExpr("digest", "coalesce(root, node) AS component_id")
+        classes = signed.join(splittable(named), "digest").selectExpr(
+            "doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept"
         )
         return store_result(classes, "near-duplicate-classes")
 
@@ -89,7 +90,7 @@ def _sharing_a_band(signed: DataFrame) -> DataFrame:
     entries = signed.select("doc_id", F.explode("keys").alias("key"))
     buckets = entries.groupBy("key").agg(F.min("doc_id").alias("least"), F.count("*").alias("size"))
     return (
-        entries.join(buckets.where("size > 1").hint("shuffle_hash"), "key")
+        entries.join(splittable(buckets.where("size > 1")).hint("shuffle_hash"), "key")
         .groupBy("doc_id")
         .agg(F.min("least").alias("home"), F.collect_list("key").alias("keys"))
     )
@@ -115,7 +116,7 @@ def _components(candidates: DataFrame, compare: partial, cell_size: int, folder:
 
 def _meetings(pending: DataFrame, cell_size: int) -> DataFrame:
     """Each document with every group that it shares a band with, unless that is its own and already ``joined``."""
-    sizes = pending.groupBy("group").agg(F.ceil(F.count("*") / cell_size).alias("cells"))
+    sizes = splittable(pending.groupBy("group").agg(F.ceil(F.count("*") / cell_size).alias("cells")))
     entries = pending.join(sizes, "group").select("doc_id", "group", "cells", F.explode("keys").alias("key"))
     present = entries.select("key", F.col("group").alias("other"), F.col("cells").alias("other_cells")).distinct()
     return entries.join(present, "key").where("group != other OR NOT group.joined").drop("key").distinct()
@@ -141,7 +142,7 @@ def _regroup(pending: DataFrame, roots: DataFrame, cell_size: int) -> DataFrame:
     rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
     large = rooted.groupBy("root").agg((2 * F.count("*") > cell_size).alias("joined"))
     group = F.struct(F.when(F.col("joined"), F.col("root")).otherwise(F.col("home")).alias("id"), "joined")
-    return rooted.join(large, "root").select("doc_id", "keys", group.alias("group"))
+    return rooted.join(splittable(large), "root").select("doc_id", "keys", group.alias("group"))
 
 
 def _spanning_forest(shingle_words: int, min_percent: int, tile: pa.Table) -> Columns:

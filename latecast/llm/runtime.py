@@ -46,6 +46,15 @@ def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text, *more))
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Figures per key, made ready for joining back to rows among which a key may be hot.
+
+    Spark splits a hot key over many tasks only if it shuffles both sides for the join. It would otherwise reuse the
+    partitioning of the aggregation.
+    """
+    return per_key.hint("rebalance")
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
 ) -> Iterator[pa.RecordBatch]:
