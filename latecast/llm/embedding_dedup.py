@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 from latecast.llm.arrays import binary_column, flat_bytes, list_column
 from latecast.llm.binary_codes import CodeBook, learn_codes
 from latecast.llm.components import connected_components, smallest_reachable
-from latecast.llm.runtime import Columns, map_groups, map_partitions, one_row_per_id, store, store_result, workspace
+from latecast.llm.runtime import (
+    Columns,
+    map_groups,
+    map_partitions,
+    one_row_per_id,
+    splittable,
+    store,
+    store_result,
+    workspace,
+)
 
 MIN_COSINE = 0.95
 
@@ -97,7 +106,7 @@ def _tiles(distinct: DataFrame, codes: CodeBook, cell_size: int) -> DataFrame:
     crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / cell_size).alias("cells")).where("cells > 1")
     cells = F.coalesce("cells", F.lit(1))
     return (
-        entries.join(crowded, "bucket", "left")
+        entries.join(splittable(crowded), "bucket", "left")
         .withColumn("cell", F.pmod(F.xxhash64("node"), cells))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), cells - 1)))
         .select(
