@@ -42,7 +42,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     """One row per document with its ``doc_id``, its ``text`` (empty if null) and any ``more`` columns."""
-    text = F.coalesce("text", F.lit("")).alias("text")
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text, *more))
 
 
