@@ -24,7 +24,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in root.rglob("*.py"):
                 archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-        target = run_folder(spark, "package") / "latecast-tasks.zip"
+        folder = run_folder(spark, "package")
+        target = folder / f"{folder.name}.zip"
         target.write_bytes(content.getvalue())
         context.addPyFile(target.uri())
         _contexts_with_package.add(context)
