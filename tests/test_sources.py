@@ -17,7 +17,7 @@ from latecast.sources.database import Database, DatabaseLog, embedded_database
 from latecast.sources.documents import StatsCollection
 from latecast.sources.folders import run_folder
 from latecast.sources.geocoder import ask_geocoder, http_geocoder
-from latecast.sources.lines import line_stream, read_lines
+from latecast.sources.lines import line_stream, read_lines, restore_files
 from latecast.sources.logs import DailyTable, FileLog, KeyedTable
 from latecast.sources.tables import read_parquet, read_spread
 from tests.awkward import TEXTS
@@ -139,6 +139,13 @@ def test_line_ids_rise_through_a_file_that_is_read_in_pieces(spark, tmp_path):
     assert [int(text) for _, text in sorted(dict(lines).items())] == list(range(2000))
 
 
+def test_archived_lines_are_restored_file_by_file_and_in_order(spark, folder):
+    rows = [("week 1.csv", 30, "second"), ("b.csv", 20, "only"), ("week 1.csv", 10, "first")]
+    lines = constant_table(spark, rows, "file_name string, line_id long, line_text string")
+    restored = restore_files(lines, (folder / "exports").path).select("file_name", "line_id", "line_text")
+    assert_rows(restored, [("week_1.csv", 0, "first"), ("week_1.csv", 1, "second"), ("b.csv", 0, "only")])
+
+
 def test_a_socket_feed_has_the_column_that_the_jobs_read(spark):
     lines = line_stream(spark, "tcp://feed.invalid:9999")
     assert lines.isStreaming and lines.columns == ["line_text"]
