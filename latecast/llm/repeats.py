@@ -14,6 +14,7 @@ These records are tiny and many, so all that one slice of documents has for one
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,15 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latecast.llm.anchors import AnchoredTexts, Excerpts, Windows
-from latecast.llm.arrays import binary_column, flat_bytes, least_per_group, list_column, mix, run_bounds
+from latecast.llm.arrays import binary_column, bounds_of, flat_bytes, least_per_group, list_column, mix, run_bounds
 from latecast.llm.runtime import Columns, map_groups, map_texts, store, store_result, stream_groups, workspace
 
 SPANS = "spans array<struct<start: int, stop: int>>"
 
 _SIGHTING = np.dtype([("doc_id", "<i8"), ("tag", "<i4")])
-_EXCERPT = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<u2"), ("part", "u1"), ("is_copy", "?")])
+_EXCERPT = np.dtype(
+    [("doc_id", "<i8"), ("start", "<i4"), ("length", "<u2"), ("n_bytes", "<i4"), ("part", "u1"), ("is_copy", "?")]
+)
 _SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("stop", "<i4")])
-_PARCEL = "bucket long, records binary"
+_PARCEL = "bucket int, records binary"
 
 _MAX_WIDTH = 2**15
 _MAX_HOT_ANCHORS = 2**18
@@ -82,9 +85,9 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, matcher: Matcher, siz
         buckets = _bucket_count(shared.select(F.sum(F.size("tags"))), sizing.excerpts_per_bucket)
         # Where a hot excerpt goes depends on its slice. Sorting gives a repeated task the same slices.
         tagged = docs.join(shared.hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id")
-        excerpts = map_texts(tagged, partial(_send_excerpts, windows, hot, buckets), f"{_PARCEL}, texts array<binary>")
+        excerpts = map_texts(tagged, partial(_send_excerpts, windows, hot, buckets), f"{_PARCEL}, texts binary")
         match = partial(_match_bucket, matcher, windows.width, sizing, buckets)
-        marks = stream_groups(excerpts, ["bucket"], match, _PARCEL)
+        marks = stream_groups(excerpts.repartitionById(buckets, "bucket"), ["bucket"], match, _PARCEL)
         spans = store_result(map_groups(marks, ["bucket"], _merge_spans, f"doc_id long, {SPANS}"), "repeated-spans")
     return docs.join(spans.hint("shuffle_hash"), "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
@@ -124,7 +127,8 @@ def _shared_anchors(docs: DataFrame, windows: Windows, hot: Broadcast, sizing: S
     bytes_per_anchor = unit_bytes * (windows.width / 4 + 1)
     buckets = _bucket_count(docs.select(F.sum(F.octet_length("text"))), bytes_per_anchor * sizing.anchors_per_bucket)
     sightings = map_texts(docs, partial(_send_anchors, windows, hot, buckets), _PARCEL)
-    shared = map_groups(sightings, ["bucket"], partial(_keep_shared, buckets), _PARCEL)
+    keep = partial(_keep_shared, buckets)
+    shared = map_groups(sightings.repartitionById(buckets, "bucket"), ["bucket"], keep, _PARCEL)
     return map_groups(shared, ["bucket"], _tags_by_document, "doc_id long, tags array<int>")
 
 
@@ -171,9 +175,11 @@ def _send_excerpts(windows: Windows, hot: Broadcast, buckets: int, docs: pa.Reco
     is_copy = np.zeros(len(texts), bool)
     is_copy[is_hot] = _later_copies(texts.filter(is_hot), doc_ids[is_hot])
     starts, parts = excerpts.start - anchored.bounds[excerpts.text], excerpts.anchor >> np.uint64(56)
-    records = _records(_EXCERPT, doc_ids, starts, excerpts.stop - excerpts.start, parts, is_copy)
+    texts = pc.if_else(is_copy, b"", texts)
+    sizes = excerpts.stop - excerpts.start, pc.binary_length(texts).to_numpy()
+    records = _records(_EXCERPT, doc_ids, starts, *sizes, parts, is_copy)
     targets = np.where(is_copy, _document_bucket(records, buckets), _bucket(excerpts.anchor, buckets))
-    return _parcels(targets, records, pc.if_else(is_copy, b"", texts))
+    return _parcels(targets, records, texts)
 
 
 def _match_bucket(
@@ -182,8 +188,9 @@ def _match_bucket(
     """Match a bucket block by block. If copies make it swell, they are marked and let go while it is being read."""
     records, texts = np.empty(0, _EXCERPT), pa.array([], pa.large_binary())
     for parcels in batches:
-        records = np.concatenate([records, _unpack(parcels, _EXCERPT)])
-        texts = pa.concat_arrays([texts, parcels["texts"].flatten().cast(pa.large_binary())])
+        arrived = _unpack(parcels, _EXCERPT)
+        records = np.concatenate([records, arrived])
+        texts = pa.concat_arrays([texts, _unpack_texts(parcels, arrived["n_bytes"])])
         if len(records) > 2 * sizing.excerpts_per_bucket:
             records["is_copy"] |= _later_copies(texts, records["doc_id"])
         copies = records.compress(records["is_copy"])
@@ -227,7 +234,7 @@ def _later_copies(texts: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
 
 
 def _bucket_count(total: DataFrame, per_bucket: float) -> int:
-    """Enough buckets to keep each small, and to give work to most shuffle partitions."""
+    """Enough buckets, each of which is a task, to keep them small and to give work to the whole cluster."""
     partitions = int(total.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, math.ceil((total.first()[0] or 0) / per_bucket))
 
@@ -259,12 +266,21 @@ def _records(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
 
 
 def _parcels(targets: np.ndarray, records: np.ndarray, texts: pa.Array | None = None) -> Columns:
-    """One row for each bucket among the targets, with its records and, if given, their texts."""
+    """One row for each bucket among the targets, with its records and, if given, their texts in compressed form."""
     keyed = np.sort(targets << 32 | np.arange(len(targets)))
     order, runs = keyed & 0xFFFFFFFF, run_bounds(keyed >> 32)
     columns = [keyed[runs[:-1]] >> 32, binary_column(records.take(order), runs)]
-    return columns if texts is None else [*columns, list_column(texts.take(order), runs)]
+    if texts is not None:
+        data, bounds = flat_bytes(texts.take(order))
+        codec = pa.Codec("zstd")
+        columns.append([codec.compress(data[start:stop], asbytes=True) for start, stop in pairwise(bounds[runs])])
+    return columns
 
 
 def _unpack(parcels: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
     return flat_bytes(parcels["records"])[0].view(layout)
+
+
+def _unpack_texts(parcels: pa.RecordBatch, sizes: np.ndarray) -> pa.Array:
+    frames = pa.BufferReader(pa.py_buffer(flat_bytes(parcels["texts"])[0]))
+    return binary_column(np.frombuffer(pa.CompressedInputStream(frames, "zstd").read(), np.uint8), bounds_of(sizes))
