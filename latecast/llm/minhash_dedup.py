@@ -102,7 +102,8 @@ def _components(candidates: DataFrame, compare: partial, cell_size: int, folder:
     forests = []
     for number in range(_SPARSE_PASSES + 1):
         step, exhaustive = folder / f"pass-{number}", number == _SPARSE_PASSES
-        meetings = store(_meetings(pending, cell_size), step / "meetings")
+        members = store(_with_cell_counts(pending, cell_size), step / "members")
+        meetings = store(_meetings(members), step / "meetings")
         tiles = _tiles(meetings, exhaustive, number).join(texts, "doc_id")
         forests.append(store(map_groups(tiles, ["tile"], compare, LINKS), step / "forests"))
         roots = connected_components(reduce(DataFrame.union, forests), step / "components")
@@ -110,16 +111,26 @@ def _components(candidates: DataFrame, compare: partial, cell_size: int, folder:
         if exhaustive or unfinished.isEmpty():
             break
         pending = _regroup(candidates.drop("text").join(unfinished, "doc_id", "left_semi"), roots, cell_size)
-        pending = store(pending, step / "pending")
     return roots
 
 
-def _meetings(pending: DataFrame, cell_size: int) -> DataFrame:
+def _with_cell_counts(pending: DataFrame, cell_size: int) -> DataFrame:
+    counts = pending.groupBy("group").agg(F.ceil(F.count("*") / cell_size).alias("cells"))
+    return pending.join(splittable(counts), "group")
+
+
+def _meetings(members: DataFrame) -> DataFrame:
     """Each document with every group that it shares a band with, unless that is its own and already ``joined``."""
-    sizes = splittable(pending.groupBy("group").agg(F.ceil(F.count("*") / cell_size).alias("cells")))
-    entries = pending.join(sizes, "group").select("doc_id", "group", "cells", F.explode("keys").alias("key"))
-    present = entries.select("key", F.col("group").alias("other"), F.col("cells").alias("other_cells")).distinct()
-    return entries.join(present, "key").where("group != other OR NOT group.joined").drop("key").distinct()
+    entries = members.select("doc_id", "group", "cells", F.explode("keys").alias("key"))
+    present = entries.groupBy("key").agg(F.collect_set(F.struct("group", "cells")).alias("present"))
+    met = F.array_distinct(F.flatten(F.collect_list("present"))).alias("met")
+    return (
+        entries.join(splittable(present), "key")
+        .groupBy("doc_id", "group", "cells")
+        .agg(met)
+        .select("doc_id", "group", "cells", F.inline("met").alias("other", "other_cells"))
+        .where("group != other OR NOT group.joined")
+    )
 
 
 def _tiles(meetings: DataFrame, exhaustive: bool, seed: int) -> DataFrame:
