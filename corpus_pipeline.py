@@ -8,6 +8,7 @@ share one count once, and no documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latecast.functions.text import quoted
 from latecast.llm.decontamination import find_benchmark_items
 from latecast.llm.language_id import identify_languages, learn_languages, unrecognised
 from latecast.llm.line_dedup import drop_common_lines
@@ -15,6 +16,7 @@ from latecast.llm.minhash_dedup import near_duplicate_classes
 from latecast.llm.packing import pack_documents
 from latecast.llm.queries import read_table
 from latecast.llm.runtime import one_row_per_id, store_result
+from latecast.operators.joins import Lookup
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,5 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    docs, rejected = one_row_per_id(docs).alias("docs"), rejected.select("doc_id").alias("rejected")
-    return docs.join(rejected, F.col("docs.doc_id") == F.col("rejected.doc_id"), "left_anti")
+    """The texts aren't shuffled as long as the rejected ids are few enough to broadcast."""
+    remaining = Lookup(rejected.select("doc_id"), "doc_id").remove_from(one_row_per_id(docs))
+    return remaining.select(*map(quoted, docs.columns))
