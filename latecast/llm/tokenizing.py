@@ -18,8 +18,11 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# Tells tokenizers that suit `WordEncoder` from those that keep blanks or case, or look past the end of a word.
-_PROBE = " It's  a\ttest, of\nthe\r\n\n42 blanks\x0b-\x0c(é) in New York, etc. and camelCase. "
+# Tells tokenizers that suit `WordEncoder` from those that keep blanks or look past the end of a word.
+_PROBE = " It's  a\ttest, of\nthe\r\n\n42 blanks\x0b-\x0c(é) in New York, etc. and camelCase. Über Жук "
+
+# Latin, Greek and Cyrillic letters lie below this code point. None of them is normalised together with a neighbour.
+_SIMPLE_LETTERS = 0x530
 
 _KEY_BYTES = 24
 _CACHE_SLOTS = 2**21
@@ -59,7 +62,7 @@ class TextEncoder:
 
 
 class WordEncoder:
-    """Asks the tokenizer only about words it hasn't met lately, for lower-casing tokenizers that work word by word.
+    """Asks the tokenizer only about words it hasn't met lately, for tokenizers that work word by word.
 
     The cache has a fixed size. A slot holds the bytes of one word, so a hit is never a mere match of hashes, and
     points into a pool of ids. When the pool is full, the cache starts afresh.
@@ -67,6 +70,7 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer, slots: int = _CACHE_SLOTS, pool_size: int = _CACHE_IDS):
         self._tokenizer = tokenizer
+        self._spellings = _letter_spellings(tokenizer)
         self._slots = np.zeros((slots, _KEY_BYTES // 8 + 1), np.uint64)
         self._pool = np.empty(pool_size, ID_TYPE)
         self._pool_size = pool_size
@@ -95,13 +99,13 @@ class WordEncoder:
         return self._pool[ranges(places >> 32, counts)], bounds_of(counts)[words.bounds]
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
-        """Encode words into the pool. Those of ASCII letters alone skip the tokenizer's slow preparation."""
+        """Encode words into the pool. Those of simple letters alone skip the tokenizer's slow preparation."""
         strings = _strings(words)
-        plain = np.array([word.isascii() and word.isalpha() for word in strings], bool)
+        plain = np.fromiter(map(set(map(chr, self._spellings)).issuperset, strings), bool, len(strings))
         places = np.empty(len(strings), np.int64)
 
         tokenize = self._tokenizer.model.tokenize
-        tokens = [tokenize(word.lower()) for word in compress(strings, plain)]
+        tokens = [tokenize(word.translate(self._spellings)) for word in compress(strings, plain)]
         places[plain] = self._add_to_pool([token.id for word in tokens for token in word], list(map(len, tokens)))
 
         others = list(compress(strings, ~plain))
@@ -120,6 +124,18 @@ class WordEncoder:
         return bounds[:-1] << 32 | np.diff(bounds)
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer makes of each simple letter before its model sees it, if that doesn't break up a word."""
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    letters = filter(str.isalpha, map(chr, range(_SIMPLE_LETTERS if tokenizer.pre_tokenizer else 0)))
+    alone = {letter: "".join(prepared(letter)) for letter in letters}
+    return {ord(letter): spelt for letter, spelt in alone.items() if prepared(f"a{letter}a") == [f"a{spelt}a"]}
+
+
 def _split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     """Split at blanks, and between a letter and a comma or full stop, which leaves far fewer distinct words."""
     marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from latecast.llm.tokenizing import WordEncoder
+from latecast.llm.tokenizing import WordEncoder, _encoder
 
 FRAGMENTS = [*"aZé.,'s1 \n\t\x00\x1c ̸́Σİ日🙂<>", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "x" * 22, "Word"]
 TEXTS = st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
@@ -19,3 +19,11 @@ def cramped_encoder(tokenizer):
 def test_the_word_cache_gives_the_tokenizers_own_ids(cramped_encoder, ids_of, texts):
     ids, bounds = cramped_encoder.encode(pa.array(texts, pa.string()))
     assert [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])] == list(map(ids_of, texts))
+
+
+def test_every_simple_letter_is_spelt_as_the_tokenizer_would(tokenizer, ids_of):
+    letters = "".join(filter(str.isalpha, map(chr, range(0x600))))
+    text = " ".join(letters[start : start + size] for size in (1, 3) for start in range(len(letters)))
+    encoder = _encoder(tokenizer.to_str())
+    assert isinstance(encoder, WordEncoder)
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
