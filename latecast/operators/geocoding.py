@@ -1,5 +1,7 @@
 """From stored geocoder replies to coordinates and distances for every order item."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,8 +86,24 @@ def attach_coordinates(orders: DataFrame, gazetteer: Lookup) -> DataFrame:
 
 def attach_distance(orders: DataFrame, gazetteer: Lookup) -> DataFrame:
     """Add the coordinates and the ``distance`` in km from store to destination, null if either is unknown."""
-    distance = haversine_km("latitude", "longitude", "dest_lat", "dest_lon")
-    return attach_coordinates(orders, gazetteer).withColumn("distance", distance)
+    return _with_distance(attach_coordinates(orders, gazetteer))
+
+
+def route_amounts(
+    orders: DataFrame, gazetteer: Lookup, group_by: Sequence[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Rows with ``group_by``, ``distance`` and ``amounts``, whose sums per group and distance are those of the orders.
+
+    A large gazetteer is joined to the sums per group, store position and destination instead of to every order.
+    """
+    routes = orders.select(
+        *group_by,
+        "latitude",
+        "longitude",
+        location_key().alias("location_str"),
+        *(amount.alias(name) for name, amount in amounts.items()),
+    )
+    return _with_distance(gazetteer.attach_to_sums(routes, amounts)).select(*group_by, "distance", *amounts)
 
 
 def coverage(orders: DataFrame, gazetteer: Lookup) -> DataFrame:
@@ -135,6 +153,10 @@ def hot_destinations(orders: DataFrame, share: float = 0.005) -> DataFrame:
     return counts.where(key.isNotNull() & (F.expr("estimated_rows / total_rows") >= share))
 
 
+def _with_distance(located: DataFrame) -> DataFrame:
+    return located.withColumn("distance", haversine_km("latitude", "longitude", "dest_lat", "dest_lon"))
+
+
 def _items_per_location(orders: DataFrame) -> DataFrame:
     return orders.groupBy(location_key().alias("location_str")).agg(F.count("*").alias("item_count"))
 

@@ -1,5 +1,7 @@
 """Joins that keep working when the joined table is large or one key holds much of the data."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,18 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.key, "left")
         return self._salted_join(rows)
 
+    def attach_to_sums(self, rows: DataFrame, amounts: Collection[str]) -> DataFrame:
+        """Like `attach_to`, for a caller that only goes on to sum the columns named in ``amounts``.
+
+        Where the join needs a shuffle, rows that are equal in all other columns are added up first. That shrinks a hot
+        key to its distinct rows, and spares the scan that finds the keys to salt.
+        """
+        if self._fits_broadcast:
+            return self.attach_to(rows)
+        others = [name for name in rows.columns if name not in amounts]
+        sums = rows.groupBy(others).agg(*(F.sum(name).alias(name) for name in amounts))
+        return sums.join(self.table.hint("shuffle_hash"), self.key, "left")
+
     def remove_from(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the table. Their keys must be unique too, so nothing is salted."""
         keys = self.table.select(self.key)

@@ -4,32 +4,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latecast.functions.geo import location_key
+from latecast.functions.numbers import total, weighted_mean
 from latecast.functions.shipping import LABEL, is_labelled
 from latecast.functions.times import parse_order_date, utc_month
+from latecast.operators.geocoding import route_amounts
+from latecast.operators.joins import Lookup
 
 
-def late_rate_by_mode(orders: DataFrame) -> DataFrame:
-    """Volume, late rate and mean ``distance`` per shipping mode, each over the rows where it is known."""
-    label = F.when(is_labelled(), F.col(LABEL))
-    return orders.groupBy("shipping_mode").agg(
-        F.count("*").alias("row_count"),
-        F.count(label).alias("labelled_rows"),
-        F.avg(label).alias("late_rate"),
-        F.count("distance").alias("distance_rows"),
-        F.avg("distance").alias("avg_distance"),
+def late_rate_by_mode(orders: DataFrame, gazetteer: Lookup) -> DataFrame:
+    """Volume, late rate and mean distance per shipping mode, each over the rows where it is known."""
+    amounts = {"items": F.lit(1), "labelled": F.when(is_labelled(), 1), "late": F.when(is_labelled(), F.col(LABEL))}
+    routes = route_amounts(orders, gazetteer, ["shipping_mode"], amounts)
+    return routes.groupBy("shipping_mode").agg(
+        total("items").alias("row_count"),
+        total("labelled").alias("labelled_rows"),
+        F.expr("sum(late) / sum(labelled)").alias("late_rate"),
+        total(F.when(F.isnotnull("distance"), F.col("items"))).alias("distance_rows"),
+        weighted_mean(F.col("distance"), F.col("items")).alias("avg_distance"),
     )
 
 
-def late_rate_by_distance(orders: DataFrame, band_km: int = 1000) -> DataFrame:
-    """Late rate and mean delay per shipping mode and band of ``distance``; unknown is a band of its own."""
+def late_rate_by_distance(orders: DataFrame, gazetteer: Lookup, band_km: int = 1000) -> DataFrame:
+    """Late rate and mean delay per shipping mode and band of distance; unknown is a band of its own."""
+    delay = F.expr("bigint(days_real) - days_scheduled")
+    amounts = {"items": F.lit(1), "late": F.col(LABEL), "timed": F.when(delay.isNotNull(), 1), "delay": delay}
     band = (F.floor(F.col("distance") / band_km) * band_km).cast("int")
     return (
-        orders.where(is_labelled())
+        route_amounts(orders.where(is_labelled()), gazetteer, ["shipping_mode"], amounts)
         .groupBy("shipping_mode", band.alias("band_km"))
         .agg(
-            F.count("*").alias("row_count"),
-            F.avg(LABEL).alias("late_rate"),
-            F.expr("avg(bigint(days_real) - days_scheduled)").alias("avg_delay_days"),
+            total("items").alias("row_count"),
+            F.expr("sum(late) / sum(items)").alias("late_rate"),
+            F.expr("sum(delay) / sum(timed)").alias("avg_delay_days"),
         )
     )
 

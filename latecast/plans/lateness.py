@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from latecast.operators import lateness
-from latecast.plans.inputs import located_orders, orders
+from latecast.plans.inputs import gazetteer, orders
 
 
 def late_rate_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume, late rate and mean distance of each shipping mode."""
-    return lateness.late_rate_by_mode(located_orders(spark, data_dir))
+    return lateness.late_rate_by_mode(orders(spark, data_dir), gazetteer(spark, data_dir))
 
 
 def late_rate_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """How lateness and delay grow with distance, in bands of 1,000 km, for each shipping mode."""
-    return lateness.late_rate_by_distance(located_orders(spark, data_dir))
+    return lateness.late_rate_by_distance(orders(spark, data_dir), gazetteer(spark, data_dir))
 
 
 def monthly_late_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,14 @@ from latecast.operators.cleaning import prune_columns
 from latecast.operators.correlation import correlation_matrix
 from latecast.operators.distributions import density_curve
 from latecast.operators.joins import Lookup, frequent_values, positional_join
+from latecast.operators.lateness import late_rate_by_distance, late_rate_by_mode
 from latecast.operators.order_records import accepted_records, parse_exports, parse_order_lines
 from latecast.operators.ordering import number_rows, preview, with_preceding
 from latecast.operators.profiling import identical_column_pairs, profile_columns
 from latecast.operators.rows import constant_table, with_json_object
 from latecast.operators.statistics import kpi_history
-from latecast.plans.inputs import read_table
+from latecast.plans.inputs import gazetteer, orders, read_table
+from latecast.plans.lateness_sql import LATE_RATE_BY_DISTANCE, LATE_RATE_BY_MODE
 from latecast.plans.monitoring_sql import KPI_HISTORY
 from latecast.schemas import ORDER_FIELDS
 from tests.awkward import csv_line, order
@@ -47,6 +49,25 @@ def test_a_table_too_large_to_broadcast_joins_alike_and_splits_hot_keys(spark, s
     assert "Sort" not in plan_of(salted)
 
 
+def test_a_large_lookup_meets_a_hot_key_as_one_sum(spark, skewed_rows):
+    table = Lookup(constant_table(spark, [("hot", 7)], "key string, value int"), "key", broadcast_limit=0)
+    sums = table.attach_to_sums(skewed_rows.select("key", F.lit(1).alias("copies")), ["copies"])
+    assert_rows(sums.where("value IS NOT NULL"), [("hot", skewed_rows.where("key = 'hot'").count(), 7)])
+    assert sums.agg(F.sum("copies")).first()[0] == skewed_rows.count()
+
+
+@pytest.mark.parametrize(
+    "report, sql",
+    [(late_rate_by_mode, LATE_RATE_BY_MODE), (late_rate_by_distance, LATE_RATE_BY_DISTANCE)],
+    ids=["mode", "distance"],
+)
+def test_late_rates_are_the_same_with_a_gazetteer_too_large_to_broadcast(spark, data_dir, report, sql):
+    large = Lookup(gazetteer(spark, data_dir).table, "location_str", broadcast_limit=0)
+    rates = report(orders(spark, data_dir), large)
+    assert "Sort" not in plan_of(rates) and "_salt" not in plan_of(rates)
+    assert_matches_sql(rates, sql, data_dir)
+
+
 def test_frequent_values_name_the_hot_key_among_few_others(skewed_rows):
     values = frequent_values(skewed_rows, "key", 0.01)
     assert "hot" in values and None not in values and len(values) <= 100
