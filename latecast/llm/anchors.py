@@ -5,12 +5,14 @@ its substrings of half that length, so equal windows have equal anchors wherever
 mostly share their anchor, and such a run of windows is an *excerpt*. Every window lies in exactly one excerpt.
 """
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from latecast.llm.arrays import SpanHasher, cut_out, flat_bytes, mix, owners, ranges, split_at_blanks
+from latecast.llm.arrays import SpanHasher, binary_column, cut_out, flat_bytes, mix, owners, ranges, split_at_blanks
 
 
 class Windows(NamedTuple):
@@ -33,10 +35,11 @@ class Excerpts(NamedTuple):
 
 
 class AnchoredTexts:
-    """Some texts as one sequence of units, with ``bounds`` between the texts."""
+    """Some texts as one sequence of units, with ``bounds`` between them. Each lacks its first ``skipped`` units."""
 
-    def __init__(self, texts: pa.Array, windows: Windows):
+    def __init__(self, texts: pa.Array, windows: Windows, skipped: int = 0):
         self._width = windows.width
+        self._skipped = skipped
         self._data, self.bounds = flat_bytes(texts)
         self._words = None
         self._hasher = SpanHasher(self._data)
@@ -70,6 +73,10 @@ class AnchoredTexts:
         stops = starts + self._width
         return Excerpts(np.repeat(excerpts.text, counts), starts, stops, self._hasher.spans(starts, stops))
 
+    def places(self, excerpts: Excerpts) -> np.ndarray:
+        """Where each excerpt starts in its own whole text."""
+        return excerpts.start - self.bounds[excerpts.text] + self._skipped
+
     def hashes(self, excerpts: Excerpts) -> np.ndarray:
         return self._hasher.spans(excerpts.start, excerpts.stop)
 
@@ -79,6 +86,22 @@ class AnchoredTexts:
         return cut_out(self._data, self._words.starts[excerpts.start], self._words.stops[excerpts.stop - 1])
 
 
+def anchored_pieces(texts: pa.Array, windows: Windows, piece_bytes: int) -> Iterator[AnchoredTexts]:
+    """Several short texts together, or a long one in pieces that overlap so that each window is in exactly one."""
+    data, bounds = flat_bytes(texts)
+    if len(texts) > 1 or len(data) <= piece_bytes:
+        yield AnchoredTexts(texts, windows)
+        return
+    starts, stops = range(len(data)), range(1, len(data) + 1)
+    if windows.of_words:
+        starts, stops, _ = split_at_blanks(data, bounds)
+    count = len(starts) - windows.width + 1
+    step = max(1, math.ceil(count * piece_bytes / len(data)))
+    for first in range(0, count, step):
+        last = min(first + step, count) + windows.width - 2
+        yield AnchoredTexts(binary_column(data, np.array([starts[first], stops[last]])), windows, first)
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     reach = 1
     while reach < width:

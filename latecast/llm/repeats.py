@@ -14,7 +14,7 @@ These records are tiny and many, so all that one slice of documents has for one
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,9 +24,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latecast.llm.anchors import AnchoredTexts, Excerpts, Windows
+from latecast.llm.anchors import AnchoredTexts, Excerpts, Windows, anchored_pieces
 from latecast.llm.arrays import binary_column, bounds_of, flat_bytes, least_per_group, list_column, mix, run_bounds
-from latecast.llm.runtime import Columns, map_groups, map_texts, store, store_result, stream_groups, workspace
+from latecast.llm.runtime import (
+    SLICE_BYTES,
+    Columns,
+    map_groups,
+    map_partitions,
+    store,
+    store_result,
+    stream_groups,
+    text_slices,
+    workspace,
+)
 
 SPANS = "spans array<struct<start: int, stop: int>>"
 
@@ -61,6 +71,7 @@ class Sizing(NamedTuple):
     excerpts_per_bucket: int = 200_000
     block_bytes: int = 2**19
     hot_count: int = 50_000
+    slice_bytes: int = SLICE_BYTES
 
 
 class HotAnchors(NamedTuple):
@@ -79,13 +90,14 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, matcher: Matcher, siz
     if not 0 < windows.width <= _MAX_WIDTH:
         raise ValueError(f"A window must be from 1 to {_MAX_WIDTH} units long")
     spark = docs.sparkSession
-    hot = spark.sparkContext.broadcast(_hot_anchors(docs, windows, sizing.hot_count))
+    hot = spark.sparkContext.broadcast(_hot_anchors(docs, windows, sizing))
     with workspace(spark, "repeats") as folder:
         shared = store(_shared_anchors(docs, windows, hot, sizing), folder)
         buckets = _bucket_count(shared.select(F.sum(F.size("tags"))), sizing.excerpts_per_bucket)
         # Where a hot excerpt goes depends on its slice. Sorting gives a repeated task the same slices.
         tagged = docs.join(shared.hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id")
-        excerpts = map_texts(tagged, partial(_send_excerpts, windows, hot, buckets), f"{_PARCEL}, texts binary")
+        send = partial(_send_excerpts, hot, buckets)
+        excerpts = _map_anchored(tagged, windows, sizing, send, f"{_PARCEL}, texts binary")
         match = partial(_match_bucket, matcher, windows.width, sizing, buckets)
         marks = stream_groups(excerpts.repartitionById(buckets, "bucket"), ["bucket"], match, _PARCEL)
         spans = store_result(map_groups(marks, ["bucket"], _merge_spans, f"doc_id long, {SPANS}"), "repeated-spans")
@@ -99,11 +111,21 @@ def flat_spans(spans: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return offsets + starts.to_numpy(), offsets + stops.to_numpy()
 
 
-def _hot_anchors(docs: DataFrame, windows: Windows, hot_count: int) -> HotAnchors:
+def _map_anchored(docs: DataFrame, windows: Windows, sizing: Sizing, function: Callable, schema: str) -> DataFrame:
+    """Give ``function`` each slice of the documents with its `anchored_pieces`, and gather the rows that it yields."""
+
+    def on_slice(rows: pa.RecordBatch) -> Iterator[Columns]:
+        return function(rows, anchored_pieces(rows["text"], windows, sizing.slice_bytes))
+
+    slices = partial(text_slices, max_bytes=sizing.slice_bytes)
+    return map_partitions(docs, lambda batches: chain.from_iterable(map(on_slice, slices(batches))), schema)
+
+
+def _hot_anchors(docs: DataFrame, windows: Windows, sizing: Sizing) -> HotAnchors:
     """Estimate the hottest anchors from a sample. One that is missed or left over just takes the ordinary way."""
-    sample = docs.sample(min(1.0, _HOT_IN_SAMPLE / hot_count), seed=0)
+    sample = docs.sample(min(1.0, _HOT_IN_SAMPLE / sizing.hot_count), seed=0)
     hottest = (
-        map_texts(sample, partial(_anchors_and_hashes, windows), "anchor long, excerpt long")
+        _map_anchored(sample, windows, sizing, _anchors_and_hashes, "anchor long, excerpt long")
         .groupBy("anchor")
         .agg(F.count("*").alias("seen"), (F.count_distinct("excerpt") >= _HOT_IN_SAMPLE).alias("varied"))
         .where(F.col("seen") >= _HOT_IN_SAMPLE)
@@ -115,10 +137,10 @@ def _hot_anchors(docs: DataFrame, windows: Windows, hot_count: int) -> HotAnchor
     return HotAnchors(np.sort(anchors), np.sort(anchors[hottest["varied"].to_numpy()]))
 
 
-def _anchors_and_hashes(windows: Windows, docs: pa.RecordBatch) -> Columns:
-    texts = AnchoredTexts(docs["text"], windows)
-    excerpts = texts.excerpts()
-    return excerpts.anchor.view(np.int64), texts.hashes(excerpts).view(np.int64)
+def _anchors_and_hashes(_: pa.RecordBatch, pieces: Iterator[AnchoredTexts]) -> Iterator[Columns]:
+    for anchored in pieces:
+        excerpts = anchored.excerpts()
+        yield excerpts.anchor.view(np.int64), anchored.hashes(excerpts).view(np.int64)
 
 
 def _shared_anchors(docs: DataFrame, windows: Windows, hot: Broadcast, sizing: Sizing) -> DataFrame:
@@ -126,20 +148,23 @@ def _shared_anchors(docs: DataFrame, windows: Windows, hot: Broadcast, sizing: S
     unit_bytes = 6 if windows.of_words else 1
     bytes_per_anchor = unit_bytes * (windows.width / 4 + 1)
     buckets = _bucket_count(docs.select(F.sum(F.octet_length("text"))), bytes_per_anchor * sizing.anchors_per_bucket)
-    sightings = map_texts(docs, partial(_send_anchors, windows, hot, buckets), _PARCEL)
+    sightings = _map_anchored(docs, windows, sizing, partial(_send_anchors, hot, buckets), _PARCEL)
     keep = partial(_keep_shared, buckets)
     shared = map_groups(sightings.repartitionById(buckets, "bucket"), ["bucket"], keep, _PARCEL)
     return map_groups(shared, ["bucket"], _tags_by_document, "doc_id long, tags array<int>")
 
 
-def _send_anchors(windows: Windows, hot: Broadcast, buckets: int, docs: pa.RecordBatch) -> Columns:
+def _send_anchors(
+    hot: Broadcast, buckets: int, docs: pa.RecordBatch, pieces: Iterator[AnchoredTexts]
+) -> Iterator[Columns]:
     """Hot anchors are taken to be shared. They are spread by document over buckets with negative numbers."""
-    excerpts = AnchoredTexts(docs["text"], windows).excerpts()
-    sightings = _records(_SIGHTING, docs["doc_id"].to_numpy()[excerpts.text], _tag(excerpts.anchor))
-    targets = _bucket(excerpts.anchor, buckets)
-    is_hot = _among(excerpts.anchor, hot.value.frequent)
-    targets[is_hot] = ~_document_bucket(sightings[is_hot], buckets)
-    return _parcels(targets, sightings)
+    for anchored in pieces:
+        excerpts = anchored.excerpts()
+        sightings = _records(_SIGHTING, docs["doc_id"].to_numpy()[excerpts.text], _tag(excerpts.anchor))
+        targets = _bucket(excerpts.anchor, buckets)
+        is_hot = _among(excerpts.anchor, hot.value.frequent)
+        targets[is_hot] = ~_document_bucket(sightings[is_hot], buckets)
+        yield _parcels(targets, sightings)
 
 
 def _keep_shared(buckets: int, parcels: pa.Table) -> Columns:
@@ -161,20 +186,29 @@ def _tags_by_document(parcels: pa.Table) -> Columns:
     return sightings["doc_id"][runs[:-1]], list_column(sightings["tag"].copy(), runs)
 
 
-def _send_excerpts(windows: Windows, hot: Broadcast, buckets: int, docs: pa.RecordBatch) -> Columns:
+def _send_excerpts(
+    hot: Broadcast, buckets: int, docs: pa.RecordBatch, pieces: Iterator[AnchoredTexts]
+) -> Iterator[Columns]:
+    shared_tags = np.sort(docs["tags"].flatten().to_numpy())
+    for anchored in pieces:
+        excerpts = anchored.excerpts()
+        shared = excerpts.where(_among(_tag(excerpts.anchor), shared_tags))
+        yield _excerpt_parcels(anchored, shared, docs["doc_id"].to_numpy(), hot.value, buckets)
+
+
+def _excerpt_parcels(
+    anchored: AnchoredTexts, excerpts: Excerpts, text_ids: np.ndarray, hot: HotAnchors, buckets: int
+) -> Columns:
     """Of equal hot excerpts only the first document's go to their block, and varied ones go window by window."""
-    anchored = AnchoredTexts(docs["text"], windows)
-    excerpts = anchored.excerpts()
-    excerpts = excerpts.where(np.asarray(pc.is_in(_tag(excerpts.anchor), docs["tags"].flatten())))
-    varied = _among(excerpts.anchor, hot.value.varied)
+    varied = _among(excerpts.anchor, hot.varied)
     whole, split = excerpts.where(~varied), anchored.single_windows(excerpts.where(varied))
-    is_hot = np.append(_among(whole.anchor, hot.value.frequent), np.ones(len(split.anchor), bool))
+    is_hot = np.append(_among(whole.anchor, hot.frequent), np.ones(len(split.anchor), bool))
     excerpts = Excerpts(*map(np.concatenate, zip(whole, split)))
 
-    texts, doc_ids = anchored.contents(excerpts), docs["doc_id"].to_numpy()[excerpts.text]
+    texts, doc_ids = anchored.contents(excerpts), text_ids[excerpts.text]
     is_copy = np.zeros(len(texts), bool)
     is_copy[is_hot] = _later_copies(texts.filter(is_hot), doc_ids[is_hot])
-    starts, parts = excerpts.start - anchored.bounds[excerpts.text], excerpts.anchor >> np.uint64(56)
+    starts, parts = anchored.places(excerpts), excerpts.anchor >> np.uint64(56)
     texts = pc.if_else(is_copy, b"", texts)
     sizes = excerpts.stop - excerpts.start, pc.binary_length(texts).to_numpy()
     records = _records(_EXCERPT, doc_ids, starts, *sizes, parts, is_copy)

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from latecast.llm import bwt
+from latecast.llm.anchors import Windows, anchored_pieces
 from latecast.llm.queries import substring_dedup, suffix_array_dedup
 from latecast.llm.repeats import Block, Sizing
 from latecast.llm.substring_dedup import long_factors, remove_repeated_passages
@@ -20,6 +21,7 @@ SIZINGS = {
     "ordinary": Sizing(),
     "hot": Sizing(anchors_per_bucket=5000, block_bytes=5000, hot_count=8),
     "swollen": Sizing(excerpts_per_bucket=100),
+    "in pieces": Sizing(slice_bytes=1000),
 }
 
 
@@ -92,6 +94,18 @@ def test_tables_without_repeats(spark, few):
     assert sorted(remove_repeated_passages(documents(spark, few)).collect()) == by_words(few)
 
 
+@settings(deadline=None)
+@given(st.text("abé \n", max_size=80), st.integers(1, 5), st.booleans(), st.integers(1, 30))
+def test_the_pieces_of_a_long_text_hold_each_window_once(text, width, of_words, piece_bytes):
+    units = (lambda data: data.split()) if of_words else bytes
+    found = []
+    for piece in anchored_pieces(pa.array([text]), Windows(width, of_words), piece_bytes):
+        windows = piece.single_windows(piece.excerpts())
+        found += zip(piece.places(windows).tolist(), map(units, piece.contents(windows).to_pylist()))
+    whole = units(text.encode())
+    assert found == [(start, whole[start : start + width]) for start in range(len(whole) - width + 1)]
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.lists(st.integers(1, 3), max_size=12), min_size=1, max_size=3), min_size=1, max_size=4))
 def test_merged_transforms_equal_the_sorted_suffixes_of_all_shards(shards):
