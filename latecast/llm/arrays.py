@@ -3,7 +3,9 @@
 Ragged data is one flat array plus ``bounds``: item ``i`` is ``flat[bounds[i]:bounds[i + 1]]``.
 """
 
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +16,7 @@ _BASE = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 _CACHED_POWERS = 2**20
+_WORD_BATCH_BYTES = 2**19
 
 
 class Words(NamedTuple):
@@ -106,6 +109,20 @@ def split_at_blanks(data: np.ndarray, bounds: np.ndarray) -> Words:
     return find_words((data != 0x20) & ((data < 0x09) | (data > 0x0D)), bounds)
 
 
+def word_batches(data: np.ndarray, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The words in batches of little text: the bytes of each, and the starts and stops of its words in them."""
+    firsts = np.searchsorted(words.starts, np.arange(0, len(data), _WORD_BATCH_BYTES))
+    for first, end in pairwise(np.union1d(firsts, len(words.starts))):
+        starts, stops = words.starts[first:end], words.stops[first:end]
+        yield data[starts[0] : stops[-1]], starts - starts[0], stops - starts[0]
+
+
+def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    hashes = (SpanHasher(batch).spans(starts, stops) for batch, starts, stops in word_batches(data, words))
+    return np.concatenate([np.empty(0, np.uint64), *hashes])
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit values, after which every bit depends on all others."""
     for multiplier in _MIXERS:

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latecast.llm.arrays import SpanHasher, bounds_of, find_words, flat_bytes, run_bounds
+from latecast.llm.arrays import bounds_of, find_words, flat_bytes, hash_words, run_bounds
 from latecast.llm.edit_search import ItemIndex
 from latecast.llm.runtime import Columns, id_and_text, map_texts, store_result
 
@@ -107,7 +107,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     in_word[leads[opening < 0xC300, None] + np.arange(2)] = False
     in_word[leads[np.isin(opening, [0xE280, 0xE281, 0xE380]), None] + np.arange(3)] = False
     words = find_words(in_word, bounds)
-    return SpanHasher(data).spans(words.starts, words.stops), words.bounds
+    return hash_words(data, words), words.bounds
 
 
 def _patterns(min_words: int, passage_words: int | None, edit_percent: int, item: np.ndarray) -> list[np.ndarray]:

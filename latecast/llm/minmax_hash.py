@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from latecast.llm.arrays import SpanHasher, bounds_of, flat_bytes, mix, ranges, run_bounds, split_at_blanks
+from latecast.llm.arrays import SpanHasher, bounds_of, flat_bytes, hash_words, mix, ranges, run_bounds, split_at_blanks
 
 _SHINGLES_PER_STEP = 512
 
@@ -22,7 +22,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     widths = np.minimum(n_words, shingle_words)
     counts = n_words - widths + (n_words > 0)
     starts = ranges(words.bounds[:-1], counts)
-    word_hashes = SpanHasher(data).spans(words.starts, words.stops)
+    word_hashes = hash_words(data, words)
     shingles, bounds = SpanHasher(word_hashes).spans(starts, starts + np.repeat(widths, counts)), bounds_of(counts)
     ordered = (np.sort(shingles[start:stop]) for start, stop in zip(bounds, bounds[1:]))
     return [hashes[run_bounds(hashes)[:-1]] for hashes in ordered]

@@ -3,7 +3,7 @@
 import os
 import re
 from functools import lru_cache
-from itertools import compress
+from itertools import compress, starmap
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from latecast.llm.arrays import Words, bounds_of, cut_out, flat_bytes, mix, ranges, split_at_blanks
+from latecast.llm.arrays import Words, bounds_of, cut_out, flat_bytes, mix, ranges, split_at_blanks, word_batches
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -77,26 +77,32 @@ class WordEncoder:
         self._used = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, text_bounds = flat_bytes(texts)
+        words = _split_words(data, text_bounds)
+        nothing = np.empty(0, ID_TYPE), np.empty(0, np.int64)
+        ids, counts = map(np.concatenate, zip(nothing, *starmap(self._encode_words, word_batches(data, words))))
+        return ids, bounds_of(counts)[words.bounds]
+
+    def _encode_words(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and how many each has."""
         if self._used >= self._pool_size:
             self._slots.fill(0)
             self._used = 0
-        data, text_bounds = flat_bytes(texts)
-        words = _split_words(data, text_bounds)
-        lengths = words.stops - words.starts
-        keys = _word_keys(data, words.starts, lengths)
+        lengths = stops - starts
+        keys = _word_keys(data, starts, lengths)
         slots = (mix(mix(keys[:, 0] + keys[:, 2]) + keys[:, 1]) % np.uint64(len(self._slots))).view(np.int64)
         cached = self._slots.take(slots, axis=0)
         differing = (cached[:, 0] ^ keys[:, 0]) | (cached[:, 1] ^ keys[:, 1]) | (cached[:, 2] ^ keys[:, 2])
         missed = np.flatnonzero((differing != 0) | (lengths >= _KEY_BYTES))
 
         places = cached[:, -1].astype(np.int64)
-        new_words = cut_out(data, words.starts[missed], words.stops[missed]).dictionary_encode()
+        new_words = cut_out(data, starts[missed], stops[missed]).dictionary_encode()
         places[missed] = self._look_up(new_words.dictionary)[new_words.indices.to_numpy()]
         written = missed[np.unique(slots[missed], return_index=True)[1]]
         self._slots[slots[written]] = np.column_stack([keys[written], places[written].astype(np.uint64)])
 
         counts = places & 0xFFFFFFFF
-        return self._pool[ranges(places >> 32, counts)], bounds_of(counts)[words.bounds]
+        return self._pool[ranges(places >> 32, counts)], counts
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Encode words into the pool. Those of simple letters alone skip the tokenizer's slow preparation."""
