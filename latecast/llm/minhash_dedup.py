@@ -4,9 +4,10 @@ Pairs are never listed. Documents with equal sets collapse into one. Each remain
 smallest document that it shares a band with, and groups are cut into *cells* of bounded size. A *tile* is a pair of
 cells whose documents share a band; one task compares all its documents and returns only a spanning forest.
 
-Between two groups of many cells, the first passes make just enough tiles to reach every cell. That is linear work, and
-joins a mass of near copies into one component, inside which nothing is left to compare. The last pass makes all the
-tiles that are still needed, so no link that matters is lost.
+The first pass stays within each group, and ties its cells into a tree. That is linear work, and joins a mass of near
+copies into one component, inside which nothing is left to compare. Later passes follow only the bands that still span
+several components: one makes just enough tiles to reach every cell, and the last all the tiles that are still needed,
+so no link that matters is lost.
 """
 
 import hashlib
@@ -36,7 +37,6 @@ from latecast.sources.folders import Folder
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
-_SPARSE_PASSES = 2
 _SHINGLES_PER_PRODUCT = 8192
 
 
@@ -97,39 +97,59 @@ def _sharing_a_band(signed: DataFrame) -> DataFrame:
 
 
 def _components(candidates: DataFrame, compare: partial, cell_size: int, folder: Folder) -> DataFrame:
-    texts = candidates.select("doc_id", "text")
-    pending = candidates.drop("text").withColumn("group", F.expr("struct(home AS id, false AS joined)"))
     forests = []
-    for number in range(_SPARSE_PASSES + 1):
-        step, exhaustive = folder / f"pass-{number}", number == _SPARSE_PASSES
-        members = store(_with_cell_counts(pending, cell_size), step / "members")
-        meetings = store(_meetings(members), step / "meetings")
-        tiles = _tiles(meetings, exhaustive, number).join(texts, "doc_id")
+
+    def link(meetings: DataFrame, exhaustive: bool, step: Folder) -> DataFrame:
+        tiles = _tiles(meetings, exhaustive, len(forests)).join(candidates.select("doc_id", "text"), "doc_id")
         forests.append(store(map_groups(tiles, ["tile"], compare, LINKS), step / "forests"))
-        roots = connected_components(reduce(DataFrame.union, forests), step / "components")
-        unfinished = meetings.where("cells > 1 AND other_cells > 1").select("doc_id")
-        if exhaustive or unfinished.isEmpty():
+        return connected_components(reduce(DataFrame.union, forests), step / "components")
+
+    at_home = candidates.drop("text").withColumn("group", F.col("home"))
+    at_home = store(_with_group_figures(at_home, cell_size), folder / "home" / "members")
+    roots = link(_home_meetings(at_home), False, folder / "home")
+    pending = at_home.selectExpr("doc_id", "keys", "home", "cells = 1 AS home_settled")
+    for exhaustive in (False, True):
+        step = folder / ("exhaustive" if exhaustive else "sparse")
+        members = store(_with_group_figures(_regroup(pending, roots, cell_size), cell_size), step / "members")
+        meetings = store(_open_meetings(members), step / "meetings")
+        unfinished = F.expr("cells > 1 AND other_cells > 1")
+        n_meetings, n_unfinished = meetings.select(F.count("*"), F.count_if(unfinished)).first()
+        if n_meetings:
+            roots = link(meetings, exhaustive, step)
+        if not n_unfinished:
             break
-        pending = _regroup(candidates.drop("text").join(unfinished, "doc_id", "left_semi"), roots, cell_size)
+        pending = pending.join(meetings.where(unfinished), "doc_id", "left_semi")
     return roots
 
 
-def _with_cell_counts(pending: DataFrame, cell_size: int) -> DataFrame:
-    counts = pending.groupBy("group").agg(F.ceil(F.count("*") / cell_size).alias("cells"))
-    return pending.join(splittable(counts), "group")
+def _with_group_figures(pending: DataFrame, cell_size: int) -> DataFrame:
+    """Add the number of ``cells`` of each document's group, and its ``first`` id."""
+    cells = F.ceil(F.count("*") / cell_size).alias("cells")
+    return pending.join(splittable(pending.groupBy("group").agg(cells, F.min("doc_id").alias("first"))), "group")
+
+
+def _home_meetings(members: DataFrame) -> DataFrame:
+    """Each document with its own group. A home that belongs to another group comes too, which can tie the two."""
+    guest = F.when(F.col("doc_id") == F.col("first"), F.col("home")).otherwise(F.col("doc_id"))
+    present = members.withColumn("doc_id", F.explode(F.array_distinct(F.array("doc_id", guest))))
+    return present.selectExpr("doc_id", "group", "cells", "group AS other", "cells AS other_cells")
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """Each document with every group that it shares a band with, unless that is its own and already ``joined``."""
-    entries = members.select("doc_id", "group", "cells", F.explode("keys").alias("key"))
-    present = entries.groupBy("key").agg(F.collect_set(F.struct("group", "cells")).alias("present"))
+def _open_meetings(members: DataFrame) -> DataFrame:
+    """Each document with the groups under its bands that span several components, except its own if ``settled``."""
+    entries = members.select("doc_id", "root", "group", "cells", F.explode("keys").alias("key"))
+    open_bands = (
+        entries.groupBy("key")
+        .agg(F.collect_set(F.struct("group", "cells")).alias("present"), (F.min("root") < F.max("root")).alias("apart"))
+        .where("apart AND (size(present) > 1 OR NOT present[0].group.settled)")
+    )
     met = F.array_distinct(F.flatten(F.collect_list("present"))).alias("met")
     return (
-        entries.join(splittable(present), "key")
+        entries.join(splittable(open_bands), "key")
         .groupBy("doc_id", "group", "cells")
         .agg(met)
         .select("doc_id", "group", "cells", F.inline("met").alias("other", "other_cells"))
-        .where("group != other OR NOT group.joined")
+        .where("group != other OR NOT group.settled")
     )
 
 
@@ -148,12 +168,15 @@ def _tiles(meetings: DataFrame, exhaustive: bool, seed: int) -> DataFrame:
 
 
 def _regroup(pending: DataFrame, roots: DataFrame, cell_size: int) -> DataFrame:
-    """Make each large component a group of its own, marked ``joined``. Other documents stay with their home."""
+    """Make each large component a group of its own, marked ``joined``. Other documents stay with their home.
+
+    A group is ``settled`` if nothing is left to compare within it: it is joined, or its home fitted in one cell.
+    """
+    large = roots.groupBy("root").agg((2 * (F.count("*") + 1) > cell_size).alias("joined")).where("joined")
     rooted = pending.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
-    large = rooted.groupBy("root").agg((2 * F.count("*") > cell_size).alias("joined"))
-    group = F.struct(F.when(F.col("joined"), F.col("root")).otherwise(F.col("home")).alias("id"), "joined")
-    return rooted.join(splittable(large), "root").select("doc_id", "keys", group.alias("group"))
+    rooted = rooted.withColumn("root", F.coalesce("root", "doc_id")).join(splittable(large), "root", "left")
+    group = "struct(IF(joined, root, home) AS id, joined, joined OR home_settled AS settled) AS group"
+    return rooted.fillna(False, "joined").selectExpr("doc_id", "keys", "root", group)
 
 
 def _spanning_forest(shingle_words: int, min_percent: int, tile: pa.Table) -> Columns:
