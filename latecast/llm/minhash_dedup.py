@@ -39,6 +39,9 @@ MIN_PERCENT = 80
 
 _SHINGLES_PER_PRODUCT = 8192
 
+# A text takes one slot of its cell for each of this many bytes, so that near copies of a book don't fill a task.
+_SLOT_BYTES = 2**15
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -51,7 +54,7 @@ def near_duplicate_classes(
 
     Words lie between blanks, with A-Z in lower case. A text with fewer words than a shingle is one shingle; a null or
     blank text has none and links with nothing. No link is false, and a pair right at the threshold is missed with a
-    probability of about ``miss_rate``.
+    probability of about ``miss_rate``. A cell holds about ``cell_size`` short texts, or fewer long ones.
 
     Returns a row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that it can reach) and
     ``kept`` (whether that is its own).
@@ -64,8 +67,10 @@ def near_duplicate_classes(
         originals = signed.groupBy("digest").agg(F.min("doc_id").alias("node"))
         distinct = signed.join(originals.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
         candidates = docs.join(_sharing_a_band(distinct).hint("shuffle_hash"), "doc_id")
+        slots = F.least(F.ceil(F.octet_length("text") / _SLOT_BYTES), F.lit(cell_size))
+        candidates = store(candidates.withColumn("slots", slots), folder / "candidates")
         compare = partial(_spanning_forest, shingle_words, min_percent)
-        roots = _components(store(candidates, folder / "candidates"), compare, cell_size, folder)
+        roots = _components(candidates, compare, cell_size, folder)
         named = originals.join(roots, "node", "left").selectExpr("digest", "coalesce(root, node) AS component_id")
         classes = signed.join(splittable(named), "digest").selectExpr(
             "doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept"
@@ -107,7 +112,7 @@ def _components(candidates: DataFrame, compare: partial, cell_size: int, folder:
     at_home = candidates.drop("text").withColumn("group", F.col("home"))
     at_home = store(_with_group_figures(at_home, cell_size), folder / "home" / "members")
     roots = link(_home_meetings(at_home), False, folder / "home")
-    pending = at_home.selectExpr("doc_id", "keys", "home", "cells = 1 AS home_settled")
+    pending = at_home.selectExpr("doc_id", "keys", "slots", "home", "cells = 1 AS home_settled")
     for exhaustive in (False, True):
         step = folder / ("exhaustive" if exhaustive else "sparse")
         members = store(_with_group_figures(_regroup(pending, roots, cell_size), cell_size), step / "members")
@@ -124,7 +129,7 @@ def _components(candidates: DataFrame, compare: partial, cell_size: int, folder:
 
 def _with_group_figures(pending: DataFrame, cell_size: int) -> DataFrame:
     """Add the number of ``cells`` of each document's group, and its ``first`` id."""
-    cells = F.ceil(F.count("*") / cell_size).alias("cells")
+    cells = F.ceil(F.sum("slots") / cell_size).alias("cells")
     return pending.join(splittable(pending.groupBy("group").agg(cells, F.min("doc_id").alias("first"))), "group")
 
 
@@ -176,7 +181,7 @@ def _regroup(pending: DataFrame, roots: DataFrame, cell_size: int) -> DataFrame:
     rooted = pending.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "doc_id")).join(splittable(large), "root", "left")
     group = "struct(IF(joined, root, home) AS id, joined, joined OR home_settled AS settled) AS group"
-    return rooted.fillna(False, "joined").selectExpr("doc_id", "keys", "root", group)
+    return rooted.fillna(False, "joined").selectExpr("doc_id", "keys", "slots", "root", group)
 
 
 def _spanning_forest(shingle_words: int, min_percent: int, tile: pa.Table) -> Columns:

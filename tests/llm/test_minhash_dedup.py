@@ -43,6 +43,13 @@ def test_components_match_brute_force(spark, width, cell_size):
     assert sorted(classes.collect()) == brute_force(texts, width)
 
 
+def test_long_near_copies_that_fill_several_cells_match_brute_force(spark):
+    rng = random.Random(11)
+    book = prose(rng, 20_000)
+    texts = numbered([altered(rng, book, changes) for changes in range(50, 700, 50)])
+    assert sorted(near_duplicate_classes(documents(spark, texts), cell_size=8).collect()) == brute_force(texts, 5)
+
+
 def test_the_sample_matches_brute_force(spark, corpus_dir, corpus):
     assert sorted(minhash_near_dedup(spark, corpus_dir).collect()) == brute_force(corpus, 2)
 
