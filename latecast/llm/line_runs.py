@@ -30,7 +30,7 @@ class Run(NamedTuple):
 class LineRuns:
     """For every line hash, how many documents hold it (``n_docs``) and the largest of their ids (``keeper``).
 
-    A run is a table that is bucketed and sorted by hash, so joins and merges read it without a shuffle. Each batch
+    A run is a table that is bucketed and sorted by hash, so a batch's anti-joins read it without a shuffle. Each batch
     adds one to level 0. When that level has ``fanout`` runs, they are merged into the single run of level 1, and a
     level ``k`` that reaches ``fanout ** (k + 1)`` batches is merged into the next in the same way. There are thus
     only logarithmically many runs.
