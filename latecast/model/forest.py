@@ -2,7 +2,7 @@
 
 import math
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -32,6 +32,26 @@ class Tree(NamedTuple):
     late_share: np.ndarray
     weight: np.ndarray
 
+    @classmethod
+    def from_nodes(cls, nodes: Mapping[str, np.ndarray]) -> "Tree":
+        """Take the fields of ``TREE_NODE``, in ascending order of ``node_no``."""
+        weight = nodes["on_time_count"].astype(float) + nodes["late_count"]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            late_share = nodes["late_count"] / weight
+        left, right = (nodes["node_no"].searchsorted(nodes[child]) for child in ("left_no", "right_no"))
+        return cls(nodes["feature_index"], nodes["threshold"], left, right, late_share, weight)
+
+    def risks(self, values: np.ndarray) -> np.ndarray:
+        """The late share of the leaf that each column of feature values ends in."""
+        node = np.zeros(values.shape[1], dtype=np.intp)
+        moving = np.flatnonzero(self.feature[node] != LEAF)
+        while len(moving):
+            at = node[moving]
+            below = np.where(values[self.feature[at], moving] <= self.threshold[at], self.left[at], self.right[at])
+            node[moving] = below
+            moving = moving[self.feature[below] != LEAF]
+        return self.late_share[node]
+
     def cut_back(self, max_depth: int) -> "Tree":
         """The tree as Spark ML would have left it at ``max_depth``: sibling leaves that agree are merged."""
         feature = self.feature.copy()
@@ -49,6 +69,12 @@ class Tree(NamedTuple):
         return self._replace(feature=feature)
 
 
+def trees_of(nodes: pa.Table) -> list[Tree]:
+    """The trees in rows of ``tree_id`` and the fields of ``TREE_NODE``, by ascending id."""
+    trees = nodes.to_pandas().sort_values("node_no").groupby("tree_id")
+    return [Tree.from_nodes({name: column.to_numpy() for name, column in tree.items()}) for _, tree in trees]
+
+
 class Forest:
     """Trees whose mean leaf share is an order's risk.
 
@@ -77,20 +103,7 @@ class Forest:
         flat = table.limit(MAX_NODES + 1).toArrow()
         if len(flat) > MAX_NODES:
             raise ValueError(f"The model has more than {MAX_NODES} nodes")
-        trees = []
-        for _, nodes in flat.to_pandas().sort_values("node_no").groupby("tree_id"):
-            weight = nodes["on_time_count"].astype(float) + nodes["late_count"]
-            trees.append(
-                Tree(
-                    feature=nodes["feature_index"].to_numpy(),
-                    threshold=nodes["threshold"].to_numpy(),
-                    left=nodes["node_no"].searchsorted(nodes["left_no"]),
-                    right=nodes["node_no"].searchsorted(nodes["right_no"]),
-                    late_share=(nodes["late_count"] / weight).to_numpy(),
-                    weight=weight.to_numpy(),
-                )
-            )
-        return cls(table.sparkSession, trees)
+        return cls(table.sparkSession, trees_of(flat))
 
     def cut_back(self, num_trees: int, max_depth: int) -> "Forest":
         """The smaller forest that is contained in this one."""

@@ -102,7 +102,7 @@ def write_standard_model(forest: Forest, numbering: ModeNumbering | None, folder
             raise ValueError(f"The model numbers more than {MAX_EXPORTED_MODES} shipping modes")
         columns = STANDARD_NAMES["shipping_mode"], STANDARD_NAMES["mode_index"]
         stages.insert(0, StringIndexerModel.from_labels(modes, *columns, handleInvalid="keep"))
-    PipelineModel([*stages, _standard_forest(forest)]).save(folder.path)
+    PipelineModel([*stages, standard_forest(forest)]).save(folder.path)
 
 
 def _metadata(stage: Folder) -> dict:
@@ -126,7 +126,7 @@ def _in_own_order(forest: Forest, inputs: Sequence[str]) -> Forest:
     return Forest(forest.spark, [tree._replace(feature=positions[tree.feature]) for tree in forest.trees])
 
 
-def _standard_forest(forest: Forest) -> RandomForestClassificationModel:
+def standard_forest(forest: Forest) -> RandomForestClassificationModel:
     """Spark ML builds a forest only by fitting or by loading one, so the trees are laid out as it would save them."""
     spark, folder = forest.spark, run_folder(forest.spark, "standard-forest")
     nodes = [(number, node) for number, tree in enumerate(forest.trees) for node in _standard_nodes(tree)]

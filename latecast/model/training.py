@@ -3,6 +3,7 @@
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from latecast.functions.shipping import LABEL, is_labelled
 from latecast.model.bins import BIN_COLUMNS, FeatureBins
 from latecast.model.features import FEATURES, ModeNumbering, feature_table, with_vector
-from latecast.model.forest import Forest
+from latecast.model.forest import LEAF, Forest
 from latecast.model.risk_model import RiskModel, write_model
-from latecast.model.spark_ml import saved_nodes
+from latecast.model.spark_ml import saved_nodes, standard_forest
+from latecast.model.subtrees import ForestGrower
 from latecast.model.training_set import TrainingSet
 from latecast.operators.rows import constant_table
 from latecast.schemas import TREE_NODE
@@ -35,6 +37,9 @@ class ForestSettings:
     bootstrap_bundles: int = 100_000
     seed: int = SEED
 
+    def grower(self) -> ForestGrower:
+        return ForestGrower(self.num_trees, self.max_depth, self.max_bins, self.features_per_split, self.seed)
+
 
 def item_draw(purpose: str, seed: int = SEED) -> Column:
     """A number from 0 up to 1 that looks random, but depends only on the item's id, the purpose and the seed.
@@ -101,7 +106,7 @@ class FittedForest:
 
     def feature_importance(self) -> DataFrame:
         """The features, ranked by their share of the impurity that the forest's splits remove."""
-        shares = self._fitted.featureImportances.toArray().tolist()
+        shares = self._importances().tolist()
         ranked = sorted(range(len(FEATURES)), key=lambda index: -shares[index])
         rows = [(rank, FEATURES[index], index, shares[index]) for rank, index in enumerate(ranked, start=1)]
         schema = "rank_no int, feature string, feature_index int, importance double"
@@ -123,13 +128,49 @@ class FittedForest:
         with Folder(self._spark, path).new_version() as draft:
             self.write(draft, numbering)
 
+    def _importances(self) -> np.ndarray:
+        return self._fitted.featureImportances.toArray()
+
     @cached_property
     def _nodes(self) -> DataFrame:
-        """The nodes, with thresholds turned from bin numbers into values. Spark ML shows them only in saved form."""
+        """The nodes, with thresholds turned from bin numbers into values."""
+        threshold = self._bins.edge(F.col("feature_index"), F.col("threshold").cast("int"))
+        return self._binned_nodes.withColumn("threshold", F.coalesce(threshold, F.lit(0.0)))
+
+    @cached_property
+    def _binned_nodes(self) -> DataFrame:
+        """Spark ML shows the nodes only in saved form."""
         saved = run_folder(self._spark, "fitted-forest")
         self._fitted.save(saved.path)
-        threshold = self._bins.edge(F.col("feature_index"), F.col("threshold").cast("int"))
-        return saved_nodes(saved).withColumn("threshold", F.coalesce(threshold, F.lit(0.0)))
+        return saved_nodes(saved)
+
+
+class GrownForest(FittedForest):
+    """A random forest grown by `ForestGrower`, for trees too large for Spark ML to fit in good time."""
+
+    def __init__(self, binned_nodes: DataFrame, bins: FeatureBins, settings: ForestSettings):
+        self.settings = settings
+        self._spark = binned_nodes.sparkSession
+        self._binned_nodes = binned_nodes
+        self._bins = bins
+
+    @classmethod
+    def fit(cls, examples: TrainingSet, settings: ForestSettings) -> "GrownForest":
+        nodes = settings.grower().grow(examples, [F.lit(True)]).drop("forest_no")
+        return cls(scratch_table(nodes, "grown-forest"), examples.bins, settings)
+
+    def _importances(self) -> np.ndarray:
+        """As in Spark ML, every tree that has a split counts the same."""
+        shares = np.zeros(len(FEATURES))
+        for tree in self.forest.trees:
+            impurity, splits = tree.weight * tree.late_share * (1 - tree.late_share), tree.feature != LEAF
+            removed = impurity[splits] - impurity[tree.left[splits]] - impurity[tree.right[splits]]
+            shares += np.bincount(tree.feature[splits], removed, len(FEATURES)) / (removed.sum() or 1)
+        return shares / (shares.sum() or 1)
+
+    @cached_property
+    def _fitted(self) -> RandomForestClassificationModel:
+        return standard_forest(Forest.from_nodes(self._binned_nodes))
 
 
 def fit_forest(examples: DataFrame, settings: ForestSettings = ForestSettings()) -> FittedForest:

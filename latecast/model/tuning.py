@@ -1,21 +1,31 @@
 """Choosing a forest's size by cross-validation."""
 
+import math
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latecast.model.bins import BIN_COLUMNS
 from latecast.model.evaluation import model_quality
+from latecast.model.forest import trees_of
 from latecast.model.risk_model import with_prediction
-from latecast.model.training import FittedForest, ForestSettings, item_draw
+from latecast.model.training import FittedForest, ForestSettings, GrownForest, item_draw
 from latecast.model.training_set import TrainingSet
 from latecast.operators.rows import constant_table
 from latecast.session import materialize, run_together
 
 _SIZE = ["num_trees", "max_depth"]
 
+# Spark ML's time and memory grow with the nodes of all folds' trees, and deep trees have about a node per cell.
+_MAX_SPARK_ML_CELLS = 20_000
+
+_SCORED_CELLS_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class SearchGrid:
@@ -29,27 +39,34 @@ class SearchGrid:
     def sizes(self) -> list[tuple[int, int]]:
         return list(product(self.num_trees, self.max_depths))
 
+    def largest(self) -> ForestSettings:
+        return replace(self.base, num_trees=max(self.num_trees), max_depth=max(self.max_depths))
+
 
 def tune_forest(examples: DataFrame, grid: SearchGrid = SearchGrid()) -> tuple[FittedForest, DataFrame]:
     """The best forest size refitted on all the examples, and the scores that it was chosen by.
 
     The scores give each size's ``auc`` on each fold, its ``mean_auc``, and whether it ``is_best``. Copies
     of an item share a fold, and ties go to fewer trees, then to less depth. The examples are read twice,
-    however large the grid.
+    however large the grid. Spark ML fits the forests if there are few cells, and else `ForestGrower` does.
     """
     fold = F.floor(item_draw("fold", grid.base.seed) * grid.folds).cast("int")
     dealt = TrainingSet.of(examples.withColumn("fold", fold), grid.base.max_bins, "fold")
-    scores = _cross_validate(dealt, grid)
+    cells = dealt.cells.count()
+    if cells <= _MAX_SPARK_ML_CELLS:
+        folds = (partial(_score_fold, dealt, number, grid) for number in range(grid.folds))
+        fit, held_out = FittedForest.fit, reduce(DataFrame.union, run_together(examples.sparkSession, folds))
+    else:
+        fit, held_out = GrownForest.fit, _score_folds_together(dealt, cells, grid)
+    scores = _compare_sizes(held_out, grid)
     best = scores.where("is_best").select(_SIZE).first()
-    return FittedForest.fit(dealt, replace(grid.base, **best.asDict())), scores
+    return fit(dealt, replace(grid.base, **best.asDict())), scores
 
 
-def _cross_validate(dealt: TrainingSet, grid: SearchGrid) -> DataFrame:
-    spark = dealt.cells.sparkSession
-    held_out = run_together(spark, (partial(_score_fold, dealt, fold, grid) for fold in range(grid.folds)))
-    quality = model_quality(reduce(DataFrame.union, held_out), [*_SIZE, "fold"], weight="copies")
+def _compare_sizes(held_out: DataFrame, grid: SearchGrid) -> DataFrame:
+    quality = model_quality(held_out, [*_SIZE, "fold"], weight="copies")
     trials = constant_table(
-        spark,
+        held_out.sparkSession,
         [(*size, fold) for size in grid.sizes() for fold in range(grid.folds)],
         "num_trees int, max_depth int, fold int",
     )
@@ -71,14 +88,43 @@ def _score_fold(dealt: TrainingSet, fold: int, grid: SearchGrid) -> DataFrame:
     smaller depth, are a random forest of that smaller size. One fit therefore serves the whole grid.
     """
     in_fold = F.col("fold") == fold
-    largest = replace(grid.base, num_trees=max(grid.num_trees), max_depth=max(grid.max_depths))
-    forest = FittedForest.fit(dealt.where(~in_fold), largest).forest
-    risks = [
-        F.struct(
-            F.lit(num_trees).alias("num_trees"),
-            F.lit(max_depth).alias("max_depth"),
-            forest.cut_back(num_trees, max_depth).risk_by_walking().alias("risk"),
-        )
-        for num_trees, max_depth in grid.sizes()
+    forest = FittedForest.fit(dealt.where(~in_fold), grid.largest()).forest
+    risks = {size: forest.cut_back(*size).risk_by_walking() for size in grid.sizes()}
+    return _row_per_size(dealt.cells.where(in_fold), risks)
+
+
+def _score_folds_together(dealt: TrainingSet, cells: int, grid: SearchGrid) -> DataFrame:
+    """Like `_score_fold` for all folds at once. The forests stay on the cluster, where each meets its fold in parts."""
+    nodes = grid.largest().grower().grow(dealt, [F.col("fold") != fold for fold in range(grid.folds)])
+    parts = math.ceil(cells / grid.folds / _SCORED_CELLS_PER_TASK)
+    part = F.col("fold") * parts + F.pmod(F.xxhash64(*BIN_COLUMNS), F.lit(parts))
+    held_out = dealt.cells.select(part.alias("part"), "fold", "label", "copies", *BIN_COLUMNS)
+    first_part = F.col("forest_no") * parts
+    forests = nodes.withColumn("part", F.explode(F.sequence(first_part, first_part + parts - 1))).drop("forest_no")
+
+    def score(rows: pa.Table, forest: pa.Table) -> pa.Table:
+        bins, trees = np.stack([rows[name].to_numpy() for name in BIN_COLUMNS]), trees_of(forest)
+        if not trees:
+            raise ValueError("There are no labelled orders to train on")
+        scored = rows.select(["fold", "label", "copies"])
+        for max_depth in set(grid.max_depths):
+            total, counted = np.zeros(len(rows)), 0
+            for num_trees in sorted(set(grid.num_trees)):
+                for tree in trees[counted:num_trees]:
+                    total += tree.cut_back(max_depth).risks(bins)
+                    counted += 1
+                scored = scored.append_column(f"risk_{num_trees}_{max_depth}", pa.array(total / counted))
+        return scored
+
+    risks = {size: "risk_{}_{}".format(*size) for size in grid.sizes()}
+    schema = held_out.select("fold", "label", "copies", *(F.lit(0.0).alias(name) for name in risks.values())).schema
+    scored = held_out.groupBy("part").cogroup(forests.groupBy("part")).applyInArrow(score, schema)
+    return _row_per_size(scored, {size: F.col(name) for size, name in risks.items()})
+
+
+def _row_per_size(cells: DataFrame, risks: dict[tuple[int, int], Column]) -> DataFrame:
+    sizes = [
+        F.struct(F.lit(num_trees).alias("num_trees"), F.lit(max_depth).alias("max_depth"), risk.alias("risk"))
+        for (num_trees, max_depth), risk in risks.items()
     ]
-    return with_prediction(dealt.cells.where(in_fold).select("fold", "label", "copies", F.inline(F.array(risks))))
+    return with_prediction(cells.select("fold", "label", "copies", F.inline(F.array(sizes))))
