@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from latecast.model.bins import BIN_COLUMNS, FeatureBins
 from latecast.model.features import FEATURES
+from latecast.schemas import TREE_NODE
 
 LEAF = -1
 
@@ -71,8 +72,15 @@ class Tree(NamedTuple):
 
 def trees_of(nodes: pa.Table) -> list[Tree]:
     """The trees in rows of ``tree_id`` and the fields of ``TREE_NODE``, by ascending id."""
-    trees = nodes.to_pandas().sort_values("node_no").groupby("tree_id")
-    return [Tree.from_nodes({name: column.to_numpy() for name, column in tree.items()}) for _, tree in trees]
+    # Only the keys are sorted, so that a large forest is copied just once.
+    keys = nodes.select(["tree_id", "node_no"]).to_pandas().sort_values("node_no")
+    places = [tree.index.to_numpy() for _, tree in keys.groupby("tree_id")]
+    trees = [{} for _ in places]
+    for name in TREE_NODE.names:
+        column = nodes[name].to_numpy()
+        for tree, rows in zip(trees, places):
+            tree[name] = column[rows]
+    return [Tree.from_nodes(tree) for tree in trees]
 
 
 class Forest:

@@ -36,6 +36,8 @@ _BLOCK_CELLS = 16_000
 # Deeper nodes would have numbers beyond an int.
 _MAX_DEPTH = 30
 
+_NO_EXAMPLES = "There are no labelled orders to train on"
+
 _KEY = ("forest_no", "tree_id", "node_no")
 _KEYS = ", ".join(f"{name} long" for name in _KEY)
 _NODES = ", ".join(f"{name} long" for name in ("forest_no", "tree_id", *TREE_NODE.names))
@@ -80,6 +82,8 @@ class ForestGrower:
                 for child, cells in ((node.left_no, node.left_cells), (node.right_no, node.right_cells)):
                     if node.feature_index != LEAF and cells > self.subtree_cells:
                         crowded.add((node.forest_no, node.tree_id, child))
+        if len({forest_no for forest_no, _, _ in splits}) < len(conditions):
+            raise ValueError(_NO_EXAMPLES)
         return (
             blocks.mapInArrow(partial(self._deal_cells, splits), f"{_KEYS}, bins binary, counts binary")
             .groupBy(*_KEY)
@@ -195,7 +199,7 @@ def _blocks(examples: TrainingSet, conditions: Sequence[Column]) -> DataFrame:
     cells = examples.cells.groupBy(*BIN_COLUMNS).agg(*counts)
     blocks, forests = math.ceil(cells.count() / _BLOCK_CELLS), range(len(conditions))
     if not blocks:
-        raise ValueError("There are no labelled orders to train on")
+        raise ValueError(_NO_EXAMPLES)
 
     def pack(block: pa.Table) -> pa.Table:
         block = block.sort_by([(name, "ascending") for name in BIN_COLUMNS])

@@ -2,12 +2,11 @@
 
 import math
 from dataclasses import dataclass, replace
-from functools import partial, reduce
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latecast.model.bins import BIN_COLUMNS
@@ -17,13 +16,10 @@ from latecast.model.risk_model import with_prediction
 from latecast.model.training import FittedForest, ForestSettings, GrownForest, item_draw
 from latecast.model.training_set import TrainingSet
 from latecast.operators.rows import constant_table
-from latecast.session import materialize, run_together
+from latecast.session import materialize
 
 _SIZE = ["num_trees", "max_depth"]
 
-# Spark ML's time and memory grow with the nodes of all folds' trees, and deep trees have about a node per cell.
-_MAX_SPARK_ML_CELLS = 20_000
-
 _SCORED_CELLS_PER_TASK = 100_000
 
 
@@ -48,25 +44,20 @@ def tune_forest(examples: DataFrame, grid: SearchGrid = SearchGrid()) -> tuple[F
 
     The scores give each size's ``auc`` on each fold, its ``mean_auc``, and whether it ``is_best``. Copies
     of an item share a fold, and ties go to fewer trees, then to less depth. The examples are read twice,
-    however large the grid. Spark ML fits the forests if there are few cells, and else `ForestGrower` does.
+    however large the grid.
     """
     fold = F.floor(item_draw("fold", grid.base.seed) * grid.folds).cast("int")
     dealt = TrainingSet.of(examples.withColumn("fold", fold), grid.base.max_bins, "fold")
-    cells = dealt.cells.count()
-    if cells <= _MAX_SPARK_ML_CELLS:
-        folds = (partial(_score_fold, dealt, number, grid) for number in range(grid.folds))
-        fit, held_out = FittedForest.fit, reduce(DataFrame.union, run_together(examples.sparkSession, folds))
-    else:
-        fit, held_out = GrownForest.fit, _score_folds_together(dealt, cells, grid)
-    scores = _compare_sizes(held_out, grid)
+    scores = _cross_validate(dealt, grid)
     best = scores.where("is_best").select(_SIZE).first()
-    return fit(dealt, replace(grid.base, **best.asDict())), scores
+    return GrownForest.fit(dealt, replace(grid.base, **best.asDict())), scores
 
 
-def _compare_sizes(held_out: DataFrame, grid: SearchGrid) -> DataFrame:
-    quality = model_quality(held_out, [*_SIZE, "fold"], weight="copies")
+def _cross_validate(dealt: TrainingSet, grid: SearchGrid) -> DataFrame:
+    spark = dealt.cells.sparkSession
+    quality = model_quality(_score_folds(dealt, grid), [*_SIZE, "fold"], weight="copies")
     trials = constant_table(
-        held_out.sparkSession,
+        spark,
         [(*size, fold) for size in grid.sizes() for fold in range(grid.folds)],
         "num_trees int, max_depth int, fold int",
     )
@@ -81,22 +72,15 @@ def _compare_sizes(held_out: DataFrame, grid: SearchGrid) -> DataFrame:
     return materialize(scores.withColumn("is_best", place == 1))
 
 
-def _score_fold(dealt: TrainingSet, fold: int, grid: SearchGrid) -> DataFrame:
-    """Score one fold with every size of forest, fitted on the other folds.
+def _score_folds(dealt: TrainingSet, grid: SearchGrid) -> DataFrame:
+    """Score each fold with every size of forest, fitted on the other folds.
 
     Trees are grown independently and from the root down, so the first trees of a large forest, cut at a
-    smaller depth, are a random forest of that smaller size. One fit therefore serves the whole grid.
+    smaller depth, are a random forest of that smaller size. One fit per fold therefore serves the whole grid.
+    The forests stay on the cluster, where each meets its fold in parts.
     """
-    in_fold = F.col("fold") == fold
-    forest = FittedForest.fit(dealt.where(~in_fold), grid.largest()).forest
-    risks = {size: forest.cut_back(*size).risk_by_walking() for size in grid.sizes()}
-    return _row_per_size(dealt.cells.where(in_fold), risks)
-
-
-def _score_folds_together(dealt: TrainingSet, cells: int, grid: SearchGrid) -> DataFrame:
-    """Like `_score_fold` for all folds at once. The forests stay on the cluster, where each meets its fold in parts."""
     nodes = grid.largest().grower().grow(dealt, [F.col("fold") != fold for fold in range(grid.folds)])
-    parts = math.ceil(cells / grid.folds / _SCORED_CELLS_PER_TASK)
+    parts = math.ceil(dealt.cells.count() / grid.folds / _SCORED_CELLS_PER_TASK)
     part = F.col("fold") * parts + F.pmod(F.xxhash64(*BIN_COLUMNS), F.lit(parts))
     held_out = dealt.cells.select(part.alias("part"), "fold", "label", "copies", *BIN_COLUMNS)
     first_part = F.col("forest_no") * parts
@@ -104,8 +88,6 @@ def _score_folds_together(dealt: TrainingSet, cells: int, grid: SearchGrid) -> D
 
     def score(rows: pa.Table, forest: pa.Table) -> pa.Table:
         bins, trees = np.stack([rows[name].to_numpy() for name in BIN_COLUMNS]), trees_of(forest)
-        if not trees:
-            raise ValueError("There are no labelled orders to train on")
         scored = rows.select(["fold", "label", "copies"])
         for max_depth in set(grid.max_depths):
             total, counted = np.zeros(len(rows)), 0
@@ -119,12 +101,8 @@ def _score_folds_together(dealt: TrainingSet, cells: int, grid: SearchGrid) -> D
     risks = {size: "risk_{}_{}".format(*size) for size in grid.sizes()}
     schema = held_out.select("fold", "label", "copies", *(F.lit(0.0).alias(name) for name in risks.values())).schema
     scored = held_out.groupBy("part").cogroup(forests.groupBy("part")).applyInArrow(score, schema)
-    return _row_per_size(scored, {size: F.col(name) for size, name in risks.items()})
-
-
-def _row_per_size(cells: DataFrame, risks: dict[tuple[int, int], Column]) -> DataFrame:
     sizes = [
-        F.struct(F.lit(num_trees).alias("num_trees"), F.lit(max_depth).alias("max_depth"), risk.alias("risk"))
-        for (num_trees, max_depth), risk in risks.items()
+        F.struct(F.lit(num_trees).alias("num_trees"), F.lit(max_depth).alias("max_depth"), F.col(name).alias("risk"))
+        for (num_trees, max_depth), name in risks.items()
     ]
-    return with_prediction(cells.select("fold", "label", "copies", F.inline(F.array(sizes))))
+    return with_prediction(scored.select("fold", "label", "copies", F.inline(F.array(sizes))))

@@ -4,9 +4,11 @@ Numeric columns are stacked and grouped by their position. Spark compiles that i
 to interpret a single row of several hundred aggregates.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
@@ -108,14 +110,33 @@ def _profile_numbers(table: DataFrame, columns: Mapping[int, Column]) -> DataFra
 
 
 def _profile_texts(table: DataFrame, columns: Mapping[int, Column]) -> DataFrame:
-    """Text isn't stacked, because Spark would sort all of it to take a minimum per group."""
-    texts = table.select([column.cast("string").alias(f"c{number}") for number, column in columns.items()])
-    profiles = (
-        f"""struct({number} AS column_no, count(*) - count(c{number}) AS null_count,
-                   count(c{number}) AS value_count, min(c{number}) AS min_text, max(c{number}) AS max_text)"""
-        for number in columns
+    """Spark takes the extremes of text slowly and by sorting, so it is given only those of each Arrow batch."""
+    numbers = list(columns)
+
+    def profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(
+                {
+                    "column_no": pa.array(numbers, pa.int32()),
+                    "nulls": [column.null_count for column in batch.columns],
+                    "filled": [len(column) - column.null_count for column in batch.columns],
+                    "extremes": pa.array([pc.min_max(column) for column in batch.columns]),
+                }
+            )
+
+    # Bytes are ordered as Spark orders text, and needn't be valid UTF-8.
+    texts = table.select([text.cast("string").cast("binary").alias(f"c{number}") for number, text in columns.items()])
+    schema = "column_no int, nulls long, filled long, extremes struct<min binary, max binary>"
+    return (
+        texts.mapInArrow(profile_batches, schema)
+        .groupBy("column_no")
+        .agg(
+            F.sum("nulls").alias("null_count"),
+            F.sum("filled").alias("value_count"),
+            F.min("extremes.min").cast("string").alias("min_text"),
+            F.max("extremes.max").cast("string").alias("max_text"),
+        )
     )
-    return texts.selectExpr(f"inline(array({', '.join(profiles)}))")
 
 
 def _sketch_columns(table: DataFrame) -> DataFrame:

@@ -52,6 +52,15 @@ def test_a_tree_without_random_choices_is_the_tree_of_spark_ml(counted):
     assert list(shares) == pytest.approx(list(expected.featureImportances.toArray()), abs=1e-5)
 
 
+def test_a_search_on_a_few_orders_copes_with_empty_folds(examples, monkeypatch):
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("A deep forest was left to Spark ML"))
+    tuned, scores = tune_forest(examples.where("order_item_id < 4"))
+    best = to_pandas(scores.where("is_best"))
+    assert len(best) == 5 and best.fold_rows.sum() == 4 and tuned.forest.trees
+    with pytest.raises(ValueError, match="no labelled orders"):
+        tune_forest(examples.where("order_item_id = 0"))
+
+
 def test_a_forest_is_the_same_however_its_work_is_divided(counted):
     grower = ForestSettings(num_trees=3, max_depth=15).grower()
     nodes = materialize(grower.grow(counted, [F.lit(True)]))
