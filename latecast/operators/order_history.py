@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from latecast.operators.joins import Lookup
+from latecast.functions.numbers import total
+from latecast.operators.joins import BROADCAST_LIMIT_BYTES, Lookup
 from latecast.operators.ordering import first_per_key
 from latecast.schemas import BIGINT, ORDER_ITEMS, TEXT, TIME, schema_of
 
@@ -14,11 +15,14 @@ HISTORY = StructType([*ORDER_ITEMS, *ORIGIN, *schema_of(change_kind=TEXT)])
 
 _KEY = "order_item_id"
 
+# With more than this share of the rows to sort anyway, holding their ids as well could cost more memory than it saves.
+_MAX_COPIED_SHARE = 0.1
 
-def initial_history(orders: DataFrame) -> DataFrame:
+
+def initial_history(orders: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """The history before any delivery: one row per item, each of ``change_kind`` ``kept``."""
     no_origin = {field.name: F.lit(None).cast(field.dataType) for field in ORIGIN}
-    return first_per_key(orders, [_KEY], [_KEY]).withColumns({**no_origin, "change_kind": F.lit("kept")})
+    return _without_copies(orders, broadcast_limit).withColumns({**no_origin, "change_kind": F.lit("kept")})
 
 
 def winning_records(history: DataFrame, records: DataFrame) -> DataFrame:
@@ -41,3 +45,22 @@ def winning_records(history: DataFrame, records: DataFrame) -> DataFrame:
 def replace_items(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The history with the changed items replaced or added. It isn't shuffled as long as they are few."""
     return Lookup(changes.select(_KEY), _KEY).remove_from(history).unionByName(changes)
+
+
+def _without_copies(orders: DataFrame, broadcast_limit: int) -> DataFrame:
+    """One row per id. The ids are counted first, so that only the items that have copies are shuffled whole.
+
+    If those are many, or their ids take more than ``broadcast_limit`` bytes, all rows are shuffled once instead.
+    """
+    counts = orders.groupBy(_KEY).agg(F.count("*").alias("_copies"))
+    # The items without copies are summed up under a null id, so that the same scan also counts all rows.
+    repeated_id = F.when(F.col("_copies") > 1, F.col(_KEY)).alias(_KEY)
+    repeated = Lookup(counts.groupBy(repeated_id).agg(F.sum("_copies").alias("_copies")), _KEY, broadcast_limit)
+    copied, rows = repeated.table.agg(total(F.when(F.isnotnull(_KEY), F.col("_copies"))), total("_copies")).first()
+    if copied > _MAX_COPIED_SHARE * rows or not repeated.fits_broadcast:
+        return first_per_key(orders, [_KEY], [_KEY])
+    marked = repeated.attach_to(orders)
+    # A join never matches a null id, yet the rows without an id are copies of one item too.
+    is_single = F.isnull("_copies") & F.isnotnull(_KEY)
+    first_copies = first_per_key(marked.where(~is_single), [_KEY], [_KEY])
+    return marked.where(is_single).unionByName(first_copies).select(orders.columns)

@@ -45,6 +45,23 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Compute a result, and give the number of rows that each shuffle of its plan wrote, the largest first."""
+    result.collect()
+    counts, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return sorted(counts, reverse=True)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = to_table(result), run_sql(sql, data_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
