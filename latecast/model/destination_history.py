destination_risk_features: sum cities and states in one pass

Symptom: Building the features shuffled about six times the bytes that it read.
Evidence: On 0.05 GB, city and state each took three shuffles of nearly all order and outcome times (180 MB), joining the results back to the items took 64 MB, and dropping copies 40 MB.
Fix: Cut orders and outcomes once into ranges of state and time, and drop copies in that shuffle. Each range starts from the totals of the earlier ones, and one more shuffle gives both running sums on the orders' own rows. There is no join or broadcast, and a busy place is still split over many tasks.
Effect: at 1 GB of input CPU 1033 -> 941 s, shuffle 2.93 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.62 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 4758 -> 3213 s, shuffle 15.86 -> 4.13 GB, spill 3.57 -> 0.00 GB, read 4.77 -> 3.47 GB, longest task 62 -> 18 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 952 -> 970 s, shuffle 2.93 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.62 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latecast.functions.shipping import LABEL, is_labelled
@@ -20,6 +20,10 @@ def destination_features(orders: DataFrame) -> DataFrame:
 
     An outcome is a labelled item with readable dates. It is known from the later of its order and its shipping, and
     counts for items ordered strictly after that. A null part of a place matches nothing, and copies count once.
+
+    Orders and outcomes are cut into parts by state and time, which splits a busy place over many tasks. Each part
+    starts from the totals of those before it. A city lies within its state, so one shuffle serves the running sums
+    of both, and the orders carry their ids through it, so nothing has to be joined back.
     """
     ordered_at, shipped_at = (parse_order_date(F.col(name)) for name in ("order_date", "shipping_date"))
     dated = orders.withColumns({"ordered_at": ordered_at, "shipped_at": shipped_at})
@@ -32,27 +36,54 @@ def destination_features(orders: DataFrame) -> DataFrame:
         F.when(is_outcome, F.greatest("ordered_at", "shipped_at")).alias("known_at"),
         LABEL,
     )
-    features = items = scratch_table(items.distinct(), "dated-items")
-    histories = run_together(orders.sparkSession, [partial(_history, items, *level) for level in _PLACES.items()])
-    for place, history in zip(_PLACES.values(), histories):
-        features = features.join(history, [*place, "ordered_at"], "left")
+    spark = orders.sparkSession
+    # The session's partitions are meant for one row per item, and an item makes two events.
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    events = scratch_table(_events(items, parts), "destination-events")
+    totals = scratch_table(_part_totals(events, _PLACES["city"]), "destination-totals")
+    for history in run_together(spark, [partial(_history, totals, *level) for level in _PLACES.items()]):
+        events = events.unionByName(history, allowMissingColumns=True)
+    features = events.repartitionById(parts, "part")
+    for level, place in _PLACES.items():
+        features = _with_figures(features, level, place)
     figures = [f"{level}_{figure}" for level in _PLACES for figure in ("items", "risk_encoded")]
-    return features.fillna(0, figures[::2]).select("order_item_id", "is_zip_code_missing", *figures)
-
-
-def _history(items: DataFrame, level: str, place: Sequence[str]) -> DataFrame:
-    """A place's figures at each time when it got an order. The running sums split a busy place over many tasks."""
-    moments = (
-        items.selectExpr(*place, f"stack(2, ordered_at, 0, 0, known_at, 1, {LABEL}) AS (time, outcomes, late)")
-        .dropna()
-        .groupBy(*place, "time")
-        .agg(
-            F.sum("outcomes").alias("outcomes"),
-            F.sum("late").alias("late"),
-            F.expr("min(outcomes) = 0").alias("ordered"),
-        )
+    return features.where("outcomes = 0").select("order_item_id", "is_zip_code_missing", *figures)
+
+
+def _events(items: DataFrame, parts: int) -> DataFrame:
+    """Each distinct item's order, with 0 ``outcomes``, and its outcome, with 1, in the ``part`` where it belongs.
+
+    Of a state's events at one time the orders come first, so that they don't count the outcomes of that time.
+    """
+    events = items.selectExpr("*", f"stack(2, ordered_at, 0, 0, known_at, 1, {LABEL}) AS (time, outcomes, late)")
+    of_orders = (f"IF(outcomes = 0, {name}, NULL) AS {name}" for name in ("order_item_id", "is_zip_code_missing"))
+    return (
+        events.where("outcomes = 0 OR time IS NOT NULL")
+        # The id splits even one crowded moment. Copies still meet, so dropping them takes no shuffle of its own.
+        .repartitionByRange(parts, *_PLACES["state"], "time", "outcomes", "order_item_id")
+        .withColumn("part", F.spark_partition_id())
+        .distinct()
+        .selectExpr(*_PLACES["city"], "part", "time", "outcomes", "late", *of_orders)
     )
+
+
+def _part_totals(rows: DataFrame, place: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*place, "part").agg(F.sum("outcomes").alias("outcomes"), F.sum("late").alias("late"))
+
+
+def _history(totals: DataFrame, level: str, place: Sequence[str]) -> DataFrame:
+    """For each part of a place, the outcomes of its earlier parts as one event, which has no time and sorts first."""
     sums = {"known": (F.sum, "outcomes"), "known_late": (F.sum, "late")}
-    running = with_preceding(moments, ["time"], sums, place).where("ordered AND known > 0")
-    figures = f"known AS {level}_items", f"known_late / known AS {level}_risk_encoded"
-    return running.selectExpr(*place, "time AS ordered_at", *figures)
+    earlier = with_preceding(_part_totals(totals, place), ["part"], sums, place).where("known > 0")
+    return earlier.selectExpr(*place, "part", "known AS outcomes", "known_late AS late", f"'{level}' AS only_for")
+
+
+def _with_figures(events: DataFrame, level: str, place: Sequence[str]) -> DataFrame:
+    """Add the number and late share of the place's outcomes up to each event."""
+    counts = F.expr(f"only_for IS NULL OR only_for = '{level}'")
+    for name in place:
+        counts &= F.isnotnull(name)
+    in_order = Window.partitionBy(*place, "part").orderBy("time", "outcomes")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known, late = (F.sum(F.when(counts, F.col(name)).otherwise(0)).over(so_far) for name in ("outcomes", "late"))
+    return events.withColumns({f"{level}_items": known, f"{level}_risk_encoded": F.try_divide(late, known)})
