@@ -1,16 +1,19 @@
 """Running the whole system once on the order history: replay, scoring, dashboard and health check."""
 
 import math
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latecast.functions.numbers import total
 from latecast.jobs.monitoring import check_health, refresh_dashboard
 from latecast.model.risk_model import RiskModel
 from latecast.operators.events import encode_events
 from latecast.operators.geocoding import attach_distance
 from latecast.operators.joins import Lookup
 from latecast.operators.statistics import DASHBOARD_DOCUMENTS, combine_stats
+from latecast.session import materialize
 from latecast.sources.folders import Folder
 from latecast.sources.lines import line_stream, write_lines
 from latecast.sources.tables import write_reports
@@ -31,15 +34,31 @@ def replay_orders(orders: DataFrame, gazetteer: Lookup, model: RiskModel, folder
     sinks = ScoringSinks.in_folder(folder, lines.schema)
     scoring_job(lines, model, sinks, folder / "checkpoint").catch_up()
 
+    # Read on first use, within the health check, so that a log that can't be read still gets its report.
+    @cache
+    def logged() -> DataFrame:
+        return materialize(_sum_up_predictions(sinks.predictions.read()))
+
+    def prediction_probe() -> DataFrame:
+        # One row per mode isn't worth a shuffle.
+        modes = logged().coalesce(1)
+        return modes.agg(total("logged_orders").alias("row_count"), F.max("latest_time").alias("latest_time"))
+
     refresh_dashboard(sinks.statistics.newest(DASHBOARD_DOCUMENTS), folder / "dashboard")
-    write_reports(folder, {"health": check_health(spark, sinks.predictions, sinks.statistics)})
-    return _compare_logs(sinks.predictions.read(), sinks.statistics.read())
+    write_reports(folder, {"health": check_health(spark, sinks.predictions, sinks.statistics, prediction_probe)})
+    return _compare_logs(logged(), sinks.statistics.read())
 
 
-def _compare_logs(predictions: DataFrame, stats: DataFrame) -> DataFrame:
-    logged = predictions.groupBy("shipping_mode").agg(
-        F.count("*").alias("logged_orders"), F.sum("late_risk_prediction").alias("flagged_orders")
+def _sum_up_predictions(predictions: DataFrame) -> DataFrame:
+    """Per shipping mode, all that the health check and the comparison need, so that one scan serves both."""
+    return predictions.groupBy("shipping_mode").agg(
+        F.count("*").alias("logged_orders"),
+        F.sum("late_risk_prediction").alias("flagged_orders"),
+        F.max("event_time").alias("latest_time"),
     )
+
+
+def _compare_logs(logged: DataFrame, stats: DataFrame) -> DataFrame:
     counted = combine_stats(stats).withColumnsRenamed({"shipping_mode": "mode", "order_count": "stats_orders"})
     return logged.join(counted, F.expr("shipping_mode <=> mode"), "full").selectExpr(
         "coalesce(shipping_mode, mode) AS shipping_mode",
